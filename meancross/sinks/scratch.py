@@ -1,0 +1,31 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meancross.folders import Folder
+from meancross.sinks.files import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, in the cluster's shared folder. It is removed when the application ends."""
+    folder = Folder(spark, _shared_folder(spark)).make_temporary(f"meancross-{uuid.uuid4().hex}")
+    return f"{folder}/{name}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, which cuts their lineage and survives executor loss."""
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
