@@ -8,13 +8,11 @@ from meancross.operators.positions import number_rows, zip_numbered
 from meancross.operators.segments import ROW_NO
 from meancross.series import Series
 
-PAIRED_COLUMNS = ("seq", "epoch_s", "close_price")
-
 
 def year_on_year(bars: DataFrame) -> DataFrame:
     """Pair each symbol's k-th bar of a UTC year with its k-th bar of the year before, by position alone."""
     year = Series(("symbol", "bar_year"), ("epoch_s", "seq"))
-    dated = bars.select("symbol", F.year(utc_date("epoch_s")).alias("bar_year"), *PAIRED_COLUMNS)
+    dated = bars.select("symbol", F.year(utc_date("epoch_s")).alias("bar_year"), "seq", "epoch_s", "close_price")
     this_year = number_rows(dated, year)
     year_before = this_year.withColumn("bar_year", F.col("bar_year") + 1)
     return zip_numbered(this_year, year_before, year.keys).select(
@@ -23,5 +21,7 @@ def year_on_year(bars: DataFrame) -> DataFrame:
         F.col(ROW_NO).alias("item_no"),
         "left.epoch_s",
         "left.close_price",
-        *(F.col(f"right.{name}").alias(f"prior_{name}") for name in PAIRED_COLUMNS),
+        F.col("right.seq").alias("prior_seq"),
+        F.col("right.epoch_s").alias("prior_epoch_s"),
+        F.col("right.close_price").alias("prior_close"),
     )

@@ -46,9 +46,6 @@ class _LongSeries:
     table: pa.Table
     segment_rows: int
 
-    def mark_counts(self) -> list[int]:
-        return [len(marks) for marks in self.table["_marks"]]
-
 
 def over_rows(
     rows: DataFrame,
@@ -71,14 +68,10 @@ def over_rows(
         return compute(rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")), window)
 
     size = long_series.segment_rows
-    located = _with_cell(rows, series, _with_cell_starts(measured, series, long_series))
-    cell_start, cell_end = F.get("_starts", "_cell"), F.get("_starts", F.col("_cell") + 1)
+    located = _locate(rows, series, _with_running(measured, series, long_series, F.count("*"), F.sum))
+    cell_start, cell_end = F.zeroifnull(F.get("_running", F.col("_cell") - 1)), F.get("_running", "_cell")
     reached = F.sequence(floor_div(cell_start - after, size), floor_div(cell_end - 1 + before, size))
-    spread = located.select(
-        *rows.columns,
-        F.coalesce(cell_start, F.lit(0)).alias("_cell_start"),
-        F.explode_outer(reached).alias("_segment"),
-    )
+    spread = located.select(*rows.columns, cell_start.alias("_cell_start"), F.explode_outer(reached).alias("_segment"))
 
     window = Window.partitionBy(*series.keys, "_segment").orderBy(*series.order)
     rows_before = F.first("_cell_start").over(window.rowsBetween(Window.unboundedPreceding, 0))
@@ -94,21 +87,13 @@ def running_max(rows: DataFrame, series: Series, value: str, name: str) -> DataF
     if long_series is None:
         return rows.withColumn(name, F.max(value).over(so_far.partitionBy(*series.keys)))
 
-    segmented = _with_cell(rows, series, long_series).select(
-        *rows.columns, "_series", floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment")
-    )
-    earlier = Window.partitionBy("_series").orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per segment, so fewer than there are marks.
-    inherited = (
-        segmented.where(F.col("_series").isNotNull())
-        .groupBy("_series", "_segment")
-        .agg(F.max(value).alias("_peak"))
-        .select("_series", "_segment", F.max("_peak").over(earlier).alias("_inherited"))
+    segmented = _locate(rows, series, _with_running(rows, series, long_series, F.max(value), F.max)).select(
+        *rows.columns,
+        F.get("_running", F.col("_cell") - 1).alias("_inherited"),
+        floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment"),
     )
     own = F.max(value).over(so_far.partitionBy(*series.keys, "_segment"))
-    return segmented.join(F.broadcast(inherited), ["_series", "_segment"], "left").select(
-        *rows.columns, F.greatest(own, "_inherited").alias(name)
-    )
+    return segmented.select(*rows.columns, F.greatest(own, "_inherited").alias(name))
 
 
 def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _LongSeries | None:
@@ -140,15 +125,14 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
     return _LongSeries(table.append_column("_series", pa.array(range(table.num_rows))), segment_rows)
 
 
-def _with_cell(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:
-    """Join each row to its long series, if any, and add `_cell`: the number of marks at or before it."""
+def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:
+    """Join each row to its long series, if any, and add `_cell`: the number of marks before it."""
     marks = rows.sparkSession.createDataFrame(long_series.table)
-    located = rows.join(F.broadcast(marks), _same_series(series), "left").withColumn("_cell", F.lit(0))
-    place = F.struct(*series.order)
-    for bit in reversed(range(max(long_series.mark_counts()).bit_length())):
-        further = F.col("_cell") + (1 << bit)
-        passed = F.try_element_at("_marks", further) <= place
-        located = located.withColumn("_cell", F.when(passed, further).otherwise(F.col("_cell")))
+    located = rows.join(F.broadcast(marks), _same_series(series), "left")
+    located = located.withColumns({"_place": F.struct(*series.order), "_cell": F.lit(0)})
+    for bit in reversed(range(max(map(len, long_series.table["_marks"])).bit_length())):
+        step = f"IF(try_element_at(_marks, _cell + {2**bit}) < _place, {2**bit}, 0)"
+        located = located.withColumn("_cell", F.expr(f"_cell + {step}"))
     return located
 
 
@@ -156,20 +140,26 @@ def _same_series(series: Series) -> list[Column]:
     if series.keys:
         return [F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in series.keys]
     # Without keys every row is in series 0. Deriving that 0 from the row keeps this a hash join.
-    return [F.col("_series") == F.hash(series.order[0]) * 0]
+    return [F.col("_series") == F.shiftright(F.hash(*series.order).bitwiseAND(1), 1)]
 
 
-def _with_cell_starts(rows: DataFrame, series: Series, long_series: _LongSeries) -> _LongSeries:
-    """Count the rows of every cell and add `_starts`: how many rows of its series precede each cell."""
-    counts = (
-        _with_cell(rows, series, long_series)
+def _with_running(
+    rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: Column, combine: Callable[[str], Column]
+) -> _LongSeries:
+    """Add `_running`: for each cell, `combine` over the `per_cell` aggregates up to and including its own.
+
+    Every cell but the last holds the row that its closing mark was taken from, so none is missing from the list.
+    """
+    so_far = Window.partitionBy("_series").orderBy("_cell")
+    cells = (
+        _locate(rows, series, long_series)
         .where(F.col("_series").isNotNull())
         .groupBy("_series", "_cell")
-        .count()
+        .agg(per_cell.alias("_own"))
+        .select("_series", "_cell", combine("_own").over(so_far).alias("_running"))
         .toArrow()
+        .sort_by([("_series", "ascending"), ("_cell", "ascending")])
     )
-    sizes = [np.zeros(n_marks + 2, np.int64) for n_marks in long_series.mark_counts()]
-    for series_no, cell, count in zip(*counts.to_pydict().values()):
-        sizes[series_no][cell + 1] = count
-    starts = pa.array([cell_sizes.cumsum() for cell_sizes in sizes])
-    return replace(long_series, table=long_series.table.append_column("_starts", starts))
+    offsets = np.searchsorted(cells["_series"], np.arange(long_series.table.num_rows + 1))
+    running = pa.ListArray.from_arrays(offsets, cells["_running"].combine_chunks())
+    return replace(long_series, table=long_series.table.append_column("_running", running))
