@@ -79,15 +79,15 @@ class SignalStore:
 
 def merge_bars(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Merge the deliveries of a daily bar table that the bar store still lacks, and return its bars."""
-    return _apply_deliveries(spark.read.parquet(source), BarStore(spark, store))
+    return _apply_deliveries(BarStore(spark, store), spark.read.parquet(source))
 
 
 def refresh_signals(spark: SparkSession, source: str, store: str, short: int = 20, long: int = 50) -> DataFrame:
     """Apply the deliveries of a daily bar table that the signal store still lacks, and return its signals."""
-    return _apply_deliveries(spark.read.parquet(source), SignalStore(spark, store, Lengths(short, long)))
+    return _apply_deliveries(SignalStore(spark, store, Lengths(short, long)), spark.read.parquet(source))
 
 
-def _apply_deliveries(bars: DataFrame, store: BarStore | SignalStore) -> DataFrame:
+def _apply_deliveries(store: BarStore | SignalStore, bars: DataFrame) -> DataFrame:
     for delivery in deliveries(bars):
         store.apply(delivery, bars.where(F.col("delivery") == delivery))
     return store.read()

@@ -19,6 +19,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """`run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same column names, types and rows, in any row order, with doubles equal within `tolerance`."""
     actual, expected = _canonical(actual), _canonical(expected)
