@@ -74,8 +74,8 @@ def ratio_signals(bars: DataFrame, watchlist: DataFrame, lengths: Lengths = DEFA
     more rows than the watchlist has symbols, however many bars it holds.
     """
     watched = bars.join(watchlist, "symbol", "left_semi")
-    closes = materialize(watched.groupBy("symbol", "tick").agg(F.max_by("close_price", "seq").alias("close")))
-    ratios = (
+    closes = watched.groupBy("symbol", "tick").agg(F.max_by("close_price", "seq").alias("close"))
+    ratios = materialize(
         closes.toDF("symbol_a", "tick", "close_a")
         .join(closes.toDF("symbol_b", "tick", "close_b"), "tick")
         .where(F.col("symbol_a") < F.col("symbol_b"))

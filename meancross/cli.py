@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from meancross.jobs import files, landing, signals, stores
+from meancross.jobs import feeds, files, landing, signals, stores
 from meancross.session import session_builder
 
 JOBS: dict[str, Callable] = {
@@ -19,6 +19,14 @@ JOBS: dict[str, Callable] = {
     "lifetime-signal": signals.run_lifetime_signal,
     "stream-calendar-signal": landing.stream_calendar_signal,
     "load-files": landing.load_files,
+    "follow-row-signal": feeds.follow_row_signal,
+    "follow-global-signal": feeds.follow_global_signal,
+    "follow-snapshot-signal": feeds.follow_snapshot_signal,
+    "follow-calendar-signal": feeds.follow_calendar_signal,
+    "follow-latest-signal": feeds.follow_latest_signal,
+    "follow-crossings": feeds.follow_crossings,
+    "follow-in-order": feeds.follow_in_order,
+    "follow-first-seen": feeds.follow_first_seen,
     "generate-bars": files.generate_bars,
     "generate-feed": files.generate_feed,
     "export-bars": files.export_bars,

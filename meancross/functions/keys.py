@@ -1,0 +1,21 @@
+"""Comparing rows by their keys and by their place in a series."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def place_in(order: Sequence[str]) -> Column:
+    """A row's order values as one value that compares the way the rows sort."""
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def lookup_keys(keys: Sequence[str]) -> list[Column]:
+    """The key columns under the names that `matches_lookup` expects on the other side of a join."""
+    return [F.col(key).alias(f"_lookup_{key}") for key in keys]
+
+
+def matches_lookup(keys: Sequence[str]) -> list[Column]:
+    """Join conditions against `lookup_keys`, under which a null key matches a null key."""
+    return [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in keys]

@@ -20,6 +20,7 @@ from meancross.operators.lifetimes import INTERVAL, lifetime_signal
 from meancross.operators.moving import SIGNAL_COLUMNS, row_signal
 from meancross.series import PER_SYMBOL, Lengths, Series, require_positive
 from meancross.sinks.files import in_file_order, write_log, write_table
+from meancross.sinks.scratch import cached
 from meancross.sources.inputs import open_bars
 from meancross.sources.lines import LINE_KEY
 
@@ -75,7 +76,8 @@ def run_calendar_signal(spark: SparkSession, source: str, output: str, short: in
     """Each symbol's signal for every day, `short` calendar days against `long`, written in date order."""
     lengths = Lengths(short, long)
     bars, _ = open_bars(spark, source, "epoch_s")
-    return write_table(in_file_order(calendar_signal(usable_days(bars), lengths), RESULT_ORDER), output)
+    with cached(calendar_signal(usable_days(bars), lengths)) as signals:
+        return write_table(in_file_order(signals, RESULT_ORDER), output)
 
 
 def run_archive_signal(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:

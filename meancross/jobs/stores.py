@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from meancross.analytics.daily import by_date, daily_closes, last_arrivals, with_daily_signal
 from meancross.functions.times import is_epoch_seconds, quarter_no, utc_date
 from meancross.operators.bars import defined_signals
+from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS
-from meancross.series import DEFAULT_LENGTHS, Lengths
+from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
 from meancross.sinks.batch_tables import AppendTable, UpsertTable
 from meancross.sources.replay import deliveries
 
@@ -63,10 +64,8 @@ class SignalStore:
     def apply(self, delivery: int, bars: DataFrame) -> None:
         """Take in one delivery's closes and rewrite every signal whose long window holds one of them."""
         arrived = daily_closes(bars)
-        known = self._closes.read().join(arrived.select("symbol").distinct(), "symbol", "left_semi")
-        both = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            known.select(*arrived.columns, F.lit(False).alias("is_new"))
-        )
+        known = self._closes_around(arrived).withColumn("is_new", F.lit(False))
+        both = arrived.withColumn("is_new", F.lit(True)).unionByName(known)
         closes = last_arrivals(both.repartition("symbol"), values=("close_price", "is_new"))
         affected = F.max("is_new").over(by_date().rowsBetween(1 - self._lengths.long, 0))
         changes = with_daily_signal(closes, self._lengths).withColumn("affected", affected).where("affected")
@@ -76,6 +75,14 @@ class SignalStore:
         """The current signals."""
         return defined_signals(self._closes.read()).drop("seq")
 
+    def _closes_around(self, arrived: DataFrame) -> DataFrame:
+        """Per symbol that got a close: its stored closes from one long window before the earliest such day."""
+        earliest = arrived.groupBy("symbol").agg(F.min("bar_date").alias("earliest"))
+        stored = self._closes.read().select(*arrived.columns).join(earliest, "symbol")
+        is_older = F.col("bar_date") < F.col("earliest")
+        lead_in = last_rows(stored.where(is_older), Series(PER_SYMBOL, ("bar_date",)), self._lengths.long - 1)
+        return lead_in.select(*arrived.columns).unionByName(stored.where(~is_older).drop("earliest"))
+
 
 def merge_bars(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Merge the deliveries of a daily bar table that the bar store still lacks, and return its bars."""
@@ -99,4 +106,6 @@ def _keep_highest_seq(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _replace_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, ["symbol", "bar_date"], "left_anti").unionByName(changes)
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
+    values = [F.max_by(name, "is_new").alias(name) for name in changes.drop("symbol", "bar_date").columns]
+    return both.groupBy("symbol", "bar_date").agg(*values)

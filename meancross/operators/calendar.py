@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meancross.functions.lists import finite_closes, list_sum, newest_time, timed_after
+from meancross.functions.lists import count_before, finite_closes, list_sum, newest_time, timed_after
 from meancross.functions.times import DAY_SECONDS, date_of_day, floor_to, utc_date, utc_day
-from meancross.operators.lifetimes import Alive, each_instant, sweep, with_signal_of_sums
+from meancross.operators.lifetimes import Alive, each_instant, nested_sums, with_signal_of_sums
 from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, require_positive
 
@@ -31,17 +31,16 @@ def short_cutoff(window_end_s: Column, lengths: Lengths) -> Column:
 def day_totals(bars: DataFrame, keys: Sequence[str] = PER_SYMBOL, greatest: Sequence[str] = ()) -> DataFrame:
     """Reduce bars, stored or streaming, to one row per key and UTC day.
 
-    `start` is the first window end, in days, that covers the day. Bars stamped at midnight are summed
-    apart from the others, because they leave the short tail one day earlier. The columns named in
-    `greatest` are carried as their maximum.
+    `start` is the first window end, in days, that covers the day. Bars timed after midnight are also summed
+    on their own, because they stay in the short tail one day longer. The columns named in `greatest` are
+    carried as their maximum.
     """
-    at_midnight = F.col("epoch_s") == floor_to("epoch_s", DAY_SECONDS)
-    close = F.col("close_price")
+    intraday = F.col("epoch_s") > floor_to("epoch_s", DAY_SECONDS)
     return bars.groupBy(*keys, (utc_day("epoch_s") + 1).alias("start")).agg(
-        F.sum(F.when(at_midnight, close).otherwise(0.0)).alias("midnight_total"),
-        F.count_if(at_midnight).alias("midnight_n"),
-        F.sum(F.when(~at_midnight, close).otherwise(0.0)).alias("intraday_total"),
-        F.count_if(~at_midnight).alias("intraday_n"),
+        F.sum("close_price").alias("total"),
+        F.count("*").alias("n"),
+        F.sum(F.when(intraday, F.col("close_price"))).alias("intraday_total"),
+        F.sum(F.when(intraday, 1)).alias("intraday_n"),
         *[F.max(name).alias(name) for name in greatest],
     )
 
@@ -53,18 +52,17 @@ def window_sums(
 
     Sums from separate sets of bars add up, which lets a stored table absorb late bars.
     """
-    measures = {name: Alive(name, lengths.long, F.max) for name in greatest}
-    whole_day, short_tail = {}, []
-    for figure in ("total", "n"):
-        midnight, intraday = f"midnight_{figure}", f"intraday_{figure}"
-        whole_day[figure] = F.col(midnight) + F.col(intraday)
-        measures[f"long_{figure}"] = Alive(figure, lengths.long)
-        measures[f"_{midnight}"] = Alive(midnight, lengths.short)
-        measures[f"_{intraday}"] = Alive(intraday, lengths.short + 1)
-        short_tail.append((F.zeroifnull(f"_{midnight}") + F.zeroifnull(f"_{intraday}")).alias(f"short_{figure}"))
-    windows = each_instant(sweep(days.withColumns(whole_day), keys, measures), "_end_day")
-    return windows.select(
-        *keys, date_of_day("_end_day").alias("result_date"), *short_tail, "long_total", "long_n", *greatest
+    extra_day = range(lengths.short, lengths.short + 1)
+    measures = {f"intraday_{figure}": Alive(f"intraday_{figure}", extra_day) for figure in ("total", "n")}
+    measures |= {name: Alive(name, range(lengths.long), F.max) for name in greatest}
+    return each_instant(nested_sums(days, keys, lengths, **measures), "_end_day").select(
+        *keys,
+        date_of_day("_end_day").alias("result_date"),
+        (F.col("short_total") + F.zeroifnull("intraday_total")).alias("short_total"),
+        (F.col("short_n") + F.zeroifnull("intraday_n")).alias("short_n"),
+        "long_total",
+        "long_n",
+        *greatest,
     )
 
 
@@ -136,30 +134,39 @@ def hopping_mean(bars: DataFrame, size_s: int, slide_s: int, keys: Sequence[str]
     )
 
 
-def window_lists(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
-    """One row per key and non-empty daily window, with all its bars in the list `bars`.
+def gather_windows(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
+    """Per key and run of consecutive daily windows: their ends in `window_ends_s`, and all their `bars`.
 
-    An item holds `epoch_s` and then the input's other non-key columns, and the list is sorted by them in
-    that order. A list must fit in one row; for plain means `calendar_signal` has no such limit.
+    An item of `bars` holds `epoch_s` and then the input's other non-key columns, and the list is sorted by
+    them in that order. It must fit in one row; for plain means `calendar_signal` has no such limit.
     """
     require_positive(days=days)
     item = F.struct("epoch_s", *(name for name in bars.columns if name not in (*keys, "epoch_s")))
-    day = utc_day("epoch_s")
-    gathers = F.sequence(
-        floor_to(day + 1, WINDOWS_PER_GATHER), floor_to(day + days, WINDOWS_PER_GATHER), F.lit(WINDOWS_PER_GATHER)
+    run_s = WINDOWS_PER_GATHER * DAY_SECONDS
+    first_run, last_run = (floor_to(F.col("epoch_s") + ahead * DAY_SECONDS, run_s) for ahead in (1, days))
+    ends = F.sequence("_run", F.col("_run") + (run_s - DAY_SECONDS), F.lit(DAY_SECONDS))
+    return (
+        bars.select(*keys, item.alias("_item"), F.explode(F.sequence(first_run, last_run, F.lit(run_s))).alias("_run"))
+        .repartition(*keys, "_run")
+        .groupBy(*keys, "_run")
+        .agg(F.sort_array(F.collect_list("_item")).alias("bars"))
+        .select(*keys, ends.alias("window_ends_s"), "bars")
+    )
+
+
+def window_lists(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
+    """One row per key and non-empty daily window, with its `bars` as a list like those of `gather_windows`."""
+    end_s, skipped, reached = F.col("_end_s"), F.col("_skipped"), F.col("_reached")
+    bounds = F.struct(
+        count_before(F.col("bars"), end_s - days * DAY_SECONDS).alias("_skipped"),
+        count_before(F.col("bars"), end_s).alias("_reached"),
     )
-    end_days = F.sequence("_gather", F.col("_gather") + (WINDOWS_PER_GATHER - 1))
-    end_s = F.col("_end_day") * DAY_SECONDS
-    in_window = F.filter("_items", lambda bar: bar["epoch_s"].between(F.col("_first_s"), F.col("_last_s")))
     return (
-        bars.select(*keys, item.alias("_item"), F.explode(gathers).alias("_gather"))
-        .repartition(*keys, "_gather")
-        .groupBy(*keys, "_gather")
-        .agg(F.sort_array(F.collect_list("_item")).alias("_items"))
-        .withColumn("_end_day", F.explode(end_days))
-        .withColumns({"_first_s": end_s - days * DAY_SECONDS, "_last_s": end_s - 1})
-        .select(*keys, date_of_day("_end_day").alias("result_date"), in_window.alias("bars"))
-        .where(F.size("bars") > 0)
+        gather_windows(bars, days, keys)
+        .withColumn("_end_s", F.explode("window_ends_s"))
+        .select(*keys, utc_date(end_s).alias("result_date"), "bars", F.inline(F.array(bounds)))
+        .where(reached > skipped)
+        .select(*keys, "result_date", F.slice("bars", skipped + 1, reached - skipped).alias("bars"))
     )
 
 

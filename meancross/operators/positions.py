@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meancross.functions.keys import lookup_keys, matches_lookup, place_in
 from meancross.functions.times import floor_div
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.series import Series, require_positive
+from meancross.sinks.scratch import materialize
 
 RANK = "rank"
 
@@ -49,13 +51,12 @@ def skip_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     """
     if count == 0:
         return rows
-    place = F.struct(*series.order)
+    place = place_in(series.order)
     last_dropped = top_rows(rows, series.keys, series.order, count).where(F.col(RANK) == count)
     if not series.keys:
         return rows.where(place > last_dropped.select(place).scalar())
-    keys = F.struct(*series.keys)
-    limits = last_dropped.select(keys.alias("_keys"), place.alias("_last_dropped"))
-    return rows.join(limits, (keys == F.col("_keys")) & (place > F.col("_last_dropped")), "left_semi")
+    limits = materialize(last_dropped.select(*lookup_keys(series.keys), place.alias("_last_dropped")))
+    return rows.join(limits, [*matches_lookup(series.keys), place > F.col("_last_dropped")], "left_semi")
 
 
 def tumbling_pairs(rows: DataFrame, series: Series) -> DataFrame:
@@ -86,8 +87,9 @@ def zip_numbered(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     """
     position = [*keys, ROW_NO]
 
-    def packed(side: DataFrame, name: str) -> DataFrame:
-        values = [column for column in side.columns if column not in position]
-        return side.select(F.struct(*position).alias("_position"), F.struct(*values).alias(name))
+    def packed(side: DataFrame, name: str) -> Column:
+        return F.struct(*side.drop(*position).columns).alias(name)
 
-    return packed(left, "left").join(packed(right, "right"), "_position").select("_position.*", "left", "right")
+    partners = right.select(*lookup_keys(position), packed(right, "right"))
+    pairs = left.select(*position, packed(left, "left")).join(partners, matches_lookup(position))
+    return pairs.select(*position, "left", "right")

@@ -4,16 +4,18 @@
 large share of the feed or when there is no key at all. The functions here cut such series into segments:
 
 1. A sample finds the series longer than a task's fair share. Their sampled order values are *marks*,
-   and the rows between two neighbouring marks form a *cell*.
-2. Every row finds its cell by a binary search over the broadcast marks.
-3. Each segment is windowed on its own. `over_rows` lends it the neighbouring cells that its frames
-   reach into; `running_max` hands it the maximum of the segments before it.
+   and the rows after one mark, up to and including the next, form a *cell*.
+2. Every row finds its cell by a binary search over the broadcast marks. One aggregate over the cells
+   gives each what lies before it: the number of rows, or the maximum so far.
+3. Consecutive cells form a segment, and each segment is windowed on its own. For sliding frames it also
+   borrows the neighbouring cells that its frames reach into.
 
 The sample only steers the balance: results are exact for any marks, and the rows are shuffled once.
 The input is scanned more than once, so it must be deterministic, and one that is costly to compute
 should be stored first.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meancross.functions.keys import lookup_keys, matches_lookup, place_in
 from meancross.functions.times import floor_div
 from meancross.series import Series
 from meancross.session import shuffle_partitions
@@ -29,15 +32,19 @@ from meancross.session import shuffle_partitions
 ROW_NO = "row_no"
 
 MIN_ROWS_SETTING = "spark.meancross.minSegmentRows"
-MIN_SEGMENT_ROWS = 1_000
+MIN_SEGMENT_ROWS = 500
 TARGET_SEGMENT_ROWS = 1_000_000
 SEGMENTS_PER_TASK = 4
+# Cutting costs a further scan, which pays off only for a series well above a task's share.
+MAX_UNCUT_SEGMENTS = 6
 ROWS_PER_BORROWED_ROW = 8
 MARKS_PER_SEGMENT = 16
 # Segments grow once there would be more than this many, so the marks never outgrow a broadcast.
 MAX_SEGMENTS = 65_536
 MAX_MARKS = 2 * MAX_SEGMENTS * MARKS_PER_SEGMENT
 
+WindowColumns = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class _LongSeries:
@@ -45,12 +52,13 @@ class _LongSeries:
 
     table: pa.Table
     segment_rows: int
+    tasks: int
 
 
 def over_rows(
     rows: DataFrame,
     series: Series,
-    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    compute: WindowColumns,
     before: int = 0,
     after: int = 0,
     same_rows: DataFrame | None = None,
@@ -68,77 +76,80 @@ def over_rows(
         return compute(rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")), window)
 
     size = long_series.segment_rows
+    cell_start, cell_end = F.expr("coalesce(get(_running, _cell - 1), 0)"), F.expr("get(_running, _cell)")
+    reached = F.sequence(floor_div(cell_start - after, size), floor_div(cell_end + (before - 1), size))
     located = _locate(rows, series, _with_running(measured, series, long_series, F.count("*"), F.sum))
-    cell_start, cell_end = F.zeroifnull(F.get("_running", F.col("_cell") - 1)), F.get("_running", "_cell")
-    reached = F.sequence(floor_div(cell_start - after, size), floor_div(cell_end - 1 + before, size))
     spread = located.select(*rows.columns, cell_start.alias("_cell_start"), F.explode_outer(reached).alias("_segment"))
 
-    window = Window.partitionBy(*series.keys, "_segment").orderBy(*series.order)
-    rows_before = F.first("_cell_start").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = spread.withColumn(ROW_NO, rows_before + F.row_number().over(window)).drop("_cell_start")
-    owned = F.col("_segment").isNull() | (F.col("_segment") == floor_div(F.col(ROW_NO) - 1, size))
-    return compute(numbered, window).where(owned).drop("_segment")
+    dealt, window = _deal_out(spread, series, long_series.tasks)
+    rows_before = F.first("_cell_start").over(_so_far(window))
+    numbered = dealt.withColumn(ROW_NO, rows_before + F.row_number().over(window))
+    owned = F.isnull("_segment") | (F.col("_segment") == floor_div(F.col(ROW_NO) - 1, size))
+    return compute(numbered, window).where(owned).drop("_cell_start", "_segment", "_task")
 
 
 def running_max(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add `name`: the greatest non-null `value` of the series up to and including each row."""
-    so_far = Window.orderBy(*series.order).rowsBetween(Window.unboundedPreceding, 0)
     long_series = _find_long_series(rows, series, borrowed_rows=0)
     if long_series is None:
-        return rows.withColumn(name, F.max(value).over(so_far.partitionBy(*series.keys)))
+        window = Window.partitionBy(*series.keys).orderBy(*series.order)
+        return rows.withColumn(name, F.max(value).over(_so_far(window)))
+
+    located = _locate(rows, series, _with_running(rows, series, long_series, F.max(value), F.max))
+    inherited = F.expr("get(_running, _cell - 1)").alias("_inherited")
+    segmented = located.select(*rows.columns, inherited, floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment"))
+    dealt, window = _deal_out(segmented, series, long_series.tasks)
+    return dealt.select(*rows.columns, F.greatest(F.max(value).over(_so_far(window)), "_inherited").alias(name))
 
-    segmented = _locate(rows, series, _with_running(rows, series, long_series, F.max(value), F.max)).select(
-        *rows.columns,
-        F.get("_running", F.col("_cell") - 1).alias("_inherited"),
-        floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment"),
-    )
-    own = F.max(value).over(so_far.partitionBy(*series.keys, "_segment"))
-    return segmented.select(*rows.columns, F.greatest(own, "_inherited").alias(name))
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _LongSeries | None:
     """Sample marks for the series that are too long for one task; None if there is no such series."""
     spark = rows.sparkSession
-    total = rows.count()
+    total, max_tasks = rows.count(), shuffle_partitions(spark)
     segment_rows = max(
-        min(total // (SEGMENTS_PER_TASK * shuffle_partitions(spark)), TARGET_SEGMENT_ROWS),
-        total // MAX_SEGMENTS,
+        min(total // (SEGMENTS_PER_TASK * max_tasks), TARGET_SEGMENT_ROWS),
+        math.ceil(total / MAX_SEGMENTS),
         ROWS_PER_BORROWED_ROW * borrowed_rows,
         int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_SEGMENT_ROWS))),
     )
-    task_rows = SEGMENTS_PER_TASK * segment_rows
-    if total <= task_rows:
+    uncut_rows = MAX_UNCUT_SEGMENTS * segment_rows
+    if total <= uncut_rows:
         return None
 
     fraction = min(1.0, MARKS_PER_SEGMENT / segment_rows)
     table = (
-        rows.select(*series.keys, F.struct(*series.order).alias("_mark"))
+        rows.select(*series.keys, place_in(series.order).alias("_mark"))
         .sample(fraction, seed=0)
         .limit(MAX_MARKS)
-        .groupBy(*[F.col(key).alias(f"_long_{key}") for key in series.keys])
+        .groupBy(*lookup_keys(series.keys))
         .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
-        .where(F.size("_marks") > task_rows * fraction)
+        .where(F.size("_marks") > uncut_rows * fraction)
         .toArrow()
     )
     if table.num_rows == 0:
         return None
-    return _LongSeries(table.append_column("_series", pa.array(range(table.num_rows))), segment_rows)
+    numbered = table.append_column("_series", pa.array(range(table.num_rows)))
+    return _LongSeries(numbered, segment_rows, min(max_tasks, total // segment_rows))
 
 
 def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:
     """Join each row to its long series, if any, and add `_cell`: the number of marks before it."""
     marks = rows.sparkSession.createDataFrame(long_series.table)
     located = rows.join(F.broadcast(marks), _same_series(series), "left")
-    located = located.withColumns({"_place": F.struct(*series.order), "_cell": F.lit(0)})
+    located = located.withColumns({"_place": place_in(series.order), "_cell": F.lit(0)})
     for bit in reversed(range(max(map(len, long_series.table["_marks"])).bit_length())):
-        step = f"IF(try_element_at(_marks, _cell + {2**bit}) < _place, {2**bit}, 0)"
-        located = located.withColumn("_cell", F.expr(f"_cell + {step}"))
+        passed = f"get(_marks, _cell + {2**bit - 1}) < _place"
+        located = located.withColumn("_cell", F.expr(f"_cell + IF({passed}, {2**bit}, 0)"))
     return located
 
 
 def _same_series(series: Series) -> list[Column]:
     if series.keys:
-        return [F.col(key).eqNullSafe(F.col(f"_long_{key}")) for key in series.keys]
+        return matches_lookup(series.keys)
     # Without keys every row is in series 0. Deriving that 0 from the row keeps this a hash join.
     return [F.col("_series") == F.shiftright(F.hash(*series.order).bitwiseAND(1), 1)]
 
@@ -146,20 +157,27 @@ def _same_series(series: Series) -> list[Column]:
 def _with_running(
     rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: Column, combine: Callable[[str], Column]
 ) -> _LongSeries:
-    """Add `_running`: for each cell, `combine` over the `per_cell` aggregates up to and including its own.
+    """Add the list `_running`: for each cell, `combine` over the `per_cell` aggregates up to its own.
 
-    Every cell but the last holds the row that its closing mark was taken from, so none is missing from the list.
+    Every cell but the last holds the row that its closing mark was taken from, so the list has no holes.
     """
-    so_far = Window.partitionBy("_series").orderBy("_cell")
+    in_order = Window.partitionBy("_series").orderBy("_cell")
     cells = (
         _locate(rows, series, long_series)
-        .where(F.col("_series").isNotNull())
+        .where(F.isnotnull("_series"))
         .groupBy("_series", "_cell")
         .agg(per_cell.alias("_own"))
-        .select("_series", "_cell", combine("_own").over(so_far).alias("_running"))
+        .select("_series", "_cell", combine("_own").over(in_order).alias("_running"))
         .toArrow()
         .sort_by([("_series", "ascending"), ("_cell", "ascending")])
     )
     offsets = np.searchsorted(cells["_series"], np.arange(long_series.table.num_rows + 1))
     running = pa.ListArray.from_arrays(offsets, cells["_running"].combine_chunks())
     return replace(long_series, table=long_series.table.append_column("_running", running))
+
+
+def _deal_out(segmented: DataFrame, series: Series, tasks: int) -> tuple[DataFrame, WindowSpec]:
+    """Shuffle a series' segments to the tasks in turn, which is more even than hashing them, and window each."""
+    turn = F.hash(F.lit(0), *series.keys) + F.zeroifnull("_segment")
+    dealt = segmented.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "_task")
+    return dealt, Window.partitionBy(*series.keys, "_segment", "_task").orderBy(*series.order)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from meancross.functions.times import floor_div, midnight_epoch
-from meancross.operators.calendar import window_lists
+from meancross.functions.times import DAY_SECONDS, floor_div, utc_date
+from meancross.operators.calendar import gather_windows
 from meancross.operators.positions import number_rows
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.series import PER_SYMBOL, Series, require_positive
@@ -90,14 +90,26 @@ def calendar_apply(
 
     The function gets the bars' times and closes in time order, and the window's end; times are epoch seconds.
     """
+    result_type = ArrayType(StructType.fromDDL("end_s long, n_bars long, value double"))
+    arrow_type = to_arrow_type(result_type)
+
+    def apply_run(times: np.ndarray, closes: np.ndarray, ends: np.ndarray) -> list[tuple]:
+        firsts, stops = times.searchsorted([ends - days * DAY_SECONDS, ends]).tolist()
+        return [
+            (end, stop - first, function(times[first:stop], closes[first:stop], end))
+            for end, first, stop in zip(ends.tolist(), firsts, stops)
+            if first < stop
+        ]
 
-    @F.arrow_udf("double")
+    @F.arrow_udf(result_type)
     def apply_batch(times: pa.Array, closes: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(map(function, as_arrays(times), as_arrays(closes), ends.to_pylist()), pa.float64())
+        return pa.array(map(apply_run, as_arrays(times), as_arrays(closes), as_arrays(ends)), arrow_type)
 
-    windows = window_lists(bars.select(*keys, "epoch_s", "close_price"), days, keys)
-    value = apply_batch("bars.epoch_s", "bars.close_price", midnight_epoch("result_date"))
-    return windows.select(*keys, "result_date", F.size("bars").cast("long").alias("n_bars"), value.alias(name))
+    return (
+        gather_windows(bars.select(*keys, "epoch_s", "close_price"), days, keys)
+        .select(*keys, F.inline(apply_batch("bars.epoch_s", "bars.close_price", "window_ends_s")))
+        .select(*keys, utc_date("end_s").alias("result_date"), "n_bars", F.col("value").alias(name))
+    )
 
 
 def as_arrays(lists: pa.Array) -> Iterator[np.ndarray]:

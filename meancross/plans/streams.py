@@ -13,7 +13,7 @@ from meancross.plans import sql_parts as sql
 from meancross.series import WHOLE_FEED
 from meancross.sinks.scratch import scratch_path
 from meancross.sources.replay import replay_copies, replay_deliveries, replay_in_order, slices_in_order
-from meancross.sources.tables import read_table, table_path
+from meancross.sources.tables import follow_table, read_table, table_path
 from meancross.streaming import calendar_signals, cleaning, lifetime_signals, row_signals
 from meancross.streaming.job import append_job
 from meancross.streaming.tally import SignalTally
@@ -70,7 +70,7 @@ def run_to_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "job")
     for arrivals in slices_in_order(bars):
         arrivals.write.mode("append").parquet(inbox)
-        signals = row_signals.row_signal_job(spark.readStream.schema(bars.schema).parquet(inbox), folder).catch_up()
+        signals = row_signals.row_signal_job(follow_table(spark, inbox), folder).catch_up()
     return signals
 
 

@@ -8,7 +8,8 @@ class Series:
     """How a table splits into ordered series.
 
     Rows that agree in `keys` form one series; null is a key value like any other, and with no keys
-    the whole table is one series. `order` must tell any two rows of a series apart.
+    the whole table is one series. `order` must tell any two rows of a series apart, and its last column
+    must not be null.
     """
 
     keys: tuple[str, ...]

@@ -9,10 +9,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meancross.folders import Folder
+from meancross.sinks.scratch import cached
 
 BATCH_PREFIX = "batch_no="
 PART = "part"
@@ -103,15 +103,12 @@ class UpsertTable(BatchTable):
         if self.has_applied(change_id):
             return
         homes = self._homes()
-        changes = changes.select(*self.schema.fieldNames()).persist()
-        try:
+        with cached(changes.select(*self.schema.fieldNames())) as changes:
             touched = [f"{PART}={row[PART]}" for row in changes.select(self._part).distinct().collect()]
             replaced = {part: homes[part] for part in touched if part in homes}
             merged = merge(self._read_parts(replaced), changes).select(*self.schema.fieldNames(), self._part)
-            writer = merged.hint("rebalance", PART).write.partitionBy(PART)
-            self._commit(max(self.batch_numbers(), default=-1) + 1, writer, _change_marker(change_id))
-        finally:
-            changes.unpersist()
+            next_no = max(self.batch_numbers(), default=-1) + 1
+            self._commit(next_no, merged.write.partitionBy(PART), _change_marker(change_id))
         for part, batch_no in replaced.items():
             if batch_no in self._written_here:
                 self._folder.remove(f"{_batch_name(batch_no)}/{part}")

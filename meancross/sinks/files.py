@@ -26,7 +26,10 @@ def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows so that the files written from them, read in name order, follow `order` line by line."""
+    """Sort rows so that the files written from them, read in name order, follow `order` line by line.
+
+    The rows are read twice, first to choose the ranges, so cache those that are costly to compute.
+    """
     return in_ranges(rows, order).sortWithinPartitions(*order)
 
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +20,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts their lineage and survives executor loss."""
+    """Compute `rows` once into a scratch table, which cuts their lineage and survives executor loss.
+
+    Spark then also knows their true size. A join broadcasts them if they are under its threshold, so that
+    the other side is not shuffled at all, and otherwise falls back to a shuffle that splits skewed keys.
+    """
     return write_table(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block reads them more than once. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

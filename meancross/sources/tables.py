@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def follow_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the rows that a parquet table holds and of those that are added to it later."""
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files written by `write_bar_csv`, honouring their quoting. A damaged line raises."""
     return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)

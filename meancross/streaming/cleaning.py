@@ -10,6 +10,7 @@ from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS, bar_columns
 from meancross.series import BY_ARRIVAL, Series
 from meancross.sinks.batch_tables import AppendTable
+from meancross.sinks.scratch import cached
 from meancross.streaming.job import ARRIVED_IN, Carry, StreamJob, append_job, as_arrived, extended
 
 
@@ -27,12 +28,9 @@ def in_order_job(bars: DataFrame, folder: str, arrival: Series = BY_ARRIVAL, tim
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         rows = with_lateness(carry.advance(batch, batch_no), as_arrived(arrival), time)
-        new_rows = rows.where(F.col(ARRIVED_IN) == batch_no).persist()
-        try:
+        with cached(rows.where(F.col(ARRIVED_IN) == batch_no)) as new_rows:
             kept.append(batch_no, new_rows.where(F.col("lateness") == 0))
             dropped.append(batch_no, new_rows.where(F.col("lateness") > 0))
-        finally:
-            new_rows.unpersist()
 
     return StreamJob(timed, folder, on_batch, lambda: kept.read().unionByName(dropped.read()))
 

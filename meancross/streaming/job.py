@@ -40,6 +40,13 @@ class StreamJob:
         self._writer().trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
+    def run(self, every: str = "") -> DataFrame:
+        """`catch_up`, or, given an interval, stay on and return only when the query is stopped."""
+        if not every:
+            return self.catch_up()
+        self.start(every).awaitTermination()
+        return self.result()
+
     def run_to_end(self) -> DataFrame:
         """Catch up with an input to which nothing more will come, and return the final result."""
         so_far = self.catch_up()

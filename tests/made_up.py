@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 DAY = 86_400
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 HEADER = "Date,Open,High,Low,Close,Volume,Name"
 BAR = "open_price double, high_price double, low_price double, close_price double, volume long, symbol string"
 TICK_CLOSES = "seq long, symbol string, tick long, close_price double"
@@ -25,8 +26,8 @@ SCHEMAS = {
 }
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
-ODD_SYMBOLS = [None, "", " ", " HOT", "hot", 'A, "B"', "two\nlines", "cr\rlf\r\n", "back\\", "É", "É"]
-ODD_SYMBOLS += ["Ｚ", "\U00020bb7", "null", "#1"]
+ODD_SYMBOLS = [None, "", " ", " HOT", "hot", 'A, "B"', "two\nlines", "cr\rlf\r\n", "back\\", "É"]
+ODD_SYMBOLS += ["E\N{COMBINING ACUTE ACCENT}", "Ｚ", "\U00020bb7", "null", "#1"]
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1e9]
 ODD_VOLUMES = [None, 0, -1, 2**40, 2**63 - 1]
 ODD_DATES = [None, "", "2011-02-30", "2011-1-5", " 2011-03-01", "20110301", "2011-03-01 09:30", "1899-12-31"]
@@ -151,13 +152,13 @@ def _dated_rows(draw: random.Random) -> Iterator[tuple]:
 def _line_rows(draw: random.Random) -> Iterator[tuple]:
     market = _Market(draw)
     symbols = ["HOT"] * 12 + ["FLAT", " HOT", '"Q"', " ", "É"]
-    first_lines = {-4: HEADER, 0: "", 7: "﻿" + HEADER, 8: "1704067200,1,1,1,1,1,HOT", 90: HEADER.lower()}
+    first_lines = {-4: HEADER, 0: "", 7: BYTE_ORDER_MARK + HEADER, 8: "1704067200,1,1,1,1,1,HOT", 90: HEADER.lower()}
     for file_id, first_line in first_lines.items():
         line_no = draw.choice([1, 5])
         yield file_id, line_no, first_line
         for _ in range({7: 3_000, 90: 0}.get(file_id, 120)):
             epoch_s = 1_704_067_200 + draw.randrange(120) * DAY + draw.choices([0, 1], [9, 1])[0]
-            fields = [str(epoch_s), *("" if value is None else str(value) for value in market.bar(draw.choice(symbols)))]
+            fields = ["" if value is None else str(value) for value in (epoch_s, *market.bar(draw.choice(symbols)))]
             if draw.random() < 0.1:
                 fields[draw.randrange(6)] = draw.choice(ODD_FIELDS)
             line_no += draw.choice([1, 1, 3])

@@ -35,7 +35,8 @@ def test_window_excludes_its_end_and_the_tail_excludes_its_cutoff(spark):
 
 def test_one_midnight_bar_gives_20_defined_days_and_30_undefined(spark):
     signals = calendar.calendar_signal(frame(spark, [(0, "A", 0, 7.0)], EPOCH_CLOSES))
-    assert_rows(signals.select("result_date", "buy"), [(day(end), False if end <= 20 else None) for end in range(1, 51)])
+    expected = [(day(end), False if end <= 20 else None) for end in range(1, 51)]
+    assert_rows(signals.select("result_date", "buy"), expected)
 
 
 @pytest.mark.parametrize("lengths", [Lengths(1, 2), Lengths(3, 17)], ids=str)

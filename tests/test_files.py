@@ -15,7 +15,7 @@ from meancross.sources.synthetic import many_symbol_bars, single_symbol_bars
 from meancross.sources.tables import read_table, table_path
 from meancross.streaming.job import append_job
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.made_up import HEADER, frame
+from tests.made_up import BYTE_ORDER_MARK, HEADER, frame
 
 
 @pytest.fixture
@@ -54,7 +54,12 @@ def test_files_in_pieces_and_splits_read_the_same_stored_and_streamed(small_spli
     restore_files(read_table(small_splits, odd_dir, "bar_lines"), landing, lines_per_piece=400)
     assert len(list(tmp_path.glob("landing/file_id=7/piece=*/*.txt"))) > 10
     expected = run_sql(file_queries.CSV_BAR_SCAN_SQL, odd_dir)
-    assert_same(read_bar_files(small_splits, landing).drop("line_no"), expected)
+    assert_same(read_bar_files(small_splits, landing), expected)
+    renumbered = f"""
+        SELECT file_id, rank() OVER (PARTITION BY file_id ORDER BY line_no) AS line_no,
+               ltrim(line_text, '{BYTE_ORDER_MARK}') AS line_text
+        FROM bar_lines"""
+    assert_same(read_lines(small_splits, landing), run_sql(renumbered, odd_dir))
     stream = stream_bar_files(small_splits, landing, files_per_batch=9)
     assert_same(append_job(stream, str(tmp_path / "job"), "bars").run_to_end(), expected)
 

@@ -1,5 +1,6 @@
 """Whole jobs: their inputs, their refusals, what they leave on disk, and the command line."""
 
+import inspect
 import logging
 
 import pyarrow.parquet as pq
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from meancross import Lengths, cli
 from meancross.analytics.daily import daily_signals
-from meancross.jobs import landing, signals
+from meancross.jobs import feeds, landing, signals
 from meancross.jobs.stores import BarStore, SignalStore
 from meancross.operators.lifetimes import each_instant
 from meancross.operators.moving import SIGNAL_COLUMNS
-from meancross.plans.streams import BAR_STORE_UPSERT_SQL
+from meancross.plans import sql_parts as sql
+from meancross.plans import streams
 from meancross.sources.replay import deliveries
 from meancross.sources.tables import read_table, table_path
 from tests import brute_force
@@ -21,8 +23,12 @@ from tests.compare import assert_rows, assert_same, run_sql
 from tests.made_up import DAY, HEADER, skewed_closes
 
 SMALL = Lengths(2, 4)
-ROWS = [(line_no, symbol or "C", tick + 10, close) for line_no, (_, symbol, tick, close) in enumerate(skewed_closes(90), 2)]
-SIGNAL_JOBS = [job for job in cli.JOBS.values() if job.__name__.endswith(("signal", "signals", "signal_log"))]
+ROWS = [(line_no, row[1] or "C", *row[2:]) for line_no, row in enumerate(skewed_closes(90), 2)]
+SIGNAL_JOBS = [job for job in cli.JOBS.values() if "short" in inspect.signature(job).parameters]
+LATENESS_SQL = f"SELECT seq, behind_ticks AS lateness FROM ({streams.STREAM_DROP_OUT_OF_ORDER_SQL})"
+SETTLED_TICKS_SQL = f"""
+FROM ({streams.STREAM_SNAPSHOT_SIGNAL_SQL}) WHERE at_tick < (SELECT max(tick) FROM {sql.FIRM_TICKS})"""
+CLOSED_WINDOWS_SQL = f"FROM {sql.CALENDAR_SIGNALS} WHERE epoch(result_date) < (SELECT max(epoch_s) FROM {sql.DAYS})"
 
 
 def write_bar_file(path, rows) -> str:
@@ -114,12 +120,32 @@ def test_calendar_stream_shows_its_first_rows_and_counts_no_file_twice(spark, tm
     assert (shown.count("1970-01-03"), shown.count("1970-01-04"), shown.count("1970-01-05")) == (2, 2, 0)
 
 
+@pytest.mark.parametrize(
+    "job, table, statement",
+    [
+        (feeds.follow_row_signal, "tick_bars", streams.STREAM_SLIDING_STATE_SQL),
+        (feeds.follow_global_signal, "firm_ticks", streams.STREAM_GLOBAL_SIGNAL_SQL),
+        (feeds.follow_crossings, "tick_bars", streams.STREAM_CROSSOVER_ALERTS_SQL),
+        (feeds.follow_latest_signal, "tick_bars", streams.STREAM_LATEST_SIGNAL_SQL),
+        (feeds.follow_first_seen, "daily_bars", streams.STREAM_DEDUP_BARS_SQL),
+        (feeds.follow_in_order, "tick_bars", LATENESS_SQL),
+        (feeds.follow_snapshot_signal, "firm_ticks", SETTLED_TICKS_SQL),
+        (feeds.follow_calendar_signal, "daily_bars", CLOSED_WINDOWS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_feed_jobs_take_in_the_files_that_are_there(default_spark, odd_dir, tmp_path, job, table, statement):
+    read_table(default_spark, odd_dir, table).write.parquet(str(tmp_path / "feed"))
+    result, expected = job(default_spark, str(tmp_path / "feed"), str(tmp_path / "job")), run_sql(statement, odd_dir)
+    assert_same(result.select(*expected.column_names), expected)
+
+
 def test_bar_store_is_the_same_for_repeated_deliveries_in_any_order(spark, odd_dir, tmp_path):
     bars = read_table(spark, odd_dir, "daily_bars")
     for delivery in deliveries(bars)[::-1] * 2:
         store = BarStore(spark, str(tmp_path))
         store.apply(delivery, bars.where(F.col("delivery") == delivery))
-    assert_same(store.read(), run_sql(BAR_STORE_UPSERT_SQL, odd_dir))
+    assert_same(store.read(), run_sql(streams.BAR_STORE_UPSERT_SQL, odd_dir))
     assert_same(store.rejected().select(*bars.columns), bars.where("symbol IS NULL OR epoch_s IS NULL"))
 
 
@@ -136,7 +162,8 @@ def test_command_line_runs_a_generator_into_a_signal_job(default_spark, tmp_path
     feed, output = str(tmp_path / "feed"), str(tmp_path / "signals")
     cli.main(["generate-feed", "--output", feed, "--symbols", "A", "B", "--ticks", "30", "--seed", "3"])
     cli.main(["row-signal", "--source", feed, "--output", output, "--short", "5", "--long", "11"])
-    assert_rows(default_spark.read.parquet(output).groupBy("symbol").agg(F.min("tick"), F.count("*")), [("A", 10, 20), ("B", 10, 20)])
+    written = default_spark.read.parquet(output)
+    assert_rows(written.groupBy("symbol").agg(F.min("tick"), F.count("*")), [("A", 10, 20), ("B", 10, 20)])
 
 
 @pytest.mark.parametrize("name", cli.JOBS)

@@ -62,7 +62,8 @@ def test_stored_model_scores_like_the_fitted_one(spark, odd_dir, tmp_path):
 
 def test_classifier_converges_on_separable_samples_and_needs_both_outcomes(spark):
     rose = F.col("id") < 40
-    samples = spark.range(900).select(F.when(rose, 0.2).otherwise(-0.2), F.lit(0.1), rose).toDF(*direction.FEATURES, "rose")
+    features = F.when(rose, 0.2).otherwise(-0.2), F.lit(0.1)
+    samples = spark.range(900).select(*features, rose).toDF(*direction.FEATURES, "rose")
     model = direction.fit_direction(samples)
     table = samples.toArrow().to_pandas()
     expected = descend(np.column_stack([np.ones(900), table[list(direction.FEATURES)]]), table["rose"].to_numpy())

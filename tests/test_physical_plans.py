@@ -7,7 +7,8 @@ import pytest
 from meancross import BY_ARRIVAL, WHOLE_FEED
 from meancross.operators.bars import usable_ticks
 from meancross.operators.moving import row_signal
-from meancross.plans import backtests, calendar_windows, feed_quality, intervals, market, row_windows
+from meancross.operators.positions import last_rows
+from meancross.plans import backtests, calendar_windows, feed_quality, files, intervals, market, row_windows
 from meancross.sources.tables import read_table
 
 SHUFFLES = {
@@ -15,6 +16,8 @@ SHUFFLES = {
     row_windows.global_sliding_mean: 1,
     row_windows.exponential_mean_signal: 1,
     row_windows.merge_branches: 1,
+    row_windows.skip_rows: 0,
+    files.parse_bar_lines: 0,
     feed_quality.drop_out_of_order: 1,
     calendar_windows.hopping_assign: 0,
     calendar_windows.filter_defined: 2,
@@ -50,6 +53,7 @@ def test_row_signal_sorts_once_and_reads_only_what_it_needs(spark, odd_dir, caps
     assert "IsNotNull(tick)" in pushed and "LessThanOrEqual(close_price" in pushed
 
 
-@pytest.mark.parametrize("query", [market.top_trend_symbols, row_windows.skip_rows])
-def test_heads_are_cut_before_the_shuffle(spark, odd_dir, capsys, query):
-    assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, odd_dir), capsys))
+def test_heads_are_cut_before_the_shuffle(spark, odd_dir, capsys):
+    bars = read_table(spark, odd_dir, "tick_bars")
+    for heads in (market.top_trend_symbols(spark, odd_dir), last_rows(bars, BY_ARRIVAL, 30)):
+        assert re.search(r"WindowGroupLimit .*Partial", plan_of(heads, capsys))
