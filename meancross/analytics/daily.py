@@ -13,36 +13,38 @@ from meancross.functions.times import utc_date
 from meancross.operators.bars import positive_closes, usable_days
 from meancross.operators.moving import with_signal
 from meancross.operators.segments import ROW_NO
-from meancross.series import DEFAULT_LENGTHS, Lengths
+from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths
 
 
-def by_date(*more_keys: str) -> WindowSpec:
+def by_date(keys: Sequence[str] = PER_SYMBOL) -> WindowSpec:
     """A symbol's daily closes in date order."""
-    return Window.partitionBy("symbol", *more_keys).orderBy("bar_date")
+    return Window.partitionBy(*keys).orderBy("bar_date")
 
 
-def daily_closes(bars: DataFrame, *more_keys: str) -> DataFrame:
+def daily_closes(bars: DataFrame, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
     """`close_price` and `seq` of each named symbol's last-arrived bar with a positive close per `bar_date`."""
     priced = positive_closes(usable_days(bars)).where(F.col("symbol").isNotNull())
-    return last_arrivals(priced.withColumn("bar_date", utc_date("epoch_s")), more_keys)
+    return last_arrivals(priced.withColumn("bar_date", utc_date("epoch_s")), keys)
 
 
 def last_arrivals(
-    closes: DataFrame, more_keys: Sequence[str] = (), values: Sequence[str] = ("close_price",)
+    closes: DataFrame, keys: Sequence[str] = PER_SYMBOL, values: Sequence[str] = ("close_price",)
 ) -> DataFrame:
     """Of several rows for one symbol and `bar_date`, the `values` and `seq` of the one that arrived last."""
     latest = [F.max_by(name, "seq").alias(name) for name in values]
-    return closes.groupBy("symbol", "bar_date", *more_keys).agg(*latest, F.max("seq").alias("seq"))
+    return closes.groupBy(*keys, "bar_date").agg(*latest, F.max("seq").alias("seq"))
 
 
-def numbered(closes: DataFrame, *more_keys: str) -> DataFrame:
+def numbered(closes: DataFrame, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
     """Add `row_no`, each daily close's place in its symbol's history."""
-    return closes.withColumn(ROW_NO, F.row_number().over(by_date(*more_keys)))
+    return closes.withColumn(ROW_NO, F.row_number().over(by_date(keys)))
 
 
-def with_daily_signal(closes: DataFrame, lengths: Lengths = DEFAULT_LENGTHS, *more_keys: str) -> DataFrame:
+def with_daily_signal(
+    closes: DataFrame, lengths: Lengths = DEFAULT_LENGTHS, keys: Sequence[str] = PER_SYMBOL
+) -> DataFrame:
     """Add `row_no`, both means and `buy` to daily closes; the signal is null during the warm-up."""
-    return with_signal(numbered(closes, *more_keys), by_date(*more_keys), lengths)
+    return with_signal(numbered(closes, keys), by_date(keys), lengths)
 
 
 def daily_signals(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:

@@ -61,10 +61,11 @@ def comoving_groups(signals: DataFrame, shared_crossings: int = 4) -> DataFrame:
         .select(F.col("symbol").alias("a"), F.struct("buy", *dates).alias("pattern"))
         .where(F.col(f"pattern.date{shared_crossings - 1}").isNotNull())
     )
-    shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = with_component(events.where("is_first").select("symbol"), "symbol", patterns.join(shared, "pattern"))
+    shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
+    links = patterns.join(materialize(shared), "pattern")
+    members = with_component(events.where("is_first").select("symbol"), "symbol", links)
     groups = members.groupBy("component").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").drop("component")
+    return members.join(materialize(groups), "component").drop("component")
 
 
 def ratio_signals(bars: DataFrame, watchlist: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:

@@ -12,16 +12,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from meancross.functions.times import date_of_day, floor_to, utc_day
+from meancross.operators.keys import join_on_keys
 from meancross.operators.user_functions import as_arrays
 from meancross.series import require_positive
 from meancross.sinks.scratch import materialize
 
+GROUP = ("symbol", "block_date")
 DEVIATIONS = 3
 # Rounding must not make an outlier of a close in a flat group.
 RELATIVE_SLACK = 1e-9
 MAX_GATHERED_BARS = 100_000
+OUTCOME_SCHEMA = "n_kept long, lowest double, highest double, clean_mean double, n_rounds int"
 
 
 class Clipping(NamedTuple):
@@ -34,29 +39,30 @@ class Clipping(NamedTuple):
 def clip_outliers(bars: DataFrame, block_days: int = 50, max_gathered_bars: int = MAX_GATHERED_BARS) -> Clipping:
     """Clip the closes of usable epoch-second bars per symbol and block of `block_days` days."""
     require_positive(block_days=block_days)
-    block_date = date_of_day(floor_to(utc_day("epoch_s"), block_days))
-    grouped = bars.withColumn("group", F.struct("symbol", block_date.alias("block_date")))
-    closes = grouped.select("group", "close_price")
+    grouped = bars.withColumn("block_date", date_of_day(floor_to(utc_day("epoch_s"), block_days)))
+    closes = grouped.select(*GROUP, "close_price")
 
     large = materialize(_measure(closes).where(F.col("n_kept") > max_gathered_bars))
-    gathered = _clip_in_tasks(closes.join(large, "group", "left_anti"))
+    gathered = _clip_in_tasks(join_on_keys(closes, large, GROUP, "left_anti"))
     groups = materialize(reduce(DataFrame.unionByName, _clip_in_passes(closes, large), gathered))
 
     n_removed = F.col("n_bars") - F.col("n_kept")
-    summary = groups.select("group.*", "n_bars", n_removed.alias("n_removed"), "n_rounds", "clean_mean")
+    summary = groups.select(*GROUP, "n_bars", n_removed.alias("n_removed"), "n_rounds", "clean_mean")
     outside = ~F.col("close_price").between(F.col("lowest"), F.col("highest"))
-    removed = grouped.join(groups.where(n_removed > 0), "group").where(outside).select(*bars.columns)
-    return Clipping(summary, removed)
+    removed = join_on_keys(grouped, groups.where(n_removed > 0), GROUP).where(outside)
+    return Clipping(summary, removed.select(*bars.columns))
 
 
 def _clip_in_tasks(closes: DataFrame) -> DataFrame:
-    @F.arrow_udf("n_kept long, lowest double, highest double, clean_mean double, n_rounds int")
+    outcome_type = StructType.fromDDL(OUTCOME_SCHEMA)
+    arrow_type = to_arrow_type(outcome_type)
+
+    @F.arrow_udf(outcome_type)
     def clip_batch(groups: pa.Array) -> pa.Array:
-        outcome = [("n_kept", pa.int64()), *((name, pa.float64()) for name in ("lowest", "highest", "clean_mean"))]
-        return pa.array(map(_clip, as_arrays(groups)), pa.struct([*outcome, ("n_rounds", pa.int32())]))
+        return pa.array(map(_clip, as_arrays(groups)), arrow_type)
 
-    lists = closes.groupBy("group").agg(F.count("*").alias("n_bars"), F.collect_list("close_price").alias("closes"))
-    return lists.withColumn("outcome", clip_batch("closes")).select("group", "n_bars", "outcome.*")
+    lists = closes.groupBy(*GROUP).agg(F.count("*").alias("n_bars"), F.collect_list("close_price").alias("closes"))
+    return lists.withColumn("outcome", clip_batch("closes")).select(*GROUP, "n_bars", "outcome.*")
 
 
 def _clip(closes: np.ndarray) -> tuple[int, float, float, float, int]:
@@ -70,7 +76,7 @@ def _clip(closes: np.ndarray) -> tuple[int, float, float, float, int]:
 
 
 def _measure(closes: DataFrame, *carried: str) -> DataFrame:
-    return closes.groupBy("group", *carried).agg(
+    return closes.groupBy(*GROUP, *carried).agg(
         F.count("*").alias("n_kept"),
         F.min("close_price").alias("lowest"),
         F.max("close_price").alias("highest"),
@@ -89,7 +95,7 @@ def _clip_in_passes(closes: DataFrame, groups: DataFrame) -> list[DataFrame]:
     settled: list[DataFrame] = []
     active = groups.withColumn("n_bars", F.col("n_kept"))
     while not active.isEmpty():
-        survivors = closes.join(active.withColumnRenamed("n_kept", "n_before"), "group").where(survives)
+        survivors = join_on_keys(closes, active.withColumnRenamed("n_kept", "n_before"), GROUP).where(survives)
         measured = materialize(_measure(survivors, "n_bars", "n_before"))
         done = measured.where(~shrank).drop("n_before", "deviation")
         settled.append(done.withColumn("n_rounds", F.lit(len(settled))))

@@ -1,6 +1,8 @@
 """How sound a feed is, and how much its faults change the signal."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import by_date, daily_closes, with_daily_signal
@@ -14,6 +16,7 @@ from meancross.series import BY_ARRIVAL, BY_TICK, DEFAULT_LENGTHS, Lengths
 from meancross.sources.replay import deliveries
 
 LONG_WEEKEND_DAYS = 4
+PER_VERSION = ("symbol", "delivery")
 
 
 def feed_report(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
@@ -54,16 +57,12 @@ def pauses(bars: DataFrame, longer_than_days: int = LONG_WEEKEND_DAYS) -> DataFr
 
 def order_sensitivity(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Per symbol, how many bars move and how many row signals change between arrival order and tick order."""
-
-    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_signal(rows, window, lengths)
-
     as_arrived = row_signal(bars, BY_ARRIVAL, lengths, keep_warm_up=True).withColumnsRenamed(
         {ROW_NO: "arrival_no", "buy": "arrival_buy"}
     )
     changed = F.col("buy") != F.col("arrival_buy")
     return (
-        over_rows(as_arrived, BY_TICK, compute, before=lengths.long - 1, same_rows=bars)
+        over_rows(as_arrived, BY_TICK, partial(with_signal, lengths=lengths), before=lengths.long - 1, same_rows=bars)
         .groupBy("symbol")
         .agg(
             F.count_if(F.col(ROW_NO) != F.col("arrival_no")).alias("n_moved"),
@@ -78,7 +77,7 @@ def order_sensitivity(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> Da
 
 def restatements(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Per `delivery` and symbol: its daily signals as of that delivery, and how many are new or overturned."""
-    signals = defined_signals(with_daily_signal(_closes_as_of_each_delivery(bars), lengths, "delivery"))
+    signals = defined_signals(with_daily_signal(_closes_as_of_each_delivery(bars), lengths, PER_VERSION))
     # A close never disappears, so a day that has a signal has one in every later version.
     published = F.lag("buy").over(Window.partitionBy("symbol", "bar_date").orderBy("delivery"))
     return (
@@ -93,9 +92,10 @@ def restatements(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFra
 
 
 def _closes_as_of_each_delivery(bars: DataFrame) -> DataFrame:
+    """Each daily close once per `delivery` from the one that brought it until one that brought its day again."""
     versions = F.lit(deliveries(bars)).cast("array<int>")
     day = Window.partitionBy("symbol", "bar_date").orderBy("delivery")
-    known = daily_closes(bars, "delivery").select(
+    known = daily_closes(bars, PER_VERSION).select(
         "symbol",
         "bar_date",
         F.max_by("close_price", "seq").over(day).alias("close_price"),

@@ -31,6 +31,7 @@ JOBS: dict[str, Callable] = {
     "generate-feed": files.generate_feed,
     "export-bars": files.export_bars,
     "export-archive": files.export_archive,
+    "export-windows": files.export_windows,
     "sort-out-lines": files.sort_out_lines,
     "merge-bars": stores.merge_bars,
     "refresh-signals": stores.refresh_signals,

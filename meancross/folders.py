@@ -22,9 +22,10 @@ class Folder:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 
     def names(self, pattern: str) -> list[str]:
-        """The last path component of everything below this folder that matches a glob pattern."""
+        """Everything below this folder that matches a glob pattern, as paths relative to the folder."""
         matches = self._file_system.globStatus(self._hadoop_path(self.child(pattern))) or []
-        return [status.getPath().getName() for status in matches]
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
     def first_data_file(self) -> str | None:
         """The name of any one file that a Spark reader would open at this path; None if there is none."""

@@ -1,4 +1,4 @@
-"""Jobs that make, check and convert bar files."""
+"""Jobs that make, check, convert and export bars."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meancross.functions.times import midnight_epoch, parse_archive_date
+from meancross.operators.bars import epoch_closes
+from meancross.operators.calendar import describe_lists, window_lists
 from meancross.schemas import bar_columns, bar_schema
 from meancross.sinks.files import in_file_order, write_bar_csv, write_table
 from meancross.sources.inputs import open_lines
@@ -52,10 +54,19 @@ def export_archive(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     archive = spark.read.parquet(source)
     bars = with_readable_dates(archive, parse_archive_date("date_text"), f"{output}/quarantine").select(*bar_columns())
-    write_bar_csv(in_file_order(bars, ["epoch_s", "symbol", "close_price"]), f"{output}/bars")
+    # Ranges over the time alone would give all of a crowded day to one task.
+    placed = bars.withColumn("place", F.monotonically_increasing_id())
+    write_bar_csv(in_file_order(placed, ["epoch_s", "place"]), f"{output}/bars")
     return bars
 
 
+def export_windows(spark: SparkSession, source: str, output: str, days: int = 50) -> DataFrame:
+    """Write each symbol's daily windows as a table of lists of time and close, and return a summary of each."""
+    lists = window_lists(epoch_closes(spark.read.parquet(source)), days)
+    lists.withColumn("bars", F.arrays_zip("bars.epoch_s", "bars.close_price")).write.parquet(output)
+    return describe_lists(lists)
+
+
 def with_readable_dates(archive: DataFrame, date: Column, quarantine: str) -> DataFrame:
     """Write the rows whose `date` is null to the table `quarantine`; return the others with its `epoch_s`."""
     archive.where(date.isNull()).write.parquet(quarantine)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meancross.functions.keys import lookup_keys, matches_lookup, place_in
 from meancross.functions.times import floor_div
+from meancross.operators.keys import join_on_keys, place_in
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.series import Series, require_positive
 from meancross.sinks.scratch import materialize
@@ -55,8 +55,8 @@ def skip_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     last_dropped = top_rows(rows, series.keys, series.order, count).where(F.col(RANK) == count)
     if not series.keys:
         return rows.where(place > last_dropped.select(place).scalar())
-    limits = materialize(last_dropped.select(*lookup_keys(series.keys), place.alias("_last_dropped")))
-    return rows.join(limits, [*matches_lookup(series.keys), place > F.col("_last_dropped")], "left_semi")
+    limits = materialize(last_dropped.select(*series.keys, place.alias("_last_dropped")))
+    return join_on_keys(rows, limits, series.keys).where(place > F.col("_last_dropped")).drop("_last_dropped")
 
 
 def tumbling_pairs(rows: DataFrame, series: Series) -> DataFrame:
@@ -64,12 +64,12 @@ def tumbling_pairs(rows: DataFrame, series: Series) -> DataFrame:
 
     An odd last row gives nothing.
     """
+    values = [name for name in rows.columns if name not in series.keys]
 
     def compute(numbered: DataFrame, window: WindowSpec) -> DataFrame:
         previous = [F.lag(name).over(window).alias(name) for name in values]
         return numbered.withColumn("first", F.struct(*previous))
 
-    values = [name for name in rows.columns if name not in series.keys]
     closes_a_pair = F.col(ROW_NO) == 2 * F.col("pair_no")
     return (
         over_rows(rows, series, compute, before=1)
@@ -87,9 +87,7 @@ def zip_numbered(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     """
     position = [*keys, ROW_NO]
 
-    def packed(side: DataFrame, name: str) -> Column:
-        return F.struct(*side.drop(*position).columns).alias(name)
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*position, F.struct(*side.drop(*position).columns).alias(name))
 
-    partners = right.select(*lookup_keys(position), packed(right, "right"))
-    pairs = left.select(*position, packed(left, "left")).join(partners, matches_lookup(position))
-    return pairs.select(*position, "left", "right")
+    return join_on_keys(packed(left, "left"), packed(right, "right"), position)

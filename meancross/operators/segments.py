@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meancross.functions.keys import lookup_keys, matches_lookup, place_in
 from meancross.functions.times import floor_div
+from meancross.operators.keys import join_on_keys, place_in
 from meancross.series import Series
 from meancross.session import shuffle_partitions
 
@@ -123,7 +123,7 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
         rows.select(*series.keys, place_in(series.order).alias("_mark"))
         .sample(fraction, seed=0)
         .limit(MAX_MARKS)
-        .groupBy(*lookup_keys(series.keys))
+        .groupBy(*series.keys)
         .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
         .where(F.size("_marks") > task_rows * fraction)
         .toArrow()
@@ -136,8 +136,12 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
 
 def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:
     """Join each row to its long series, if any, and add `_cell`: the number of marks before it."""
-    marks = rows.sparkSession.createDataFrame(long_series.table)
-    located = rows.join(F.broadcast(marks), _same_series(series), "left")
+    marks = F.broadcast(rows.sparkSession.createDataFrame(long_series.table))
+    if series.keys:
+        located = join_on_keys(rows, marks, series.keys, "left")
+    else:
+        # Every row is in series 0. Deriving that 0 from the row keeps this a hash join.
+        located = rows.join(marks, F.col("_series") == F.pmod(F.hash(*series.order), F.lit(1)), "left")
     located = located.withColumns({"_place": place_in(series.order), "_cell": F.lit(0)})
     for bit in reversed(range(max(map(len, long_series.table["_marks"])).bit_length())):
         passed = f"get(_marks, _cell + {2**bit - 1}) < _place"
@@ -145,13 +149,6 @@ def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFr
     return located
 
 
-def _same_series(series: Series) -> list[Column]:
-    if series.keys:
-        return matches_lookup(series.keys)
-    # Without keys every row is in series 0. Deriving that 0 from the row keeps this a hash join.
-    return [F.col("_series") == F.shiftright(F.hash(*series.order).bitwiseAND(1), 1)]
-
-
 def _with_running(
     rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: Column, combine: Callable[[str], Column]
 ) -> _LongSeries:

@@ -78,8 +78,7 @@ def strided_apply(
         .groupBy(*series.keys, "window_no")
         .agg(F.sort_array(F.collect_list(F.struct(ROW_NO, *names))).alias("_window"))
         .where(F.size("_window") == size)
-        .withColumn("_results", apply_batch(*(F.col("_window")[name] for name in names)))
-        .select(*series.keys, "window_no", F.inline("_results"))
+        .select(*series.keys, "window_no", F.inline(apply_batch(*(F.col("_window")[name] for name in names))))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meancross.functions.reducers import trimmed_mean
 from meancross.functions.times import DAY_SECONDS, event_time, is_epoch_seconds, midnight_epoch, parse_iso_date
+from meancross.jobs.files import export_windows
 from meancross.operators import calendar
 from meancross.operators.bars import defined_signals, epoch_closes
 from meancross.operators.calendar import RESULT_ORDER
@@ -13,9 +14,8 @@ from meancross.operators.positions import RANK, top_rows
 from meancross.operators.user_functions import calendar_apply
 from meancross.plans import sql_parts as sql
 from meancross.series import DEFAULT_LENGTHS
-from meancross.sinks.files import write_table
 from meancross.sinks.scratch import scratch_path
-from meancross.sources.tables import read_table
+from meancross.sources.tables import read_table, table_path
 
 FIRST_RESULTS = 600
 WINDOW_DAYS = DEFAULT_LENGTHS.long
@@ -141,9 +141,8 @@ FROM {sql.CALENDAR_SIGNALS} ORDER BY row_no LIMIT 600"""
 
 
 def hopping_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each symbol's 50-day windows as lists of bars, and describe every stored list."""
-    lists = calendar.window_lists(_usable_bars(spark, data_dir), WINDOW_DAYS)
-    return calendar.describe_lists(write_table(lists, scratch_path(spark, "windows")))
+    """Store each symbol's 50-day windows as lists of time and close, and describe every list."""
+    return export_windows(spark, table_path(data_dir, "daily_bars"), scratch_path(spark, "windows"))
 
 
 HOPPING_COLLECT_SQL = f"""

@@ -201,7 +201,7 @@ STRIDED_WINDOW_APPLY_SQL = f"""
 WITH bars AS (SELECT *, row_number() OVER (ORDER BY seq) AS row_no FROM {sql.FIRM_TICKS}),
 members AS (
     SELECT (row_no - 40) // 10 AS window_no, seq AS end_seq, row_no - unnest(range(50)) AS member_no
-    FROM bars WHERE row_no >= 50 AND row_no = row_no // 10 * 10)
+    FROM bars WHERE row_no >= 50 AND row_no % 10 = 0)
 SELECT window_no, kind, end_seq, seq, tick, close_price
 FROM (SELECT *, unnest(['low', 'high']) AS kind FROM members JOIN bars ON row_no = member_no)
 QUALIFY row_number() OVER (

@@ -5,7 +5,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 # The header line of a bar file. Fields are bound by position, so readers never look at these names.
 CSV_HEADER = ("Date", "Open", "High", "Low", "Close", "Volume", "Name")
 # Exported files double a quote inside a quoted field, as RFC 4180 does.
-CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 

@@ -119,11 +119,8 @@ class UpsertTable(BatchTable):
 
     def _homes(self) -> dict[str, int]:
         """For each part's folder name, the batch that holds its current rows."""
-        return {
-            part: batch_no
-            for batch_no in self.batch_numbers()
-            for part in self._folder.names(f"{_batch_name(batch_no)}/{PART}=*")
-        }
+        found = (name.removeprefix(BATCH_PREFIX).split("/") for name in self._folder.names(f"{BATCH_PREFIX}*/{PART}=*"))
+        return dict(sorted((part, int(batch_no)) for batch_no, part in found))
 
     def _read_parts(self, homes: dict[str, int]) -> DataFrame:
         return self._read([f"{_batch_name(batch_no)}/{part}" for part, batch_no in homes.items()])

@@ -27,7 +27,7 @@ SCHEMAS = {
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
 ODD_SYMBOLS = [None, "", " ", " HOT", "hot", 'A, "B"', "two\nlines", "cr\rlf\r\n", "back\\", "É"]
-ODD_SYMBOLS += ["E\N{COMBINING ACUTE ACCENT}", "Ｚ", "\U00020bb7", "null", "#1"]
+ODD_SYMBOLS += ["E\N{COMBINING ACUTE ACCENT}", "Ｚ", "\U00020bb7", "null", "#1", 'nul"\0']
 ODD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 1e9]
 ODD_VOLUMES = [None, 0, -1, 2**40, 2**63 - 1]
 ODD_DATES = [None, "", "2011-02-30", "2011-1-5", " 2011-03-01", "20110301", "2011-03-01 09:30", "1899-12-31"]

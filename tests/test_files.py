@@ -85,6 +85,17 @@ def test_archive_export_ascends_by_time_and_accounts_for_every_row(spark, data_d
     assert len(times) + rejected == read_table(spark, data_dir, "dated_bars").count()
 
 
+def test_exported_windows_hold_the_bars_that_their_summaries_name(spark, odd_dir, tmp_path):
+    summaries = files.export_windows(spark, table_path(odd_dir, "daily_bars"), str(tmp_path / "out"), days=3).collect()
+    bars = {row.seq: row for row in read_table(spark, odd_dir, "daily_bars").collect()}
+    stored = {(row.symbol, row.result_date): row.bars for row in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert len(stored) == len(summaries)
+    for window in summaries:
+        named = [bars[int(seq)] for seq in window.seq_list.split(",")]
+        held = stored[window.symbol, window.result_date]
+        assert [(bar.epoch_s, bar.close_price) for bar in held] == [(bar.epoch_s, bar.close_price) for bar in named]
+
+
 def test_generated_prices_are_uniform_and_independent_on_their_grid(spark, sample_dir):
     bars = file_queries.synthetic_bars(spark, sample_dir).toArrow().to_pandas()
     assert sorted(bars["tick"]) == list(range(read_table(spark, sample_dir, "tick_bars").count()))
