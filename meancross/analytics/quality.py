@@ -9,9 +9,8 @@ from meancross.analytics.daily import by_date, daily_closes, with_daily_signal
 from meancross.functions.prices import finite_or_null
 from meancross.functions.times import utc_date
 from meancross.operators.bars import defined_signals
-from meancross.operators.disorder import with_lateness
 from meancross.operators.moving import row_signal, with_signal
-from meancross.operators.segments import ROW_NO, over_rows
+from meancross.operators.segments import ROW_NO, over_rows, running_max
 from meancross.series import BY_ARRIVAL, BY_TICK, DEFAULT_LENGTHS, Lengths
 from meancross.sources.replay import deliveries
 
@@ -30,7 +29,7 @@ def feed_report(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFram
         (finite_or_null("high_price") < finite_or_null("low_price")).alias("inverted"),
     )
     return (
-        with_lateness(checked, BY_ARRIVAL)
+        running_max(checked, BY_ARRIVAL, "tick", "newest")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_rows"),
@@ -38,7 +37,7 @@ def feed_report(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFram
             F.count_if(~has_close).alias("n_bad_close"),
             F.count_if("inverted").alias("n_inverted"),
             (F.count("tick") - F.count_distinct("tick")).alias("n_repeats"),
-            F.count_if(F.col("lateness") > 0).alias("n_late"),
+            F.count_if(F.col("tick") < F.col("newest")).alias("n_late"),
             (F.count_if(has_tick & has_close) >= lengths.long).alias("ready"),
         )
     )

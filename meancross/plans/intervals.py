@@ -36,7 +36,7 @@ def hopping_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes.with_lifetime(_closes(spark, data_dir), DEFAULT_LENGTHS.long, COARSE_HOP)
 
 
-_HOP_START = "CAST(ceil(tick / 10) AS BIGINT) * 10"
+_HOP_START = sql.floor_to("tick + 9", 10)
 HOPPING_LIFETIME_SQL = f"""
 SELECT seq, symbol, tick, close_price, {_HOP_START} AS valid_from, valid_from + 50 AS valid_to FROM {sql.TICKS}"""
 
@@ -138,7 +138,7 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESAMPLE_BARS_SQL = f"""
-SELECT symbol, CAST(floor(tick / 60) AS BIGINT) * 60 AS bucket_tick, count(*) AS n_bars,
+SELECT symbol, {sql.floor_to("tick", 60)} AS bucket_tick, count(*) AS n_bars,
        first(open_price ORDER BY tick, seq) FILTER (isfinite(open_price)) AS open_price,
        max(high_price) FILTER (isfinite(high_price)) AS high_price,
        min(low_price) FILTER (isfinite(low_price)) AS low_price,

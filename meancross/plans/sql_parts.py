@@ -19,6 +19,11 @@ def above(left: str, right: str) -> str:
 BUY = above("ma_short", "ma_long")
 
 
+def floor_to(time: str, step: int) -> str:
+    """The greatest multiple of `step` at or before `time`."""
+    return f"({time} - (({time}) % {step} + {step}) % {step})"
+
+
 def mean_of_rows(length: int, value: str = "close_price") -> str:
     """The mean over a full frame of `length` rows of the window `w`; null before that."""
     return f"CASE WHEN row_number() OVER w >= {length} THEN avg({value}) OVER (w ROWS {length - 1} PRECEDING) END"
@@ -56,7 +61,7 @@ def in_daily_windows(source: str) -> str:
     return f"""(
     SELECT *, end_day * 86400 AS end_s, DATE '1970-01-01' + CAST(end_day AS INTEGER) AS result_date,
            epoch_s > (end_day - 21) * 86400 AS in_short
-    FROM (SELECT *, CAST(floor(epoch_s / 86400) AS BIGINT) + unnest(range(1, 51)) AS end_day FROM {source}))"""
+    FROM (SELECT *, {floor_to("epoch_s", 86400)} // 86400 + unnest(range(1, 51)) AS end_day FROM {source}))"""
 
 
 def calendar_signals(windows: str, more_figures: str = "") -> str:

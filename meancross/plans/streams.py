@@ -195,7 +195,7 @@ WATERMARK_LATE_DATA_SQL = f"""
 WITH marks AS (
     SELECT delivery, max(mark) OVER () AS last_mark,
            max(mark) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS closed_up_to
-    FROM (SELECT delivery, max(epoch_s - 1) FILTER ({sql.PLAUSIBLE_TIME} AND isfinite(close_price)) AS mark
+    FROM (SELECT delivery, max(epoch_s) FILTER ({sql.PLAUSIBLE_TIME} AND isfinite(close_price)) - 1 AS mark
           FROM daily_bars GROUP BY delivery)),
 counted AS (
     SELECT * FROM {sql.in_daily_windows(sql.DAYS)} JOIN marks USING (delivery)

@@ -113,6 +113,8 @@ def _tick_rows(draw: random.Random, count: int, symbols: list) -> Iterator[tuple
         yield row
         if draw.random() < 0.02:
             yield row[0] + 1, *row[1:]
+    yield -(2**63), -(2**61) - 1, 1.0, 1.0, 1.0, 1.0, 1, symbols[0]
+    yield 2**63 - 1, 2**61 + 1, 1.0, 1.0, 1.0, 1.0, 1, symbols[0]
 
 
 def _daily_rows(draw: random.Random) -> Iterator[tuple]:
@@ -138,7 +140,8 @@ def _daily_rows(draw: random.Random) -> Iterator[tuple]:
         for twin, scale in (("TWIN1", 1), ("TWIN2", 2), ("TWIN3", 5)):
             seq += 1
             yield seq, delivery, day * DAY, *[scale * (50 + 9 * math.sin(day / 14))] * 4, 100, twin
-    yield seq + 1, 15, None, *market.bar("ONLY_JUNK_IN_THIS_DELIVERY")
+    for place, epoch_s in enumerate([None, -(2**63), 4_102_444_800, 2**63 - 1], 1):
+        yield seq + place, 15, epoch_s, *market.bar("ONLY_JUNK_IN_THIS_DELIVERY")
 
 
 def _dated_rows(draw: random.Random) -> Iterator[tuple]:
@@ -161,7 +164,7 @@ def _line_rows(draw: random.Random) -> Iterator[tuple]:
             fields = ["" if value is None else str(value) for value in (epoch_s, *market.bar(draw.choice(symbols)))]
             if draw.random() < 0.1:
                 fields[draw.randrange(6)] = draw.choice(ODD_FIELDS)
-            line_no += draw.choice([1, 1, 3])
+            line_no += 10**12 if file_id == 8 else draw.choice([1, 1, 3])
             yield file_id, line_no, ",".join(fields) + draw.choice(["", "", ",,,1/3/2024"])
             if draw.random() < 0.03:
                 line_no += 1

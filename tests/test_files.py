@@ -1,6 +1,7 @@
 """Reading, writing and generating bar files."""
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from meancross.sources.landing import read_bar_files, read_lines, restore_files,
 from meancross.sources.synthetic import many_symbol_bars, single_symbol_bars
 from meancross.sources.tables import read_table, table_path
 from meancross.streaming.job import append_job
-from tests.compare import assert_rows, assert_same, run_sql
+from tests.compare import assert_rows, assert_same, run_sql, sql_rows
 from tests.made_up import BYTE_ORDER_MARK, HEADER, frame
 
 
@@ -52,7 +53,9 @@ def test_lines_are_numbered_across_splits_and_files_by_name(small_splits, tmp_pa
 def test_files_in_pieces_and_splits_read_the_same_stored_and_streamed(small_splits, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     restore_files(read_table(small_splits, odd_dir, "bar_lines"), landing, lines_per_piece=400)
-    assert len(list(tmp_path.glob("landing/file_id=7/piece=*/*.txt"))) > 10
+    pieces = Counter(path.parents[1].name for path in tmp_path.glob("landing/*/*/*.txt"))
+    needed = "SELECT 'file_id=' || file_id, ceil(count(*) / 400) FROM bar_lines GROUP BY 1"
+    assert pieces == dict(sql_rows(needed, odd_dir))
     expected = run_sql(file_queries.CSV_BAR_SCAN_SQL, odd_dir)
     assert_same(read_bar_files(small_splits, landing), expected)
     renumbered = f"""
