@@ -91,10 +91,14 @@ def restatements(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFra
 
 
 def _closes_as_of_each_delivery(bars: DataFrame) -> DataFrame:
-    """Each daily close once per `delivery` from the one that brought it until one that brought its day again."""
+    """Each daily close once per `delivery` from the one that brought it until one that brought its day again.
+
+    The closes are gathered by symbol before they are multiplied, so no version of them is ever shuffled.
+    """
     versions = F.lit(deliveries(bars)).cast("array<int>")
     day = Window.partitionBy("symbol", "bar_date").orderBy("delivery")
-    known = daily_closes(bars, PER_VERSION).select(
+    closes = daily_closes(bars, PER_VERSION).repartition("symbol")
+    known = closes.select(
         "symbol",
         "bar_date",
         F.max_by("close_price", "seq").over(day).alias("close_price"),

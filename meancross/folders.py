@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, on whatever storage Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,20 +29,24 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
-    def first_data_file(self) -> str | None:
-        """The name of any one file that a Spark reader would open at this path; None if there is none."""
+    def peek(self, size: int) -> bytes:
+        """The first bytes of any one file that a Spark reader would open at this path; none if there is no data."""
         if not self._file_system.exists(self._root):
-            return None
+            return b""
         entries = self._file_system.listStatusIterator(self._root)
         while entries.hasNext():
             entry = entries.next()
             name = entry.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
-            found = name if entry.isFile() else Folder(self._spark, self.child(name)).first_data_file()
-            if found:
-                return found
-        return None
+            if entry.isDirectory():
+                head = Folder(self._spark, self.child(name)).peek(size)
+            else:
+                with closing(self._file_system.open(entry.getPath())) as stream:
+                    head = bytes(stream.readNBytes(size))
+            if head:
+                return head
+        return b""
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not in use."""

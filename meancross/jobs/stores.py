@@ -14,7 +14,7 @@ from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
 from meancross.sinks.batch_tables import AppendTable, UpsertTable
-from meancross.sources.replay import deliveries
+from meancross.sources.replay import deliveries, slices_by_delivery
 
 BAR_KEY = ("symbol", "epoch_s")
 BAR_VALUES = ("seq", "delivery", *PRICE_COLUMNS, "volume")
@@ -42,6 +42,10 @@ class BarStore:
         self._quarantine.append(delivery, bars.where(~has_key))
         self._bars.upsert(delivery, bars.where(has_key), _keep_highest_seq)
 
+    def has_applied(self, delivery: int) -> bool:
+        """Whether that delivery is in the store."""
+        return self._bars.has_applied(delivery)
+
     def read(self) -> DataFrame:
         """The current bars."""
         return self._bars.read()
@@ -71,6 +75,10 @@ class SignalStore:
         changes = with_daily_signal(closes, self._lengths).withColumn("affected", affected).where("affected")
         self._closes.upsert(delivery, changes, _replace_days)
 
+    def has_applied(self, delivery: int) -> bool:
+        """Whether that delivery is in the store."""
+        return self._closes.has_applied(delivery)
+
     def read(self) -> DataFrame:
         """The current signals."""
         return defined_signals(self._closes.read()).drop("seq")
@@ -95,8 +103,9 @@ def refresh_signals(spark: SparkSession, source: str, store: str, short: int = 2
 
 
 def _apply_deliveries(store: BarStore | SignalStore, bars: DataFrame) -> DataFrame:
-    for delivery in deliveries(bars):
-        store.apply(delivery, bars.where(F.col("delivery") == delivery))
+    pending = [delivery for delivery in deliveries(bars) if not store.has_applied(delivery)]
+    for delivery, rows in slices_by_delivery(bars.where(F.col("delivery").isin(pending))).items():
+        store.apply(delivery, rows)
     return store.read()
 
 

@@ -14,9 +14,9 @@ MAX_ROWS_PER_CSV_FILE = 5_000_000
 MAX_ORDERED_TASKS = 100_000
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a parquet table and return what it holds."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts their lineage and survives executor loss.
 
     Spark then also knows their true size. A join broadcasts them if they are under its threshold, so that
     the other side is not shuffled at all, and otherwise falls back to a shuffle that splits skewed keys.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
 @contextmanager

@@ -33,6 +33,12 @@ def deliveries(table: DataFrame) -> list[int]:
     return sorted(row.delivery for row in table.select("delivery").distinct().collect())
 
 
+def slices_by_delivery(table: DataFrame) -> dict[int, DataFrame]:
+    """Each delivery's rows, ascending. They are stored apart once, so that no slice scans the whole table."""
+    stored = materialize(table, partition_by=["delivery"])
+    return {number: stored.where(F.col("delivery") == number) for number in deliveries(stored)}
+
+
 def replay(slices: Sequence[DataFrame], path: str) -> DataFrame:
     """A stream that delivers each slice, even an empty one, as one batch, in the given order.
 
@@ -41,7 +47,8 @@ def replay(slices: Sequence[DataFrame], path: str) -> DataFrame:
     """
     spark = slices[0].sparkSession
     folder = Folder(spark, path)
-    files = max(1, min(slices[0].rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+    widest = max(1, *(rows.rdd.getNumPartitions() for rows in slices))
+    files = min(widest, spark.sparkContext.defaultParallelism)
     for number, rows in enumerate(slices):
         name = f"slice-{number:09d}"
         rows.coalesce(files).write.option("maxRecordsPerFile", 0).parquet(folder.child(name))
@@ -58,7 +65,7 @@ def replay_in_order(table: DataFrame, path: str, order: str = "seq", batches: in
 
 def replay_deliveries(table: DataFrame, path: str) -> DataFrame:
     """Replay a table with one batch per `delivery`, ascending."""
-    return replay([table.where(F.col("delivery") == number) for number in deliveries(table)] or [table], path)
+    return replay(list(slices_by_delivery(table).values()) or [table], path)
 
 
 def replay_copies(

@@ -11,7 +11,7 @@ from meancross.schemas import PRICE_COLUMNS, bar_columns
 from meancross.series import BY_ARRIVAL, Series
 from meancross.sinks.batch_tables import AppendTable
 from meancross.sinks.scratch import cached
-from meancross.streaming.job import ARRIVED_IN, Carry, StreamJob, append_job, as_arrived, extended
+from meancross.streaming.job import ARRIVED_IN, Carry, StreamJob, append_job, as_arrived, extended, with_cached_batch
 
 
 def in_order_job(bars: DataFrame, folder: str, arrival: Series = BY_ARRIVAL, time: str = "tick") -> StreamJob:
@@ -26,6 +26,7 @@ def in_order_job(bars: DataFrame, folder: str, arrival: Series = BY_ARRIVAL, tim
     dropped = AppendTable(bars.sparkSession, f"{folder}/dropped", schema)
     carry = Carry(timed, folder, partial(last_rows, series=Series(arrival.keys, (time, *arrival.order)), count=1))
 
+    @with_cached_batch
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         rows = with_lateness(carry.advance(batch, batch_no), as_arrived(arrival), time)
         with cached(rows.where(F.col(ARRIVED_IN) == batch_no)) as new_rows:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from meancross.series import Series
 from meancross.sinks.batch_tables import AppendTable, BatchTable, SnapshotTable
+from meancross.sinks.scratch import cached
 
 ARRIVED_IN = "arrived_in"
 
@@ -82,6 +83,16 @@ def unless_stored(table: BatchTable, store: BatchHandler) -> BatchHandler:
     return on_batch
 
 
+def with_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """For a handler that scans its batch several times: fetch the batch from the source only once."""
+
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            handle(batch, batch_no)
+
+    return on_batch
+
+
 class Carry:
     """The rows that a job carries from one batch to the next, in a table instead of keyed state.
 

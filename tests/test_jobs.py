@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meancross import Lengths, cli
 from meancross.analytics.daily import daily_signals
 from meancross.jobs import feeds, landing, signals
-from meancross.jobs.stores import BarStore, SignalStore
+from meancross.jobs.stores import BarStore, SignalStore, merge_bars
 from meancross.operators.lifetimes import each_instant
 from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.plans import sql_parts as sql
@@ -149,6 +149,15 @@ def test_bar_store_is_the_same_for_repeated_deliveries_in_any_order(spark, odd_d
     assert_same(store.rejected().select(*bars.columns), bars.where("symbol IS NULL OR epoch_s IS NULL"))
 
 
+def test_a_store_job_resumes_with_the_deliveries_it_lacks(spark, odd_dir, tmp_path):
+    bars, source = read_table(spark, odd_dir, "daily_bars"), str(tmp_path / "source")
+    for arrivals in (bars.where("delivery < 20"), bars.where("delivery >= 20"), bars.limit(0)):
+        arrivals.write.mode("append").parquet(source)
+        stored = merge_bars(spark, source, str(tmp_path / "store"))
+    assert_same(stored, run_sql(streams.BAR_STORE_UPSERT_SQL, odd_dir))
+    assert len(list(tmp_path.glob("store/bars/batch_no=*"))) == len(deliveries(bars))
+
+
 def test_signal_store_is_right_after_every_delivery(spark, odd_dir, tmp_path):
     bars = read_table(spark, odd_dir, "daily_bars")
     for delivery in deliveries(bars):
