@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meancross.functions.times import utc_date
 from meancross.operators.bars import positive_closes, usable_days
+from meancross.operators.keys import shuffle_by
 from meancross.operators.moving import with_signal
 from meancross.operators.segments import ROW_NO
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths
@@ -23,8 +24,13 @@ def by_date(keys: Sequence[str] = PER_SYMBOL) -> WindowSpec:
 
 def daily_closes(bars: DataFrame, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
     """`close_price` and `seq` of each named symbol's last-arrived bar with a positive close per `bar_date`."""
+    return shuffle_by(last_arrivals(dated_closes(bars), keys), PER_SYMBOL)
+
+
+def dated_closes(bars: DataFrame) -> DataFrame:
+    """The bars that can be a daily close, having a symbol and a positive close, with their `bar_date`."""
     priced = positive_closes(usable_days(bars)).where(F.col("symbol").isNotNull())
-    return last_arrivals(priced.withColumn("bar_date", utc_date("epoch_s")), keys)
+    return priced.withColumn("bar_date", utc_date("epoch_s"))
 
 
 def last_arrivals(

@@ -7,7 +7,7 @@ are split by calendar quarter, and a delivery rewrites only the quarters that it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meancross.analytics.daily import by_date, daily_closes, last_arrivals, with_daily_signal
+from meancross.analytics.daily import by_date, dated_closes, last_arrivals, with_daily_signal
 from meancross.functions.times import is_epoch_seconds, quarter_no, utc_date
 from meancross.operators.bars import defined_signals
 from meancross.operators.positions import last_rows
@@ -67,7 +67,7 @@ class SignalStore:
 
     def apply(self, delivery: int, bars: DataFrame) -> None:
         """Take in one delivery's closes and rewrite every signal whose long window holds one of them."""
-        arrived = daily_closes(bars)
+        arrived = last_arrivals(dated_closes(bars))
         known = self._closes_around(arrived).withColumn("is_new", F.lit(False))
         both = arrived.withColumn("is_new", F.lit(True)).unionByName(known)
         closes = last_arrivals(both.repartition("symbol"), values=("close_price", "is_new"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from meancross.functions.lists import count_before, finite_closes, list_sum, newest_time, timed_after
 from meancross.functions.times import DAY_SECONDS, date_of_day, floor_to, utc_date, utc_day
+from meancross.operators.keys import shuffle_by
 from meancross.operators.lifetimes import Alive, each_instant, nested_sums, with_signal_of_sums
 from meancross.operators.moving import SIGNAL_COLUMNS
+from meancross.operators.positions import top_rows
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, require_positive
 
 RESULT_ORDER = ("result_date", "symbol")
@@ -81,6 +83,17 @@ def calendar_signal(
     return signal_of_days(day_totals(bars, keys), lengths, keys)
 
 
+def first_signals(bars: DataFrame, count: int, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
+    """The first `count` rows of the per-symbol calendar signal by date and symbol, with their `rank`.
+
+    Every day with a bar gives a result of its own on the next day. So no bar after the first `count` such
+    days can reach these rows, and windows are made only up to there.
+    """
+    last_needed = day_totals(bars).orderBy("start").limit(count).agg(F.max("start")).first()[0]
+    early_bars = bars.where(F.col("epoch_s") < F.lit(last_needed).cast("long") * DAY_SECONDS)
+    return top_rows(calendar_signal(early_bars, lengths), (), RESULT_ORDER, count)
+
+
 def labelled_means(signals: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Calendar signals without the flag, and with the means named for their lengths, such as `ma_20_days`."""
     labels = {"ma_short": f"ma_{lengths.short}_days", "ma_long": f"ma_{lengths.long}_days"}
@@ -145,9 +158,9 @@ def gather_windows(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL)
     run_s = WINDOWS_PER_GATHER * DAY_SECONDS
     first_run, last_run = (floor_to(F.col("epoch_s") + ahead * DAY_SECONDS, run_s) for ahead in (1, days))
     ends = F.sequence("_run", F.col("_run") + (run_s - DAY_SECONDS), F.lit(DAY_SECONDS))
+    runs = F.explode(F.sequence(first_run, last_run, F.lit(run_s)))
     return (
-        bars.select(*keys, item.alias("_item"), F.explode(F.sequence(first_run, last_run, F.lit(run_s))).alias("_run"))
-        .repartition(*keys, "_run")
+        shuffle_by(bars.select(*keys, item.alias("_item"), runs.alias("_run")), [*keys, "_run"])
         .groupBy(*keys, "_run")
         .agg(F.sort_array(F.collect_list("_item")).alias("bars"))
         .select(*keys, ends.alias("window_ends_s"), "bars")

@@ -1,10 +1,12 @@
-"""Comparing rows by their keys and by their place in a series."""
+"""Comparing, joining and shuffling rows by their keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meancross.session import shuffle_partitions
+
 
 def place_in(order: Sequence[str]) -> Column:
     """A row's order values as one value that compares the way the rows sort."""
@@ -16,3 +18,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def shuffle_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, ahead of a step that does much work per shuffled byte.
+
+    Adaptive execution merges partitions by their bytes. That is left to it only where there are more
+    partitions than cores, since otherwise it would just leave cores idle.
+    """
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    return rows.repartition(*keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(tasks, *keys)

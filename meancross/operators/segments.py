@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meancross.functions.times import floor_div
-from meancross.operators.keys import join_on_keys, place_in
+from meancross.operators.keys import join_on_keys, place_in, shuffle_by
 from meancross.series import Series
 from meancross.session import shuffle_partitions
 
@@ -35,7 +35,7 @@ MIN_ROWS_SETTING = "spark.meancross.minSegmentRows"
 MIN_SEGMENT_ROWS = 1_000
 TARGET_SEGMENT_ROWS = 1_000_000
 SEGMENTS_PER_TASK = 4
-ROWS_PER_BORROWED_ROW = 8
+ROWS_PER_BORROWED_ROW = 4
 MARKS_PER_SEGMENT = 16
 # Segments grow once there would be more than this many, so the marks never outgrow a broadcast.
 MAX_SEGMENTS = 65_536
@@ -70,8 +70,8 @@ def over_rows(
     measured = rows if same_rows is None else same_rows
     long_series = _find_long_series(measured, series, before + after)
     if long_series is None:
-        window = Window.partitionBy(*series.keys).orderBy(*series.order)
-        return compute(rows.withColumn(ROW_NO, F.row_number().over(window).cast("long")), window)
+        whole, window = _keep_whole(rows, series)
+        return compute(whole.withColumn(ROW_NO, F.row_number().over(window).cast("long")), window)
 
     size = long_series.segment_rows
     cell_start, cell_end = F.expr("coalesce(get(_running, _cell - 1), 0)"), F.expr("get(_running, _cell)")
@@ -90,8 +90,8 @@ def running_max(rows: DataFrame, series: Series, value: str, name: str) -> DataF
     """Add `name`: the greatest non-null `value` of the series up to and including each row."""
     long_series = _find_long_series(rows, series, borrowed_rows=0)
     if long_series is None:
-        window = Window.partitionBy(*series.keys).orderBy(*series.order)
-        return rows.withColumn(name, F.max(value).over(_so_far(window)))
+        whole, window = _keep_whole(rows, series)
+        return whole.withColumn(name, F.max(value).over(_so_far(window)))
 
     located = _locate(rows, series, _with_running(rows, series, long_series, F.max(value), F.max))
     inherited = F.expr("get(_running, _cell - 1)").alias("_inherited")
@@ -121,7 +121,7 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
     fraction = min(1.0, MARKS_PER_SEGMENT / segment_rows)
     table = (
         rows.select(*series.keys, place_in(series.order).alias("_mark"))
-        .sample(fraction, seed=0)
+        .sample(fraction=fraction, seed=0)
         .limit(MAX_MARKS)
         .groupBy(*series.keys)
         .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
@@ -171,6 +171,12 @@ def _with_running(
     return replace(long_series, table=long_series.table.append_column("_running", running))
 
 
+def _keep_whole(rows: DataFrame, series: Series) -> tuple[DataFrame, WindowSpec]:
+    """Window every series in one piece, now that all are known to be short."""
+    gathered = shuffle_by(rows, series.keys) if series.keys else rows
+    return gathered, Window.partitionBy(*series.keys).orderBy(*series.order)
+
+
 def _deal_out(segmented: DataFrame, series: Series, tasks: int) -> tuple[DataFrame, WindowSpec]:
     """Shuffle a series' segments to the tasks in turn, which is more even than hashing them, and window each."""
     turn = F.hash(F.lit(0), *series.keys) + F.zeroifnull("_segment")

@@ -10,7 +10,7 @@ from meancross.operators import calendar
 from meancross.operators.bars import defined_signals, epoch_closes
 from meancross.operators.calendar import RESULT_ORDER
 from meancross.operators.moving import SIGNAL_COLUMNS
-from meancross.operators.positions import RANK, top_rows
+from meancross.operators.positions import RANK
 from meancross.operators.user_functions import calendar_apply
 from meancross.plans import sql_parts as sql
 from meancross.series import DEFAULT_LENGTHS
@@ -131,7 +131,7 @@ ORDER_RESULTS_SQL = f"SELECT * FROM {sql.CALENDAR_SIGNALS} ORDER BY result_date,
 
 def first_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the sorted calendar signal: 600 numbered rows, in order."""
-    page = top_rows(calendar.calendar_signal(_usable_bars(spark, data_dir)), (), RESULT_ORDER, FIRST_RESULTS)
+    page = calendar.first_signals(_usable_bars(spark, data_dir), FIRST_RESULTS)
     return page.select(F.col(RANK).alias("row_no"), "symbol", "result_date", *SIGNAL_COLUMNS).orderBy("row_no")
 
 

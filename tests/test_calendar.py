@@ -96,6 +96,13 @@ def test_any_column_of_lists_can_be_summarised(spark):
     )
 
 
+@pytest.mark.parametrize("count", [1, 40, 10_000])
+def test_first_signals_are_the_head_of_the_whole_signal(spark, count):
+    bars = frame(spark, SCATTERED, EPOCH_CLOSES)
+    head = calendar.calendar_signal(bars).orderBy(*calendar.RESULT_ORDER).limit(count)
+    assert_same(calendar.first_signals(bars, count).drop("rank"), head)
+
+
 def test_sorted_results_come_back_in_order_and_the_first_page_is_their_head(spark, odd_dir):
     everything = [(row.result_date, row.symbol) for row in calendar_windows.order_results(spark, odd_dir).collect()]
     assert everything == sorted(everything, key=lambda row: (row[0], row[1] is not None, (row[1] or "").encode()))
