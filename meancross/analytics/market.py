@@ -10,8 +10,8 @@ from meancross.operators.joins import as_of_join
 from meancross.operators.moving import row_signal
 from meancross.operators.positions import RANK, top_rows
 from meancross.operators.segments import ROW_NO
+from meancross.scratch import materialize
 from meancross.series import DEFAULT_LENGTHS, Lengths, Series, require_positive
-from meancross.sinks.scratch import materialize
 
 RANKING_DECIMALS = 9
 

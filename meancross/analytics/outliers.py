@@ -9,17 +9,14 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from meancross.functions.arrow import list_udf
 from meancross.functions.times import date_of_day, floor_to, utc_day
 from meancross.operators.keys import join_on_keys
-from meancross.operators.user_functions import as_arrays
+from meancross.scratch import materialize
 from meancross.series import require_positive
-from meancross.sinks.scratch import materialize
 
 GROUP = ("symbol", "block_date")
 DEVIATIONS = 3
@@ -54,15 +51,8 @@ def clip_outliers(bars: DataFrame, block_days: int = 50, max_gathered_bars: int
 
 
 def _clip_in_tasks(closes: DataFrame) -> DataFrame:
-    outcome_type = StructType.fromDDL(OUTCOME_SCHEMA)
-    arrow_type = to_arrow_type(outcome_type)
-
-    @F.arrow_udf(outcome_type)
-    def clip_batch(groups: pa.Array) -> pa.Array:
-        return pa.array(map(_clip, as_arrays(groups)), arrow_type)
-
     lists = closes.groupBy(*GROUP).agg(F.count("*").alias("n_bars"), F.collect_list("close_price").alias("closes"))
-    return lists.withColumn("outcome", clip_batch("closes")).select(*GROUP, "n_bars", "outcome.*")
+    return lists.withColumn("outcome", list_udf(_clip, OUTCOME_SCHEMA)("closes")).select(*GROUP, "n_bars", "outcome.*")
 
 
 def _clip(closes: np.ndarray) -> tuple[int, float, float, float, int]:

@@ -12,7 +12,7 @@ from meancross.operators.bars import defined_signals
 from meancross.operators.moving import row_signal, with_signal
 from meancross.operators.segments import ROW_NO, over_rows, running_max
 from meancross.series import BY_ARRIVAL, BY_TICK, DEFAULT_LENGTHS, Lengths
-from meancross.sources.replay import deliveries
+from meancross.sources.slices import deliveries
 
 LONG_WEEKEND_DAYS = 4
 PER_VERSION = ("symbol", "delivery")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meancross.operators.lifetimes import lifetime_signal, merge_touching
 from meancross.operators.moving import candidate_buy, candidate_means, with_means, with_signal
 from meancross.operators.segments import ROW_NO, over_rows
+from meancross.scratch import materialize
 from meancross.series import BY_ARRIVAL, DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
-from meancross.sinks.scratch import materialize
 
 SWEEP_CANDIDATES = tuple(Lengths(short, long) for short in (5, 10, 20) for long in (50, 100, 200))
 

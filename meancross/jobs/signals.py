@@ -16,11 +16,12 @@ from meancross.jobs.files import sort_out_lines, with_readable_dates
 from meancross.operators.bars import usable_days, usable_ticks
 from meancross.operators.calendar import RESULT_ORDER, calendar_signal
 from meancross.operators.disorder import drop_out_of_order
-from meancross.operators.lifetimes import INTERVAL, lifetime_signal
+from meancross.operators.lifetimes import lifetime_signal
 from meancross.operators.moving import SIGNAL_COLUMNS, row_signal
+from meancross.operators.sweep import INTERVAL
+from meancross.scratch import cached
 from meancross.series import PER_SYMBOL, Lengths, Series, require_positive
 from meancross.sinks.files import in_file_order, write_log, write_table
-from meancross.sinks.scratch import cached
 from meancross.sources.inputs import open_bars
 from meancross.sources.lines import LINE_KEY
 

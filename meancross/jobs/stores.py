@@ -14,7 +14,7 @@ from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
 from meancross.sinks.batch_tables import AppendTable, UpsertTable
-from meancross.sources.replay import deliveries, slices_by_delivery
+from meancross.sources.slices import deliveries, slices_by_delivery
 
 BAR_KEY = ("symbol", "epoch_s")
 BAR_VALUES = ("seq", "delivery", *PRICE_COLUMNS, "volume")

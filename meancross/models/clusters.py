@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import crossed
+from meancross.scratch import materialize
 from meancross.series import require_positive
-from meancross.sinks.scratch import materialize
 
 BEHAVIOUR = ("buy_share", "flip_share")
 MAX_CELLS = 4_096

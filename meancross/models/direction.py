@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import by_date, later_close
-from meancross.sinks.scratch import materialize
+from meancross.scratch import materialize
 
 FEATURES = ("trend", "stretch")
 # Features are clipped so that a bad price cannot dominate the fit.

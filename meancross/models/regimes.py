@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import by_date, with_daily_signal
-from meancross.operators.user_functions import as_arrays
+from meancross.functions.arrow import as_arrays
+from meancross.scratch import materialize
 from meancross.series import DEFAULT_LENGTHS, Lengths
-from meancross.sinks.scratch import materialize
 
 REGIMES = ("falling", "sideways", "rising")
 N_REGIMES = len(REGIMES)

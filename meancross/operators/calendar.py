@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from meancross.functions.lists import count_before, finite_closes, list_sum, newest_time, timed_after
 from meancross.functions.times import DAY_SECONDS, date_of_day, floor_to, utc_date, utc_day
 from meancross.operators.keys import shuffle_by
-from meancross.operators.lifetimes import Alive, each_instant, nested_sums, with_signal_of_sums
 from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.operators.positions import top_rows
+from meancross.operators.sweep import Alive, each_instant, nested_sums, with_signal_of_sums
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, require_positive
 
 RESULT_ORDER = ("result_date", "symbol")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meancross.sinks.scratch import materialize
+from meancross.scratch import materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:

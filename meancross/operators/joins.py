@@ -2,40 +2,86 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meancross.functions.times import floor_div
-from meancross.operators.lifetimes import INTERVAL
+from meancross.operators.keys import shuffle_by
 from meancross.operators.segments import running_max
+from meancross.operators.sweep import INTERVAL
 from meancross.series import Series, require_positive
 
+ROWS_PER_PART = 1_000
+SAMPLES_PER_PART = 10
+# This bounds a broadcast. Bins beyond it, the least crowded, are joined whole.
+MAX_SPLIT_BINS = 100_000
+PAIR_OF_PARTS = ["_bin", "_left_part", "_right_part"]
 
-def overlap_join(left: DataFrame, right: DataFrame, bin_ticks: int = 8) -> DataFrame:
+
+def overlap_join(left: DataFrame, right: DataFrame, bin_ticks: int = 8, split_crowded: bool = True) -> DataFrame:
     """Pair the rows whose intervals overlap; the result is valid over the intersection.
 
     Intervals that only touch do not pair. Apart from the interval, the sides share no column names.
     Each row is copied to the bins of the clock that it covers, and a pair counts only in the bin where
     its intersection starts. `bin_ticks` is best near the usual lifetime and never changes the result.
-    A crowded bin is an ordinary skewed join key, which adaptive execution splits.
+
+    A crowded bin can yield far more pairs than its bytes suggest, so both sides are sampled first and such
+    bins are shared among tasks. Turn `split_crowded` off if one side's intervals never overlap each other:
+    the work then follows the bytes, and adaptive execution splits it without the extra scan.
     """
     require_positive(bin_ticks=bin_ticks)
-
-    def binned(side: DataFrame, prefix: str) -> DataFrame:
-        bins = F.sequence(floor_div("valid_from", bin_ticks), floor_div(F.col("valid_to") - 1, bin_ticks))
-        return (
-            side.where(F.col("valid_from") < F.col("valid_to"))
-            .withColumn("_bin", F.explode(bins))
-            .withColumnsRenamed({"valid_from": f"{prefix}_from", "valid_to": f"{prefix}_to"})
-        )
+    payload = [name for name in left.columns + right.columns if name not in INTERVAL]
+    left, right = _binned(left, "_left", bin_ticks), _binned(right, "_right", bin_ticks)
+    crowded = _crowded_bins(left, right) if split_crowded else None
+    if crowded is None:
+        candidates = left.join(right, "_bin")
+    else:
+        left_parts = _in_parts(left, crowded, own="_left_part", other="_right_part")
+        right_parts = _in_parts(right, crowded, own="_right_part", other="_left_part")
+        candidates = shuffle_by(left_parts, PAIR_OF_PARTS).join(shuffle_by(right_parts, PAIR_OF_PARTS), PAIR_OF_PARTS)
 
     start, end = F.greatest("_left_from", "_right_from"), F.least("_left_to", "_right_to")
-    payload = [name for name in left.columns + right.columns if name not in INTERVAL]
+    pairs = candidates.where((start < end) & (floor_div(start, bin_ticks) == F.col("_bin")))
+    return pairs.select(*payload, start.alias("valid_from"), end.alias("valid_to"))
+
+
+def _binned(side: DataFrame, prefix: str, bin_ticks: int) -> DataFrame:
+    bins = F.sequence(floor_div("valid_from", bin_ticks), floor_div(F.col("valid_to") - 1, bin_ticks))
+    return (
+        side.where(F.col("valid_from") < F.col("valid_to"))
+        .withColumn("_bin", F.explode(bins))
+        .withColumnsRenamed({"valid_from": f"{prefix}_from", "valid_to": f"{prefix}_to"})
+    )
+
+
+def _crowded_bins(left: DataFrame, right: DataFrame) -> DataFrame | None:
+    """The most crowded bins, with the number of parts that each side needs there; None if no bin is crowded."""
+
+    def parts(on_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(on_side) / SAMPLES_PER_PART), F.lit(1))
+
+    is_left, n_pairs = F.col("is_left"), F.col("_left_part") * F.col("_right_part")
+    table = (
+        left.select("_bin", F.lit(True).alias("is_left"))
+        .unionByName(right.select("_bin", F.lit(False).alias("is_left")))
+        .sample(fraction=SAMPLES_PER_PART / ROWS_PER_PART, seed=0)
+        .groupBy("_bin")
+        .agg(parts(is_left).alias("_left_part"), parts(~is_left).alias("_right_part"))
+        .where(n_pairs > 1)
+        .orderBy(n_pairs.desc())
+        .limit(MAX_SPLIT_BINS)
+        .toArrow()
+    )
+    return F.broadcast(left.sparkSession.createDataFrame(table)) if table.num_rows else None
+
+
+def _in_parts(side: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one of its own side's parts of its bin, once for every part of the other side."""
     return (
-        binned(left, "_left")
-        .join(binned(right, "_right"), "_bin")
-        .where((start < end) & (floor_div(start, bin_ticks) == F.col("_bin")))
-        .select(*payload, start.alias("valid_from"), end.alias("valid_to"))
+        side.join(crowded, "_bin", "left")
+        .fillna(1, [own, other])
+        .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
     )
 
 

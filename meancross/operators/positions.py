@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from meancross.functions.times import floor_div
 from meancross.operators.keys import join_on_keys, place_in
 from meancross.operators.segments import ROW_NO, over_rows
+from meancross.scratch import materialize
 from meancross.series import Series, require_positive
-from meancross.sinks.scratch import materialize
 
 RANK = "rank"
 

@@ -3,15 +3,14 @@
 Spark builds the windows; the function gets them as numpy arrays, an Arrow batch at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
 
+from meancross.functions.arrow import list_udf
 from meancross.functions.times import DAY_SECONDS, floor_div, utc_date
 from meancross.operators.calendar import gather_windows
 from meancross.operators.positions import number_rows
@@ -62,14 +61,7 @@ def strided_apply(
     """
     require_positive(size=size, stride=stride)
     names = [name for name in rows.columns if name not in series.keys]
-    result_type = ArrayType(StructType.fromDDL(schema))
-    arrow_type = to_arrow_type(result_type)
-
-    @F.arrow_udf(result_type)
-    def apply_batch(*columns: pa.Array) -> pa.Array:
-        windows = zip(*(as_arrays(column) for column in columns))
-        return pa.array([list(function(dict(zip(names, window)))) for window in windows], arrow_type)
-
+    apply = list_udf(lambda *columns: list(function(dict(zip(names, columns)))), f"array<struct<{schema}>>")
     offset = F.col(ROW_NO) - 1
     first, last = F.greatest(floor_div(offset - size, stride) + 2, F.lit(1)), floor_div(offset, stride) + 1
     return (
@@ -78,7 +70,7 @@ def strided_apply(
         .groupBy(*series.keys, "window_no")
         .agg(F.sort_array(F.collect_list(F.struct(ROW_NO, *names))).alias("_window"))
         .where(F.size("_window") == size)
-        .select(*series.keys, "window_no", F.inline(apply_batch(*(F.col("_window")[name] for name in names))))
+        .select(*series.keys, "window_no", F.inline(apply(*(F.col("_window")[name] for name in names))))
     )
 
 
@@ -89,8 +81,6 @@ def calendar_apply(
 
     The function gets the bars' times and closes in time order, and the window's end; times are epoch seconds.
     """
-    result_type = ArrayType(StructType.fromDDL("end_s long, n_bars long, value double"))
-    arrow_type = to_arrow_type(result_type)
 
     def apply_run(times: np.ndarray, closes: np.ndarray, ends: np.ndarray) -> list[tuple]:
         firsts, stops = times.searchsorted([ends - days * DAY_SECONDS, ends]).tolist()
@@ -100,18 +90,9 @@ def calendar_apply(
             if first < stop
         ]
 
-    @F.arrow_udf(result_type)
-    def apply_batch(times: pa.Array, closes: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(map(apply_run, as_arrays(times), as_arrays(closes), as_arrays(ends)), arrow_type)
-
+    apply = list_udf(apply_run, "array<struct<end_s long, n_bars long, value double>>")
     return (
         gather_windows(bars.select(*keys, "epoch_s", "close_price"), days, keys)
-        .select(*keys, F.inline(apply_batch("bars.epoch_s", "bars.close_price", "window_ends_s")))
+        .select(*keys, F.inline(apply("bars.epoch_s", "bars.close_price", "window_ends_s")))
         .select(*keys, utc_date("end_s").alias("result_date"), "n_bars", F.col("value").alias(name))
     )
-
-
-def as_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
-    """The lists of an Arrow column as views of one numpy array."""
-    values, offsets = np.asarray(lists.values), lists.offsets.to_pylist()
-    return (values[start:end] for start, end in zip(offsets, offsets[1:]))

@@ -13,8 +13,8 @@ from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.operators.positions import RANK
 from meancross.operators.user_functions import calendar_apply
 from meancross.plans import sql_parts as sql
+from meancross.scratch import scratch_path
 from meancross.series import DEFAULT_LENGTHS
-from meancross.sinks.scratch import scratch_path
 from meancross.sources.tables import read_table, table_path
 
 FIRST_RESULTS = 600

@@ -7,8 +7,8 @@ from meancross.analytics.outliers import clip_outliers
 from meancross.operators import disorder
 from meancross.operators.bars import tick_closes, usable_days
 from meancross.plans import sql_parts as sql
+from meancross.scratch import scratch_path
 from meancross.series import WHOLE_FEED
-from meancross.sinks.scratch import scratch_path
 from meancross.sources.tables import read_table
 
 

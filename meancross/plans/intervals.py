@@ -9,7 +9,7 @@ from meancross.functions.prices import finite_or_null
 from meancross.operators import lifetimes
 from meancross.operators.bars import resample, tick_closes, usable_ticks
 from meancross.operators.joins import overlap_join
-from meancross.operators.lifetimes import INTERVAL
+from meancross.operators.sweep import INTERVAL
 from meancross.plans import sql_parts as sql
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL
 from meancross.sources.tables import read_table
@@ -84,7 +84,8 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's standing quote beside the firm's standing quote, for as long as both stand."""
     quotes = lifetimes.standing_quotes(_closes(spark, data_dir), PER_SYMBOL, QUOTE_LIFETIME)
     firm = lifetimes.standing_quotes(_closes(spark, data_dir, "firm_ticks"), (), QUOTE_LIFETIME)
-    pairs = overlap_join(quotes, firm.withColumnsRenamed({"seq": "firm_seq", "close_price": "firm_close"}))
+    firm = firm.withColumnsRenamed({"seq": "firm_seq", "close_price": "firm_close"})
+    pairs = overlap_join(quotes, firm, split_crowded=False)
     return pairs.select("seq", "firm_seq", "symbol", *INTERVAL, "close_price", "firm_close")
 
 

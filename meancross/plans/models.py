@@ -8,7 +8,7 @@ from meancross.models.direction import train_and_score
 from meancross.models.regimes import label_regimes
 from meancross.models.regression import fit_next_return
 from meancross.plans import sql_parts as sql
-from meancross.sinks.scratch import scratch_path
+from meancross.scratch import scratch_path
 from meancross.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meancross.jobs import signals as jobs
 from meancross.plans import sql_parts as sql
-from meancross.sinks.scratch import scratch_path
+from meancross.scratch import scratch_path
 from meancross.sources.tables import table_path
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from meancross.jobs import stores
 from meancross.operators.bars import epoch_closes, tick_closes, usable_days
-from meancross.operators.lifetimes import INTERVAL, with_lifetime
+from meancross.operators.lifetimes import with_lifetime
+from meancross.operators.sweep import INTERVAL
 from meancross.plans import sql_parts as sql
+from meancross.scratch import scratch_path
 from meancross.series import WHOLE_FEED
-from meancross.sinks.scratch import scratch_path
-from meancross.sources.replay import replay_copies, replay_deliveries, replay_in_order, slices_in_order
+from meancross.sources.replay import replay_copies, replay_deliveries, replay_in_order
+from meancross.sources.slices import slices_in_order
 from meancross.sources.tables import follow_table, read_table, table_path
 from meancross.streaming import calendar_signals, cleaning, lifetime_signals, row_signals
 from meancross.streaming.job import append_job

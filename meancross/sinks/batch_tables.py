@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from meancross.folders import Folder
-from meancross.sinks.scratch import cached
+from meancross.scratch import cached
 
 BATCH_PREFIX = "batch_no="
 PART = "part"

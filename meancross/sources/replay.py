@@ -5,38 +5,16 @@ It is an ordinary streaming DataFrame, and a job that runs until its input is us
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meancross.folders import Folder
 from meancross.operators.positions import number_rows
 from meancross.operators.segments import ROW_NO
+from meancross.scratch import materialize
 from meancross.series import Series, require_positive
-from meancross.sinks.scratch import materialize
-
-DEFAULT_BATCHES = 3
-
-
-def slices_in_order(table: DataFrame, order: str = "seq", batches: int = DEFAULT_BATCHES) -> list[DataFrame]:
-    """Cut a table into `batches` slices of about equal size, ascending by the never-null column `order`."""
-    require_positive(batches=batches)
-    shares = [step / batches for step in range(batches)]
-    starts = table.agg(F.percentile_approx(order, shares, 100 * batches)).first()[0] or [0] * batches
-    reached: list[Column] = [F.lit(True), *(F.col(order) >= start for start in starts[1:]), F.lit(False)]
-    return [table.where(this & ~following) for this, following in pairwise(reached)]
-
-
-def deliveries(table: DataFrame) -> list[int]:
-    """The distinct values of `delivery`, ascending: one per load, however many rows it brought."""
-    return sorted(row.delivery for row in table.select("delivery").distinct().collect())
-
-
-def slices_by_delivery(table: DataFrame) -> dict[int, DataFrame]:
-    """Each delivery's rows, ascending. They are stored apart once, so that no slice scans the whole table."""
-    stored = materialize(table, partition_by=["delivery"])
-    return {number: stored.where(F.col("delivery") == number) for number in deliveries(stored)}
+from meancross.sources.slices import DEFAULT_BATCHES, slices_by_delivery, slices_in_order
 
 
 def replay(slices: Sequence[DataFrame], path: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from meancross.operators.disorder import with_lateness
 from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS, bar_columns
+from meancross.scratch import cached
 from meancross.series import BY_ARRIVAL, Series
 from meancross.sinks.batch_tables import AppendTable
-from meancross.sinks.scratch import cached
 from meancross.streaming.job import ARRIVED_IN, Carry, StreamJob, append_job, as_arrived, extended, with_cached_batch
 
 

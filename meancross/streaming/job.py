@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from meancross.scratch import cached
 from meancross.series import Series
 from meancross.sinks.batch_tables import AppendTable, BatchTable, SnapshotTable
-from meancross.sinks.scratch import cached
 
 ARRIVED_IN = "arrived_in"
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meancross.scratch import SHARED_FOLDER_SETTING, scratch_path
 from meancross.sinks.batch_tables import AppendTable, SnapshotTable, UpsertTable
-from meancross.sinks.scratch import SHARED_FOLDER_SETTING, scratch_path
 from tests.compare import assert_rows
 from tests.made_up import frame
 

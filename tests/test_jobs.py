@@ -12,11 +12,11 @@ from meancross import Lengths, cli
 from meancross.analytics.daily import daily_signals
 from meancross.jobs import feeds, landing, signals
 from meancross.jobs.stores import BarStore, SignalStore, merge_bars
-from meancross.operators.lifetimes import each_instant
 from meancross.operators.moving import SIGNAL_COLUMNS
+from meancross.operators.sweep import each_instant
 from meancross.plans import sql_parts as sql
 from meancross.plans import streams
-from meancross.sources.replay import deliveries
+from meancross.sources.slices import deliveries
 from meancross.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql

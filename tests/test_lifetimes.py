@@ -10,6 +10,7 @@ from meancross.operators import lifetimes
 from meancross.operators.disorder import drop_out_of_order
 from meancross.operators.joins import as_of_join, overlap_join
 from meancross.operators.moving import SIGNAL_COLUMNS, row_signal
+from meancross.operators.sweep import INTERVAL, each_instant
 from tests import brute_force
 from tests.compare import assert_rows, assert_same
 from tests.made_up import TICK_CLOSES, frame, series_of, skewed_closes
@@ -39,14 +40,14 @@ def test_lifetime_signal_by_hand(spark):
 def test_lifetime_signal_matches_a_loop_at_every_tick(spark, lengths):
     rows = sparse_bars(300)
     signals = lifetimes.lifetime_signal(frame(spark, rows, TICK_CLOSES), (), lengths)
-    at_ticks = lifetimes.each_instant(signals, "tick").select("tick", *SIGNAL_COLUMNS)
+    at_ticks = each_instant(signals, "tick").select("tick", *SIGNAL_COLUMNS)
     assert_rows(at_ticks, brute_force.tick_signals(rows, lengths))
 
 
 def test_lifetime_signal_is_the_join_of_two_snapshot_means(spark):
     bars = frame(spark, sparse_bars(300), TICK_CLOSES)
     short, long = (
-        lifetimes.snapshot_mean(bars, (), lifetime).select(*lifetimes.INTERVAL, F.col("mean_close").alias(name))
+        lifetimes.snapshot_mean(bars, (), lifetime).select(*INTERVAL, F.col("mean_close").alias(name))
         for name, lifetime in (("ma_short", SMALL.short), ("ma_long", SMALL.long))
     )
     joined = overlap_join(short, long)
@@ -55,7 +56,7 @@ def test_lifetime_signal_is_the_join_of_two_snapshot_means(spark):
 
 def test_on_consecutive_ticks_lifetimes_and_rows_agree(spark):
     bars = frame(spark, series_of(row[3] for row in sparse_bars(200)), TICK_CLOSES)
-    by_ticks = lifetimes.each_instant(lifetimes.lifetime_signal(bars, ()), "tick").where("tick BETWEEN 50 AND 200")
+    by_ticks = each_instant(lifetimes.lifetime_signal(bars, ()), "tick").where("tick BETWEEN 50 AND 200")
     assert_same(by_ticks.select("tick", *SIGNAL_COLUMNS), row_signal(bars, WHOLE_FEED).select("tick", *SIGNAL_COLUMNS))
 
 
@@ -81,6 +82,20 @@ def test_overlap_join_finds_each_pair_once_whatever_the_bins(spark, bin_ticks):
     assert_rows(joined, [meeting for meeting in meetings if meeting[2] < meeting[3]])
 
 
+def test_a_crowded_bin_is_shared_among_tasks_and_loses_no_pair(spark):
+    def side(name, crowd):
+        tick = F.when(F.col("id") < crowd, 7).otherwise(F.col("id") - crowd + 100)
+        return lifetimes.with_lifetime(spark.range(0, crowd + 50, 1, 1).withColumn("tick", tick), 2).select(
+            F.col("id").alias(name), *INTERVAL
+        )
+
+    pairs = overlap_join(side("a", 5_000), side("b", 3_000)).withColumn("task", F.spark_partition_id())
+    assert pairs.where("a >= 5000").count() == 3 * 50 - 2
+    per_row = pairs.where("a < 5000").groupBy("a").agg(F.count("*"), F.sum("b")).drop("a")
+    assert_rows(per_row, [(3_000, sum(range(3_000)))] * 5_000)
+    assert max(row["count"] for row in pairs.groupBy("task").count().collect()) < 5_000 * 3_000 / 2
+
+
 def test_runs_merge_across_blocks_of_the_clock(spark):
     borders = [-(2**41), -5, 0, 2**16 - 1, 2**16 + 9, 2**17, 2**40, 2**40 + 3]
     one_run = [(None, start, end, float(index)) for index, (start, end) in enumerate(zip(borders, borders[1:]))]

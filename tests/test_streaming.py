@@ -12,7 +12,8 @@ from meancross.operators.calendar import calendar_signal
 from meancross.operators.joins import overlap_join
 from meancross.operators.lifetimes import with_lifetime
 from meancross.sinks.batch_tables import BatchTable
-from meancross.sources.replay import replay, replay_copies, slices_in_order
+from meancross.sources.replay import replay, replay_copies
+from meancross.sources.slices import slices_in_order
 from meancross.streaming import calendar_signals, cleaning, lifetime_signals, row_signals
 from meancross.streaming.job import StreamJob, append_job
 from tests import brute_force
