@@ -5,9 +5,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from meancross.jobs import feeds, files, landing, signals, stores
+from meancross.jobs import feeds, files, landing, queries, signals, stores
 from meancross.session import session_builder
 
+LIST_QUERIES = "list-queries"
 JOBS: dict[str, Callable] = {
     "row-signal": signals.run_row_signal,
     "global-signal": signals.run_global_signal,
@@ -35,6 +36,7 @@ JOBS: dict[str, Callable] = {
     "sort-out-lines": files.sort_out_lines,
     "merge-bars": stores.merge_bars,
     "refresh-signals": stores.refresh_signals,
+    "run-query": queries.run_query,
 }
 
 
@@ -48,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_option(command, parameter)
+    commands.add_parser(LIST_QUERIES, help="List the ready-made queries and what each of them answers.")
     return parser
 
 
@@ -63,7 +66,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job that they name."""
     options = vars(build_parser().parse_args(arguments))
+    name = options.pop("job")
+    if name == LIST_QUERIES:
+        for query_name, query in queries.ready_made_queries().items():
+            print(f"{query_name}: {inspect.getdoc(query)}")
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meancross").setLevel(logging.INFO)
-    name = options.pop("job")
     JOBS[name](session_builder(f"meancross {name}").getOrCreate(), **options)

@@ -58,6 +58,10 @@ class Folder:
         """Create an empty file."""
         self._file_system.createNewFile(self._hadoop_path(self.child(name)))
 
+    def set_modified(self, name: str, epoch_s: int) -> None:
+        """Set a file's time of modification. Object stores ignore this."""
+        self._file_system.setTimes(self._hadoop_path(self.child(name)), epoch_s * 1_000, -1)
+
     def remove(self, name: str) -> None:
         """Remove an entry with all that it holds. Callers pass only entries that they wrote themselves."""
         self._file_system.delete(self._hadoop_path(self.child(name)), True)

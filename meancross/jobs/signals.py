@@ -28,22 +28,26 @@ from meancross.sources.lines import LINE_KEY
 log = logging.getLogger(__name__)
 
 
-def run_row_signal(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:
+def run_row_signal(
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, time: str = "tick"
+) -> DataFrame:
     """Flag, per symbol and in arrival order, where the mean of `short` closes is above that of `long`."""
-    return _run_row_signal(spark, source, output, Lengths(short, long), PER_SYMBOL)
+    return _run_row_signal(spark, source, output, Lengths(short, long), PER_SYMBOL, time)
 
 
-def run_global_signal(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:
+def run_global_signal(
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, time: str = "tick"
+) -> DataFrame:
     """The row signal over the whole input as one series, whatever its symbols."""
-    return _run_row_signal(spark, source, output, Lengths(short, long), ())
+    return _run_row_signal(spark, source, output, Lengths(short, long), (), time)
 
 
 def _run_row_signal(
-    spark: SparkSession, source: str, output: str, lengths: Lengths, keys: tuple[str, ...]
+    spark: SparkSession, source: str, output: str, lengths: Lengths, keys: tuple[str, ...], time: str
 ) -> DataFrame:
-    bars, arrival = open_bars(spark, source, "tick")
-    signals = row_signal(usable_ticks(bars), Series(keys, arrival), lengths)
-    return write_table(signals.select(*arrival, *keys, "tick", *SIGNAL_COLUMNS), output)
+    bars, arrival = open_bars(spark, source, time)
+    signals = row_signal(usable_ticks(bars, time), Series(keys, arrival), lengths)
+    return write_table(signals.select(*arrival, *keys, time, *SIGNAL_COLUMNS), output)
 
 
 def run_file_signal(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:

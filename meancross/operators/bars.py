@@ -10,9 +10,9 @@ from meancross.functions.times import floor_to, is_epoch_seconds
 from meancross.series import PER_SYMBOL, require_positive
 
 
-def usable_ticks(bars: DataFrame) -> DataFrame:
-    """Bars on the tick clock that have both a tick and a finite close."""
-    return bars.where(F.col("tick").isNotNull() & is_finite("close_price"))
+def usable_ticks(bars: DataFrame, time: str = "tick") -> DataFrame:
+    """Bars on an integer clock that have both a time and a finite close."""
+    return bars.where(F.col(time).isNotNull() & is_finite("close_price"))
 
 
 def usable_days(bars: DataFrame) -> DataFrame:

@@ -107,9 +107,9 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _LongSeries | None:
     """Sample marks for the series that are too long for one task; None if there is no such series."""
     spark = rows.sparkSession
-    total, max_tasks = rows.count(), shuffle_partitions(spark)
+    total, partitions = rows.count(), shuffle_partitions(spark)
     segment_rows = max(
-        min(total // (SEGMENTS_PER_TASK * max_tasks), TARGET_SEGMENT_ROWS),
+        min(total // (SEGMENTS_PER_TASK * partitions), TARGET_SEGMENT_ROWS),
         math.ceil(total / MAX_SEGMENTS),
         ROWS_PER_BORROWED_ROW * borrowed_rows,
         int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_SEGMENT_ROWS))),
@@ -131,7 +131,9 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
     if table.num_rows == 0:
         return None
     numbered = table.append_column("_series", pa.array(range(table.num_rows)))
-    return _LongSeries(numbered, segment_rows, min(max_tasks, total // segment_rows))
+    # A huge input gets more tasks than the session's partitions, and a tiny one fewer.
+    tasks = max(min(partitions, total // segment_rows), total // task_rows)
+    return _LongSeries(numbered, segment_rows, tasks)
 
 
 def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:

@@ -4,6 +4,7 @@ A replay writes the table to a folder in slices and returns a file stream that t
 It is an ordinary streaming DataFrame, and a job that runs until its input is used up ends after the last slice.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,22 +17,28 @@ from meancross.scratch import materialize
 from meancross.series import Series, require_positive
 from meancross.sources.slices import DEFAULT_BATCHES, slices_by_delivery, slices_in_order
 
+SLICE_SPACING_S = 2
+
 
 def replay(slices: Sequence[DataFrame], path: str) -> DataFrame:
     """A stream that delivers each slice, even an empty one, as one batch, in the given order.
 
     A file stream cuts batches by counting files, oldest first. So the slices are written one after the
-    other, each by many tasks, and each is filled up with empty files to the same count.
+    other, each by many tasks, and each is filled up with empty files to the same count. Where the file
+    system allows, they are also dated well apart, in case its clock is too coarse to tell them apart.
     """
     spark = slices[0].sparkSession
     folder = Folder(spark, path)
     widest = max(1, *(rows.rdd.getNumPartitions() for rows in slices))
     files = min(widest, spark.sparkContext.defaultParallelism)
+    started_s = int(time.time())
     for number, rows in enumerate(slices):
         name = f"slice-{number:09d}"
         rows.coalesce(files).write.option("maxRecordsPerFile", 0).parquet(folder.child(name))
         for filler in range(len(folder.names(f"{name}/*.parquet")), files):
             folder.touch(f"{name}/empty-{filler}.parquet")
+        for file in folder.names(f"{name}/*.parquet"):
+            folder.set_modified(file, started_s + number * SLICE_SPACING_S)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files, "maxCachedFiles": 0}
     return spark.readStream.schema(slices[0].schema).options(**options).parquet(path)
 

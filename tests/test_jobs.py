@@ -16,6 +16,7 @@ from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.operators.sweep import each_instant
 from meancross.plans import sql_parts as sql
 from meancross.plans import streams
+from meancross.plans.feed_quality import FEED_GAPS_SQL
 from meancross.sources.slices import deliveries
 from meancross.sources.tables import read_table, table_path
 from tests import brute_force
@@ -175,6 +176,16 @@ def test_command_line_runs_a_generator_into_a_signal_job(default_spark, tmp_path
     assert_rows(written.groupBy("symbol").agg(F.min("tick"), F.count("*")), [("A", 10, 20), ("B", 10, 20)])
 
 
+def test_command_line_lists_and_runs_the_ready_made_queries(default_spark, odd_dir, tmp_path, capsys):
+    cli.main(["list-queries"])
+    assert "feed_gaps: The pauses" in capsys.readouterr().out
+    paths = ["--data-dir", odd_dir, "--output", str(tmp_path / "gaps")]
+    with pytest.raises(ValueError, match="no query named gaps"):
+        cli.main(["run-query", "--name", "gaps", *paths])
+    cli.main(["run-query", "--name", "feed_gaps", *paths])
+    assert_same(default_spark.read.parquet(str(tmp_path / "gaps")), run_sql(FEED_GAPS_SQL, odd_dir))
+
+
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -1,8 +1,6 @@
 """Every ready-made query, compared with the SQL that stands beside it on sample, odd and empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,16 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from meancross import plans
+from meancross.jobs.queries import ready_made_queries
 from tests.compare import assert_same, run_sql
 
-MODULES = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+QUERIES = ready_made_queries()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
