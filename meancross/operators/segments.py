@@ -93,7 +93,8 @@ def running_max(rows: DataFrame, series: Series, value: str, name: str) -> DataF
         whole, window = _keep_whole(rows, series)
         return whole.withColumn(name, F.max(value).over(_so_far(window)))
 
-    located = _locate(rows, series, _with_running(rows, series, long_series, F.max(value), F.max))
+    valued = rows.where(F.isnotnull(value))
+    located = _locate(rows, series, _with_running(valued, series, long_series, F.max(value), F.max))
     inherited = F.expr("get(_running, _cell - 1)").alias("_inherited")
     segmented = located.select(*rows.columns, inherited, floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment"))
     dealt, window = _deal_out(segmented, series, long_series.tasks)
@@ -154,10 +155,7 @@ def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFr
 def _with_running(
     rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: Column, combine: Callable[[str], Column]
 ) -> _LongSeries:
-    """Add the list `_running`: for each cell, `combine` over the `per_cell` aggregates up to its own.
-
-    Every cell but the last holds the row that its closing mark was taken from, so the list has no holes.
-    """
+    """Add the list `_running`: for each cell, `combine` over the `per_cell` aggregates up to its own."""
     in_order = Window.partitionBy("_series").orderBy("_cell")
     cells = (
         _locate(rows, series, long_series)
@@ -168,11 +166,20 @@ def _with_running(
         .toArrow()
         .sort_by([("_series", "ascending"), ("_cell", "ascending")])
     )
-    offsets = np.searchsorted(cells["_series"], np.arange(long_series.table.num_rows + 1))
-    running = pa.ListArray.from_arrays(offsets, cells["_running"].combine_chunks())
+    running = _list_per_series(cells, [len(marks) + 1 for marks in long_series.table["_marks"]])
     return replace(long_series, table=long_series.table.append_column("_running", running))
 
 
+def _list_per_series(cells: pa.Table, cell_counts: list[int]) -> pa.Array:
+    """The `_running` values of sorted `cells` as lists indexed by cell; a cell without rows repeats the last value."""
+    offsets = np.cumsum([0, *cell_counts])
+    source = np.full(offsets[-1], -1)
+    source[offsets[cells["_series"].to_numpy()] + cells["_cell"].to_numpy()] = np.arange(cells.num_rows)
+    source = np.concatenate([np.maximum.accumulate(one_series) for one_series in np.split(source, offsets[1:-1])])
+    values = cells["_running"].combine_chunks().take(pa.array(source, mask=source < 0))
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def _keep_whole(rows: DataFrame, series: Series) -> tuple[DataFrame, WindowSpec]:
     """Window every series in one piece, now that all are known to be short."""
     gathered = shuffle_by(rows, series.keys) if series.keys else rows

@@ -1,4 +1,7 @@
-"""Whole jobs: their inputs, their refusals, what they leave on disk, and the command line."""
+"""Whole jobs: their inputs, their refusals, what they leave on disk, and the command line.
+
+The bar files and their damaged lines are made up for the tests.
+"""
 
 import inspect
 import logging
