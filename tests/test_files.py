@@ -129,8 +129,8 @@ def test_generated_feed_files_ascend_by_tick_and_hold_the_returned_bars(spark, t
     assert_rows(bars, [(int(row[0]), *map(float, row[1:5]), int(row[5]), row[6]) for row in records], tolerance=0)
 
 
-def test_watchlist_feed_is_at_least_as_large_as_the_tick_feed(spark, odd_dir):
-    symbols = [row.symbol for row in read_table(spark, odd_dir, "watchlist").collect()]
-    ticks = -(-read_table(spark, odd_dir, "tick_bars").count() // len(symbols))
-    bars = file_queries.synthetic_bars_watchlist(spark, odd_dir)
+def test_watchlist_feed_is_at_least_as_large_as_the_tick_feed(spark, data_dir):
+    symbols = [row.symbol for row in read_table(spark, data_dir, "watchlist").collect()]
+    ticks = -(-read_table(spark, data_dir, "tick_bars").count() // len(symbols))
+    bars = file_queries.synthetic_bars_watchlist(spark, data_dir)
     assert_rows(bars.select("symbol", "tick"), [(symbol, tick) for symbol in symbols for tick in range(ticks)])

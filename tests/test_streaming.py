@@ -188,6 +188,18 @@ def test_watermark_counts_a_late_bar_only_in_windows_still_open(spark, tmp_path)
     assert_rows(state.select(F.unix_seconds("key.window.end")), [(end * DAY,) for end in (11, 12, 13, 14)])
 
 
+def test_closed_windows_are_never_revised_or_repeated_across_crashes(run_with_crashes):
+    def build(bars, folder):
+        return calendar_signals.watermarked_calendar_job(bars, folder, Lengths(1, 3))
+
+    too_late_and_far_ahead = [(2, "A", DAY, 90.0), (2, "A", 20 * DAY, 50.0)]
+    closed = run_with_crashes(build, [*DELIVERIES[:2], too_late_and_far_ahead], DELIVERY_SCHEMA).result()
+    assert_rows(
+        closed.select(F.unix_date("result_date"), "ma_long"),
+        [(1, 10), (2, 15), (3, 15), (4, 20), (11, 30), (12, 30), (13, 30)],
+    )
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_replay_delivers_its_copies_in_order_in_several_batches(spark, tmp_path, copies):
     stream = replay_copies(frame(spark, ROWS[::-1], TICK_CLOSES), str(tmp_path / "feed"), copies, batches=4)
