@@ -5,7 +5,7 @@ probabilities of the categories before it. In training those probabilities come
 row, so that a later link learns how far an earlier one can really be trusted.
 
 A word counts by its presence, not its share, so a few insults are found in a text of any length. Words are runs of
-letters and digits, in lower case.
+letters and digits, in lower case. A word's first letters count as a further word, so inflected forms share evidence.
 """
 
 import sys
@@ -23,8 +23,9 @@ from meancross.llm.hashing import ABSENT, HashTable, fingerprints
 from meancross.llm.logistic import SparseRows, fit_logistic, logistic
 from meancross.llm.texts import Characters, as_lists, distinct_per_owner
 
-MAX_EXAMPLES = 10_000
+MAX_EXAMPLES = 8_000
 FOLDS = 3
+STEM_LENGTH = 5
 MAX_WORDS = 4_096
 # The G statistic that a word unrelated to the category exceeds once in ten thousand times.
 MIN_EVIDENCE = 15.1
@@ -149,13 +150,16 @@ def _word_characters() -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array, word_characters: np.ndarray) -> pa.Array:
-    """The hashes of each text's distinct words."""
+    """The hashes of each text's distinct words and stems."""
     characters = Characters(pc.utf8_lower(texts))
     in_word, first = np.unpackbits(word_characters).view(bool)[characters.codes], characters.text_starts()
     first[1:] |= in_word[1:] != in_word[:-1]
     starts = np.flatnonzero(first)
     (runs, owners), is_word = characters.cut(starts), in_word[starts]
-    hashes, owners = distinct_per_owner(fingerprints(runs.filter(is_word)), owners[is_word])
+    words = runs.filter(is_word).dictionary_encode()
+    forms = words.dictionary, pc.utf8_replace_slice(words.dictionary, STEM_LENGTH, 2**31 - 1, "-")
+    hashed = np.column_stack([fingerprints(form) for form in forms])[words.indices]
+    hashes, owners = distinct_per_owner(hashed.ravel(), owners[is_word].repeat(len(forms)))
     return as_lists(hashes.view(np.int64), owners, len(texts))
 
 
