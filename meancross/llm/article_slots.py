@@ -5,16 +5,9 @@ the search enters the heaviest container for as long as that outweighs the runni
 where it stops, all slots count but those of link lists and of elements that are named as page furniture.
 """
 
+from meancross.llm.html_tokens import names_furniture
 from meancross.llm.wrappers import GROUP, TEXT, Pattern
 
-# Tags, and words in class, id or role attributes, that name something other than the article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright foot footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
 # Tags of running text, as opposed to containers that lay out a page.
 PROSE_TAGS = frozenset(f"{TEXT} blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 LANDMARK_TAGS = frozenset(["article", "h1", "main"])
@@ -49,8 +42,7 @@ def _own_text(pattern: Pattern) -> int:
 
 def _is_furniture(pattern: Pattern, page_text: int) -> bool:
     """A name like "has-sidebar" on an element that holds the headline and most of the text is not believed."""
-    tag, *words = pattern.label.split(" ")
-    if tag[0] == "#" or tag not in FURNITURE_TAGS and FURNITURE_WORDS.isdisjoint(words):
+    if not names_furniture(pattern.label):
         return False
     return not (any(_tag(part) in ("h1", "main") for part in pattern.walk()) and 2 * _own_text(pattern) > page_text)
 

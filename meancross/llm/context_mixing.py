@@ -12,7 +12,6 @@ The modelled form of a text is its words, with A-Z in lower case and one space b
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 

@@ -25,6 +25,14 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
+# Tags, and words in class, id or role attributes, that name something other than the article.
+FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright foot footer header hidden masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget".split()
+)
 
 MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)""",
@@ -67,6 +75,12 @@ def tokens(page: str) -> Iterator[Token]:
     yield from (None for _ in open_tags)
 
 
+def names_furniture(label: str) -> bool:
+    """Whether a start tag's label says that its element is something other than the article."""
+    tag, *words = label.split(" ")
+    return tag[0].isalpha() and (tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words))
+
+
 def _tags_and_blocks(page: str) -> Iterator[tuple[str, str | None, Block]]:
     """Each block tag's name and attributes (None for an end tag) with the text before it, then the text after all."""
     pieces, linked, in_link, position = [], 0, False, 0

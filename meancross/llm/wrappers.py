@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from meancross.llm.html_tokens import Block, tokens
+from meancross.llm.html_tokens import Block, names_furniture, tokens
 
 TEXT, GROUP, ROOT = "#text", "#group", "#page"
 LONGEST_GROUP = 4
@@ -24,7 +24,7 @@ class Evidence(NamedTuple):
     """What the pages show of one slot.
 
     `fixed` holds the hash and the length of each text that was in it on all its `pages`. `stories` is the least and
-    the greatest hash of those pages' longest blocks, which tells a template's text from that of copies of one story.
+    the greatest hash of those pages' own content, which tells a template's text from that of copies of one story.
     """
 
     pages: int
@@ -131,7 +131,7 @@ class Page(NamedTuple):
 
     def as_wrapper(self) -> Pattern:
         """The page's pattern, now with the evidence of this one page."""
-        story = text_hash(max((block.text for block in self.blocks), key=len, default=""))
+        story = self._story()
         for slot in self.pattern.walk():
             if slot.blocks:
                 texts, linked = zip(*(self.blocks[number] for number in slot.blocks))
@@ -139,6 +139,15 @@ class Page(NamedTuple):
                 slot.evidence = Evidence(1, sum(map(len, texts)), sum(linked), fixed, [story, story])
         return self.pattern
 
+    def _story(self) -> int:
+        """A hash of the page's headlines and of all its text that is not plainly furniture."""
+        numbers, waiting = [], [self.pattern, *(part for part in self.pattern.walk() if part.label.startswith("h1"))]
+        while waiting:
+            pattern = waiting.pop()
+            numbers += pattern.blocks
+            waiting += (part for part in pattern.parts if not names_furniture(part.label))
+        return text_hash("".join(self.blocks[number].text for number in numbers))
+
 
 def text_hash(text: str) -> int:
     """What `Evidence` knows a text by."""
