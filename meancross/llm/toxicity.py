@@ -104,7 +104,7 @@ def fit_chain(
     word_characters = _word_characters()
     bagged = with_computed(texts, ["text"], "bag array<long>", lambda block: [_word_hashes(block, word_characters)])
     outcomes = [F.max(F.col("marks")[place]).alias(f"outcome_{place}") for place in range(len(categories))]
-    examples = bagged.groupBy("bag").agg(*outcomes).withColumn("draw", F.xxhash64("bag")).toArrow().sort_by("draw")
+    examples = bagged.groupBy("bag").agg(*outcomes).orderBy(F.xxhash64("bag")).limit(max_examples).toArrow()
 
     bags, fold = _Bags.of(examples["bag"].combine_chunks()), np.arange(examples.num_rows) % folds
     chain, earlier = {}, np.empty((bags.count, 0))
