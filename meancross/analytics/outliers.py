@@ -1,18 +1,15 @@
 """Finding bad prices by sigma clipping: remove the outliers, measure again, and repeat until none is left.
 
-The closes that survive in a group always form a range, so a group's whole state is its lowest and highest
-surviving close. A group of modest size is clipped to the end inside one task. A larger one is never
-gathered: each of its passes is a join and an aggregate over the cluster.
+Each pass is an aggregate over the cluster, so no group is ever gathered. A group is settled as soon as its lowest
+and its highest close pass the test, and only the closes of the other groups go on to the next pass.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meancross.functions.arrow import list_udf
 from meancross.functions.times import date_of_day, floor_to, utc_day
 from meancross.operators.keys import join_on_keys
 from meancross.scratch import materialize
@@ -22,8 +19,6 @@ GROUP = ("symbol", "block_date")
 DEVIATIONS = 3
 # Rounding must not make an outlier of a close in a flat group.
 RELATIVE_SLACK = 1e-9
-MAX_GATHERED_BARS = 100_000
-OUTCOME_SCHEMA = "n_kept long, lowest double, highest double, clean_mean double, n_rounds int"
 
 
 class Clipping(NamedTuple):
@@ -33,40 +28,30 @@ class Clipping(NamedTuple):
     removed: DataFrame
 
 
-def clip_outliers(bars: DataFrame, block_days: int = 50, max_gathered_bars: int = MAX_GATHERED_BARS) -> Clipping:
+def clip_outliers(bars: DataFrame, block_days: int = 50) -> Clipping:
     """Clip the closes of usable epoch-second bars per symbol and block of `block_days` days."""
     require_positive(block_days=block_days)
     grouped = bars.withColumn("block_date", date_of_day(floor_to(utc_day("epoch_s"), block_days)))
-    closes = grouped.select(*GROUP, "close_price")
-
-    large = materialize(_measure(closes).where(F.col("n_kept") > max_gathered_bars))
-    gathered = _clip_in_tasks(join_on_keys(closes, large, GROUP, "left_anti"))
-    groups = materialize(reduce(DataFrame.unionByName, _clip_in_passes(closes, large), gathered))
-
-    n_removed = F.col("n_bars") - F.col("n_kept")
-    summary = groups.select(*GROUP, "n_bars", n_removed.alias("n_removed"), "n_rounds", "clean_mean")
-    outside = ~F.col("close_price").between(F.col("lowest"), F.col("highest"))
-    removed = join_on_keys(grouped, groups.where(n_removed > 0), GROUP).where(outside)
-    return Clipping(summary, removed.select(*bars.columns))
-
-
-def _clip_in_tasks(closes: DataFrame) -> DataFrame:
-    lists = closes.groupBy(*GROUP).agg(F.count("*").alias("n_bars"), F.collect_list("close_price").alias("closes"))
-    return lists.withColumn("outcome", list_udf(_clip, OUTCOME_SCHEMA)("closes")).select(*GROUP, "n_bars", "outcome.*")
-
-
-def _clip(closes: np.ndarray) -> tuple[int, float, float, float, int]:
-    passes = 0
+    closes, settled = grouped.select(*GROUP, "close_price", F.lit(None).cast("long").alias("n_bars")), []
+    has_outlier = _is_outlier("lowest") | _is_outlier("highest")
     while True:
-        mean = closes.mean()
-        is_outlier = np.abs(closes - mean) > DEVIATIONS * closes.std() + RELATIVE_SLACK * abs(mean)
-        if not is_outlier.any():
-            return len(closes), closes.min(), closes.max(), mean, passes
-        closes, passes = closes[~is_outlier], passes + 1
+        measured = materialize(_measure(closes))
+        settled.append(measured.where(~has_outlier).withColumn("n_rounds", F.lit(len(settled))))
+        unsettled = measured.where(has_outlier)
+        if unsettled.isEmpty():
+            break
+        survivors = join_on_keys(closes.drop("n_bars"), unsettled, GROUP).where(~_is_outlier("close_price"))
+        closes = materialize(survivors.select(*closes.columns))
+
+    groups = reduce(DataFrame.unionByName, settled).withColumn("n_removed", F.col("n_bars") - F.col("n_kept"))
+    outside = ~F.col("close_price").between(F.col("lowest"), F.col("highest"))
+    removed = join_on_keys(grouped, groups.where(F.col("n_removed") > 0), GROUP).where(outside).select(*bars.columns)
+    return Clipping(groups.select(*GROUP, "n_bars", "n_removed", "n_rounds", "clean_mean"), removed)
 
 
-def _measure(closes: DataFrame, *carried: str) -> DataFrame:
-    return closes.groupBy(*GROUP, *carried).agg(
+def _measure(closes: DataFrame) -> DataFrame:
+    return closes.groupBy(*GROUP).agg(
+        F.coalesce(F.max("n_bars"), F.count("*")).alias("n_bars"),
         F.count("*").alias("n_kept"),
         F.min("close_price").alias("lowest"),
         F.max("close_price").alias("highest"),
@@ -75,19 +60,6 @@ def _measure(closes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _clip_in_passes(closes: DataFrame, groups: DataFrame) -> list[DataFrame]:
-    """Clip the measured `groups`; returns, for each pass, the groups from which it removed nothing."""
-    close, mean = F.col("close_price"), F.col("clean_mean")
-    is_outlier = F.abs(close - mean) > DEVIATIONS * F.col("deviation") + RELATIVE_SLACK * F.abs(mean)
-    survives = close.between(F.col("lowest"), F.col("highest")) & ~is_outlier
-    shrank = F.col("n_kept") < F.col("n_before")
-
-    settled: list[DataFrame] = []
-    active = groups.withColumn("n_bars", F.col("n_kept"))
-    while not active.isEmpty():
-        survivors = join_on_keys(closes, active.withColumnRenamed("n_kept", "n_before"), GROUP).where(survives)
-        measured = materialize(_measure(survivors, "n_bars", "n_before"))
-        done = measured.where(~shrank).drop("n_before", "deviation")
-        settled.append(done.withColumn("n_rounds", F.lit(len(settled))))
-        active = measured.where(shrank).drop("n_before")
-    return settled
+def _is_outlier(close: str) -> Column:
+    mean = F.col("clean_mean")
+    return F.abs(F.col(close) - mean) > DEVIATIONS * F.col("deviation") + RELATIVE_SLACK * F.abs(mean)

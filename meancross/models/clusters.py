@@ -1,13 +1,13 @@
 """Clusters of symbols by how their daily signal behaves.
 
-Spark reduces the symbols to a bounded number of weighted grid cells and later assigns each symbol to its
-nearest centre. In between, k-means is restarted many times on the cells alone. That finds a far better
-optimum than a single distributed run, at a cost that does not depend on the number of symbols.
+The fit is k-means over all symbols. One run often ends in a poor optimum, so many are started at once and share
+every pass over the data. Only their centres ever leave the executors.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +16,11 @@ from meancross.scratch import materialize
 from meancross.series import require_positive
 
 BEHAVIOUR = ("buy_share", "flip_share")
-MAX_CELLS = 4_096
-# In standard deviations. The grid is made coarser until its occupied cells fit.
-FINEST_CELL = 1 / 256
-RESTARTS = 50
-MAX_STEPS = 100
+RESTARTS = 32
+# A run has converged when a step takes less than this share off its summed squared distance.
+MIN_IMPROVEMENT = 1e-4
+
+Centres = list[list[float]]
 
 
 def signal_behaviour(signals: DataFrame) -> DataFrame:
@@ -38,69 +38,73 @@ def signal_behaviour(signals: DataFrame) -> DataFrame:
     )
 
 
-def with_clusters(
-    points: DataFrame, features: Sequence[str] = BEHAVIOUR, clusters: int = 4, max_cells: int = MAX_CELLS
-) -> DataFrame:
+def with_clusters(points: DataFrame, features: Sequence[str] = BEHAVIOUR, clusters: int = 4) -> DataFrame:
     """Add `cluster_no` from 0, by k-means on the features scaled to unit variance.
 
-    With fewer distinct points than `clusters`, each gets a cluster of its own.
+    No cluster is empty. With fewer distinct points than `clusters`, each gets a cluster of its own.
     """
     require_positive(clusters=clusters)
     points = materialize(points)
     varies = [F.when(F.max(name) > F.min(name), F.stddev_pop(name)) for name in features]
     scaled = [F.col(name) / (deviation or 1.0) for name, deviation in zip(features, points.agg(*varies).first())]
-    cells = _weighted_cells(points, scaled, max_cells)
-    if len(cells) == 0:
+    coordinates = points.select(*(x.alias(f"x{axis}") for axis, x in enumerate(scaled)))
+    runs = _spread_seeds(coordinates, clusters)
+    if not runs:
         return points.withColumn("cluster_no", F.lit(0))
+    centres = sorted(_best_of(coordinates, runs))
+    return points.withColumn("cluster_no", _nearest(_squared_distances(scaled, F.lit(centres), len(centres))))
+
 
-    centres = _best_centres(cells[:, 1:], cells[:, 0], min(clusters, len(cells)))
-    distances = F.array(*(sum((x - at) * (x - at) for x, at in zip(scaled, centre)) for centre in centres))
-    return points.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-
-
-def _weighted_cells(points: DataFrame, scaled: Sequence[Column], max_cells: int) -> np.ndarray:
-    """At most `max_cells` rows of weight and centroid: the distinct points, or else the finest grid that fits."""
-    cell, width = scaled, FINEST_CELL
-    while True:
-        summary = F.array(F.count("*"), *(F.avg(x) for x in scaled)).alias("summary")
-        rows = points.groupBy(*cell).agg(summary).select("summary").limit(max_cells + 1).collect()
-        if len(rows) <= max_cells:
-            return np.array(sorted(row.summary for row in rows))
-        cell, width = [F.round(x / width) for x in scaled], 2 * width
-
-
-def _best_centres(cells: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
-    random = np.random.default_rng(0)
-    fits = [_refine(cells, weights, _spread_seeds(cells, weights, clusters, random)) for _ in range(RESTARTS)]
-    best = min(fits, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
-    return sorted(best.tolist())
-
-
-def _spread_seeds(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw each further seed in proportion to its squared distance from the earlier ones."""
-    chosen, odds = [], weights
-    for _ in range(clusters):
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
-
-
-def _refine(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of their cells until they settle or one would be left without cells."""
-    members = _memberships(cells, centres)
-    for _ in range(MAX_STEPS):
-        shares = members * weights
-        moved = shares @ cells / shares.sum(axis=1, keepdims=True)
-        new_members = _memberships(cells, moved)
-        if np.array_equal(moved, centres) or not new_members.any(axis=1).all():
+def _spread_seeds(points: DataFrame, clusters: int) -> dict[int, Centres]:
+    """k-means++: each further seed is drawn in proportion to its squared distance from the earlier ones.
+
+    The draw is a race in which every point waits an exponential time at that rate, so it is a plain aggregate.
+    """
+    runs, point = {run: [] for run in range(RESTARTS)}, F.array(*points.columns)
+    distinct = points.groupBy(*points.columns).count()
+    for known in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("run", F.lit(known), point), 12) + 0.5) / 2**52
+        rate = F.col("count") * (F.array_min("distances") if known else 1)
+        candidates = _with_runs(distinct, points.columns, runs).where(rate > 0)
+        winners = candidates.groupBy("run").agg(F.min_by(point, -F.log(uniform) / rate)).collect()
+        if not winners:
             break
-        centres, members = moved, new_members
-    return centres
+        runs = {run: [*runs[run], seed] for run, seed in winners}
+    return {run: seeds for run, seeds in runs.items() if seeds}
+
+
+def _best_of(points: DataFrame, runs: dict[int, Centres]) -> Centres:
+    """Move each run's centres to the means of their points until it converges, and return the best run's."""
+    reached: dict[int, tuple[float, Centres]] = {}
+    while runs:
+        clusters = (
+            _with_runs(points, points.columns, runs)
+            .groupBy("run", _nearest(F.col("distances")).alias("cluster"))
+            .agg(F.sum(F.array_min("distances")).alias("scatter"), F.array(*map(F.avg, points.columns)).alias("mean"))
+            .collect()
+        )
+        moved = {}
+        for run, own in groupby(sorted(clusters), key=lambda cluster: cluster.run):
+            scatters, means = zip(*((cluster.scatter, cluster.mean) for cluster in own))
+            improves = run not in reached or sum(scatters) < (1 - MIN_IMPROVEMENT) * reached[run][0]
+            if improves and len(means) == len(runs[run]):
+                reached[run], moved[run] = (sum(scatters), runs[run]), list(means)
+        runs = moved
+    return min(reached.values())[1]
+
+
+def _with_runs(points: DataFrame, axes: Sequence[str], runs: dict[int, Centres]) -> DataFrame:
+    """Each point once per `run`, with its squared `distances` from that run's centres."""
+    listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
+    each_run = F.inline(F.from_json(F.lit(listed), "array<struct<run int, centres array<array<double>>>>"))
+    distances = _squared_distances(list(map(F.col, axes)), F.col("centres"), max(map(len, runs.values())))
+    return points.select("*", each_run).withColumn("distances", distances)
 
 
-def _memberships(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(cells, centres).argmin(axis=1) == np.arange(len(centres))[:, None]
+def _squared_distances(point: Sequence[Column], centres: Column, count: int) -> Column:
+    gaps = ([x - centres[centre][axis] for axis, x in enumerate(point)] for centre in range(count))
+    return F.array(*(sum(gap * gap for gap in to_centre) for to_centre in gaps))
 
 
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(axis=2)
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -26,7 +26,6 @@ DEVIATION_PER_MEDIAN = 1.4826
 # Scaled returns are clipped here, so that a bad price cannot start a regime.
 MOVE_LIMIT = 4.0
 MIN_DEVIATION = 0.05
-MAX_PASSES = 40
 MIN_GAIN_PER_RETURN = 1e-5
 # Histories are smoothed side by side, padded to equal length, in blocks of at most this many values.
 BLOCK_VALUES = 500_000
@@ -84,15 +83,18 @@ def label_regimes(closes: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> Data
 
 
 def fit_regimes(histories: DataFrame) -> RegimeModel:
-    """Fit the model to histories held as lists of scaled returns in `moves`; regimes ascend by drift."""
+    """Fit the model to histories held as lists of scaled returns in `moves`; regimes ascend by drift.
+
+    It runs until a pass gains next to nothing. That must come, as the least deviation bounds the likelihood.
+    """
     model, best = FIRST_GUESS, -np.inf
-    for _ in range(MAX_PASSES):
+    while True:
         totals = _expectations(histories, model)
         if len(totals) == 0:
             break
         (days, sums, squares), switches = totals[:-1].reshape(2, N_REGIMES, N_REGIMES)
         likelihood = totals[-1] / days.sum()
-        if likelihood - best < MIN_GAIN_PER_RETURN:
+        if not likelihood - best >= MIN_GAIN_PER_RETURN:
             break
         # The first guess counts as one day per regime, which keeps a regime that is never seen well defined.
         drifts = (sums + FIRST_GUESS.drifts) / (days + 1)

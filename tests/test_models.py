@@ -80,15 +80,25 @@ def test_clusters_reach_the_least_possible_scatter(spark, seed):
     assert scatter(found[list(BEHAVIOUR)].to_numpy(), found["cluster_no"].to_numpy()) == pytest.approx(least)
 
 
-def test_clusters_found_on_a_coarse_grid_are_the_planted_ones(spark):
+def test_clusters_of_very_unequal_size_are_the_planted_ones(spark):
     planted = np.repeat(range(4), [3_000, 500, 100, 30])
     points = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])[planted] + np.random.default_rng(0).normal(0, 0.04, (3_630, 2))
     rows = [(*point, label) for point, label in zip(points.tolist(), planted.tolist())]
-    found = with_clusters(frame(spark, rows, f"{POINTS}, planted int"), max_cells=100)
+    found = with_clusters(frame(spark, rows, f"{POINTS}, planted int"))
     matches = found.select("planted", "cluster_no").distinct().collect()
     assert len(matches) == len({row.cluster_no for row in matches}) == 4
 
 
+def test_thousands_of_points_in_three_tight_groups_still_make_four_good_clusters(spark):
+    group = np.repeat(range(3), 2_000)
+    points = np.array([[0, 0], [0, 1], [1, 0]])[group] + np.random.default_rng(0).uniform(-1e-4, 1e-4, (6_000, 2))
+    found = with_clusters(frame(spark, points.tolist(), POINTS)).toArrow().to_pandas()
+    one_group_halved = np.where((group == 0) & (points[:, 0] > 0), 3, group)
+    assert set(found["cluster_no"]) == {0, 1, 2, 3}
+    reached = scatter(found[list(BEHAVIOUR)].to_numpy(), found["cluster_no"].to_numpy())
+    assert reached < 1.05 * scatter(points, one_group_halved)
+
+
 def test_few_distinct_points_get_a_cluster_each(spark):
     found = with_clusters(frame(spark, [(0.1, 0.3)] * 7 + [(0.2, 0.3)] * 2, POINTS))
     assert_rows(found.distinct(), [(0.1, 0.3, 0), (0.2, 0.3, 1)])

@@ -1,10 +1,8 @@
-"""Sigma clipping gives the same answer inside one task and spread over the cluster."""
+"""Sigma clipping in passes over the cluster gives the answer of a plain loop."""
 
 import random
 from statistics import fmean, pstdev
 
-import pytest
-
 from meancross.analytics.outliers import clip_outliers
 from tests.brute_force import by_symbol
 from tests.compare import assert_rows
@@ -21,8 +19,7 @@ CLOSES = {
 ROWS = [(index, symbol, index, close) for symbol, closes in CLOSES.items() for index, close in enumerate(closes)]
 
 
-@pytest.mark.parametrize("max_gathered_bars", [0, 100, 1_000], ids=["all spread", "mixed", "all gathered"])
-def test_clipping_matches_a_loop(spark, max_gathered_bars):
+def test_clipping_matches_a_loop(spark):
     summary, removed = [], []
     for rows in by_symbol(ROWS):
         kept, passes = rows, 0
@@ -35,6 +32,6 @@ def test_clipping_matches_a_loop(spark, max_gathered_bars):
         summary.append((rows[0][1], len(rows), len(rows) - len(kept), passes, mean))
     assert max(row[3] for row in summary) >= 3
 
-    clipping = clip_outliers(frame(spark, ROWS, EPOCH_CLOSES), max_gathered_bars=max_gathered_bars)
+    clipping = clip_outliers(frame(spark, ROWS, EPOCH_CLOSES))
     assert_rows(clipping.summary.drop("block_date"), summary)
     assert_rows(clipping.removed, removed)
