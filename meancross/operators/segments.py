@@ -5,27 +5,28 @@ large share of the feed or when there is no key at all. The functions here cut s
 
 1. A sample finds the series longer than a task's fair share. Their sampled order values are *marks*,
    and the rows after one mark, up to and including the next, form a *cell*.
-2. Every row finds its cell by a binary search over the broadcast marks. One aggregate over the cells
-   gives each what lies before it: the number of rows, or the maximum so far.
+2. Every row finds its cell by descending a broadcast search tree of the marks, whose nodes are small. One
+   aggregate over the cells gives each what lies before it: the number of rows, or the maximum or sum so far.
 3. Consecutive cells form a segment, and each segment is windowed on its own. For sliding frames it also
    borrows the neighbouring cells that its frames reach into.
 
 The sample only steers the balance: results are exact for any marks, and the rows are shuffled once.
-The input is scanned more than once, so it must be deterministic, and one that is costly to compute
-should be stored first.
+The input is scanned twice, once for a narrow copy to measure and once for the work, so it must be deterministic.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meancross.functions.times import floor_div
 from meancross.operators.keys import join_on_keys, place_in, shuffle_by
+from meancross.scratch import cached
 from meancross.series import Series
 from meancross.session import shuffle_partitions
 
@@ -39,19 +40,25 @@ ROWS_PER_BORROWED_ROW = 4
 MARKS_PER_SEGMENT = 16
 # Segments grow once there would be more than this many, so the marks never outgrow a broadcast.
 MAX_SEGMENTS = 65_536
-MAX_MARKS = 2 * MAX_SEGMENTS * MARKS_PER_SEGMENT
+NODE_BITS = 6
+NODE_SIZE = 1 << NODE_BITS
 
 WindowColumns = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 @dataclass(frozen=True)
 class _LongSeries:
-    """The series to cut: one table row each, with its keys, its number `_series` and its `_marks`."""
+    """The series to cut: one table row each, with its keys and its `_marks`. Cells are numbered through them all."""
 
     table: pa.Table
     segment_rows: int
     tasks: int
 
+    @property
+    def first_cells(self) -> np.ndarray:
+        """The number of each series' first cell, followed by the number of all cells."""
+        return np.cumsum([0, *pc.list_value_length(self.table["_marks"]).to_numpy() + 1])
+
 
 def over_rows(
     rows: DataFrame,
@@ -67,16 +74,17 @@ def over_rows(
     The rows carry `row_no`, their place in the whole series from 1, which stays in the result.
     `same_rows` may name a cheaper frame with the same key and order values, to be measured instead.
     """
-    measured = rows if same_rows is None else same_rows
-    long_series = _find_long_series(measured, series, before + after)
+    with cached((rows if same_rows is None else same_rows).select(*series.keys, *series.order)) as measured:
+        long_series = _find_long_series(measured, series, before + after)
+        counts = long_series and _through_each_cell(measured, series, long_series, [F.count("*")], F.sum)
     if long_series is None:
         whole, window = _keep_whole(rows, series)
         return compute(whole.withColumn(ROW_NO, F.row_number().over(window).cast("long")), window)
 
     size = long_series.segment_rows
-    cell_start, cell_end = F.expr("coalesce(get(_running, _cell - 1), 0)"), F.expr("get(_running, _cell)")
+    cell_start, cell_end = F.zeroifnull("_before0"), F.col("_through0")
     reached = F.sequence(floor_div(cell_start - after, size), floor_div(cell_end + (before - 1), size))
-    located = _locate(rows, series, _with_running(measured, series, long_series, F.count("*"), F.sum))
+    located = _locate(rows, series, long_series, counts)
     spread = located.select(*rows.columns, cell_start.alias("_cell_start"), F.explode_outer(reached).alias("_segment"))
 
     dealt, window = _deal_out(spread, series, long_series.tasks)
@@ -88,17 +96,34 @@ def over_rows(
 
 def running_max(rows: DataFrame, series: Series, value: str, name: str) -> DataFrame:
     """Add `name`: the greatest non-null `value` of the series up to and including each row."""
-    long_series = _find_long_series(rows, series, borrowed_rows=0)
-    if long_series is None:
-        whole, window = _keep_whole(rows, series)
-        return whole.withColumn(name, F.max(value).over(_so_far(window)))
-
-    valued = rows.where(F.isnotnull(value))
-    located = _locate(rows, series, _with_running(valued, series, long_series, F.max(value), F.max))
-    inherited = F.expr("get(_running, _cell - 1)").alias("_inherited")
-    segmented = located.select(*rows.columns, inherited, floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment"))
+    dealt, so_far, (inherited,) = _with_inherited(rows, series, [value], F.max)
+    return dealt.select(*rows.columns, F.greatest(F.max(value).over(so_far), inherited).alias(name))
+
+
+def running_sums(rows: DataFrame, series: Series, values: Sequence[str]) -> DataFrame:
+    """Replace each of the never-null columns `values` by its sum over the series up to and including each row."""
+    dealt, so_far, inherited = _with_inherited(rows, series, values, F.sum)
+    sums = {value: F.sum(value).over(so_far) + F.zeroifnull(earlier) for value, earlier in zip(values, inherited)}
+    return dealt.withColumns(sums).select(*rows.columns)
+
+
+def _with_inherited(
+    rows: DataFrame, series: Series, values: Sequence[str], combine: Callable[[str], Column]
+) -> tuple[DataFrame, WindowSpec, list[Column]]:
+    """The rows in segments, the frame from a segment's start, and per value `combine` over all earlier segments."""
+    with cached(rows.select(*dict.fromkeys([*series.keys, *series.order, *values]))) as measured:
+        long_series = _find_long_series(measured, series, borrowed_rows=0)
+        if long_series is None:
+            whole, window = _keep_whole(rows, series)
+            return whole, _so_far(window), [F.lit(None)] * len(values)
+        valued = measured.where(F.isnotnull(values[0]))
+        figures = _through_each_cell(valued, series, long_series, list(map(combine, values)), combine)
+
+    before = [f"_before{index}" for index in range(len(values))]
+    segment = floor_div("_cell", MARKS_PER_SEGMENT).alias("_segment")
+    segmented = _locate(rows, series, long_series, figures).select(*rows.columns, *before, segment)
     dealt, window = _deal_out(segmented, series, long_series.tasks)
-    return dealt.select(*rows.columns, F.greatest(F.max(value).over(_so_far(window)), "_inherited").alias(name))
+    return dealt, _so_far(window), [F.first(name).over(_so_far(window)) for name in before]
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -123,7 +148,6 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
     table = (
         rows.select(*series.keys, place_in(series.order).alias("_mark"))
         .sample(fraction=fraction, seed=0)
-        .limit(MAX_MARKS)
         .groupBy(*series.keys)
         .agg(F.sort_array(F.collect_list("_mark")).alias("_marks"))
         .where(F.size("_marks") > task_rows * fraction)
@@ -131,53 +155,79 @@ def _find_long_series(rows: DataFrame, series: Series, borrowed_rows: int) -> _L
     )
     if table.num_rows == 0:
         return None
-    numbered = table.append_column("_series", pa.array(range(table.num_rows)))
     # A huge input gets more tasks than the session's partitions, and a tiny one fewer.
     tasks = max(min(partitions, total // segment_rows), total // task_rows)
-    return _LongSeries(numbered, segment_rows, tasks)
+    return _LongSeries(table.combine_chunks(), segment_rows, tasks)
 
 
-def _locate(rows: DataFrame, series: Series, long_series: _LongSeries) -> DataFrame:
-    """Join each row to its long series, if any, and add `_cell`: the number of marks before it."""
-    marks = F.broadcast(rows.sparkSession.createDataFrame(long_series.table))
-    if series.keys:
-        located = join_on_keys(rows, marks, series.keys, "left")
-    else:
-        # Every row is in series 0. Deriving that 0 from the row keeps this a hash join.
-        located = rows.join(marks, F.col("_series") == F.pmod(F.hash(*series.order), F.lit(1)), "left")
-    located = located.withColumns({"_place": place_in(series.order), "_cell": F.lit(0)})
-    for bit in reversed(range(max(map(len, long_series.table["_marks"])).bit_length())):
-        passed = f"get(_marks, _cell + {2**bit - 1}) < _place"
-        located = located.withColumn("_cell", F.expr(f"_cell + IF({passed}, {2**bit}, 0)"))
+def _locate(rows: DataFrame, series: Series, long_series: _LongSeries, figures: Sequence[pa.Array] = ()) -> DataFrame:
+    """Add each row's `_cell`, null unless its series is long, and the `figures` of that cell and the one before.
+
+    Each level of the search tree is one join, which attaches to a row no more than a node's few marks.
+    """
+    levels = math.ceil(int(np.diff(long_series.first_cells).max() - 1).bit_length() / NODE_BITS)
+    located = rows.withColumn("_place", place_in(series.order))
+    for level in reversed(range(levels)):
+        stride = NODE_SIZE**level
+        nodes = _tree_level(long_series, stride, () if level else figures)
+        if level == levels - 1:
+            located = _join_roots(located, series, long_series, nodes).withColumn("_first_cell", F.col("_cell"))
+        else:
+            located = located.join(F.broadcast(rows.sparkSession.createDataFrame(nodes)), "_cell", "left")
+        located = located.withColumn("_child", F.lit(0))
+        for bit in reversed(range(pc.max(pc.list_value_length(nodes["_marks"])).as_py().bit_length())):
+            passed = f"get(_marks, _child + {2**bit - 1}) < _place"
+            located = located.withColumn("_child", F.expr(f"_child + IF({passed}, {2**bit}, 0)"))
+        own_figures = {name: F.expr(f"get({name}, _child)") for name in nodes.column_names[2:]}
+        located = located.withColumns({"_cell": F.expr(f"_cell + _child * {stride}"), **own_figures}).drop("_marks")
     return located
 
 
-def _with_running(
-    rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: Column, combine: Callable[[str], Column]
-) -> _LongSeries:
-    """Add the list `_running`: for each cell, `combine` over the `per_cell` aggregates up to its own."""
-    in_order = Window.partitionBy("_series").orderBy("_cell")
-    cells = (
+def _join_roots(rows: DataFrame, series: Series, long_series: _LongSeries, roots: pa.Table) -> DataFrame:
+    keys = long_series.table.select(series.keys)
+    keyed = pa.table(keys.columns + roots.columns, keys.column_names + roots.column_names)
+    nodes = F.broadcast(rows.sparkSession.createDataFrame(keyed))
+    if series.keys:
+        return join_on_keys(rows, nodes, series.keys, "left")
+    # Every row starts at cell 0. Deriving that 0 from the row keeps this a hash join.
+    return rows.join(nodes, F.col("_cell") == F.pmod(F.hash(*series.order), F.lit(1)), "left")
+
+
+def _tree_level(long_series: _LongSeries, stride: int, figures: Sequence[pa.Array]) -> pa.Table:
+    """The nodes whose children span `stride` cells each: their first `_cell`, and the `_marks` between children."""
+    first_cells = long_series.first_cells
+    cells, owner = np.arange(first_cells[-1]), np.repeat(np.arange(len(first_cells) - 1), np.diff(first_cells))
+    place, span = cells - first_cells[owner], stride * NODE_SIZE
+    bounds = np.append(cells[place % span == 0], len(cells))
+    dividing = cells[((place + 1) % stride == 0) & ((place + 1) % span > 0) & (cells + 1 < first_cells[owner + 1])]
+    marks = long_series.table["_marks"].chunk(0).flatten().take(dividing - owner[dividing])
+    nodes = {"_cell": bounds[:-1], "_marks": pa.ListArray.from_arrays(np.searchsorted(dividing, bounds), marks)}
+    for index, through in enumerate(figures):
+        nodes[f"_before{index}"] = pa.ListArray.from_arrays(bounds, through.take(pa.array(cells - 1, mask=place == 0)))
+        nodes[f"_through{index}"] = pa.ListArray.from_arrays(bounds, through)
+    return pa.table(nodes)
+
+
+def _through_each_cell(
+    rows: DataFrame, series: Series, long_series: _LongSeries, per_cell: list[Column], combine: Callable[[str], Column]
+) -> list[pa.Array]:
+    """For each `per_cell` aggregate, an array of `combine` over its values up to each cell in that cell's series."""
+    names, first_cells = [f"_figure{index}" for index in range(len(per_cell))], long_series.first_cells
+    in_order = Window.partitionBy("_first_cell").orderBy("_cell")
+    filled = (
         _locate(rows, series, long_series)
-        .where(F.isnotnull("_series"))
-        .groupBy("_series", "_cell")
-        .agg(per_cell.alias("_own"))
-        .select("_series", "_cell", combine("_own").over(in_order).alias("_running"))
+        .where(F.isnotnull("_first_cell"))
+        .groupBy("_first_cell", "_cell")
+        .agg(*(figure.alias(name) for figure, name in zip(per_cell, names)))
+        .select("_cell", *(combine(name).over(in_order).alias(name) for name in names))
         .toArrow()
-        .sort_by([("_series", "ascending"), ("_cell", "ascending")])
+        .sort_by("_cell")
     )
-    running = _list_per_series(cells, [len(marks) + 1 for marks in long_series.table["_marks"]])
-    return replace(long_series, table=long_series.table.append_column("_running", running))
-
-
-def _list_per_series(cells: pa.Table, cell_counts: list[int]) -> pa.Array:
-    """The `_running` values of sorted `cells` as lists indexed by cell; a cell without rows repeats the last value."""
-    offsets = np.cumsum([0, *cell_counts])
-    source = np.full(offsets[-1], -1)
-    source[offsets[cells["_series"].to_numpy()] + cells["_cell"].to_numpy()] = np.arange(cells.num_rows)
-    source = np.concatenate([np.maximum.accumulate(one_series) for one_series in np.split(source, offsets[1:-1])])
-    values = cells["_running"].combine_chunks().take(pa.array(source, mask=source < 0))
-    return pa.ListArray.from_arrays(offsets, values)
+    # A cell without rows repeats the value of the last one in its series that has some.
+    source = np.full(first_cells[-1], -1)
+    source[filled["_cell"].to_numpy()] = np.arange(filled.num_rows)
+    source = np.concatenate([np.maximum.accumulate(one_series) for one_series in np.split(source, first_cells[1:-1])])
+    return [filled[name].combine_chunks().take(pa.array(source, mask=source < 0)) for name in names]
 
 
 def _keep_whole(rows: DataFrame, series: Series) -> tuple[DataFrame, WindowSpec]:

@@ -78,6 +78,14 @@ def test_exponential_signal_matches_the_recurrence(spark, count, spans):
     assert_rows(result.drop("row_no"), brute_force.exponential_signals(brute_force.by_symbol(rows), spans))
 
 
+def test_exponential_signal_of_the_usual_spans_is_unbroken_across_segments(spark, capsys):
+    rows = skewed_closes(420_000)
+    result = moving.exponential_signal(frame(spark, rows, TICK_CLOSES), WHOLE_FEED)
+    result.explain()
+    assert "_segment" in capsys.readouterr().out
+    assert_rows(result.drop("row_no"), brute_force.exponential_signals([rows], Lengths()))
+
+
 def test_exponential_mean_remembers_a_wild_price_for_thousands_of_bars(spark):
     rows = series_of([1e250, *[1.0] * 16_000])
     result = moving.exponential_signal(frame(spark, rows, TICK_CLOSES), BY_ARRIVAL)
