@@ -11,11 +11,6 @@ def newest_time(bars: Column) -> Column:
     return F.array_max(bars["epoch_s"])
 
 
-def count_before(bars: Column, time: Column) -> Column:
-    """The number of bars timed strictly before `time`. Unlike a `filter`, this stays in generated code."""
-    return F.array_position(F.sort_array(F.array_append(bars["epoch_s"], time)), time) - 1
-
-
 def timed_after(bars: Column, cutoff: Column) -> Column:
     """The bars timed strictly after `cutoff`."""
     return F.filter(bars, lambda bar: bar["epoch_s"] > cutoff)

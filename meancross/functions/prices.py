@@ -25,6 +25,13 @@ def finite_or_null(price: Column | str) -> Column:
     return F.when(is_finite(price), as_column(price))
 
 
+def nearest_integer(amount: Column | str) -> Column:
+    """A double rounded to a 64-bit integer, halves away from zero; null if it is not finite or does not fit."""
+    amount = as_column(amount)
+    whole = F.when((amount >= -(2.0**63)) & (amount < 2.0**63), amount).cast("long")
+    return whole + (2 * (amount - whole)).cast("long")
+
+
 def exceeds(left: Column | str, right: Column | str) -> Column:
     """Whether `left` is above `right` by more than rounding; null if either is null."""
     left, right = as_column(left), as_column(right)

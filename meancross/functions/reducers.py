@@ -17,6 +17,11 @@ def median(windows: np.ndarray) -> np.ndarray:
     return np.median(windows, axis=1)
 
 
+def deepest_fall(windows: np.ndarray) -> np.ndarray:
+    """The most by which a value in each window exceeds a later one; 0 if the values never fall."""
+    return (np.maximum.accumulate(windows, axis=1) - windows).max(axis=1)
+
+
 def extreme_bars(window: Mapping[str, np.ndarray]) -> Iterator[tuple]:
     """The window's bars with the lowest and the highest close; the oldest wins a tie."""
     seq, tick, close = window["seq"], window["tick"], window["close_price"]
@@ -29,3 +34,9 @@ def trimmed_mean(times: np.ndarray, closes: np.ndarray, window_end: int) -> floa
     cut = len(closes) // 10
     kept = np.sort(closes)[cut : len(closes) - cut]
     return kept.sum() / len(kept)
+
+
+def median_close(times: np.ndarray, closes: np.ndarray, window_end: int, within_s: float = np.inf) -> float | None:
+    """The median of the closes timed less than `within_s` seconds before the window's end; None if there are none."""
+    recent = np.sort(closes[window_end - times < within_s])
+    return (recent[(len(recent) - 1) // 2] + recent[len(recent) // 2]) / 2 if len(recent) else None

@@ -9,6 +9,7 @@ DAY_SECONDS = 86_400
 # The last second of 2099. Later values are almost always milliseconds sent by mistake.
 LAST_EPOCH_S = 4_102_444_799
 FIRST_YEAR, LAST_YEAR = 1900, 2099
+CLOCK_PARTS = 1_024
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
@@ -29,6 +30,11 @@ def floor_div(time: Column | str, step: int) -> Column:
     return F.call_function("div", floor_to(time, step), F.lit(step))
 
 
+def clock_part(time: Column | str, span: int) -> Column:
+    """The number of the stretch of the clock that holds `time`. It wraps around, so wild times add few numbers."""
+    return F.pmod(floor_div(time, span), F.lit(CLOCK_PARTS))
+
+
 def is_epoch_seconds(time: Column | str) -> Column:
     """Whether `time`, read as seconds since 1970, lies in the years 1970 to 2099."""
     return as_column(time).between(0, LAST_EPOCH_S)

@@ -8,21 +8,22 @@ for bars stamped at midnight that is exactly the last `short` days.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meancross.functions.lists import count_before, finite_closes, list_sum, newest_time, timed_after
+from meancross.functions.lists import finite_closes, list_sum, newest_time, timed_after
 from meancross.functions.times import DAY_SECONDS, date_of_day, floor_to, utc_date, utc_day
 from meancross.operators.keys import shuffle_by
 from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.operators.positions import top_rows
 from meancross.operators.sweep import Alive, each_instant, nested_sums, with_signal_of_sums
+from meancross.scratch import materialize
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, require_positive
 
 RESULT_ORDER = ("result_date", "symbol")
-# Lists are gathered once for this many consecutive windows and then sliced. A bar of a 50-day window
-# is thus shuffled about four times instead of 50, and a gathered list is a third longer than a window.
-WINDOWS_PER_GATHER = 16
+# One task makes a run of consecutive windows, so that a day's list is shuffled about twice instead of 50 times.
+# The busier a key, the shorter its runs: they hold about this many bars in all their windows, or are one window.
+MAX_WINDOWS_PER_RUN, BARS_PER_RUN = 64, 1_000_000
 
 
 def short_cutoff(window_end_s: Column, lengths: Lengths) -> Column:
@@ -147,44 +148,43 @@ def hopping_mean(bars: DataFrame, size_s: int, slide_s: int, keys: Sequence[str]
     )
 
 
-def gather_windows(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
-    """Per key and run of consecutive daily windows: their ends in `window_ends_s`, and all their `bars`.
+def window_lists(
+    bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL, bars_per_run: int = BARS_PER_RUN
+) -> DataFrame:
+    """One row per key and non-empty daily window, with its `bars` as a list.
 
-    An item of `bars` holds `epoch_s` and then the input's other non-key columns, and the list is sorted by
-    them in that order. It must fit in one row; for plain means `calendar_signal` has no such limit.
+    An item holds `epoch_s` and then the input's other non-key columns, and the list is sorted by them in that
+    order. Bars are sorted once, by day, and a window is its days' lists end to end, so no row is ever larger than a
+    window. That must fit in one row; for plain means `calendar_signal` has no such limit.
     """
-    require_positive(days=days)
+    require_positive(days=days, bars_per_run=bars_per_run)
     item = F.struct("epoch_s", *(name for name in bars.columns if name not in (*keys, "epoch_s")))
-    run_s = WINDOWS_PER_GATHER * DAY_SECONDS
-    first_run, last_run = (floor_to(F.col("epoch_s") + ahead * DAY_SECONDS, run_s) for ahead in (1, days))
-    ends = F.sequence("_run", F.col("_run") + (run_s - DAY_SECONDS), F.lit(DAY_SECONDS))
-    runs = F.explode(F.sequence(first_run, last_run, F.lit(run_s)))
-    return (
-        shuffle_by(bars.select(*keys, item.alias("_item"), runs.alias("_run")), [*keys, "_run"])
-        .groupBy(*keys, "_run")
-        .agg(F.sort_array(F.collect_list("_item")).alias("bars"))
-        .select(*keys, ends.alias("window_ends_s"), "bars")
-    )
-
-
-def window_lists(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
-    """One row per key and non-empty daily window, with its `bars` as a list like those of `gather_windows`."""
-    end_s, skipped, reached = F.col("_end_s"), F.col("_skipped"), F.col("_reached")
-    bounds = F.struct(
-        count_before(F.col("bars"), end_s - days * DAY_SECONDS).alias("_skipped"),
-        count_before(F.col("bars"), end_s).alias("_reached"),
-    )
+    by_day = bars.groupBy(*keys, F.xxhash64(F.lit(0), *keys).alias("_key"), (utc_day("epoch_s") + 1).alias("_first"))
+    pace = F.greatest(F.floor(bars_per_run / days / F.max("count")), F.lit(1)).alias("_pace")
+    busy_keys = materialize(by_day.count().groupBy("_key").agg(pace).where(F.col("_pace") < MAX_WINDOWS_PER_RUN))
+
+    first, run, pace = F.col("_first"), F.col("_run"), F.coalesce("_pace", F.lit(MAX_WINDOWS_PER_RUN))
+    day_lists = by_day.agg(F.sort_array(F.collect_list(item)).alias("_day")).join(busy_keys, "_key", "left")
+    in_runs = day_lists.withColumn("_run", F.explode(F.sequence(first - F.pmod(first, pace), first + (days - 1), pace)))
+
+    # A day stands for the windows from the first that covers it until the next day with bars takes over.
+    of_run = Window.partitionBy(*keys, "_run")
+    start, stop = F.greatest(first + 1, run), F.least("_next", first + days, run + pace)
+    ends = F.when(start < stop, F.array_prepend(F.sequence(start, stop - 1), first)).otherwise(F.array(first))
+    window = F.flatten(F.collect_list("_day").over(of_run.orderBy("_end").rangeBetween(1 - days, 0)))
     return (
-        gather_windows(bars, days, keys)
-        .withColumn("_end_s", F.explode("window_ends_s"))
-        .select(*keys, utc_date(end_s).alias("result_date"), "bars", F.inline(F.array(bounds)))
-        .where(reached > skipped)
-        .select(*keys, "result_date", F.slice("bars", skipped + 1, reached - skipped).alias("bars"))
+        shuffle_by(in_runs, [*keys, "_run"])
+        .withColumn("_next", F.lead(first).over(of_run.orderBy(first)))
+        .withColumn("_end", F.explode(ends))
+        .withColumn("_day", F.when(F.col("_end") == first, F.col("_day")))
+        .withColumn("bars", window)
+        .where(F.col("_end") >= run)
+        .select(*keys, date_of_day("_end").alias("result_date"), "bars")
     )
 
 
 def describe_lists(lists: DataFrame) -> DataFrame:
-    """Replace each list from `window_lists` by its length, its `seq` values as text, and its end closes."""
+    """Add to each list from `window_lists` its length, its `seq` values as text, and its end closes."""
     closes = F.col("bars.close_price")
     described = {
         "n_bars": F.size("bars").cast("long"),
@@ -192,7 +192,7 @@ def describe_lists(lists: DataFrame) -> DataFrame:
         "first_close": F.element_at(closes, 1),
         "last_close": F.element_at(closes, -1),
     }
-    return lists.withColumns(described).drop("bars")
+    return lists.withColumns(described)
 
 
 def block_lists(bars: DataFrame, days: int, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:

@@ -14,12 +14,26 @@ def place_in(order: Sequence[str]) -> Column:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named columns, in which a null key matches a null key."""
+    """An inner, left, semi or anti join on equally named columns, in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def with_key_figures(rows: DataFrame, measured: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """Add to each row some aggregates over the rows of `measured` with its keys, or over all if there are no keys."""
+    if not keys:
+        return rows.withColumns({name: measured.agg(figure).scalar() for name, figure in figures.items()})
+    per_key = measured.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return join_on_keys(rows, per_key, keys)
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Of each key's rows, the one with the greatest `order`, which must be unique within the key."""
+    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+
+
 def shuffle_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together, ahead of a step that does much work per shuffled byte.
 

@@ -4,15 +4,16 @@ Spark builds the windows; the function gets them as numpy arrays, an Arrow batch
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from meancross.functions.arrow import list_udf
-from meancross.functions.times import DAY_SECONDS, floor_div, utc_date
-from meancross.operators.calendar import gather_windows
+from meancross.functions.arrow import as_arrays, list_udf
+from meancross.functions.times import floor_div, midnight_epoch
+from meancross.operators.calendar import window_lists
 from meancross.operators.positions import number_rows
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.series import PER_SYMBOL, Series, require_positive
@@ -77,22 +78,22 @@ def strided_apply(
 def calendar_apply(
     bars: DataFrame, days: int, function: CalendarFunction, name: str, keys: Sequence[str] = PER_SYMBOL
 ) -> DataFrame:
-    """One row per key and non-empty daily window, with `n_bars` and the function's value as `name`.
+    """One row per key and non-empty daily window, with `n_bars` and the function's value as `name`."""
+    return apply_to_lists(window_lists(bars.select(*keys, "epoch_s", "close_price"), days, keys), {name: function})
 
-    The function gets the bars' times and closes in time order, and the window's end; times are epoch seconds.
+
+def apply_to_lists(lists: DataFrame, functions: Mapping[str, CalendarFunction]) -> DataFrame:
+    """Replace the `bars` of each row from `window_lists` by `n_bars` and one double column per function.
+
+    A function gets the bars' times and closes in time order, and the window's end; times are epoch seconds.
     """
 
-    def apply_run(times: np.ndarray, closes: np.ndarray, ends: np.ndarray) -> list[tuple]:
-        firsts, stops = times.searchsorted([ends - days * DAY_SECONDS, ends]).tolist()
-        return [
-            (end, stop - first, function(times[first:stop], closes[first:stop], end))
-            for end, first, stop in zip(ends.tolist(), firsts, stops)
-            if first < stop
-        ]
+    def apply_batch(times: pa.Array, closes: pa.Array, ends: pa.Array) -> pa.Array:
+        windows = list(zip(as_arrays(times), as_arrays(closes), ends.to_pylist()))
+        values = [pa.array(starmap(function, windows), pa.float64()) for function in functions.values()]
+        return pa.StructArray.from_arrays(values, list(functions))
 
-    apply = list_udf(apply_run, "array<struct<end_s long, n_bars long, value double>>")
-    return (
-        gather_windows(bars.select(*keys, "epoch_s", "close_price"), days, keys)
-        .select(*keys, F.inline(apply("bars.epoch_s", "bars.close_price", "window_ends_s")))
-        .select(*keys, utc_date("end_s").alias("result_date"), "n_bars", F.col("value").alias(name))
-    )
+    apply = F.arrow_udf(apply_batch, ", ".join(f"{name} double" for name in functions))
+    values = apply("bars.epoch_s", "bars.close_price", midnight_epoch("result_date"))
+    counted = lists.withColumns({"n_bars": F.size("bars").cast("long"), "_values": values}).drop("bars")
+    return counted.select("*", "_values.*").drop("_values")

@@ -81,6 +81,28 @@ def test_callers_function_sees_times_closes_and_the_window_end(spark):
     assert_same(applied, calendar.calendar_signal(bars).select(*applied.columns))
 
 
+@pytest.mark.parametrize("bars_per_run", [1, 100, 10**6])
+def test_window_lists_are_the_same_for_runs_of_any_length(spark, bars_per_run):
+    lists = calendar.window_lists(frame(spark, SCATTERED, EPOCH_CLOSES), 7, bars_per_run=bars_per_run)
+    expected = {}
+    for seq, symbol, time, _ in sorted(SCATTERED, key=lambda bar: (bar[2], bar[0])):
+        for ahead in range(1, 8):
+            expected.setdefault((symbol, day(time // DAY + ahead)), []).append(seq)
+    found = lists.select("symbol", "result_date", "bars.seq").collect()
+    assert len(found) == len(expected)
+    assert {(symbol, date): seqs for symbol, date, seqs in found} == expected
+
+
+def test_a_hot_symbols_windows_are_spread_over_tasks(default_spark):
+    symbol = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.hex(F.col("id") % 300))
+    bars = default_spark.range(30_000).select(symbol.alias("symbol"), (F.col("id") * 20).alias("epoch_s"))
+    lists = calendar.window_lists(bars, 50, bars_per_run=50_000).withColumn("task", F.spark_partition_id())
+    per_task = lists.where("symbol = 'HOT'").groupBy("task").agg(F.sum(F.size("bars")).alias("bars"))
+    largest, total = per_task.agg(F.max("bars"), F.sum("bars")).first()
+    assert total == 50 * 10_000
+    assert largest < total / 3
+
+
 def test_any_column_of_lists_can_be_summarised(spark):
     windows = spark.createDataFrame(
         [
