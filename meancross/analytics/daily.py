@@ -46,11 +46,9 @@ def numbered(closes: DataFrame, keys: Sequence[str] = PER_SYMBOL) -> DataFrame:
     return closes.withColumn(ROW_NO, F.row_number().over(by_date(keys)))
 
 
-def with_daily_signal(
-    closes: DataFrame, lengths: Lengths = DEFAULT_LENGTHS, keys: Sequence[str] = PER_SYMBOL
-) -> DataFrame:
+def with_daily_signal(closes: DataFrame, lengths: Lengths = DEFAULT_LENGTHS, value: str = "close_price") -> DataFrame:
     """Add `row_no`, both means and `buy` to daily closes; the signal is null during the warm-up."""
-    return with_signal(numbered(closes, keys), by_date(keys), lengths)
+    return with_signal(numbered(closes), by_date(), lengths, value)
 
 
 def daily_signals(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meancross.analytics.daily import by_date, daily_closes, with_daily_signal
-from meancross.functions.prices import finite_or_null
+from meancross.analytics.daily import by_date, daily_closes
+from meancross.functions.arrow import list_udf
+from meancross.functions.prices import TIE_TOLERANCE, finite_or_null
 from meancross.functions.times import utc_date
-from meancross.operators.bars import defined_signals
 from meancross.operators.moving import row_signal, with_signal
 from meancross.operators.segments import ROW_NO, over_rows, running_max
 from meancross.series import BY_ARRIVAL, BY_TICK, DEFAULT_LENGTHS, Lengths
-from meancross.sources.slices import deliveries
 
 LONG_WEEKEND_DAYS = 4
 PER_VERSION = ("symbol", "delivery")
@@ -75,37 +75,51 @@ def order_sensitivity(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> Da
 
 
 def restatements(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
-    """Per `delivery` and symbol: its daily signals as of that delivery, and how many are new or overturned."""
-    signals = defined_signals(with_daily_signal(_closes_as_of_each_delivery(bars), lengths, PER_VERSION))
-    # A close never disappears, so a day that has a signal has one in every later version.
-    published = F.lag("buy").over(Window.partitionBy("symbol", "bar_date").orderBy("delivery"))
-    return (
-        signals.withColumn("published", published)
-        .groupBy("delivery", "symbol")
-        .agg(
-            F.count("*").alias("n_signals"),
-            F.count_if(F.col("published").isNull()).alias("n_new"),
-            F.count_if(F.col("published") != F.col("buy")).alias("n_flipped"),
-        )
-    )
-
-
-def _closes_as_of_each_delivery(bars: DataFrame) -> DataFrame:
-    """Each daily close once per `delivery` from the one that brought it until one that brought its day again.
+    """Per `delivery` and symbol: its daily signals as of that delivery, and how many are new or overturned.
 
-    The closes are gathered by symbol before they are multiplied, so no version of them is ever shuffled.
+    The work follows the changes, not the number of deliveries: each symbol's changed closes are replayed in
+    order, and only the signals whose long window holds one of them are computed again.
     """
-    versions = F.lit(deliveries(bars)).cast("array<int>")
     day = Window.partitionBy("symbol", "bar_date").orderBy("delivery")
-    known = daily_closes(bars, PER_VERSION).select(
-        "symbol",
-        "bar_date",
-        F.max_by("close_price", "seq").over(day).alias("close_price"),
-        F.array_position(versions, F.col("delivery")).alias("first"),
-        F.array_position(versions, F.lead("delivery").over(day)).alias("superseded"),
+    change = F.struct("delivery", F.unix_date("bar_date").alias("day"), "close_price")
+    replay = list_udf(partial(replay_changes, lengths=lengths), "array<struct<at int, n_new long, n_flipped long>>")
+    onward, is_own = Window.partitionBy("symbol").orderBy("at"), F.col("delivery") == F.col("at")
+    all_deliveries = bars.agg(F.collect_set("delivery")).scalar()
+    return (
+        daily_closes(bars, PER_VERSION)
+        .withColumn("wins", F.col("seq") == F.max("seq").over(day))
+        .where("wins")
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(change)).alias("changes"))
+        .select("symbol", F.inline(replay("changes.delivery", "changes.day", "changes.close_price")))
+        .withColumns({"n_signals": F.sum("n_new").over(onward), "next_at": F.lead("at").over(onward)})
+        .withColumn("deliveries", all_deliveries)
+        .withColumn("delivery", F.explode(F.expr("filter(deliveries, d -> d >= at AND (d >= next_at) IS NOT TRUE)")))
+        .where(F.col("n_signals") > 0)
+        .withColumns({name: F.when(is_own, F.col(name)).otherwise(0) for name in ("n_new", "n_flipped")})
+        .select("delivery", "symbol", "n_signals", "n_new", "n_flipped")
     )
-    in_force = F.slice(versions, "first", F.coalesce("superseded", F.size(versions) + 1) - F.col("first"))
-    return known.select("symbol", "bar_date", "close_price", F.explode(in_force).alias("delivery"))
+
+
+def replay_changes(
+    deliveries: np.ndarray, days: np.ndarray, closes: np.ndarray, lengths: Lengths
+) -> list[tuple[int, int, int]]:
+    """For one symbol's changed closes, sorted by delivery: each delivery with the signals it adds and overturns."""
+    calendar, slots = np.unique(days, return_inverse=True)
+    known, published = np.full(len(calendar), np.nan), np.full(len(calendar), -1)
+    numbers, starts = np.unique(deliveries, return_index=True)
+    counts = []
+    for delivery, changed, values in zip(numbers.tolist(), np.split(slots, starts[1:]), np.split(closes, starts[1:])):
+        known[changed] = values
+        present = np.flatnonzero(~np.isnan(known))
+        reached = np.unique(np.searchsorted(present, changed)[:, None] + np.arange(lengths.long))
+        ends = reached[(reached >= lengths.long - 1) & (reached < len(present))]
+        windows = known[present[ends[:, None] - np.arange(lengths.long)]]
+        ma_short, ma_long = windows[:, : lengths.short].mean(axis=1), windows.mean(axis=1)
+        buy, before = ma_short - ma_long > TIE_TOLERANCE * ma_short, published[present[ends]]
+        published[present[ends]] = buy
+        counts.append((delivery, int((before < 0).sum()), int((before == ~buy).sum())))
+    return counts
 
 
 def load_report(bars: DataFrame) -> DataFrame:
