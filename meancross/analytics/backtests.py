@@ -37,6 +37,36 @@ def equity_summary(signals: DataFrame) -> DataFrame:
     )
 
 
+def portfolio(closes: DataFrame) -> DataFrame:
+    """The days of one portfolio that holds, in equal parts, every symbol whose latest earlier close said buy.
+
+    `closes` are all daily closes with their `buy`, null during the warm-up. A holding ends with its symbol's last
+    close, and neither gains nor loses on a day without one. Symbols are reduced to what starts and ends on each
+    day, so the running figures see one row per day, under 48,000 in all.
+    """
+    was_held = F.lag("buy").over(by_date()).eqNullSafe(True)
+    stays_held = F.col("buy").eqNullSafe(True) & later_close().isNotNull()
+    gain = F.when(was_held, F.col("close_price") / F.lag("close_price").over(by_date()) - 1)
+    days = (
+        closes.select("bar_date", was_held.alias("was_held"), stays_held.alias("stays_held"), gain.alias("gain"))
+        .groupBy("bar_date")
+        .agg(
+            (F.count_if("stays_held") - F.count_if("was_held")).alias("change"),
+            F.count_if(F.col("stays_held") & ~F.col("was_held")).alias("bought"),
+            F.sum("gain").alias("gain"),
+        )
+    )
+    so_far = Window.orderBy("bar_date")
+    n_held = F.sum("change").over(so_far) - F.col("change")
+    return (
+        days.withColumns({"n_held": n_held, "n_entered": F.lag("bought", 1, 0).over(so_far)})
+        .withColumn("day_growth", 1 + F.zeroifnull(F.try_divide("gain", "n_held")))
+        .withColumn("equity", F.product("day_growth").over(so_far))
+        .withColumn("peak_ratio", F.col("equity") / F.max("equity").over(so_far))
+        .drop("change", "bought", "gain")
+    )
+
+
 def forward_returns(signals: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Over all symbols, how often and by what geometric mean prices rose after each kind of signal."""
     later = {f"_later{index}": later_close(horizon) for index, horizon in enumerate(horizons)}

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from meancross.functions.prices import TIE_TOLERANCE
 from meancross.operators.lifetimes import lifetime_signal, merge_touching
 from meancross.operators.moving import candidate_buy, candidate_means, with_means, with_signal
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.scratch import materialize
 from meancross.series import BY_ARRIVAL, DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
 
+DEFAULT_FEE, DEFAULT_SPREAD = 0.0005, 0.001
 SWEEP_CANDIDATES = tuple(Lengths(short, long) for short in (5, 10, 20) for long in (50, 100, 200))
 
 
@@ -39,6 +41,31 @@ def round_trips(bars: DataFrame, series: Series = BY_ARRIVAL, lengths: Lengths =
     )
 
 
+def net_of_costs(
+    trades: DataFrame, fee: float = DEFAULT_FEE, spread: float = DEFAULT_SPREAD, keys: Sequence[str] = PER_SYMBOL
+) -> DataFrame:
+    """Per key, how many closed `round_trips` won and their geometric mean growth, before and after costs.
+
+    Buying and selling each lose half the `spread` and then the `fee`, both as shares of the price.
+    """
+    if not (0 <= fee < 1 and 0 <= spread < 2):
+        raise ValueError(f"need 0 <= fee < 1 and 0 <= spread < 2, got {fee}, {spread}")
+    kept = (1 - spread / 2) * (1 - fee) / ((1 + spread / 2) * (1 + fee))
+    growth, even = F.col("growth"), 1 + TIE_TOLERANCE
+    return (
+        trades.where(growth.isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_if(growth > even).alias("n_gross_wins"),
+            F.count_if(growth * kept > even).alias("n_net_wins"),
+            F.exp(F.avg(F.log(growth))).alias("gross_growth"),
+        )
+        .withColumn("net_growth", F.col("gross_growth") * kept)
+        .withColumn("survives", F.col("net_growth") > even)
+    )
+
+
 def _turning_points(bars: DataFrame, series: Series, lengths: Lengths) -> DataFrame:
     """The bars that enter a trade, leave one, or end their series while one is open."""
 

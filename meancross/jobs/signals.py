@@ -9,11 +9,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meancross.analytics.adjustments import adjusted_closes
+from meancross.analytics.backtests import portfolio
+from meancross.analytics.daily import daily_closes, dated_closes, last_arrivals, with_daily_signal
 from meancross.functions.prices import is_finite
 from meancross.functions.text import means_line, signal_line
 from meancross.functions.times import DAY_SECONDS, floor_div, parse_iso_date, utc_date
 from meancross.jobs.files import sort_out_lines, with_readable_dates
-from meancross.operators.bars import usable_days, usable_ticks
+from meancross.operators.bars import defined_signals, usable_days, usable_ticks
 from meancross.operators.calendar import RESULT_ORDER, calendar_signal
 from meancross.operators.disorder import drop_out_of_order
 from meancross.operators.lifetimes import lifetime_signal
@@ -116,3 +119,19 @@ def run_lifetime_signal(
     signals = lifetime_signal(in_order.withColumn("tick", floor_div("epoch_s", tick_seconds)), PER_SYMBOL, lengths)
     as_time = F.timestamp_seconds if tick_seconds % DAY_SECONDS else utc_date
     return write_table(signals.withColumns({end: as_time(F.col(end) * tick_seconds) for end in INTERVAL}), output)
+
+
+def run_adjusted_signal(
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, *, actions: str
+) -> DataFrame:
+    """The row signal over daily closes that are adjusted for the splits and dividends in the table `actions`."""
+    lengths = Lengths(short, long)
+    closes = adjusted_closes(last_arrivals(dated_closes(spark.read.parquet(source))), spark.read.parquet(actions))
+    signals = defined_signals(with_daily_signal(closes, lengths, value="adj_close"))
+    return write_table(signals.select(*closes.columns, *SIGNAL_COLUMNS), output)
+
+
+def run_portfolio(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:
+    """Backtest holding all symbols whose daily signal says buy: each day's holdings, entries, equity and fall."""
+    lengths = Lengths(short, long)
+    return write_table(portfolio(with_daily_signal(daily_closes(spark.read.parquet(source)), lengths)), output)

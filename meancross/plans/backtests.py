@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meancross.analytics import backtests, estimates, periods, trades
 from meancross.analytics.daily import daily_closes, daily_signals
+from meancross.jobs.signals import run_portfolio
 from meancross.operators.bars import positive_closes, tick_closes
 from meancross.operators.moving import row_signal
 from meancross.plans import sql_parts as sql
+from meancross.scratch import scratch_path
 from meancross.series import BY_ARRIVAL
-from meancross.sources.tables import read_table
+from meancross.sources.tables import read_table, table_path
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,43 @@ FROM (SELECT *, count(*) FILTER (NOT buy) OVER w AS run, lead(seq) OVER w AS nex
 WHERE buy GROUP BY symbol, run"""
 
 
+def crossover_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's round trips net of a fee and a spread per trade, and whether its signal survives them."""
+    return trades.net_of_costs(round_trip_trades(spark, data_dir))
+
+
+CROSSOVER_COSTS_SQL = f"""
+SELECT symbol, count(*) AS n_trips, count(*) FILTER (growth > 1.000000001) AS n_gross_wins,
+       count(*) FILTER (net > 1.000000001) AS n_net_wins, exp(avg(ln(growth))) AS gross_growth,
+       exp(avg(ln(net))) AS net_growth, net_growth > 1.000000001 AS survives
+FROM (SELECT *, exit_price * (1 - 0.001 / 2) * (1 - 0.0005) / (entry_price * (1 + 0.001 / 2) * (1 + 0.0005)) AS net
+      FROM ({ROUND_TRIP_TRADES_SQL}) WHERE exit_seq IS NOT NULL)
+GROUP BY symbol"""
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, one equally weighted portfolio of all symbols whose signal says buy: holdings, equity and fall."""
+    return run_portfolio(spark, table_path(data_dir, "daily_bars"), scratch_path(spark, "portfolio"))
+
+
+PORTFOLIO_BACKTEST_SQL = f"""
+WITH closes AS {sql.with_row_signal(sql.DAILY_CLOSES, sql.PER_SYMBOL_BY_DATE)},
+days AS (SELECT bar_date, row_number() OVER (ORDER BY bar_date) AS day_no FROM closes GROUP BY bar_date),
+steps AS (
+    SELECT symbol, buy, bar_date AS since, lead(bar_date) OVER w AS until,
+           lead(close_price) OVER w / close_price AS growth
+    FROM closes WINDOW w AS ({sql.PER_SYMBOL_BY_DATE})),
+holdings AS (
+    SELECT day_no, IF(bar_date = until, growth, 1) AS growth,
+           lag(day_no) OVER ({sql.PER_SYMBOL_BY_DATE}) IS DISTINCT FROM day_no - 1 AS entered
+    FROM steps JOIN days ON since < bar_date AND bar_date <= until WHERE buy),
+curve AS (
+    SELECT bar_date, count(growth) AS n_held, count(*) FILTER (entered) AS n_entered,
+           coalesce(avg(growth), 1) AS day_growth, exp(sum(ln(day_growth)) OVER (ORDER BY bar_date)) AS equity
+    FROM days LEFT JOIN holdings USING (day_no) GROUP BY bar_date)
+SELECT *, equity / max(equity) OVER (ORDER BY bar_date) AS peak_ratio FROM curve"""
+
+
 def window_pair_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For nine pairs of window lengths, how often each symbol's signal says buy and how often it flips."""
     return trades.sweep_lengths(tick_closes(read_table(spark, data_dir, "tick_bars")))

@@ -103,6 +103,23 @@ FROM {_quoted_ticks(sql.TICKS, "symbol")} q JOIN {_quoted_ticks(sql.FIRM_TICKS,
 GROUP BY ALL"""
 
 
+def interval_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every instant, the mean of all symbols' standing quotes, each valid until its symbol's next."""
+    bars = tick_closes(read_table(spark, data_dir, "tick_bars"))
+    return lifetimes.interval_mean(lifetimes.standing_quotes(bars, PER_SYMBOL))
+
+
+INTERVAL_MEAN_SQL = f"""
+WITH quotes AS (
+    SELECT close_price, tick AS since, lead(tick, 1, tick + 1) OVER (PARTITION BY symbol ORDER BY tick) AS until
+    FROM (FROM {sql.TICKS} QUALIFY seq = max(seq) OVER (PARTITION BY symbol, tick))),
+pieces AS (
+    SELECT valid_from, lead(valid_from) OVER (ORDER BY valid_from) AS valid_to
+    FROM (SELECT DISTINCT unnest([since, until]) AS valid_from FROM quotes))
+SELECT valid_from, valid_to, count(*) AS n_alive, avg(close_price) AS mean_close
+FROM pieces JOIN quotes ON since <= valid_from AND valid_from < until GROUP BY ALL"""
+
+
 def interval_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the firm's three-tick bars joined with the rising flag of every bar that it overlaps."""
     bars = lifetimes.with_lifetime(usable_ticks(read_table(spark, data_dir, "firm_ticks")), lifetime=3)

@@ -30,10 +30,9 @@ def signal_by_rows_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_file_signal(spark, table_path(data_dir, "bar_lines"), scratch_path(spark, "run"))
 
 
-_ACCEPTED_LINES = f"(SELECT * FROM {sql.CHECKED_LINES} WHERE reason IS NULL)"
 SIGNAL_BY_ROWS_FROM_FILES_SQL = f"""
 SELECT file_id, line_no, symbol, epoch_s, ma_short, ma_long, buy
-FROM {sql.row_signals(_ACCEPTED_LINES, "PARTITION BY symbol ORDER BY file_id, line_no")}"""
+FROM {sql.row_signals(sql.ACCEPTED_LINES, sql.PER_SYMBOL_BY_LINE)}"""
 
 
 def format_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +79,30 @@ SIGNAL_BY_DAY_LIFETIMES_SQL = f"""
 SELECT * REPLACE (DATE '1970-01-01' + CAST(valid_from AS INTEGER) AS valid_from,
                   DATE '1970-01-01' + CAST(valid_to AS INTEGER) AS valid_to)
 FROM {sql.lifetime_signals(_DAYS_IN_ORDER, start="epoch_s // 86400")}"""
+
+
+def split_adjusted_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily row signal on closes adjusted for splits and dividends, so that a split is no crossing."""
+    bars, actions = (table_path(data_dir, name) for name in ("unadjusted_bars", "corporate_actions"))
+    return jobs.run_adjusted_signal(spark, bars, scratch_path(spark, "signals"), actions=actions)
+
+
+_UNADJUSTED_BARS = f"(SELECT * FROM unadjusted_bars WHERE {sql.PLAUSIBLE_TIME} AND isfinite(close_price))"
+SPLIT_ADJUSTED_SIGNAL_SQL = f"""
+WITH closes AS {sql.last_closes(_UNADJUSTED_BARS)},
+notices AS (
+    SELECT symbol, effective_date, split_ratio, dividend,
+           arg_max(close_price, bar_date) FILTER (bar_date < effective_date) AS price
+    FROM (FROM corporate_actions QUALIFY action_id = max(action_id) OVER (PARTITION BY symbol, effective_date))
+    JOIN closes USING (symbol)
+    GROUP BY ALL HAVING min(bar_date) < effective_date AND max(bar_date) >= effective_date),
+factors AS (
+    SELECT symbol, effective_date, (1 - IF(dividend > 0 AND dividend < price, dividend, 0) / price)
+                                   / IF(isfinite(split_ratio) AND split_ratio > 0, split_ratio, 1) AS factor
+    FROM notices),
+adjusted AS (
+    SELECT closes.symbol, bar_date, close_price, close_price * coalesce(product(factor), 1) AS adj_close
+    FROM closes LEFT JOIN factors ON factors.symbol = closes.symbol AND effective_date > bar_date
+    GROUP BY closes.symbol, bar_date, close_price)
+SELECT * EXCLUDE (row_no) FROM {sql.with_row_signal("adjusted", sql.PER_SYMBOL_BY_DATE, "adj_close")}
+WHERE row_no >= 50"""

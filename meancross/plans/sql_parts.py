@@ -8,6 +8,7 @@ FIRM_TICKS = f"(SELECT * FROM firm_ticks WHERE {USABLE_TICK})"
 DAYS = f"(SELECT * FROM daily_bars WHERE {PLAUSIBLE_TIME} AND isfinite(close_price))"
 BAR_DATE = "(DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER))"
 PER_SYMBOL_BY_SEQ = "PARTITION BY symbol ORDER BY seq"
+PER_SYMBOL_BY_LINE = "PARTITION BY symbol ORDER BY file_id, line_no"
 PER_SYMBOL_BY_DATE = "PARTITION BY symbol ORDER BY bar_date"
 
 
@@ -122,3 +123,4 @@ CHECKED_LINES = f"""(
                    WHEN volume IS NULL THEN 'volume'
                    WHEN symbol IS NULL THEN 'symbol' END AS reason
     FROM {PARSED_LINES})"""
+ACCEPTED_LINES = f"(SELECT * FROM {CHECKED_LINES} WHERE reason IS NULL)"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TABLES = ("tick_bars", "firm_ticks", "daily_bars", "dated_bars", "bar_lines", "watchlist")
+TABLES += ("unadjusted_bars", "corporate_actions")
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -38,9 +39,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
             assert got.equals(wanted) or got.to_pylist() == wanted.to_pylist(), f"{field.name} differs"
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """`assert_same` against tuples in the frame's column order."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     rows = [dict(zip(table.column_names, row, strict=True)) for row in expected]
     assert_same(table, pa.Table.from_pylist(rows, table.schema), tolerance)
 

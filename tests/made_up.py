@@ -23,8 +23,11 @@ SCHEMAS = {
     "dated_bars": f"date_text string, {BAR.replace('volume long', 'volume double')}",
     "bar_lines": "file_id long, line_no long, line_text string",
     "watchlist": "symbol string",
+    "unadjusted_bars": f"seq long, epoch_s long, {BAR}",
+    "corporate_actions": "action_id long, symbol string, effective_date date, split_ratio double, dividend double",
 }
 ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
+ARROW_TYPES["date"] = pa.date32()
 
 ODD_SYMBOLS = [None, "", " ", " HOT", "hot", 'A, "B"', "two\nlines", "cr\rlf\r\n", "back\\", "É"]
 ODD_SYMBOLS += ["E\N{COMBINING ACUTE ACCENT}", "Ｚ", "\U00020bb7", "null", "#1", 'nul"\0']
@@ -83,6 +86,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
+    tables["unadjusted_bars"] = [(seq, *bar) for seq, _, *bar in tables["daily_bars"]]
+    tables["corporate_actions"] = list(_action_rows(draw))
     return tables
 
 
@@ -144,6 +149,15 @@ def _daily_rows(draw: random.Random) -> Iterator[tuple]:
         yield seq + place, 15, epoch_s, *market.bar("ONLY_JUNK_IN_THIS_DELIVERY")
 
 
+def _action_rows(draw: random.Random) -> Iterator[tuple]:
+    dates = [datetime.date(1970, 1, 1) + datetime.timedelta(day) for day in range(19_230, 19_680, 9)]
+    dates += [None, datetime.date(1, 1, 1), datetime.date(1970, 1, 1), datetime.date(9999, 12, 31)]
+    for action_id in range(0, 1_800, 3):
+        ratio = draw.choice([None, None, None, 1.0, 2.0, 0.5, 0.0, -2.0, math.nan, math.inf])
+        dividend = draw.choice([None, 0.0, 0.25, 0.5, 1.5, -1.0, 1e6, math.nan, math.inf])
+        yield action_id, draw.choice(["HOT", "FLAT", "UNLISTED", *ODD_SYMBOLS]), draw.choice(dates), ratio, dividend
+
+
 def _dated_rows(draw: random.Random) -> Iterator[tuple]:
     market = _Market(draw)
     dates = [str(datetime.date(2011, 1, 1) + datetime.timedelta(days)) for days in range(90)]

@@ -1,4 +1,4 @@
-"""Every ready-made query, compared with the SQL that stands beside it on sample, odd and empty tables."""
+"""Every ready-made query, compared with its SQL or with a plain loop on sample, odd and empty tables."""
 
 import inspect
 from collections.abc import Callable, Iterator
@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meancross.jobs.queries import ready_made_queries
-from tests.compare import assert_same, run_sql
+from tests.by_loop import LOOPS, Tables
+from tests.compare import assert_rows, assert_same, run_sql
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -29,13 +30,10 @@ def results(request: pytest.FixtureRequest, default_spark, spark) -> Iterator[di
     pool = ThreadPoolExecutor(max_workers=4)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     yield {
-        (case["name"], case["folder"]): pool.submit(
-            run,
-            QUERIES[case["name"]],
-            spark if case["folder"] == "odd_dir" else default_spark,
-            request.getfixturevalue(case["folder"]),
+        (name, folder): pool.submit(
+            run, QUERIES[name], spark if folder == "odd_dir" else default_spark, request.getfixturevalue(folder)
         )
-        for case in selected
+        for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -48,6 +46,12 @@ def test_query_matches_its_sql(request, results, folder, name):
     assert_same(results[name, folder].result(), expected)
 
 
+@pytest.mark.parametrize("name", LOOPS)
+@pytest.mark.parametrize("folder", ["odd_dir"])
+def test_query_matches_a_plain_loop(odd_dir, results, folder, name):
+    assert_rows(results[name, folder].result(), LOOPS[name](Tables(odd_dir)))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("folder", ["empty_dir"])
 def test_empty_tables_give_no_rows(results, folder, name):
