@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with one option per argument of the job's function."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -18,8 +19,12 @@ JOBS: dict[str, Callable] = {
     "archive-signal": signals.run_archive_signal,
     "snapshot-signal": signals.run_snapshot_signal,
     "lifetime-signal": signals.run_lifetime_signal,
+    "adjusted-signal": signals.run_adjusted_signal,
+    "portfolio": signals.run_portfolio,
     "stream-calendar-signal": landing.stream_calendar_signal,
     "load-files": landing.load_files,
+    "follow-file-signal": landing.follow_file_signal,
+    "follow-lifetime-signal": landing.follow_lifetime_signal,
     "follow-row-signal": feeds.follow_row_signal,
     "follow-global-signal": feeds.follow_global_signal,
     "follow-snapshot-signal": feeds.follow_snapshot_signal,
@@ -36,6 +41,8 @@ JOBS: dict[str, Callable] = {
     "sort-out-lines": files.sort_out_lines,
     "merge-bars": stores.merge_bars,
     "refresh-signals": stores.refresh_signals,
+    "compact-bars": stores.compact_bars,
+    "compact-signals": stores.compact_signals,
     "run-query": queries.run_query,
 }
 
@@ -47,20 +54,24 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            _add_option(command, parameter)
+        for parameter in _parameters(job):
+            if dataclasses.is_dataclass(parameter.annotation):
+                for field in dataclasses.fields(parameter.annotation):
+                    _add_option(command, field.name, field.type, field.default, field.metadata["help"])
+            else:
+                _add_option(command, parameter.name, parameter.annotation, parameter.default, "default: %(default)r")
     commands.add_parser(LIST_QUERIES, help="List the ready-made queries and what each of them answers.")
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = {"type": parameter.annotation} if parameter.annotation in (int, str) else {"nargs": "+"}
-    if parameter.default is inspect.Parameter.empty:
-        presence = {"required": True}
-    else:
-        presence = {"default": parameter.default, "help": "default: %(default)r"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **kind, **presence)
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object, explanation: str) -> None:
+    reading = {int: {"type": int}, str: {"type": str}, bool: {"action": "store_true"}}.get(kind, {"nargs": "+"})
+    presence = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": explanation}
+    command.add_argument(f"--{name.replace('_', '-')}", **reading, **presence)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,4 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("meancross").setLevel(logging.INFO)
+    for parameter in _parameters(JOBS[name]):
+        if dataclasses.is_dataclass(group := parameter.annotation):
+            options[parameter.name] = group(*(options.pop(field.name) for field in dataclasses.fields(group)))
     JOBS[name](session_builder(f"meancross {name}").getOrCreate(), **options)

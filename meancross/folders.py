@@ -1,10 +1,16 @@
 """The few file system calls that Spark's readers and writers lack, on whatever storage Spark can reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system."""
 
@@ -54,13 +60,17 @@ class Folder:
         if self.holds(new_name) or not self._file_system.rename(source, target):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def create(self) -> None:
+        """Make this folder, if it is not there yet."""
+        self._file_system.mkdirs(self._root)
+
     def touch(self, name: str) -> None:
         """Create an empty file."""
         self._file_system.createNewFile(self._hadoop_path(self.child(name)))
 
-    def set_modified(self, name: str, epoch_s: int) -> None:
+    def set_modified(self, name: str, epoch_s: float) -> None:
         """Set a file's time of modification. Object stores ignore this."""
-        self._file_system.setTimes(self._hadoop_path(self.child(name)), epoch_s * 1_000, -1)
+        self._file_system.setTimes(self._hadoop_path(self.child(name)), round(epoch_s * 1_000), -1)
 
     def remove(self, name: str) -> None:
         """Remove an entry with all that it holds. Callers pass only entries that they wrote themselves."""

@@ -1,56 +1,95 @@
-"""Jobs that follow a feed: a folder to which parquet files of bars are added, in arrival order.
+"""Jobs that follow a feed: a folder, which may start empty, to which files of bars are added in arrival order.
 
 A run processes the files that are there and stops; a later run with the same output takes only the files
-that arrived since. Given an interval as `every`, such as "10 seconds", a run stays on instead.
+that arrived since. `Following` holds the options that change this.
 """
 
+from dataclasses import dataclass, field
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meancross.folders import Folder
 from meancross.operators.bars import tick_closes, usable_days
 from meancross.series import BY_ARRIVAL, WHOLE_FEED, Lengths
-from meancross.sources.tables import follow_table
+from meancross.sources.feeds import Feed, csv_bars, follow_csv, follow_parquet
+from meancross.sources.inputs import PARQUET_MAGIC
 from meancross.streaming import calendar_signals, cleaning, lifetime_signals, row_signals
+from meancross.streaming.job import StreamJob
+
+
+@dataclass(frozen=True)
+class Following:
+    """How a job follows its folder."""
+
+    file_format: str = field(default="", metadata={"help": "csv or parquet; else by the files there, or csv if none"})
+    files_per_batch: int = field(default=0, metadata={"help": "if 0, then 2 CSV files or 1,000 parquet files"})
+    every: str = field(default="", metadata={"help": "stay on and look for files this often, such as '10 seconds'"})
+    end_input: bool = field(default=False, metadata={"help": "no more files will come: write the last results"})
+
+    def bars(self, spark: SparkSession, source: str, time: str) -> Feed:
+        """The bars that arrive at `source`, each with its `seq`."""
+        is_parquet = not self.file_format and Folder(spark, source).peek(len(PARQUET_MAGIC)) == PARQUET_MAGIC
+        cap = {"files_per_batch": self.files_per_batch} if self.files_per_batch else {}
+        if is_parquet or self.file_format == "parquet":
+            return follow_parquet(spark, source, time, **cap)
+        if self.file_format not in ("", "csv"):
+            raise ValueError(f"the format must be csv or parquet, got {self.file_format}")
+        return follow_csv(spark, source, time, **cap).transform(partial(csv_bars, time=time))
+
+    def closes(self, spark: SparkSession, source: str) -> Feed:
+        """The usable closes of a feed on the tick clock."""
+        return self.bars(spark, source, "tick").transform(tick_closes)
+
+    def run(self, job: StreamJob) -> DataFrame:
+        """Run a job for as long as these options say, and return its result."""
+        return job.run(self.every, self.end_input)
+
+
+CATCH_UP = Following()
 
 
 def follow_row_signal(
-    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, every: str = ""
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, how: Following = CATCH_UP
 ) -> DataFrame:
     """Append the per-symbol row signal of a tick feed to the table `signals`."""
     lengths = Lengths(short, long)
-    return row_signals.row_signal_job(tick_closes(follow_table(spark, source)), output, BY_ARRIVAL, lengths).run(every)
+    return how.run(row_signals.row_signal_job(how.closes(spark, source), output, BY_ARRIVAL, lengths))
 
 
 def follow_global_signal(
-    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, every: str = ""
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, how: Following = CATCH_UP
 ) -> DataFrame:
     """Append the row signal of a tick feed, taken as one series, to the table `signals`."""
     lengths = Lengths(short, long)
-    return row_signals.row_signal_job(tick_closes(follow_table(spark, source)), output, WHOLE_FEED, lengths).run(every)
+    return how.run(row_signals.row_signal_job(how.closes(spark, source), output, WHOLE_FEED, lengths))
 
 
 def follow_snapshot_signal(
-    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, every: str = ""
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, how: Following = CATCH_UP
 ) -> DataFrame:
-    """Append the lifetime signal of a single-series tick feed to the table `signals`, up to its newest tick."""
+    """Append the lifetime signal of a single-series tick feed to the table `signals`.
+
+    The ticks from the newest bar on are written when the input is ended.
+    """
     lengths = Lengths(short, long)
-    return lifetime_signals.snapshot_signal_job(tick_closes(follow_table(spark, source)), output, lengths).run(every)
+    return how.run(lifetime_signals.snapshot_signal_job(how.closes(spark, source), output, lengths))
 
 
 def follow_crossings(
-    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, every: str = ""
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, how: Following = CATCH_UP
 ) -> DataFrame:
     """Append a row to the table `alerts` whenever a symbol's two means cross on a tick feed."""
     lengths = Lengths(short, long)
-    bars = tick_closes(follow_table(spark, source))
-    return row_signals.crossover_alert_job(bars, output, BY_ARRIVAL, lengths).run(every)
+    return how.run(row_signals.crossover_alert_job(how.closes(spark, source), output, BY_ARRIVAL, lengths))
 
 
 def follow_latest_signal(
-    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, every: str = ""
+    spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50, how: Following = CATCH_UP
 ) -> DataFrame:
     """Keep the table `board` of every symbol's current close and signal on a tick feed."""
     lengths = Lengths(short, long)
-    return row_signals.latest_signal_job(tick_closes(follow_table(spark, source)), output, lengths).run(every)
+    return how.run(row_signals.latest_signal_job(how.closes(spark, source), output, lengths))
 
 
 def follow_calendar_signal(
@@ -59,22 +98,24 @@ def follow_calendar_signal(
     output: str,
     short: int = 20,
     long: int = 50,
-    lateness: str = "1 second",
-    every: str = "",
+    lateness_s: int = 1,
+    how: Following = CATCH_UP,
 ) -> DataFrame:
     """Append each calendar window of an epoch-second feed to the table `signals` once it has closed."""
     lengths = Lengths(short, long)
-    bars = usable_days(follow_table(spark, source))
-    return calendar_signals.watermarked_calendar_job(bars, output, lengths, lateness).run(every)
+    bars = how.bars(spark, source, "epoch_s").transform(usable_days)
+    return how.run(calendar_signals.watermarked_calendar_job(bars, output, lengths, lateness_s))
 
 
-def follow_in_order(spark: SparkSession, source: str, output: str, time: str = "tick", every: str = "") -> DataFrame:
+def follow_in_order(
+    spark: SparkSession, source: str, output: str, time: str = "tick", how: Following = CATCH_UP
+) -> DataFrame:
     """Split a feed into the tables `kept` and `dropped`, by whether a bar is older than its symbol's newest."""
-    return cleaning.in_order_job(follow_table(spark, source), output, BY_ARRIVAL, time).run(every)
+    return how.run(cleaning.in_order_job(how.bars(spark, source, time), output, BY_ARRIVAL, time))
 
 
 def follow_first_seen(
-    spark: SparkSession, source: str, output: str, time: str = "epoch_s", every: str = ""
+    spark: SparkSession, source: str, output: str, time: str = "epoch_s", how: Following = CATCH_UP
 ) -> DataFrame:
     """Append a feed without its resent bars to the table `bars`."""
-    return cleaning.first_seen_job(follow_table(spark, source), output, time).run(every)
+    return how.run(cleaning.first_seen_job(how.bars(spark, source, time), output, time))

@@ -6,12 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meancross.functions.prices import nearest_integer
 from meancross.functions.times import midnight_epoch, parse_archive_date
 from meancross.operators.bars import epoch_closes
 from meancross.operators.calendar import describe_lists, window_lists
 from meancross.schemas import bar_columns, bar_schema
+from meancross.scratch import cached
 from meancross.sinks.files import in_file_order, write_bar_csv, write_table
-from meancross.sources.inputs import open_lines
+from meancross.sources.inputs import is_quoted, open_lines
 from meancross.sources.lines import LINE_KEY, check_lines
 from meancross.sources.synthetic import DEFAULT_ROWS, many_symbol_bars, single_symbol_bars
 from meancross.sources.tables import read_exported_csv
@@ -51,9 +53,11 @@ def export_archive(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Export an archive with text dates as time-sorted epoch-second CSV files, and return the exported bars.
 
     `output` receives the files in `bars` and the rows whose date cannot be read in the table `quarantine`.
+    Volumes are rounded to the whole numbers that the other jobs accept; one that has no such number becomes null.
     """
     archive = spark.read.parquet(source)
-    bars = with_readable_dates(archive, parse_archive_date("date_text"), f"{output}/quarantine").select(*bar_columns())
+    dated = with_readable_dates(archive, parse_archive_date("date_text"), f"{output}/quarantine")
+    bars = dated.withColumn("volume", nearest_integer("volume")).select(*bar_columns())
     # Ranges over the time alone would give all of a crowded day to one task.
     placed = bars.withColumn("place", F.monotonically_increasing_id())
     write_bar_csv(in_file_order(placed, ["epoch_s", "place"]), f"{output}/bars")
@@ -61,10 +65,9 @@ def export_archive(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def export_windows(spark: SparkSession, source: str, output: str, days: int = 50) -> DataFrame:
-    """Write each symbol's daily windows as a table of lists of time and close, and return a summary of each."""
-    lists = window_lists(epoch_closes(spark.read.parquet(source)), days)
-    lists.withColumn("bars", F.arrays_zip("bars.epoch_s", "bars.close_price")).write.parquet(output)
-    return describe_lists(lists)
+    """Write each symbol's daily windows as lists of time and close, each with a summary, and return the summaries."""
+    lists = describe_lists(window_lists(epoch_closes(spark.read.parquet(source)), days))
+    return write_table(lists.withColumn("bars", F.arrays_zip("bars.epoch_s", "bars.close_price")), output).drop("bars")
 
 
 def with_readable_dates(archive: DataFrame, date: Column, quarantine: str) -> DataFrame:
@@ -75,7 +78,9 @@ def with_readable_dates(archive: DataFrame, date: Column, quarantine: str) -> Da
 
 def sort_out_lines(spark: SparkSession, source: str, output: str) -> SortedLines:
     """Parse raw bar lines strictly into the tables `bars` and `quarantine`, both with file and line number."""
-    checked = check_lines(open_lines(spark, source))
-    accepted = checked.where(F.col("reason").isNull()).select(*LINE_KEY, *bar_columns())
-    rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line_text", "reason")
-    return SortedLines(write_table(accepted, f"{output}/bars"), write_table(rejected, f"{output}/quarantine"))
+    is_rejected = F.col("reason").isNotNull()
+    checked = check_lines(open_lines(spark, source), is_quoted(spark, source))
+    with cached(checked.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
+        accepted = lines.where(~is_rejected).select(*LINE_KEY, *bar_columns())
+        rejected = lines.where(is_rejected).select(*LINE_KEY, "line_text", "reason")
+        return SortedLines(write_table(accepted, f"{output}/bars"), write_table(rejected, f"{output}/quarantine"))

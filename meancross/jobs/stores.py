@@ -1,54 +1,106 @@
 """Stored tables that absorb deliveries of new, late, resent and restated daily bars.
 
-A delivery is applied atomically and at most once, so a job that stopped is simply run again. Both stores
-are split by calendar quarter, and a delivery rewrites only the quarters that it touches.
+A delivery is applied atomically and at most once, so a job that stopped is simply run again. It writes only the rows
+that it brings or changes. Reading a store resolves them; compacting it, which is a job of its own, folds them into a
+table that any parquet reader can open.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from bisect import bisect_left
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import by_date, dated_closes, last_arrivals, with_daily_signal
 from meancross.functions.times import is_epoch_seconds, quarter_no, utc_date
 from meancross.operators.bars import defined_signals
-from meancross.operators.positions import last_rows
-from meancross.schemas import PRICE_COLUMNS
-from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, Series
+from meancross.operators.keys import latest_per_key
+from meancross.scratch import cached, materialize
+from meancross.series import DEFAULT_LENGTHS, Lengths, require_positive
 from meancross.sinks.batch_tables import AppendTable, UpsertTable
-from meancross.sources.slices import deliveries, slices_by_delivery
+from meancross.sources.slices import slices_by_delivery
 
 BAR_KEY = ("symbol", "epoch_s")
-BAR_VALUES = ("seq", "delivery", *PRICE_COLUMNS, "volume")
 STORED_BAR_SCHEMA = (
     "symbol string, epoch_s long, seq long, delivery int, "
     "open_price double, high_price double, low_price double, close_price double, volume long"
 )
 STORED_SIGNAL_SCHEMA = (
-    "symbol string, bar_date date, close_price double, seq long, ma_short double, ma_long double, buy boolean"
+    "symbol string, bar_date date, close_price double, seq long, ma_short double, ma_long double, buy boolean, "
+    "revision int"
 )
+RETAINED_VERSIONS = 3
+OLDEST_VERSION_MARKER = "_oldest-version-"
+# Signals are stored in blocks of 64 days, so that the days of a block fit the bits of one integer.
+BLOCK_BITS = 6
+
+log = logging.getLogger(__name__)
 
 
 class BarStore:
-    """One current bar per symbol and time: the row with the highest `seq`, in whatever order deliveries come."""
+    """One current bar per symbol and time: the row with the highest `seq`, in whatever order deliveries come.
+
+    Each delivery names a *version*: the current bars among those of that and all lower-numbered deliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         # Implausible times share one part, so that junk cannot multiply the number of folders.
         part = F.when(is_epoch_seconds("epoch_s"), quarter_no(utc_date("epoch_s"))).otherwise(0)
-        self._bars = UpsertTable(spark, f"{folder}/bars", STORED_BAR_SCHEMA, part)
+        self._bars = UpsertTable(spark, f"{folder}/bars", STORED_BAR_SCHEMA, part, _highest_seq)
         self._quarantine = AppendTable(spark, f"{folder}/quarantine", STORED_BAR_SCHEMA)
 
     def apply(self, delivery: int, bars: DataFrame) -> None:
         """Merge one delivery in, setting aside its rows without a symbol or a time."""
         has_key = F.col("symbol").isNotNull() & F.col("epoch_s").isNotNull()
         self._quarantine.append(delivery, bars.where(~has_key))
-        self._bars.upsert(delivery, bars.where(has_key), _keep_highest_seq)
-
-    def has_applied(self, delivery: int) -> bool:
-        """Whether that delivery is in the store."""
-        return self._bars.has_applied(delivery)
-
-    def read(self) -> DataFrame:
-        """The current bars."""
-        return self._bars.read()
+        self._bars.upsert(delivery, bars.where(has_key))
+
+    def deliveries(self) -> list[int]:
+        """The deliveries that have been applied, ascending."""
+        return self._bars.change_ids()
+
+    def versions(self) -> list[int]:
+        """The versions that can still be read, ascending."""
+        markers = self._bars.folder.names(f"{OLDEST_VERSION_MARKER}*")
+        limits = [int(name.removeprefix(OLDEST_VERSION_MARKER)) for name in markers]
+        return [delivery for delivery in self.deliveries() if delivery >= max(limits, default=delivery)]
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current bars, or those of one of the `versions`."""
+        if as_of is None:
+            return self._bars.read()
+        if as_of not in self.versions():
+            raise ValueError(f"the store does not hold version {as_of}")
+        return _highest_seq(self._bars.stored().where(F.col("delivery") <= as_of))
+
+    def held(self) -> DataFrame:
+        """Every stored bar that is in any of the `versions`, with the `first_version` and `last_version` it is in."""
+        versions, deliveries = self.versions(), self.deliveries()
+        places = [bisect_left(versions, delivery) for delivery in deliveries]
+        first_seen = [(d, versions[i], versions[i - 1] if i else None) for d, i in zip(deliveries, places)]
+        calendar = self._bars.spark.createDataFrame(first_seen, "delivery int, first_version int, version_before int")
+        dated = self._bars.stored().join(materialize(calendar), "delivery")
+        winners = latest_per_key(dated, (*BAR_KEY, "first_version"), "seq")
+        history = Window.partitionBy(*BAR_KEY).orderBy("first_version")
+        last_version = F.lead("version_before", 1, max(versions, default=None)).over(history)
+        return (
+            winners.withColumn("supersedes", F.col("seq") == F.max("seq").over(history))
+            .where("supersedes")
+            .select(*self._bars.schema.fieldNames(), "first_version", last_version.alias("last_version"))
+        )
+
+    def compact(self, retain: int = RETAINED_VERSIONS) -> list[str]:
+        """Rewrite the store with just the bars of its `retain` latest versions, in one step.
+
+        The replaced folders are removed if this object wrote them. The paths of the others are returned: nothing
+        reads them any more, and they are their owner's to delete.
+        """
+        require_positive(retain=retain)
+        if retained := self.versions()[-retain:]:
+            self._bars.folder.touch(f"{OLDEST_VERSION_MARKER}{retained[0]}")
+            self._bars.compact(history=self.held().where(F.col("last_version") < retained[-1]))
+        return self._bars.leftovers()
 
     def rejected(self) -> DataFrame:
         """The rows that were set aside."""
@@ -58,63 +110,119 @@ class BarStore:
 class SignalStore:
     """The daily row signal over all deliveries so far.
 
-    The table also holds the closes of each symbol's warm-up, so it is all that the next delivery needs.
+    The table `signals` also holds the closes of each symbol's warm-up. A far smaller table, `days`, tells on which
+    days each symbol has a close, so that a delivery reads only the blocks that its changes can reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS):
-        self._lengths = lengths
-        self._closes = UpsertTable(spark, f"{folder}/signals", STORED_SIGNAL_SCHEMA, quarter_no("bar_date"))
+        self._lengths, self._block = lengths, F.shiftright(F.unix_date("bar_date"), BLOCK_BITS).alias("block")
+        newest = partial(latest_per_key, keys=("symbol", "bar_date"), order="revision")
+        self._closes = UpsertTable(spark, f"{folder}/signals", STORED_SIGNAL_SCHEMA, self._block, newest)
+        self._days = UpsertTable(spark, f"{folder}/days", "symbol string, block int, days long", F.lit(0), _all_days)
 
     def apply(self, delivery: int, bars: DataFrame) -> None:
-        """Take in one delivery's closes and rewrite every signal whose long window holds one of them."""
+        """Take in one delivery's closes and store anew every signal whose long window holds one of them."""
+        if self._closes.has_applied(delivery):
+            return
         arrived = last_arrivals(dated_closes(bars))
-        known = self._closes_around(arrived).withColumn("is_new", F.lit(False))
-        both = arrived.withColumn("is_new", F.lit(True)).unionByName(known)
-        closes = last_arrivals(both.repartition("symbol"), values=("close_price", "is_new"))
-        affected = F.max("is_new").over(by_date().rowsBetween(1 - self._lengths.long, 0))
-        changes = with_daily_signal(closes, self._lengths).withColumn("affected", affected).where("affected")
-        self._closes.upsert(delivery, changes, _replace_days)
-
-    def has_applied(self, delivery: int) -> bool:
-        """Whether that delivery is in the store."""
-        return self._closes.has_applied(delivery)
+        day = F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date("bar_date") % (1 << BLOCK_BITS))
+        new_days = _all_days(dated_closes(bars).select("symbol", self._block, day.alias("days")))
+        self._days.upsert(delivery, new_days)
+        with cached(self._blocks_reached(new_days)) as reached:
+            blocks = {row.block for row in reached.select("block").distinct().collect()}
+            stored = self._closes.stored(blocks).select(*arrived.columns, self._block)
+            known = stored.join(reached, ["symbol", "block"], "left_semi").drop("block")
+            both = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+            closes = last_arrivals(both.repartition("symbol"), values=("close_price", "is_new"))
+            affected = F.max("is_new").over(by_date().rowsBetween(1 - self._lengths.long, 0))
+            changes = with_daily_signal(closes, self._lengths).withColumn("affected", affected).where("affected")
+            self._closes.upsert(delivery, changes.withColumn("revision", F.lit(len(self.deliveries()))))
+
+    def deliveries(self) -> list[int]:
+        """The deliveries that have been applied, ascending."""
+        return self._closes.change_ids()
 
     def read(self) -> DataFrame:
         """The current signals."""
-        return defined_signals(self._closes.read()).drop("seq")
-
-    def _closes_around(self, arrived: DataFrame) -> DataFrame:
-        """Per symbol that got a close: its stored closes from one long window before the earliest such day."""
-        earliest = arrived.groupBy("symbol").agg(F.min("bar_date").alias("earliest"))
-        stored = self._closes.read().select(*arrived.columns).join(earliest, "symbol")
-        is_older = F.col("bar_date") < F.col("earliest")
-        lead_in = last_rows(stored.where(is_older), Series(PER_SYMBOL, ("bar_date",)), self._lengths.long - 1)
-        return lead_in.select(*arrived.columns).unionByName(stored.where(~is_older).drop("earliest"))
+        return defined_signals(self._closes.read()).drop("seq", "revision")
+
+    def compact(self) -> list[str]:
+        """Rewrite the store without superseded rows; returns paths as `BarStore.compact` does."""
+        for table in self._days, self._closes:
+            table.compact()
+        return self._days.leftovers() + self._closes.leftovers()
+
+    def _blocks_reached(self, new_days: DataFrame) -> DataFrame:
+        """Each symbol's blocks that lie within one long window, counted in closes, of a block with a new close."""
+        marked = self._days.stored().withColumn("touched", F.lit(False)).union(new_days.select("*", F.lit(True)))
+        sizes = F.bit_count(F.bit_or("days")).alias("size"), F.max("touched").alias("touched")
+        onward, backward = (Window.partitionBy("symbol").orderBy(way("block")) for way in (F.asc, F.desc))
+        start, end, touched = F.col("end") - F.col("size"), F.col("end"), F.col("touched")
+        since_touched = start - F.max(F.when(touched, end)).over(onward)
+        until_touched = F.min(F.when(touched, start)).over(backward) - end
+        return (
+            marked.repartition("symbol")
+            .groupBy("symbol", "block")
+            .agg(*sizes)
+            .withColumn("end", F.sum("size").over(onward))
+            .withColumn("closes_between", F.least(since_touched, until_touched))
+            .where(F.col("closes_between") < self._lengths.long - 1)
+            .select("symbol", "block")
+        )
+
+
+def apply_deliveries(store: BarStore | SignalStore, bars: DataFrame) -> None:
+    """Apply, in ascending order, the deliveries of a daily bar table that a store still lacks."""
+    if applied := store.deliveries():
+        known = bars.sparkSession.createDataFrame([(delivery,) for delivery in applied], "delivery int")
+        bars = bars.join(materialize(known), "delivery", "left_anti")
+    for delivery, rows in slices_by_delivery(bars).items():
+        store.apply(delivery, rows)
 
 
 def merge_bars(spark: SparkSession, source: str, store: str) -> DataFrame:
     """Merge the deliveries of a daily bar table that the bar store still lacks, and return its bars."""
-    return _apply_deliveries(BarStore(spark, store), spark.read.parquet(source))
+    bar_store = BarStore(spark, store)
+    apply_deliveries(bar_store, spark.read.parquet(source))
+    return bar_store.read()
 
 
 def refresh_signals(spark: SparkSession, source: str, store: str, short: int = 20, long: int = 50) -> DataFrame:
     """Apply the deliveries of a daily bar table that the signal store still lacks, and return its signals."""
-    return _apply_deliveries(SignalStore(spark, store, Lengths(short, long)), spark.read.parquet(source))
+    signal_store = SignalStore(spark, store, Lengths(short, long))
+    apply_deliveries(signal_store, spark.read.parquet(source))
+    return signal_store.read()
 
 
-def _apply_deliveries(store: BarStore | SignalStore, bars: DataFrame) -> DataFrame:
-    pending = [delivery for delivery in deliveries(bars) if not store.has_applied(delivery)]
-    for delivery, rows in slices_by_delivery(bars.where(F.col("delivery").isin(pending))).items():
-        store.apply(delivery, rows)
-    return store.read()
+def compact_bars(spark: SparkSession, store: str, retain: int = RETAINED_VERSIONS) -> DataFrame:
+    """Compact a bar store to its latest versions, and log the replaced folders, which are yours to delete."""
+    bar_store = BarStore(spark, store)
+    _require_deliveries(bar_store, store)
+    _report_leftovers(bar_store.compact(retain))
+    return bar_store.held()
+
+
+def compact_signals(spark: SparkSession, store: str) -> DataFrame:
+    """Compact a signal store, and log the replaced folders, which are yours to delete."""
+    signal_store = SignalStore(spark, store)
+    _require_deliveries(signal_store, store)
+    _report_leftovers(signal_store.compact())
+    return signal_store.read()
+
+
+def _require_deliveries(store: BarStore | SignalStore, path: str) -> None:
+    if not store.deliveries():
+        raise FileNotFoundError(f"no store at {path}")
+
+
+def _report_leftovers(paths: list[str]) -> None:
+    for path in paths:
+        log.info("No longer needed: %s", path)
 
 
-def _keep_highest_seq(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    winners = [F.max_by(name, "seq").alias(name) for name in BAR_VALUES]
-    return stored.unionByName(changes).groupBy(*BAR_KEY).agg(*winners)
+def _highest_seq(bars: DataFrame) -> DataFrame:
+    return latest_per_key(bars, BAR_KEY, "seq")
 
 
-def _replace_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
-    values = [F.max_by(name, "is_new").alias(name) for name in changes.drop("symbol", "bar_date").columns]
-    return both.groupBy("symbol", "bar_date").agg(*values)
+def _all_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("symbol", "block").agg(F.bit_or("days").alias("days"))

@@ -3,16 +3,20 @@
 Each feeds a table to its job in several batches and returns what the job has stored at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meancross.functions import reducers
+from meancross.functions.times import DAY_SECONDS
 from meancross.jobs import stores
 from meancross.operators.bars import epoch_closes, tick_closes, usable_days
 from meancross.operators.lifetimes import with_lifetime
 from meancross.operators.sweep import INTERVAL
 from meancross.plans import sql_parts as sql
 from meancross.scratch import scratch_path
-from meancross.series import WHOLE_FEED
+from meancross.series import DEFAULT_LENGTHS, WHOLE_FEED
 from meancross.sources.replay import replay_copies, replay_deliveries, replay_in_order
 from meancross.sources.slices import slices_in_order
 from meancross.sources.tables import follow_table, read_table, table_path
@@ -56,6 +60,21 @@ def stream_sliding_state(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SLIDING_STATE_SQL = f"SELECT seq, symbol, tick, ma_short, ma_long, buy FROM {sql.row_signals(sql.TICKS)}"
 
 
+def stream_sliding_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller-supplied aggregates over each symbol's latest 20 bars of the live feed: median and deepest fall."""
+    bars, folder = _live_closes(spark, data_dir, "tick_bars"), scratch_path(spark, "job")
+    functions = {"median_close": reducers.median, "max_fall": reducers.deepest_fall}
+    job = row_signals.sliding_reducer_job(bars, folder, DEFAULT_LENGTHS.short, functions)
+    return job.run_to_end().drop("close_price")
+
+
+STREAM_SLIDING_REDUCER_SQL = f"""
+SELECT seq, symbol, tick, list_median(closes) AS median_close,
+       list_max([list_max(closes[1:place]) - closes[place] FOR place IN range(1, 21)]) AS max_fall
+FROM (SELECT *, list(close_price) OVER ({sql.PER_SYMBOL_BY_SEQ} ROWS 19 PRECEDING) AS closes FROM {sql.TICKS})
+WHERE len(closes) = 20"""
+
+
 def stream_global_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row signal, run live on the firm's feed as one series with no key."""
     bars = _live(tick_closes(read_table(spark, data_dir, "firm_ticks")).drop("symbol"))
@@ -187,6 +206,20 @@ SELECT symbol, result_date, ma_short, ma_long, buy, n_bars, last_delivery
 FROM {sql.calendar_signals(sql.in_daily_windows(sql.DAYS), ", count(*) AS n_bars, max(delivery) AS last_delivery")}"""
 
 
+def stream_window_list_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller-supplied function over each 50-day window of the live daily feed: its median and its short tail's."""
+    bars, folder = _live(epoch_closes(read_table(spark, data_dir, "daily_bars"))), scratch_path(spark, "job")
+    tail_median = partial(reducers.median_close, within_s=(DEFAULT_LENGTHS.short + 1) * DAY_SECONDS)
+    functions = {"median_short": tail_median, "median_long": reducers.median_close}
+    return calendar_signals.calendar_apply_job(bars, folder, DEFAULT_LENGTHS.long, functions).run_to_end()
+
+
+STREAM_WINDOW_LIST_UDF_SQL = f"""
+SELECT symbol, result_date, count(*) AS n_bars, median(close_price) FILTER (in_short) AS median_short,
+       median(close_price) AS median_long
+FROM {sql.in_daily_windows(sql.DAYS)} GROUP BY ALL"""
+
+
 def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar windows that close under one second of allowed lateness, each as it was first published."""
     job = calendar_signals.watermarked_calendar_job(_live_deliveries(spark, data_dir), scratch_path(spark, "job"))
@@ -215,6 +248,26 @@ SELECT symbol, epoch_s, seq, delivery, open_price, high_price, low_price, close_
 WHERE symbol IS NOT NULL AND epoch_s IS NOT NULL QUALIFY seq = max(seq) OVER (PARTITION BY symbol, epoch_s)"""
 
 
+def bar_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a bar store that has taken all deliveries still holds once it is compacted to its latest three versions."""
+    store = stores.BarStore(spark, scratch_path(spark, "store"))
+    stores.apply_deliveries(store, read_table(spark, data_dir, "daily_bars"))
+    store.compact()
+    held = store.held()
+    return held.select("seq", *held.drop("seq").columns)
+
+
+BAR_STORE_COMPACTION_SQL = """
+WITH retained AS (SELECT DISTINCT delivery AS version FROM daily_bars ORDER BY version DESC LIMIT 3),
+members AS (
+    SELECT version, max(seq) AS seq FROM daily_bars JOIN retained ON delivery <= version
+    WHERE symbol IS NOT NULL AND epoch_s IS NOT NULL GROUP BY version, symbol, epoch_s)
+SELECT seq, symbol, epoch_s, delivery, open_price, high_price, low_price, close_price, volume,
+       first_version, last_version
+FROM (SELECT seq, min(version) AS first_version, max(version) AS last_version FROM members GROUP BY seq)
+JOIN daily_bars USING (seq)"""
+
+
 def incremental_signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily row signal, after each delivery in turn has extended and corrected it."""
     return stores.refresh_signals(spark, table_path(data_dir, "daily_bars"), scratch_path(spark, "store"))

@@ -6,6 +6,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 CSV_HEADER = ("Date", "Open", "High", "Low", "Close", "Volume", "Name")
 # Exported files double a quote inside a quoted field, as RFC 4180 does.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# A folder of exported files holds this marker, so that jobs do not split its quoted fields as they do vendors' lines.
+QUOTED_MARKER = "_QUOTED"
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 

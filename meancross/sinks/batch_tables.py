@@ -3,53 +3,80 @@
 A batch is written to a hidden folder and then renamed to `batch_no=N`. Readers therefore never see half
 a batch, a run that dies leaves nothing to undo, and a batch that comes again is recognised by its number.
 This needs a file system that renames folders atomically, and one writer per table at a time.
+
+A table object removes only batches that it wrote itself. Outdated batches of earlier runs are its `leftovers`.
 """
 
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from meancross.folders import Folder
-from meancross.scratch import cached
 
 BATCH_PREFIX = "batch_no="
+# Readers skip names that begin with an underscore.
+SUPERSEDED_PREFIX, CHANGE_PREFIX, CHANGES, HISTORY = "_superseded-", "_change-", "_changes", "_history"
 PART = "part"
 
 
 class BatchTable:
     """A folder of numbered batches that share one schema."""
 
+    shows_only_latest = False
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._written_here: set[int] = set()
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch is in the table."""
-        return self._folder.holds(_batch_name(batch_no))
+        return self.folder.holds(_batch_name(batch_no))
+
+    def batch_names(self, before: int | None = None) -> dict[int, str]:
+        """The folder name of every batch, or of those numbered below `before`, by ascending number."""
+        prefixes = BATCH_PREFIX, SUPERSEDED_PREFIX
+        found = sorted((int(name.removeprefix(p)), name) for p in prefixes for name in self.folder.names(f"{p}*"))
+        return {number: name for number, name in found if before is None or number < before}
 
     def batch_numbers(self) -> list[int]:
         """The batches in the table, ascending."""
-        return sorted(int(name.removeprefix(BATCH_PREFIX)) for name in self._folder.names(f"{BATCH_PREFIX}*"))
+        return list(self.batch_names())
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove those of the given batches that this object wrote."""
+        names = self.batch_names()
+        for number in self._written_here.intersection(numbers):
+            self.folder.remove(names[number])
+            self._written_here.remove(number)
 
-    def _commit(self, batch_no: int, writer: DataFrameWriter, *markers: str) -> None:
+    def _commit(self, batch_no: int, writers: dict[str, DataFrameWriter], markers: Iterable[str] = ()) -> None:
+        """Write each writer to its place in a new batch, the empty name being the batch's own folder."""
         staging = f"_staging-{uuid.uuid4().hex}"
-        writer.parquet(self._folder.child(staging))
+        for place, writer in writers.items():
+            writer.parquet(self.folder.child(f"{staging}/{place}"))
         for marker in markers:
-            self._folder.touch(f"{staging}/{marker}")
-        self._folder.rename(staging, _batch_name(batch_no))
+            self.folder.touch(f"{staging}/{marker}")
+        if self.shows_only_latest:
+            for name in self.folder.names(f"{BATCH_PREFIX}*"):
+                self.folder.rename(name, SUPERSEDED_PREFIX + name.removeprefix(BATCH_PREFIX))
+        self.folder.rename(staging, _batch_name(batch_no))
         self._written_here.add(batch_no)
 
     def _commit_once(self, batch_no: int, rows: DataFrame) -> None:
         if not self.has(batch_no):
-            self._commit(batch_no, rows.select(*self.schema.fieldNames()).write)
+            self._commit(batch_no, {"": self._writer(rows)})
 
-    def _read(self, names: list[str]) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.fieldNames()).write
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._folder.child, names))
+        return reader.parquet(*map(self.folder.child, names))
 
 
 class AppendTable(BatchTable):
@@ -61,74 +88,152 @@ class AppendTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches numbered below `before`."""
-        return self._read([_batch_name(no) for no in self.batch_numbers() if before is None or no < before])
+        return self._read(self.batch_names(before).values())
+
+
+class PartedTable(AppendTable):
+    """An append table whose batches are split into folders by `part`, an integer column with few values.
+
+    A job that looks back at its history opens only the parts that it needs. The folders are listed once per run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+        super().__init__(spark, path, schema)
+        self._part = part.alias(PART)
+        self._batches_of_part: dict[int, set[int]] | None = None
+
+    def append(self, batch_no: int, rows: DataFrame) -> None:
+        """Add a batch, unless the table already has it."""
+        super().append(batch_no, rows)
+        if self._batches_of_part is not None:
+            self._note_folders(_batch_name(batch_no))
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that some rows belong in."""
+        return {row[PART] for row in rows.select(self._part).distinct().collect()}
+
+    def read_parts(self, parts: Iterable[int], wanted: Callable[[int], bool] = lambda batch_no: True) -> DataFrame:
+        """The rows of some parts, from the batches whose numbers are `wanted`."""
+        if self._batches_of_part is None:
+            self._batches_of_part = defaultdict(set)
+            self._note_folders(f"{BATCH_PREFIX}*")
+        held = ((number, part) for part in parts for number in self._batches_of_part[part] if wanted(number))
+        return self._read(f"{_batch_name(number)}/{PART}={part}" for number, part in held)
+
+    def _note_folders(self, batches: str) -> None:
+        for name in self.folder.names(f"{batches}/{PART}=*"):
+            batch_no, part = (int(step.partition("=")[2]) for step in name.split("/"))
+            self._batches_of_part[part].add(batch_no)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _by_part(rows.select(*self.schema.fieldNames(), self._part))
 
 
 class SnapshotTable(BatchTable):
-    """Holds the rows of its latest batch, and keeps the one before for a retry and for running readers."""
+    """A job's own state: the rows of its latest batch. The one before is kept for a retry."""
 
     def replace(self, batch_no: int, rows: DataFrame) -> None:
         """Make `rows` the table's content, unless the table already has that batch."""
         self._commit_once(batch_no, rows)
-        for outdated in self._written_here.intersection(self.batch_numbers()[:-2]):
-            self._folder.remove(_batch_name(outdated))
-            self._written_here.remove(outdated)
+        self.discard(self.batch_numbers()[:-2])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content as it was before batch `before`."""
-        numbers = [no for no in self.batch_numbers() if before is None or no < before]
-        return self._read([_batch_name(no) for no in numbers[-1:]])
+        return self._read(list(self.batch_names(before).values())[-1:])
+
+
+class PublishedTable(SnapshotTable):
+    """A snapshot table for others to read: any parquet reader that opens its folder gets only the current rows.
+
+    The old version is hidden just before the new one appears, so a reader may find none but never finds two.
+    """
+
+    shows_only_latest = True
+
+    def leftovers(self) -> list[str]:
+        """The paths of the versions that nothing reads any more, for their owner to delete."""
+        return [self.folder.child(name) for name in list(self.batch_names().values())[:-2]]
 
 
 class UpsertTable(BatchTable):
-    """A table split into parts, of which each change rewrites only those that it touches.
+    """A keyed table in which a change costs only the rows that it brings.
 
-    `part` gives a row's part as an integer, from its key. Batches are numbered in the order of writing,
-    and the current content of a part is in the latest batch that has it. Changes carry their own ids and
-    may come in any order.
+    Changes are appended to a hidden log, once per id and in any order, and `resolve` reduces all stored rows to the
+    current ones when the table is read. `compact` folds the log into a new base, which is what any parquet reader
+    sees. `part` gives a row's part from its key, so that a lookup opens only some folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+    shows_only_latest = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column,
+        resolve: Callable[[DataFrame], DataFrame],
+    ):
         super().__init__(spark, path, schema)
-        self._part = part.alias(PART)
+        self._log = PartedTable(spark, self.folder.child(CHANGES), schema, part)
+        self._part, self._resolve = part.alias(PART), resolve
+
+    def change_ids(self) -> list[int]:
+        """The ids of all changes that the table has taken in, ascending."""
+        return sorted(self._folded().union(self._log.batch_numbers()))
 
     def has_applied(self, change_id: int) -> bool:
         """Whether the change with that id is in the table."""
-        return bool(self._folder.names(f"{BATCH_PREFIX}*/{_change_marker(change_id)}"))
-
-    def upsert(
-        self, change_id: int, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the parts that `changes` touches by `merge(their stored rows, changes)`, once per id."""
-        if self.has_applied(change_id):
-            return
-        homes = self._homes()
-        with cached(changes.select(*self.schema.fieldNames())) as changes:
-            touched = [f"{PART}={row[PART]}" for row in changes.select(self._part).distinct().collect()]
-            replaced = {part: homes[part] for part in touched if part in homes}
-            merged = merge(self._read_parts(replaced), changes).select(*self.schema.fieldNames(), self._part)
-            next_no = max(self.batch_numbers(), default=-1) + 1
-            self._commit(next_no, merged.write.partitionBy(PART), _change_marker(change_id))
-        for part, batch_no in replaced.items():
-            if batch_no in self._written_here:
-                self._folder.remove(f"{_batch_name(batch_no)}/{part}")
-
-    def read(self) -> DataFrame:
-        """The current content, valid until the next change."""
-        return self._read_parts(self._homes())
-
-    def _homes(self) -> dict[str, int]:
-        """For each part's folder name, the batch that holds its current rows."""
-        found = (name.removeprefix(BATCH_PREFIX).split("/") for name in self._folder.names(f"{BATCH_PREFIX}*/{PART}=*"))
-        return dict(sorted((part, int(batch_no)) for batch_no, part in found))
-
-    def _read_parts(self, homes: dict[str, int]) -> DataFrame:
-        return self._read([f"{_batch_name(batch_no)}/{part}" for part, batch_no in homes.items()])
+        markers = (f"{base}/{CHANGE_PREFIX}{change_id}" for base in self._base())
+        return self._log.has(change_id) or any(map(self.folder.holds, markers))
+
+    def upsert(self, change_id: int, changes: DataFrame) -> None:
+        """Take in a change, unless the table already has one with that id."""
+        if not self.has_applied(change_id):
+            self._log.append(change_id, changes)
+
+    def stored(self, parts: Collection[int] | None = None) -> DataFrame:
+        """All stored rows, superseded ones too, of the whole table or of some parts."""
+        folded, places = self._folded(), [place for base in self._base() for place in (base, f"{base}/{HISTORY}")]
+        in_base = [name for place in places for name in self.folder.names(f"{place}/{PART}=*")]
+        if parts is None:
+            in_log = (f"{CHANGES}/{name}" for number, name in self._log.batch_names().items() if number not in folded)
+            return self._read([*in_base, *in_log])
+        chosen = self._read(name for name in in_base if int(name.rpartition("=")[2]) in parts)
+        return chosen.union(self._log.read_parts(parts, lambda change_id: change_id not in folded))
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of the whole table or of some parts, valid until the next compaction."""
+        return self._resolve(self.stored(parts)).select(*self.schema.fieldNames())
+
+    def compact(self, history: DataFrame | None = None) -> None:
+        """Replace everything stored, in one step, by the current rows and any superseded ones kept as `history`."""
+        change_ids, contents = self.change_ids(), {"": self.read()} | ({} if history is None else {HISTORY: history})
+        writers = {place: self._writer(rows) for place, rows in contents.items()}
+        self._commit(max(self.batch_numbers(), default=-1) + 1, writers, [f"{CHANGE_PREFIX}{i}" for i in change_ids])
+        self.discard(self.batch_numbers()[:-1])
+        self._log.discard(change_ids)
+
+    def leftovers(self) -> list[str]:
+        """The paths of the bases and changes that a compaction has replaced, for their owner to delete."""
+        folded, old_bases = self._folded(), list(self.batch_names().values())[:-1]
+        old_changes = [f"{CHANGES}/{name}" for number, name in self._log.batch_names().items() if number in folded]
+        return [self.folder.child(name) for name in old_bases + old_changes]
+
+    def _base(self) -> list[str]:
+        return list(self.batch_names().values())[-1:]
+
+    def _folded(self) -> set[int]:
+        markers = (name for base in self._base() for name in self.folder.names(f"{base}/{CHANGE_PREFIX}*"))
+        return {int(name.rpartition(CHANGE_PREFIX)[2]) for name in markers}
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _by_part(rows.select(*self.schema.fieldNames(), self._part))
 
 
 def _batch_name(batch_no: int) -> str:
     return f"{BATCH_PREFIX}{batch_no}"
 
 
-def _change_marker(change_id: int) -> str:
-    return f"_change_{change_id}"
+def _by_part(rows: DataFrame) -> DataFrameWriter:
+    """Write few files per part, while a large part is still shared among tasks."""
+    return rows.hint("rebalance", PART).write.partitionBy(PART)

@@ -1,11 +1,13 @@
 """One-off outputs. Each goes to a new folder: a path that already exists is refused, never overwritten."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meancross.schemas import CSV_DIALECT, CSV_HEADER, bar_columns
+from meancross.folders import Folder, literal_path
+from meancross.schemas import CSV_DIALECT, CSV_HEADER, QUOTED_MARKER, bar_columns
 from meancross.session import shuffle_partitions
 
 # A CSV file with quoted line breaks cannot be split for reading, so no file may be large.
@@ -33,6 +35,15 @@ def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return in_ranges(rows, order).sortWithinPartitions(*order)
 
 
+def first_files(table: DataFrame, rows: int) -> DataFrame:
+    """The first few files, by name, of a parquet table written in file order: enough to hold its first `rows`."""
+    reader, count = table.sparkSession.read.schema(table.schema), 1
+    paths = [literal_path(unquote(uri)) for uri in sorted(table.inputFiles())]
+    while count < len(paths) and reader.parquet(*paths[:count]).count() < rows:
+        count *= 4
+    return reader.parquet(*paths[:count])
+
+
 def write_bar_csv(bars: DataFrame, path: str, time: str = "epoch_s") -> None:
     """Write bars as headed seven-field UTF-8 CSV files, with all digits and with symbols untouched."""
     fields = [F.col(column).alias(label) for column, label in zip(bar_columns(time), CSV_HEADER)]
@@ -42,6 +53,7 @@ def write_bar_csv(bars: DataFrame, path: str, time: str = "epoch_s") -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_ROWS_PER_CSV_FILE,
     ).csv(path)
+    Folder(bars.sparkSession, path).touch(QUOTED_MARKER)
 
 
 def write_log(rows: DataFrame, line_columns: Sequence[str], path: str) -> None:

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from meancross.schemas import CSV_DIALECT
 
+# One delivery is often many parquet files in no particular order, so a batch should be able to take them all.
+PARQUET_FILES_PER_BATCH = 1_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name."""
@@ -16,9 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def follow_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the rows that a parquet table holds and of those that are added to it later."""
-    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+def follow_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int = PARQUET_FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the rows that a parquet table holds and of those that are added to it later, oldest files first.
+
+    With a declared `schema` the folder may still be empty.
+    """
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

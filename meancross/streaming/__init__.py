@@ -1 +1,4 @@
-"""Structured Streaming jobs. Each takes a streaming DataFrame and a folder, and returns a `StreamJob`."""
+"""Structured Streaming jobs. Each takes a streaming DataFrame or a `Feed`, and a folder, and returns a `StreamJob`.
+
+What a job remembers lies in parquet tables in its folder. None keeps state in the executors' memory.
+"""

@@ -5,56 +5,59 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meancross.functions.times import clock_part
 from meancross.operators.disorder import with_lateness
+from meancross.operators.keys import join_on_keys
 from meancross.operators.positions import last_rows
 from meancross.schemas import PRICE_COLUMNS, bar_columns
 from meancross.scratch import cached
 from meancross.series import BY_ARRIVAL, Series
-from meancross.sinks.batch_tables import AppendTable
-from meancross.streaming.job import ARRIVED_IN, Carry, StreamJob, append_job, as_arrived, extended, with_cached_batch
+from meancross.sinks.batch_tables import AppendTable, PartedTable
+from meancross.sources.feeds import Feed
+from meancross.streaming.job import ARRIVED_IN, Carry, Source, StreamJob, as_arrived, extended
 
+# Seven weeks of epoch seconds.
+SEEN_PART_SPAN = 1 << 22
 
-def in_order_job(bars: DataFrame, folder: str, arrival: Series = BY_ARRIVAL, time: str = "tick") -> StreamJob:
+
+def in_order_job(bars: Source, folder: str, arrival: Series = BY_ARRIVAL, time: str = "tick") -> StreamJob:
     """Append bars that are in order to the table `kept`, and those behind their series' newest to `dropped`.
 
     Rows without a time are skipped. The job's result is both tables, told apart by `lateness`, which is 0
     for a kept bar. Between batches it keeps each series' newest bar.
     """
-    timed = bars.where(F.col(time).isNotNull())
-    schema = extended(bars.schema, "lateness long")
-    kept = AppendTable(bars.sparkSession, f"{folder}/kept", schema)
-    dropped = AppendTable(bars.sparkSession, f"{folder}/dropped", schema)
-    carry = Carry(timed, folder, partial(last_rows, series=Series(arrival.keys, (time, *arrival.order)), count=1))
+    feed = Feed.of(bars.transform(lambda rows: rows.where(F.isnotnull(time))))
+    schema = extended(feed.schema, "lateness long")
+    kept = AppendTable(feed.spark, f"{folder}/kept", schema)
+    dropped = AppendTable(feed.spark, f"{folder}/dropped", schema)
+    carry = Carry(feed, folder, partial(last_rows, series=Series(arrival.keys, (time, *arrival.order)), count=1))
 
-    @with_cached_batch
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         rows = with_lateness(carry.advance(batch, batch_no), as_arrived(arrival), time)
         with cached(rows.where(F.col(ARRIVED_IN) == batch_no)) as new_rows:
             kept.append(batch_no, new_rows.where(F.col("lateness") == 0))
             dropped.append(batch_no, new_rows.where(F.col("lateness") > 0))
 
-    return StreamJob(timed, folder, on_batch, lambda: kept.read().unionByName(dropped.read()))
+    return StreamJob(feed, folder, on_batch, lambda: kept.read().unionByName(dropped.read()))
 
 
-def first_seen_job(bars: DataFrame, folder: str, time: str = "epoch_s") -> StreamJob:
+def first_seen_job(bars: Source, folder: str, time: str = "epoch_s", part_span: int = SEEN_PART_SPAN) -> StreamJob:
     """Append each distinct bar to the table `bars` once, with the `seq` of its first arrival.
 
     Two rows are the same bar if all seven fields agree, so a restatement passes. Rows without a time are
-    skipped. `dropDuplicates` would keep an arbitrary one of the copies within a batch; an aggregate keeps
-    the first, and a bar is new exactly when the first and the latest batch that brought it are the same.
+    skipped. The table is also the job's memory: it is split into stretches of `part_span` on the clock, and a
+    batch is compared with just those stretches of the earlier batches that its own times fall in.
     """
     fields = bar_columns(time)
+    feed = Feed.of(bars.transform(lambda rows: rows.where(F.isnotnull(time)).select("seq", *fields)))
+    seen = PartedTable(feed.spark, f"{folder}/bars", feed.schema, clock_part(time, part_span))
     # Grouping turns -0.0 into 0.0, so the prices are taken from the first row instead of from the key.
-    first_prices = {name: F.min_by(name, "seq").alias(f"first_{name}") for name in PRICE_COLUMNS}
-    seen = (
-        bars.where(F.col(time).isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*fields)
-        .agg(
-            F.min("seq").alias("seq"),
-            *first_prices.values(),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    new_bars = seen.where("is_new").withColumns({name: F.col(f"first_{name}") for name in first_prices})
-    return append_job(new_bars.select("seq", *fields), folder, "bars", output_mode="update")
+    first_prices = [F.min_by(name, "seq").alias(f"first_{name}") for name in PRICE_COLUMNS]
+
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        firsts = batch.groupBy(*fields).agg(F.min("seq").alias("seq"), *first_prices)
+        earlier = seen.read_parts(seen.parts_of(batch), lambda number: number < batch_no)
+        new_bars = join_on_keys(firsts, earlier.drop("seq"), fields, "left_anti")
+        seen.append(batch_no, new_bars.withColumns({name: F.col(f"first_{name}") for name in PRICE_COLUMNS}))
+
+    return StreamJob(feed, folder, on_batch, seen.read)

@@ -1,5 +1,6 @@
-"""What all streaming jobs share: how they start, stop and resume, and how they remember rows."""
+"""What all streaming jobs share: how they start, stop, resume and end, and how they remember rows."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,29 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from meancross.scratch import cached
+from meancross.folders import Folder
 from meancross.series import Series
-from meancross.sinks.batch_tables import AppendTable, BatchTable, SnapshotTable
+from meancross.sinks.batch_tables import AppendTable, SnapshotTable
+from meancross.sources.feeds import Feed
 
 ARRIVED_IN = "arrived_in"
+# The first marker closes a job to further input, and the second says that its last results are out.
+ENDING_MARKER, ENDED_MARKER = "_ENDING", "_ENDED"
 
 BatchHandler = Callable[[DataFrame, int], None]
+Source = DataFrame | Feed
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the folder in which the job keeps everything.
+    """A feed, what to do with each of its batches, and the folder in which the job keeps everything.
 
     The folder holds the checkpoint beside the job's tables. Building the same job on the same folder
-    resumes it, and no batch is lost or counted twice wherever the earlier run stopped.
+    resumes it, and no batch is lost or counted twice wherever the earlier run stopped. `on_idle` is called
+    when a run has used up the available input, and `on_end` when the caller says that no more will come.
     """
 
-    stream: DataFrame
+    feed: Feed
     folder: str
     on_batch: BatchHandler
     result: Callable[[], DataFrame]
-    output_mode: str = "append"
     on_end: Callable[[], None] | None = None
+    on_idle: Callable[[], None] | None = None
 
     def start(self, every: str = "10 seconds") -> StreamingQuery:
         """Run always-on, looking for new input at that interval, until the returned query is stopped."""
@@ -39,58 +47,49 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process the input that is there now, stop, and return the result so far."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
+        if self.on_idle is not None:
+            self.on_idle()
         return self.result()
 
-    def run(self, every: str = "") -> DataFrame:
-        """`catch_up`, or, given an interval, stay on and return only when the query is stopped."""
-        if not every:
-            return self.catch_up()
-        self.start(every).awaitTermination()
-        return self.result()
+    def run(self, every: str = "", end_input: bool = False) -> DataFrame:
+        """`catch_up`, or `run_to_end` if `end_input`. Given an interval, first stay on until the query is stopped."""
+        if every:
+            self.start(every).awaitTermination()
+        if end_input:
+            return self.run_to_end()
+        return self.result() if every else self.catch_up()
 
     def run_to_end(self) -> DataFrame:
-        """Catch up with an input to which nothing more will come, and return the final result."""
-        so_far = self.catch_up()
-        if self.on_end is None:
-            return so_far
-        self.on_end()
+        """Catch up with an input to which nothing more will come, and return the final result.
+
+        The end is reported once, by a log line and a file `_ENDED` in the folder. Later input is refused.
+        """
+        self.catch_up()
+        folder = Folder(self.feed.spark, self.folder)
+        if not folder.holds(ENDED_MARKER):
+            folder.touch(ENDING_MARKER)
+            if self.on_end is not None:
+                self.on_end()
+            folder.touch(ENDED_MARKER)
+            log.info("The input of %s has ended, and all its results are written", self.folder)
         return self.result()
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
+        writer = self.feed.arrivals.writeStream.foreachBatch(self._take_in)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
+    def _take_in(self, arrivals: DataFrame, batch_no: int) -> None:
+        if Folder(self.feed.spark, self.folder).holds(ENDING_MARKER):
+            raise RuntimeError(f"the job in {self.folder} was told that its input had ended")
+        with self.feed.open(arrivals, batch_no) as rows:
+            self.on_batch(rows, batch_no)
 
-def append_job(rows: DataFrame, folder: str, name: str, output_mode: str = "append") -> StreamJob:
-    """Append whatever a stream emits to the table `name` in `folder`."""
-    table = AppendTable(rows.sparkSession, f"{folder}/{name}", rows.schema)
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        table.append(batch_no, batch)
-
-    return StreamJob(rows, folder, unless_stored(table, store), table.read, output_mode)
-
-
-def unless_stored(table: BatchTable, store: BatchHandler) -> BatchHandler:
-    """Store only batches that `table` lacks. A repeated one is still run, so that Spark's state advances."""
-
-    def on_batch(batch: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            batch.write.format("noop").mode("append").save()
-        else:
-            store(batch, batch_no)
-
-    return on_batch
-
-
-def with_cached_batch(handle: BatchHandler) -> BatchHandler:
-    """For a handler that scans its batch several times: fetch the batch from the source only once."""
-
-    def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            handle(batch, batch_no)
 
-    return on_batch
+def append_job(rows: Source, folder: str, name: str) -> StreamJob:
+    """Append whatever a stream brings to the table `name` in `folder`."""
+    feed = Feed.of(rows)
+    table = AppendTable(feed.spark, f"{folder}/{name}", feed.schema)
+    return StreamJob(feed, folder, lambda batch, batch_no: table.append(batch_no, batch), table.read)
 
 
 class Carry:
@@ -101,9 +100,8 @@ class Carry:
     over many tasks. `keep` picks, from the carried and the new rows, those that the next batch needs.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, keep: Callable[[DataFrame], DataFrame]):
-        schema = extended(stream.schema, f"{ARRIVED_IN} long")
-        self.table = SnapshotTable(stream.sparkSession, f"{folder}/carried", schema)
+    def __init__(self, feed: Feed, folder: str, keep: Callable[[DataFrame], DataFrame]):
+        self.table = SnapshotTable(feed.spark, f"{folder}/carried", extended(feed.schema, f"{ARRIVED_IN} long"))
         self._keep = keep
 
     def advance(self, batch: DataFrame, batch_no: int) -> DataFrame:

@@ -7,16 +7,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meancross.folders import Folder
 from meancross.scratch import SHARED_FOLDER_SETTING, scratch_path
-from meancross.sinks.batch_tables import AppendTable, SnapshotTable, UpsertTable
+from meancross.sinks.batch_tables import AppendTable, PartedTable, PublishedTable, SnapshotTable, UpsertTable
 from tests.compare import assert_rows
 from tests.made_up import frame
 
 SCHEMA = "key long, value long"
 
 
-def add_values(stored, changes):
-    return stored.unionByName(changes).groupBy("key").agg(F.sum("value").alias("value"))
+def add_values(stored):
+    return stored.groupBy("key").agg(F.sum("value").alias("value"))
 
 
 def folders(root: Path, pattern: str) -> list[str]:
@@ -48,17 +49,60 @@ def test_a_snapshot_table_removes_only_outdated_versions_of_its_own(spark, tmp_p
     assert table.batch_numbers() == [0, 3, 4]
 
 
-def test_an_upsert_rewrites_only_the_parts_it_touches_and_only_once(spark, tmp_path):
+def test_a_plain_read_of_a_published_table_gives_only_its_current_rows(spark, tmp_path):
+    for batch_no in range(4):
+        table = PublishedTable(spark, str(tmp_path), SCHEMA)
+        table.replace(batch_no, frame(spark, [(batch_no, 0)], SCHEMA))
+        assert_rows(spark.read.parquet(str(tmp_path)).drop("batch_no"), [(batch_no, 0)])
+    assert_rows(table.read(before=3), [(2, 0)])
+    assert table.leftovers() == [f"{tmp_path}/_superseded-0", f"{tmp_path}/_superseded-1"]
+
+
+def test_a_published_table_survives_a_stop_between_hiding_and_showing(spark, tmp_path, monkeypatch):
+    def rename_unless_showing(folder, name, new_name, rename=Folder.rename):
+        if new_name.startswith("batch_no="):
+            raise OSError("made-up crash")
+        rename(folder, name, new_name)
+
+    table = PublishedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(0, frame(spark, [(0, 0)], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "rename", rename_unless_showing)
+        table.replace(1, frame(spark, [(1, 0)], SCHEMA))
+    assert_rows(table.read(), [(0, 0)])
+    table.replace(1, frame(spark, [(1, 0)], SCHEMA))
+    assert_rows(spark.read.parquet(str(tmp_path)), [(1, 0, 1)])
+
+
+def test_a_parted_table_opens_only_the_folders_that_are_asked_for(spark, tmp_path):
+    table = PartedTable(spark, str(tmp_path), SCHEMA, F.shiftright("key", 4))
+    for batch_no in range(3):
+        table.append(batch_no, frame(spark, [(1, batch_no), (17, batch_no)], SCHEMA))
+        assert table.read_parts([0]).count() == batch_no + 1
+    chosen = table.read_parts([1, 5], lambda batch_no: batch_no < 2)
+    assert_rows(chosen, [(17, 0), (17, 1)])
+    assert len(chosen.inputFiles()) == 2
+
+
+def test_an_upsert_writes_only_its_own_rows_and_only_once_even_across_compactions(spark, tmp_path):
     def reopen():
-        return UpsertTable(spark, str(tmp_path), SCHEMA, F.shiftright("key", 4))
+        return UpsertTable(spark, str(tmp_path), SCHEMA, F.shiftright("key", 4), add_values)
 
+    reopen().upsert(7, frame(spark, [(1, 10), (2, 20), (17, 30)], SCHEMA))
     table = reopen()
-    table.upsert(7, frame(spark, [(1, 10), (2, 20), (17, 30)], SCHEMA), add_values)
-    table.upsert(-3, frame(spark, [(1, 5)], SCHEMA), add_values)
-    table.upsert(4, frame(spark, [], SCHEMA), add_values)
-    reopen().upsert(-3, frame(spark, [(1, 5)], SCHEMA), add_values)
-    assert_rows(reopen().read(), [(1, 15), (2, 20), (17, 30)])
-    assert folders(tmp_path, "*/part=*") == ["batch_no=0/part=1", "batch_no=1/part=0"]
+    table.upsert(-3, frame(spark, [(1, 5)], SCHEMA))
+    table.upsert(4, frame(spark, [], SCHEMA))
+    reopen().upsert(-3, frame(spark, [(1, 5)], SCHEMA))
+    assert reopen().stored().count() == 4
+
+    table.compact()
+    assert_rows(spark.read.parquet(str(tmp_path)).select("key", "value"), [(1, 15), (2, 20), (17, 30)])
+    assert folders(tmp_path, "_changes/batch_no=*") == ["_changes/batch_no=7"]
+    assert table.leftovers() == [f"{tmp_path}/_changes/batch_no=7"]
+    for change_id in (-3, 7, 8):
+        reopen().upsert(change_id, frame(spark, [(17, 1)], SCHEMA))
+    assert_rows(reopen().read(), [(1, 15), (2, 20), (17, 31)])
+    assert_rows(reopen().read(parts={1}), [(17, 31)])
 
 
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):

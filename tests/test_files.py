@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
-from meancross.jobs import files
+from meancross.functions.prices import nearest_integer
+from meancross.jobs import files, signals
 from meancross.plans import files as file_queries
 from meancross.schemas import PRICE_COLUMNS
-from meancross.sources.landing import read_bar_files, read_lines, restore_files, stream_bar_files
+from meancross.sources import feeds
+from meancross.sources.landing import read_bar_files, read_lines, restore_files
 from meancross.sources.synthetic import many_symbol_bars, single_symbol_bars
 from meancross.sources.tables import read_table, table_path
 from meancross.streaming.job import append_job
@@ -53,7 +55,7 @@ def test_lines_are_numbered_across_splits_and_files_by_name(small_splits, tmp_pa
 def test_files_in_pieces_and_splits_read_the_same_stored_and_streamed(small_splits, odd_dir, tmp_path):
     landing = str(tmp_path / "landing")
     restore_files(read_table(small_splits, odd_dir, "bar_lines"), landing, lines_per_piece=400)
-    pieces = Counter(path.parents[1].name for path in tmp_path.glob("landing/*/*/*.txt"))
+    pieces = Counter(path.parents[1].name for path in tmp_path.glob("landing/*/piece=*/[!.]*"))
     needed = "SELECT 'file_id=' || file_id, ceil(count(*) / 400) FROM bar_lines GROUP BY 1"
     assert pieces == dict(sql_rows(needed, odd_dir))
     expected = run_sql(file_queries.CSV_BAR_SCAN_SQL, odd_dir)
@@ -63,11 +65,29 @@ def test_files_in_pieces_and_splits_read_the_same_stored_and_streamed(small_spli
                ltrim(line_text, '{BYTE_ORDER_MARK}') AS line_text
         FROM bar_lines"""
     assert_same(read_lines(small_splits, landing), run_sql(renumbered, odd_dir))
-    stream = stream_bar_files(small_splits, landing, files_per_batch=9)
-    assert_same(append_job(stream, str(tmp_path / "job"), "bars").run_to_end(), expected)
+    streamed = append_job(feeds.follow_csv(small_splits, landing), str(tmp_path / "job"), "lines").run_to_end()
+    assert_same(streamed.where("trim(line_text) <> ''").select(*expected.column_names), expected)
+    arrived = [tuple(row) for row in streamed.orderBy("seq").select("file_id", "line_no", "line_text").collect()]
+    assert arrived == sorted(line for line in sql_rows(renumbered, odd_dir) if line[1] > 1)
 
 
-@pytest.mark.parametrize("reader", [read_bar_files, stream_bar_files])
+@pytest.mark.parametrize("query", [file_queries.csv_dir_stream, file_queries.signal_by_calendar_stream])
+def test_file_streams_take_whole_files_in_order_two_at_a_time(default_spark, odd_dir, monkeypatch, query):
+    batches, in_arrival_order = [], feeds._in_arrival_order
+
+    def record(*arguments):
+        lines = in_arrival_order(*arguments)
+        batches.append(sorted(map(tuple, lines.groupBy("file_id").count().collect())))
+        return lines
+
+    monkeypatch.setattr("meancross.sources.landing.MIN_PIECE_LINES", 100)
+    monkeypatch.setattr(feeds, "_in_arrival_order", record)
+    query(default_spark, odd_dir)
+    assert max(map(len, batches)) == 2
+    assert sum(batches, []) == sql_rows("SELECT file_id, count(*) FROM bar_lines GROUP BY 1 ORDER BY 1", odd_dir)
+
+
+@pytest.mark.parametrize("reader", [read_bar_files, feeds.follow_csv])
 def test_a_missing_folder_raises(spark, tmp_path, reader):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         reader(spark, str(tmp_path / "missing"))
@@ -88,6 +108,29 @@ def test_archive_export_ascends_by_time_and_accounts_for_every_row(spark, data_d
     assert len(times) + rejected == read_table(spark, data_dir, "dated_bars").count()
 
 
+def test_volumes_round_half_away_from_zero_or_become_null(spark):
+    rounded = {0.5: 1, -2.5: -3, 2.4999: 2, 0.49999999999999994: 0, 2.0**62: 2**62, -(2.0**63): -(2**63)}
+    rounded |= dict.fromkeys([None, float("inf"), float("nan"), 2.0**63])
+    volumes = frame(spark, [(volume,) for volume in rounded], "volume double")
+    assert [row[0] for row in volumes.select(nearest_integer("volume")).collect()] == list(rounded.values())
+
+
+def test_the_file_job_accepts_every_complete_bar_of_an_exported_archive(spark, sample_dir, tmp_path):
+    exported = files.export_archive(spark, table_path(sample_dir, "dated_bars"), str(tmp_path / "export"))
+    signals.run_file_signal(spark, str(tmp_path / "export/bars"), str(tmp_path / "run"))
+    finite = " AND ".join(f"abs({name}) < double('inf')" for name in PRICE_COLUMNS)
+    complete = exported.where(f"{finite} AND volume IS NOT NULL AND symbol <> ''")
+    assert complete.count() > 0.9 * exported.count()
+    assert_same(spark.read.parquet(str(tmp_path / "run/bars")).select(*complete.columns), complete)
+
+
+def test_symbols_with_commas_and_quotes_survive_from_the_generator_to_a_signal_job(spark, tmp_path):
+    symbols = ["A,B", "A,C", 'say "A"', '",']
+    files.generate_feed(spark, str(tmp_path / "feed"), symbols, ticks=60)
+    result = signals.run_row_signal(spark, str(tmp_path / "feed"), str(tmp_path / "signals"))
+    assert_rows(result.groupBy("symbol").count(), [(symbol, 11) for symbol in symbols])
+
+
 def test_exported_windows_hold_the_bars_that_their_summaries_name(spark, odd_dir, tmp_path):
     summaries = files.export_windows(spark, table_path(odd_dir, "daily_bars"), str(tmp_path / "out"), days=3).collect()
     bars = {row.seq: row for row in read_table(spark, odd_dir, "daily_bars").collect()}

@@ -5,6 +5,8 @@ The bar files and their damaged lines are made up for the tests.
 
 import inspect
 import logging
+import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,19 +14,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meancross import Lengths, cli
-from meancross.analytics.daily import daily_signals
 from meancross.jobs import feeds, landing, signals
-from meancross.jobs.stores import BarStore, SignalStore, merge_bars
 from meancross.operators.moving import SIGNAL_COLUMNS
 from meancross.operators.sweep import each_instant
 from meancross.plans import sql_parts as sql
 from meancross.plans import streams
 from meancross.plans.feed_quality import FEED_GAPS_SQL
-from meancross.sources.slices import deliveries
 from meancross.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.compare import assert_rows, assert_same, run_sql
-from tests.made_up import DAY, HEADER, skewed_closes
+from tests.made_up import DAY, HEADER, SCHEMAS, frame, skewed_closes
 
 SMALL = Lengths(2, 4)
 ROWS = [(line_no, row[1] or "C", *row[2:]) for line_no, row in enumerate(skewed_closes(90), 2)]
@@ -41,9 +40,22 @@ def write_bar_file(path, rows) -> str:
     return str(path)
 
 
+def follow_from_empty(job, folder, deliveries) -> None:
+    """Run a job on an empty folder and after each delivery of files, whose names descend as their times ascend."""
+    folder.mkdir()
+    assert job().isEmpty()
+    arrivals = iter(range(1, 9))
+    for files in deliveries:
+        for rows, arrival in zip(files, arrivals):
+            os.utime(write_bar_file(folder / f"[{9 - arrival}] bars.csv", rows), (arrival, arrival))
+        job()
+
+
 @pytest.mark.parametrize("job", SIGNAL_JOBS)
 def test_jobs_refuse_bad_lengths_and_a_missing_input(spark, tmp_path, job):
     missing, output = str(tmp_path / "missing"), str(tmp_path / "output")
+    if "actions" in inspect.signature(job).parameters:
+        job = partial(job, actions=missing)
     with pytest.raises(ValueError, match="0 < short < long"):
         job(spark, missing, output, 50, 20)
     with pytest.raises((FileNotFoundError, AnalysisException), match="missing"):
@@ -96,6 +108,15 @@ def test_calendar_table_ascends_by_date(spark, odd_dir, tmp_path):
     assert dates == sorted(dates)
 
 
+def test_archive_job_quarantines_whole_rows_whose_date_cannot_be_read(spark, tmp_path):
+    dates = ["2011-03-01", None, "", "2011-02-30", "3/7/2011", " 2011-03-01", "1899-12-31"]
+    rows = [(date, 1.0, 2.0, 0.5, float(place), 10.5, "A") for place, date in enumerate(dates)]
+    frame(spark, rows, SCHEMAS["dated_bars"]).write.parquet(str(tmp_path / "archive"))
+    result = signals.run_archive_signal(spark, str(tmp_path / "archive"), str(tmp_path / "out"))
+    assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), rows[1:])
+    assert_rows(result.groupBy("ma_long").count(), [(0.0, 50)])
+
+
 def test_lifetime_job_takes_any_tick_length(spark, tmp_path):
     source = write_bar_file(tmp_path / "in/bars.csv", [(0, "A", 3_700, 1), (0, "A", 100, 9), (0, "A", 7_200, 3)])
     result = signals.run_lifetime_signal(spark, source, str(tmp_path / "out"), short=1, long=2, tick_seconds=3_600)
@@ -144,31 +165,46 @@ def test_feed_jobs_take_in_the_files_that_are_there(default_spark, odd_dir, tmp_
     assert_same(result.select(*expected.column_names), expected)
 
 
-def test_bar_store_is_the_same_for_repeated_deliveries_in_any_order(spark, odd_dir, tmp_path):
-    bars = read_table(spark, odd_dir, "daily_bars")
-    for delivery in deliveries(bars)[::-1] * 2:
-        store = BarStore(spark, str(tmp_path))
-        store.apply(delivery, bars.where(F.col("delivery") == delivery))
-    assert_same(store.read(), run_sql(streams.BAR_STORE_UPSERT_SQL, odd_dir))
-    assert_same(store.rejected().select(*bars.columns), bars.where("symbol IS NULL OR epoch_s IS NULL"))
+def test_a_csv_feed_followed_from_empty_to_its_end_gives_every_tick(default_spark, tmp_path):
+    paths = str(tmp_path / "in"), str(tmp_path / "out")
+    job = partial(feeds.follow_snapshot_signal, default_spark, *paths, SMALL.short, SMALL.long)
+    follow_from_empty(job, tmp_path / "in", [[ROWS[:20], ROWS[20:45], ROWS[45:70]], [ROWS[70:]]])
+    options = ["--source", paths[0], "--output", paths[1], "--short", "2", "--long", "4", "--file-format", "csv"]
+    cli.main(["follow-snapshot-signal", *options, "--end-input"])
+    in_order = [row for row in brute_force.lateness(ROWS) if row[-1] == 0]
+    assert_rows(job(), brute_force.tick_signals(in_order, SMALL))
 
 
-def test_a_store_job_resumes_with_the_deliveries_it_lacks(spark, odd_dir, tmp_path):
-    bars, source = read_table(spark, odd_dir, "daily_bars"), str(tmp_path / "source")
-    for arrivals in (bars.where("delivery < 20"), bars.where("delivery >= 20"), bars.limit(0)):
-        arrivals.write.mode("append").parquet(source)
-        stored = merge_bars(spark, source, str(tmp_path / "store"))
-    assert_same(stored, run_sql(streams.BAR_STORE_UPSERT_SQL, odd_dir))
-    assert len(list(tmp_path.glob("store/bars/batch_no=*"))) == len(deliveries(bars))
-
-
-def test_signal_store_is_right_after_every_delivery(spark, odd_dir, tmp_path):
-    bars = read_table(spark, odd_dir, "daily_bars")
-    for delivery in deliveries(bars):
-        for _ in range(2):
-            store = SignalStore(spark, str(tmp_path))
-            store.apply(delivery, bars.where(F.col("delivery") == delivery))
-        assert_same(store.read(), daily_signals(bars.where(F.col("delivery") <= delivery)).drop("seq", "row_no"))
+def test_followed_files_give_numbered_signals_a_quarantine_and_one_end(spark, tmp_path, caplog):
+    job = partial(landing.follow_file_signal, spark, str(tmp_path / "in"), str(tmp_path / "out"), 2, 4)
+    only_hot = [(0, "HOT", 7, 1.0)]
+    follow_from_empty(job, tmp_path / "in", [[ROWS[:3], ROWS[3:50]], [only_hot, [(0, "A", 1, "N/A")], ROWS[50:]]])
+    with caplog.at_level(logging.INFO, logger="meancross"):
+        job(end_input=True)
+        result = job(end_input=True)
+    series = brute_force.by_symbol(ROWS[:50] + only_hot + ROWS[50:])
+    numbered = [[(bar_no, *row[1:]) for bar_no, row in enumerate(rows, 1)] for rows in series]
+    expected = [(*row[:3], *row[4:]) for row in brute_force.row_signals(numbered, SMALL)]
+    assert_rows(result.select("bar_no", "symbol", "epoch_s", *SIGNAL_COLUMNS), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "reason"), [(2, "price")])
+    assert len(caplog.messages) == 1
+    assert (tmp_path / "out/_ENDED").exists()
+
+
+def test_followed_lifetimes_hold_back_each_symbols_last_ticks_until_the_end(spark, tmp_path):
+    def hours(signals):
+        return signals.select("symbol", F.expr("unix_seconds(at_time) div 3600"), *SIGNAL_COLUMNS)
+
+    bars = [(seq, symbol, (time + 7) * 1_800, close) for seq, symbol, time, close in ROWS]
+    job = partial(landing.follow_lifetime_signal, spark, str(tmp_path / "in"), str(tmp_path / "out"), 2, 4, 3_600)
+    follow_from_empty(job, tmp_path / "in", [[bars[:30], bars[30:31], bars[31:]]])
+    final, remaining = [], []
+    for rows in brute_force.by_symbol(bars):
+        kept = [(*row[:2], row[2] // 3_600, row[3]) for row in brute_force.lateness(rows) if row[-1] == 0]
+        for signal in brute_force.tick_signals(kept, SMALL):
+            (final if signal[0] < kept[-1][2] else remaining).append((rows[0][1], *signal))
+    assert_rows(hours(job()), final)
+    assert_rows(hours(job(end_input=True)), final + remaining)
 
 
 def test_command_line_runs_a_generator_into_a_signal_job(default_spark, tmp_path):

@@ -1,17 +1,20 @@
 """Streaming jobs give the batch result however the input is cut, stopped or interrupted."""
 
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
+from itertools import combinations, pairwise
+from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meancross import BY_ARRIVAL, WHOLE_FEED, Lengths
+from meancross.functions import reducers
 from meancross.operators.calendar import calendar_signal
 from meancross.operators.joins import overlap_join
 from meancross.operators.lifetimes import with_lifetime
-from meancross.sinks.batch_tables import BatchTable
+from meancross.sinks.batch_tables import BatchTable, PartedTable
 from meancross.sources.replay import replay, replay_copies
 from meancross.sources.slices import slices_in_order
 from meancross.streaming import calendar_signals, cleaning, lifetime_signals, row_signals
@@ -65,15 +68,30 @@ def run_with_crashes(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
                 try:
                     job.catch_up()
                     break
-                except StreamingQueryException as error:
+                except (StreamingQueryException, OSError) as error:
                     crashes += 1
                     assert "made-up crash" in str(error) and crashes < 5
         assert crashes > 0
+        assert not (tmp_path / "job/checkpoint/state").exists()
         return job
 
     return run
 
 
+@pytest.fixture
+def opened_parts(monkeypatch) -> list[set[str]]:
+    """For each time that a job looks back at a history, the folders that it opens."""
+    opened, read_parts = [], PartedTable.read_parts
+
+    def record(*arguments):
+        rows = read_parts(*arguments)
+        opened.append({"/".join(path.split("/")[-4:-1]) for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(PartedTable, "read_parts", record)
+    return opened
+
+
 def replayed(spark, tmp_path, batches, schema=TICK_CLOSES):
     return replay([frame(spark, rows, schema) for rows in batches], str(tmp_path / "feed"))
 
@@ -86,6 +104,18 @@ def test_row_signal_survives_crashes_and_keeps_one_window_per_series(spark, tmp_
     assert spark.read.parquet(str(tmp_path / "job/carried/batch_no=3")).count() == (SMALL.long - 1) * len(groups)
 
 
+def test_callers_aggregates_see_full_windows_oldest_first_across_crashes(run_with_crashes):
+    functions = {"middle": reducers.median, "fall": reducers.deepest_fall}
+    job = run_with_crashes(lambda bars, folder: row_signals.sliding_reducer_job(bars, folder, 4, functions), BATCHES)
+    expected = []
+    for rows in brute_force.by_symbol(ROWS):
+        for end in range(4, len(rows) + 1):
+            closes = [row[3] for row in rows[end - 4 : end]]
+            falls = [earlier - later for earlier, later in combinations(closes, 2)]
+            expected.append((*rows[end - 1], median(closes), max(0, *falls)))
+    assert_rows(job.result(), expected)
+
+
 def test_alerts_survive_crashes(run_with_crashes):
     job = run_with_crashes(lambda bars, folder: row_signals.crossover_alert_job(bars, folder, lengths=SMALL), BATCHES)
     signals = brute_force.by_symbol(brute_force.row_signals(brute_force.by_symbol(ROWS), SMALL))
@@ -146,6 +176,15 @@ def test_resent_bars_are_removed_across_crashes_and_restated_bars_pass(run_with_
     assert str(result.first().low_price) == "-0.0"
 
 
+def test_a_batch_is_checked_for_resends_only_against_its_own_stretches_of_time(spark, tmp_path, opened_parts):
+    bar = (1.0, 1.0, 1.0, 1.0, 1, "A")
+    batches = [[(time, time, *bar) for time in (5, 105, 205)], [(300, 105, *bar), (301, 110, *bar)]]
+    bars = replayed(spark, tmp_path, batches, f"seq long, epoch_s long, {BAR}")
+    seen = cleaning.first_seen_job(bars, str(tmp_path / "job"), part_span=100).run_to_end()
+    assert_rows(seen.select("seq"), [(5,), (105,), (205,), (301,)])
+    assert opened_parts == [set(), {"bars/batch_no=0/part=1"}]
+
+
 def test_snapshot_signal_writes_final_ticks_early_and_the_rest_at_the_end(spark, tmp_path, run_with_crashes):
     job = run_with_crashes(lambda bars, folder: lifetime_signals.snapshot_signal_job(bars, folder, SMALL), BATCHES)
     kept = [row for row in brute_force.lateness(ROWS) if row[-1] == 0]
@@ -170,6 +209,34 @@ def test_stream_join_loses_no_pair_whichever_feed_runs_ahead(spark, run_with_cra
     assert_same(job.result(), overlap_join(*sides(frame(spark, ROWS, TICK_CLOSES))))
 
 
+def test_stream_join_opens_only_the_stretches_that_a_batch_can_meet(spark, tmp_path, opened_parts):
+    def feed(name, batches):
+        schema = f"{name} long, valid_from long, valid_to long"
+        return replay([frame(spark, rows, schema) for rows in batches], str(tmp_path / name))
+
+    left = feed("bar", [[(tick, tick, tick + 20) for tick in range(90, 900, 100)] + [(0, 0, 800)], []])
+    right = feed("quote", [[], [(1, 505, 506)]])
+    pairs = lifetime_signals.overlap_join_job(left, right, str(tmp_path / "job"), part_ticks=100).run_to_end()
+    assert_rows(pairs, [(490, 1, 505, 506), (0, 1, 505, 506)])
+    assert opened_parts[-1] == {f"left/batch_no=0/part={part}" for part in (-1, 4, 5, 6)}
+
+
+def test_a_late_bar_revises_just_the_windows_that_the_callers_function_must_see_again(
+    spark, tmp_path, run_with_crashes
+):
+    functions = {"middle": reducers.median_close, "age": lambda times, closes, end: (end - times[0]) / DAY}
+    build = partial(calendar_signals.calendar_apply_job, days=3, functions=functions)
+    job = run_with_crashes(build, DELIVERIES, DELIVERY_SCHEMA)
+    bars = sorted((time // DAY, close) for rows in DELIVERIES for *_, time, close in rows)
+    windows = {end: [bar for bar in bars if end - 3 <= bar[0] < end] for end in range(20)}
+    assert_rows(
+        job.result().select(F.unix_date("result_date"), "n_bars", "middle", "age"),
+        [(end, len(held), median(bar[1] for bar in held), end - held[0][0]) for end, held in windows.items() if held],
+    )
+    revised = spark.read.parquet(str(tmp_path / "job/windows/_changes/batch_no=3"))
+    assert_rows(revised.select(F.unix_date("result_date")), [(end,) for end in (2, 3, 4, 10, 11, 12)])
+
+
 @pytest.mark.parametrize("build", [calendar_signals.complete_calendar_job, calendar_signals.upserting_calendar_job])
 def test_calendar_jobs_without_a_watermark_count_every_late_bar(spark, run_with_crashes, build):
     job = run_with_crashes(lambda bars, folder: build(bars, folder, Lengths(1, 3)), DELIVERIES, DELIVERY_SCHEMA)
@@ -184,8 +251,8 @@ def test_watermark_counts_a_late_bar_only_in_windows_still_open(spark, tmp_path)
         closed.select(F.unix_date("result_date"), "ma_short", "ma_long"),
         [(1, 10, 10), (2, 20, 15), (3, None, 15), (4, None, 20), (10, 60, 60)],
     )
-    state = spark.read.format("statestore").load(str(tmp_path / "job/checkpoint"))
-    assert_rows(state.select(F.unix_seconds("key.window.end")), [(end * DAY,) for end in (11, 12, 13, 14)])
+    open_days = spark.read.parquet(str(tmp_path / "job/carried/batch_no=6"))
+    assert_rows(open_days.select("epoch_s", "n"), [(day * DAY, 1) for day in (9, 10, 11)])
 
 
 def test_closed_windows_are_never_revised_or_repeated_across_crashes(run_with_crashes):
