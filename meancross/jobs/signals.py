@@ -17,14 +17,13 @@ from meancross.functions.text import means_line, signal_line
 from meancross.functions.times import DAY_SECONDS, floor_div, parse_iso_date, utc_date
 from meancross.jobs.files import sort_out_lines, with_readable_dates
 from meancross.operators.bars import defined_signals, usable_days, usable_ticks
-from meancross.operators.calendar import RESULT_ORDER, calendar_signal
+from meancross.operators.calendar import calendar_signal, calendar_signal_by_date
 from meancross.operators.disorder import drop_out_of_order
 from meancross.operators.lifetimes import lifetime_signal
 from meancross.operators.moving import SIGNAL_COLUMNS, row_signal
 from meancross.operators.sweep import INTERVAL
-from meancross.scratch import cached
 from meancross.series import PER_SYMBOL, Lengths, Series, require_positive
-from meancross.sinks.files import in_file_order, write_log, write_table
+from meancross.sinks.files import write_log, write_table
 from meancross.sources.inputs import open_bars
 from meancross.sources.lines import LINE_KEY
 
@@ -84,8 +83,7 @@ def run_calendar_signal(spark: SparkSession, source: str, output: str, short: in
     """Each symbol's signal for every day, `short` calendar days against `long`, written in date order."""
     lengths = Lengths(short, long)
     bars, _ = open_bars(spark, source, "epoch_s")
-    with cached(calendar_signal(usable_days(bars), lengths)) as signals:
-        return write_table(in_file_order(signals, RESULT_ORDER), output)
+    return write_table(calendar_signal_by_date(usable_days(bars), lengths), output)
 
 
 def run_archive_signal(spark: SparkSession, source: str, output: str, short: int = 20, long: int = 50) -> DataFrame:

@@ -5,9 +5,11 @@ timed in `[E - long days, E)`. Its short tail holds those timed strictly after `
 for bars stamped at midnight that is exactly the last `short` days.
 """
 
+import json
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from meancross.operators.positions import top_rows
 from meancross.operators.sweep import Alive, each_instant, nested_sums, with_signal_of_sums
 from meancross.scratch import materialize
 from meancross.series import DEFAULT_LENGTHS, PER_SYMBOL, Lengths, require_positive
+from meancross.sinks.files import ordered_tasks
 
 RESULT_ORDER = ("result_date", "symbol")
 # One task makes a run of consecutive windows, so that a day's list is shuffled about twice instead of 50 times.
@@ -84,6 +87,23 @@ def calendar_signal(
     return signal_of_days(day_totals(bars, keys), lengths, keys)
 
 
+def calendar_signal_by_date(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
+    """The per-symbol `calendar_signal` of usable bars, laid out so that the files written from it ascend by date.
+
+    A sort would compute the signal twice, first to sample it. Instead each date's share of the result is estimated
+    from the number of symbols per day, and a date with more than a task's share is spread over several by symbol.
+    """
+    per_day = dict(bars.groupBy(utc_day("epoch_s") + 1).agg(F.approx_count_distinct("symbol", rsd=0.2)).collect())
+    days = range(min(per_day, default=0), max(per_day, default=0) + 1)
+    sizes = np.convolve([per_day.get(day, 0) for day in days], np.ones(lengths.long))
+    tasks = ordered_tasks(bars.sparkSession)
+    first_tasks = F.from_json(F.lit(json.dumps([0, *np.cumsum(sizes) * tasks / (sizes.sum() + 1)])), "array<double>")
+    start, end = (F.get(first_tasks, F.unix_date("result_date") - days.start + step) for step in (0, 1))
+    within_date = F.pmod(F.hash("symbol"), F.lit(2**20)) / 2**20
+    task = F.floor(start + (end - start) * within_date).cast("int")
+    return calendar_signal(bars, lengths).repartitionById(tasks, task).sortWithinPartitions("result_date")
+
+
 def first_signals(bars: DataFrame, count: int, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """The first `count` rows of the per-symbol calendar signal by date and symbol, with their `rank`.
 

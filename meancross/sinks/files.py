@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meancross.folders import Folder, literal_path
@@ -22,9 +22,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ordered_tasks(spark: SparkSession) -> int:
+    """The number of tasks that write an output whose files must ascend by name."""
+    return min(shuffle_partitions(spark), MAX_ORDERED_TASKS)
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Deal rows out to tasks by ascending ranges, so that the files written from them ascend by name."""
-    return rows.repartitionByRange(min(shuffle_partitions(rows.sparkSession), MAX_ORDERED_TASKS), *order)
+    return rows.repartitionByRange(ordered_tasks(rows.sparkSession), *order)
 
 
 def in_file_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they start, stop, resume and end, and how they remember rows."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meancross.folders import Folder
+from meancross.operators.keys import join_on_keys
 from meancross.series import Series
 from meancross.sinks.batch_tables import AppendTable, SnapshotTable
 from meancross.sources.feeds import Feed
@@ -104,12 +105,13 @@ class Carry:
         self.table = SnapshotTable(feed.spark, f"{folder}/carried", extended(feed.schema, f"{ARRIVED_IN} long"))
         self._keep = keep
 
-    def advance(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Store what the next batch needs; return the carried rows and the batch, marked by `arrived_in`."""
-        new_rows = batch.withColumn(ARRIVED_IN, F.lit(batch_no).cast("long"))
-        rows = self.table.read(before=batch_no).unionByName(new_rows)
-        self.table.replace(batch_no, self._keep(rows))
-        return rows
+    def advance(self, batch: DataFrame, batch_no: int, keys: Sequence[str] = ()) -> DataFrame:
+        """Store what the next batch needs; return the batch and its own `keys`' carried rows, with `arrived_in`."""
+        carried, new_rows = self.table.read(before=batch_no), batch.withColumn(ARRIVED_IN, F.lit(batch_no).cast("long"))
+        self.table.replace(batch_no, self._keep(carried.unionByName(new_rows)))
+        if keys:
+            carried = join_on_keys(carried, batch.select(*keys).distinct(), keys, "left_semi")
+        return carried.unionByName(new_rows)
 
 
 def as_arrived(series: Series) -> Series:

@@ -136,6 +136,12 @@ def test_later_runs_load_only_new_files_two_at_a_time(spark, tmp_path):
     assert_rows(per_batch, [(0, 2), (1, 1), (2, 1)])
 
 
+def test_files_without_lines_and_files_of_other_kinds_load_nothing(spark, tmp_path):
+    write_bar_file(tmp_path / "in/bars.csv.partial", ROWS)
+    (tmp_path / "in/empty.csv").touch()
+    assert landing.load_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).isEmpty()
+
+
 def test_calendar_stream_shows_its_first_rows_and_counts_no_file_twice(spark, tmp_path, capsys):
     for name, close in (("a", 1), ("b", 4)):
         write_bar_file(tmp_path / f"in/{name}.csv", [(0, "A", DAY, close)])
