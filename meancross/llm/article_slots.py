@@ -64,7 +64,7 @@ def _weigh(pattern: Pattern, page_text: int, weights: dict[Pattern, float]) -> f
 
 
 def _dominant_container(region: Pattern, weights: dict[Pattern, float]) -> Pattern | None:
-    """The one container that outweighs the running text beside it, which includes any containers just like it."""
+    """The heaviest container, if it far outweighs the running text beside it and there is no other just like it."""
 
     def prominence(part: Pattern) -> float:
         has_landmark = any(_tag(inner) in LANDMARK_TAGS and inner in weights for inner in part.walk())
@@ -75,6 +75,6 @@ def _dominant_container(region: Pattern, weights: dict[Pattern, float]) -> Patte
     if not containers:
         return None
     best = max(containers, key=prominence)
-    beside = [part for part in parts if part is not best and (part not in containers or part.lead() == best.lead())]
-    has_twin = any(part in containers for part in beside)
-    return best if not has_twin and prominence(best) > 2 * sum(weights[part] for part in beside) else None
+    has_twin = any(part is not best and part.lead() == best.lead() for part in containers)
+    running_text = sum(map(weights.get, parts)) - sum(map(weights.get, containers))
+    return best if not has_twin and prominence(best) > 2 * running_text else None

@@ -35,7 +35,8 @@ FURNITURE_WORDS = frozenset(
 )
 
 MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)""",
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)(?:>|\Z)"""
+    r"|<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

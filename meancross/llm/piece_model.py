@@ -2,6 +2,7 @@
 
 import heapq
 import sys
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ POSITION_MASK = (1 << POSITION_BITS) - 1
 NO_MERGE = 1 << 62
 # With fewer unfinished words than this, a step over whole arrays costs more than a pop for each of them.
 MIN_WORDS_PER_STEP = 32
+# An agenda takes about 100 bytes per character, so a long text is worked through in runs of words this long.
+AGENDA_CHARACTERS = 1 << 17
 
 
 class PieceModel(NamedTuple):
@@ -72,9 +75,9 @@ class PieceModel(NamedTuple):
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """Each text's piece ids. Its unsigned 64-bit key decides which merges are skipped."""
         characters = Characters(pa.array([f" {text}" if text else "" for text in texts.to_pylist()], pa.large_string()))
-        symbols = _Agenda(self, characters, keys, dropout).run()
+        symbols = self._merged(characters, keys, dropout)
         positions = np.flatnonzero(symbols != ABSENT)
-        ids = symbols[positions].astype(np.int32)
+        ids = symbols[positions]
 
         unknown = ids == self.unknown_id
         spelled, widths = characters.codes[positions[unknown]], np.ones(len(ids), np.int64)
@@ -92,9 +95,21 @@ class PieceModel(NamedTuple):
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"").to_pylist()
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
 
+    def _merged(self, characters: Characters, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """The piece that begins at each character once all merging is done; `ABSENT` where none does."""
+        codes, starts_word = characters.codes, characters.text_starts()
+        starts_word[1:] |= (codes[1:] == ord(" ")) & (codes[:-1] != ord(" "))
+        place_keys = np.repeat(keys - characters.bounds[:-1].astype(np.uint64), np.diff(characters.bounds))
+        place_keys += np.arange(len(codes), dtype=np.uint64)
+
+        words, symbols = np.flatnonzero(starts_word), np.empty(len(codes), np.int32)
+        for run in starmap(slice, pairwise([*words[np.diff(words // AGENDA_CHARACTERS, prepend=-1) > 0], len(codes)])):
+            symbols[run] = _Agenda(self, codes[run], starts_word[run], place_keys[run] * GOLDEN, dropout).run()
+        return symbols
+
 
 class _Agenda:
-    """The symbols of a block of texts as a linked list, with the candidate merge that begins at each.
+    """The symbols of a run of words as a linked list, with the candidate merge that begins at each.
 
     No merge crosses the start of a word, so each word has an agenda of its own, and one step over whole arrays
     pops the best candidate of every word. The few words that outlast the others are popped from a heap, which keeps
@@ -102,17 +117,14 @@ class _Agenda:
     place in that text and the piece that it would make, and so not on when it is popped.
     """
 
-    def __init__(self, model: PieceModel, characters: Characters, keys: np.ndarray, dropout: float):
+    def __init__(
+        self, model: PieceModel, codes: np.ndarray, starts_word: np.ndarray, place_keys: np.ndarray, dropout: float
+    ):
         self._model, self._table, self._size = model, HashTable(*model.merge_table), len(model.surfaces)
-        self._skip_below = round(dropout * 2**32)
-        codes, positions = characters.codes, np.arange(len(characters.codes) + 1)
-        text_keys = np.repeat(keys - characters.bounds[:-1].astype(np.uint64), np.diff(characters.bounds))
-        self._place_keys = (text_keys + positions[:-1].view(np.uint64)) * GOLDEN
-
+        self._place_keys, self._skip_below = place_keys, round(dropout * 2**32)
         # One more symbol, which starts a word and merges with nothing, closes the list at both ends.
         self._symbols = np.append(model.character_ids[codes], model.unknown_id).astype(np.int64)
-        self._starts_word = np.append(characters.text_starts(), True)
-        self._starts_word[1:-1] |= (codes[1:] == ord(" ")) & (codes[:-1] != ord(" "))
+        self._starts_word, positions = np.append(starts_word, True), np.arange(len(codes) + 1)
         self._next, self._previous = positions + 1, positions - 1
         self._made, self._entries = np.full(len(positions), ABSENT), np.full(len(positions), NO_MERGE)
         self._offer(positions[:-1], positions[1:])

@@ -111,9 +111,11 @@ def test_merges_are_skipped_at_the_given_rate_and_differently_in_each_place(mode
     assert len({tuple(ids) for ids in encode(model, ["internationally"] * 200, 0.2).to_pylist()}) > 20
 
 
-def test_stepping_all_words_at_once_equals_one_heap(model, monkeypatch):
+def test_it_makes_no_difference_how_the_agenda_is_divided_or_popped(model, monkeypatch):
     texts = [prose(seed, 400) for seed in range(5)] + AWKWARD_TEXTS
     stepped = encode(model, texts, 0.3)
+    monkeypatch.setattr(piece_model, "AGENDA_CHARACTERS", 700)
+    assert encode(model, texts, 0.3) == stepped
     monkeypatch.setattr(piece_model, "MIN_WORDS_PER_STEP", 10**9)
     assert encode(model, texts, 0.3) == stepped
 
