@@ -1,5 +1,7 @@
 """Figures of a window held as a list of bars: an array of structs with `epoch_s` and `close_price`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,12 @@ def finite_closes(bars: Column) -> Column:
 def list_sum(values: Column) -> Column:
     """The sum of a list of doubles; 0 for an empty list."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def number_list(numbers: Sequence) -> Column:
+    """Finite numbers, or nested lists of them, as one constant. `lit` would make a call into the JVM for each."""
+
+    def as_sql(value: Sequence | float) -> str:
+        return f"array({', '.join(map(as_sql, value))})" if isinstance(value, Sequence) else f"{float(value)!r}D"
+
+    return F.expr(as_sql(numbers))

@@ -4,7 +4,6 @@ The fit is k-means over all symbols. One run often ends in a poor optimum, so ma
 every pass over the data. Only their centres ever leave the executors.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meancross.analytics.daily import crossed
+from meancross.functions.lists import number_list
 from meancross.scratch import materialize
 from meancross.series import require_positive
 
@@ -95,8 +95,8 @@ def _best_of(points: DataFrame, runs: dict[int, Centres]) -> Centres:
 
 def _with_runs(points: DataFrame, axes: Sequence[str], runs: dict[int, Centres]) -> DataFrame:
     """Each point once per `run`, with its squared `distances` from that run's centres."""
-    listed = json.dumps([{"run": run, "centres": centres} for run, centres in runs.items()])
-    each_run = F.inline(F.from_json(F.lit(listed), "array<struct<run int, centres array<array<double>>>>"))
+    centres = number_list(list(runs.values())).cast("array<array<array<double>>>").alias("centres")
+    each_run = F.inline(F.arrays_zip(F.lit(list(runs)).alias("run"), centres))
     distances = _squared_distances(list(map(F.col, axes)), F.col("centres"), max(map(len, runs.values())))
     return points.select("*", each_run).withColumn("distances", distances)
 

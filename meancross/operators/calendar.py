@@ -5,11 +5,12 @@ timed in `[E - long days, E)`. Its short tail holds those timed strictly after `
 for bars stamped at midnight that is exactly the last `short` days.
 """
 
-import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,15 +94,18 @@ def calendar_signal_by_date(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS)
     A sort would compute the signal twice, first to sample it. Instead each date's share of the result is estimated
     from the number of symbols per day, and a date with more than a task's share is spread over several by symbol.
     """
-    per_day = dict(bars.groupBy(utc_day("epoch_s") + 1).agg(F.approx_count_distinct("symbol", rsd=0.2)).collect())
-    days = range(min(per_day, default=0), max(per_day, default=0) + 1)
-    sizes = np.convolve([per_day.get(day, 0) for day in days], np.ones(lengths.long))
-    tasks = ordered_tasks(bars.sparkSession)
-    first_tasks = F.from_json(F.lit(json.dumps([0, *np.cumsum(sizes) * tasks / (sizes.sum() + 1)])), "array<double>")
-    start, end = (F.get(first_tasks, F.unix_date("result_date") - days.start + step) for step in (0, 1))
+    spark, sizes = bars.sparkSession, Counter()
+    for day, symbols in bars.groupBy(utc_day("epoch_s")).agg(F.approx_count_distinct("symbol", rsd=0.2)).collect():
+        sizes.update(dict.fromkeys(range(day + 1, day + lengths.long + 1), symbols + 1))
+    dates, tasks = sorted(sizes), ordered_tasks(spark)
+    edges = np.cumsum([0, *map(sizes.get, dates)]) * tasks / (sizes.total() + 1)
+    shares = pa.table({"result_date": pa.array(dates, pa.date32()), "_from": edges[:-1], "_to": edges[1:]})
+
     within_date = F.pmod(F.hash("symbol"), F.lit(2**20)) / 2**20
-    task = F.floor(start + (end - start) * within_date).cast("int")
-    return calendar_signal(bars, lengths).repartitionById(tasks, task).sortWithinPartitions("result_date")
+    task = F.floor(F.col("_from") + (F.col("_to") - F.col("_from")) * within_date).cast("int")
+    signals = calendar_signal(bars, lengths)
+    placed = signals.join(F.broadcast(spark.createDataFrame(shares)), "result_date").withColumn("_task", task)
+    return placed.repartitionById(tasks, "_task").sortWithinPartitions("result_date").select(*signals.columns)
 
 
 def first_signals(bars: DataFrame, count: int, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
