@@ -4,15 +4,15 @@ A compressor of this kind reads one stream, bit after bit. Here its work is regr
 
 1. Every training text is cut into events, a byte with its context, and equal events are counted across the corpus.
 2. The hashed bit counters are sums over those events, so they are exactly what one long stream would leave behind.
-3. The gated weights and the adaptive map are learned online, predicting and then adapting, on several shuffled
-   streams of the events. The streams' parameters are averaged.
+3. The gated weights and the adaptive map are learned online, predicting and then adapting, on shuffled
+   streams of the events, as many as it takes to keep each short. The streams' parameters are averaged.
 4. Scoring leaves the model as it is, so a text's score depends neither on its neighbours nor on the partitioning.
 
 The modelled form of a text is its words, with A-Z in lower case and one space between them, and then an end mark.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ from meancross.scratch import materialize
 
 ORDERS = (1, 2, 3, 4)
 TABLE_BITS = 20
-STREAMS = 8
+EVENTS_PER_STREAM = 1 << 19
 END_MARK = "\n"
 EVENTS_PER_TALLY = 1 << 21
 EVENTS_PER_LOOKUP = 1 << 13
@@ -56,7 +56,7 @@ def fit_context_model(
     docs: DataFrame,
     orders: tuple[int, ...] = ORDERS,
     table_bits: int = TABLE_BITS,
-    streams: int = STREAMS,
+    events_per_stream: int = EVENTS_PER_STREAM,
     text: str = "text",
 ) -> ContextModel:
     """Learn from every byte of every text; null counts as empty, and repeated rows count each time.
@@ -68,6 +68,7 @@ def fit_context_model(
         raise ValueError(f"orders must be from 0 to {MAX_ORDER}, got {orders}")
     tallies = docs.select(text_of(text)).mapInArrow(lambda batches: _tally(batches, max(orders)), "event long, n long")
     events = materialize(tallies.groupBy("event").agg(F.sum("n").alias("n")))
+    streams = max(1, math.ceil(events.count() / events_per_stream))
     shuffled = events.repartitionById(streams, F.pmod(F.hash("event"), F.lit(streams)))
     counts = docs.sparkSession.sparkContext.broadcast(_count_bits(shuffled, orders, table_bits))
     in_random_order = shuffled.sortWithinPartitions(F.xxhash64("event"))
@@ -156,35 +157,43 @@ def _in_steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np
 
 
 def _count_bits(events: DataFrame, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
-    """The counters of all events. Each task fills its own copy, and the copies are added up page by page."""
-    size = len(orders) * 2 << table_bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size)
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(len(orders) * 2 << table_bits)
         for some, times in _in_steps(batches, EVENTS_PER_LOOKUP):
             np.add.at(counts, counter_cells(some, orders, table_bits).ravel(), np.tile(times.repeat(8), len(orders)))
-        for start in range(0, size, CELLS_PER_PAGE):
-            page = counts[start : start + CELLS_PER_PAGE].astype(np.float32)
-            yield pa.record_batch({"start": [start], "page": [page.tobytes()]})
-
-    def add_up(copies: pa.Table) -> pa.Table:
-        page = np.sum([np.frombuffer(copy, np.float32) for copy in copies["page"].to_pylist()], 0, np.float64)
-        return pa.table({"start": copies["start"][:1], "page": [page.astype(np.float32).tobytes()]})
+        return counts
 
-    schema = "start long, page binary"
-    pages = events.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema).collect()
-    return np.frombuffer(b"".join(page for _, page in sorted(pages)), np.float32)
+    return _sum_over_tasks(events, count)
 
 
 def _learn_online(streams: DataFrame, untrained: ContextModel) -> np.ndarray | None:
     """The mean of the parameters that one pass over each partition leaves; None if there are no events."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         mixer, seen = untrained.mixer(), 0
         for events, times in _in_steps(batches, EVENTS_PER_UPDATE):
             mixer.learn(events, times)
             seen += len(events)
-        yield pa.record_batch({"seen": [seen], "parameters": [mixer.parameters]})
+        return np.append(mixer.parameters, 1) * seen
+
+    weighted = _sum_over_tasks(streams, learn).astype(np.float64)
+    return weighted[:-1] / weighted[-1] if weighted[-1] else None
+
 
-    learned = streams.mapInArrow(learn, "seen long, parameters array<double>").where(F.col("seen") > 0).collect()
-    return np.average([row.parameters for row in learned], 0, [row.seen for row in learned]) if learned else None
+def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Add up one long vector per partition. The cluster does so page by page, and only the sum is collected."""
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = vector_of(batches)
+        for start in range(0, len(vector), CELLS_PER_PAGE):
+            page = vector[start : start + CELLS_PER_PAGE].astype(np.float32)
+            yield pa.record_batch({"start": [start], "page": [page.tobytes()]})
+
+    def add_up(key: tuple[pa.Scalar, ...], copies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buffers = (page.as_buffer() for batch in copies for page in batch["page"])
+        total = sum(np.frombuffer(buffer, np.float32).astype(np.float64) for buffer in buffers)
+        yield pa.record_batch({"start": [key[0]], "page": [total.astype(np.float32).tobytes()]})
+
+    schema = "start long, page binary"
+    summed = rows.mapInArrow(pages, schema).groupBy("start").applyInArrow(add_up, schema).collect()
+    return np.frombuffer(b"".join(page for _, page in sorted(summed)), np.float32)

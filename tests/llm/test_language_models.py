@@ -18,12 +18,12 @@ from tests.llm import made_up
 from tests.llm.made_up import AWKWARD_TEXTS, documents, prose
 
 TRAINING = [*(prose(seed, 300) for seed in range(200)), *AWKWARD_TEXTS * 2]
-ORDERS, TABLE_BITS = (1, 2, 3, 5), 18
+ORDERS, TABLE_BITS, EVENTS_PER_STREAM = (1, 2, 3, 5), 18, 40_000
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, TRAINING), ORDERS, TABLE_BITS, streams=2)
+    return fit_context_model(documents(spark, TRAINING), ORDERS, TABLE_BITS, EVENTS_PER_STREAM)
 
 
 def tokens(text):
@@ -76,7 +76,7 @@ def test_scores_are_the_sums_of_their_bytes_and_tell_prose_from_noise(spark, mod
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
-    again = fit_context_model(documents(spark, TRAINING[::-1]).repartition(3), ORDERS, TABLE_BITS, streams=2)
+    again = fit_context_model(documents(spark, TRAINING[::-1]).repartition(3), ORDERS, TABLE_BITS, EVENTS_PER_STREAM)
     assert np.array_equal(again.parameters, model.parameters)
 
 
