@@ -7,15 +7,13 @@ of a model, while a task that is run again gives exactly the same ids. Neither d
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meancross.llm.frames import unused_name, with_computed
 from meancross.llm.piece_model import PieceModel
 
-# The agenda keeps about 50 bytes per character, so small blocks stay within the processor's caches.
-CHARACTERS_PER_BLOCK = 1 << 17
-
 
 def encode_pieces(
     docs: DataFrame,
@@ -24,6 +22,7 @@ def encode_pieces(
     seed: int = 0,
     keys: tuple[str, ...] = ("doc_id",),
     text: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
     """Add `piece_ids`, the whole text's pieces, with each candidate merge skipped at the rate `dropout`.
 
@@ -32,17 +31,21 @@ def encode_pieces(
     sentencepiece library, which breaks ties between merges to the left, except that a U+2581 in the text is spelled
     in bytes so that it does not come back as a space. A null or empty text has no pieces, and an empty table gives
     no rows. The model file is read once and broadcast.
+
+    With `verify`, each block is decoded again at once, and `lossless` says whether that gave back the text.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout must be between 0 and 1, got {dropout}")
     tables = docs.sparkSession.sparkContext.broadcast(tuple(PieceModel.load(model_path)))
 
     def encode(texts: pa.Array, hashed: pa.Array) -> list[pa.Array]:
-        return [PieceModel(*tables.value).encode(texts, hashed.to_numpy().view(np.uint64), dropout)]
+        model = PieceModel(*tables.value)
+        ids = model.encode(texts, hashed.to_numpy().view(np.uint64), dropout)
+        return [ids, pc.equal(model.decode(ids), texts.fill_null(""))] if verify else [ids]
 
-    key = unused_name(docs, "dropout_key")
+    key, outputs = unused_name(docs, "dropout_key"), "piece_ids array<int>" + (", lossless boolean" if verify else "")
     keyed = docs.withColumn(key, F.xxhash64(F.lit(seed), *keys))
-    return with_computed(keyed, [text, key], "piece_ids array<int>", encode, CHARACTERS_PER_BLOCK).drop(key)
+    return with_computed(keyed, [text, key], outputs, encode).drop(key)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, piece_ids: str = "piece_ids") -> DataFrame:

@@ -18,7 +18,7 @@ from meancross.llm.frames import text_of
 from meancross.llm.mixing import Recipe, mix_sources
 from meancross.llm.near_duplicates import mark_near_duplicates
 from meancross.llm.neighbours import build_index, search
-from meancross.llm.pieces import decode_pieces, encode_pieces
+from meancross.llm.pieces import encode_pieces
 from meancross.llm.token_counts import count_tokens
 from meancross.llm.toxicity import THRESHOLD, Chain, fit_chain, score_toxicity
 from meancross.llm.unigrams import fit_unigrams, score_unigrams
@@ -128,10 +128,8 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids under merge-dropout, and whether they decode to exactly its text."""
-    model = vocabulary_path(PIECE_VOCABULARY)
-    restored = decode_pieces(encode_pieces(_texts(spark, data_dir), model), model)
-    lossless = (F.col("decoded") == text_of("text")).alias("lossless")
-    return restored.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), lossless)
+    encoded = encode_pieces(_texts(spark, data_dir), vocabulary_path(PIECE_VOCABULARY), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "lossless")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
