@@ -25,13 +25,15 @@ from meancross.llm.codebooks import Codebooks
 from meancross.llm.texts import offsets_of
 from meancross.scratch import materialize
 from meancross.series import require_positive
+from meancross.session import shuffle_partitions
 
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.98
 TRAINING_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 ENTRIES_PER_CELL = 8
 MAX_CENTROIDS = 1_024
-SHARD_ENTRIES = 8_192
+MIN_SHARD_ENTRIES, MAX_SHARD_ENTRIES = 256, 8_192
+SHARDS_PER_TASK = 2
 QUERIES_PER_BLOCK = 512
 FOUND_SCHEMA = "query_id long, id long, score double"
 
@@ -97,7 +99,6 @@ def search(
     index: MultiIndex,
     queries: DataFrame,
     k: int = 5,
-    shard_entries: int = SHARD_ENTRIES,
     queries_per_block: int = QUERIES_PER_BLOCK,
     vec_id: str = "vec_id",
     vector: str = "embedding",
@@ -108,7 +109,9 @@ def search(
     met `k` others, so it gets fewer only if the index has no more. Repeated rows count once, and rows that share
     only their id count as the nearest of them. Other columns are ignored.
     """
-    require_positive(k=k, shard_entries=shard_entries, queries_per_block=queries_per_block)
+    require_positive(k=k, queries_per_block=queries_per_block)
+    fair_share = int(index.cell_sizes.sum()) // (SHARDS_PER_TASK * shuffle_partitions(queries.sparkSession))
+    shard_entries = min(max(fair_share, MIN_SHARD_ENTRIES), MAX_SHARD_ENTRIES)
     codebooks, walks = index.codebooks, index.walks
     # Were the entries listed cell by cell, these would be each cell's first place. Shards are even runs of places.
     first_places = queries.sparkSession.sparkContext.broadcast(offsets_of(index.cell_sizes))

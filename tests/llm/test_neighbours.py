@@ -50,9 +50,9 @@ def test_clustered_vectors_need_few_cells_even_if_a_third_are_copies(spark):
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, training_rows=1_500)
     assert index.cell_sizes.sum() == len(vectors)
-    assert index.measured_recall >= 0.96
+    assert index.measured_recall >= 0.98
     assert index.walks < index.codebooks.cell_count / 10
-    found = search(index, table.where("vec_id % 25 = 0"), shard_entries=400, queries_per_block=16)
+    found = search(index, table.where("vec_id % 25 = 0"), queries_per_block=16)
     assert recall(found, vectors, range(0, 4_500, 25)) >= 0.9
 
 
