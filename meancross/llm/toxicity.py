@@ -44,7 +44,7 @@ class _Bags:
 
     @classmethod
     def of(cls, hash_lists: pa.Array) -> "_Bags":
-        encoded = hash_lists.flatten().dictionary_encode()
+        encoded = pc.dictionary_encode(hash_lists.flatten(), memory_pool=pa.system_memory_pool())
         owners = np.repeat(np.arange(len(hash_lists), dtype=np.int32), pc.list_value_length(hash_lists))
         return cls(encoded.dictionary.to_numpy().view(np.uint64), encoded.indices.to_numpy(), owners, len(hash_lists))
 
@@ -101,17 +101,12 @@ def fit_chain(
     labelled = labels.select(F.col(doc_id).alias("id"), marks.alias("marks"))
     sample = balanced_sample(labelled, F.array_max("marks") > 0, max_examples)
     texts = docs.select(F.col(doc_id).alias("id"), text_of(text).alias("text")).join(F.broadcast(sample), "id")
-    word_characters = _word_characters()
-    bagged = with_computed(texts, ["text"], "bag array<long>", lambda block: [_word_hashes(block, word_characters)])
-    outcomes = [F.max(F.col("marks")[place]).alias(f"outcome_{place}") for place in range(len(categories))]
-    examples = bagged.groupBy("bag").agg(*outcomes).orderBy(F.xxhash64("bag")).limit(max_examples).toArrow()
+    bags, outcomes = _examples(texts, len(categories), max_examples)
 
-    bags, fold = _Bags.of(examples["bag"].combine_chunks()), np.arange(examples.num_rows) % folds
-    chain, earlier = {}, np.empty((bags.count, 0))
-    for place, category in enumerate(categories):
-        outcome = examples[f"outcome_{place}"].fill_null(-1).to_numpy()
+    chain, earlier, fold = {}, np.empty((bags.count, 0)), np.arange(bags.count) % folds
+    for category, outcome in zip(categories, outcomes):
         chain[category] = _fit_link(bags, earlier, outcome > 0, outcome >= 0)
-        if place + 1 < len(categories):
+        if len(chain) < len(categories):
             earlier = np.column_stack([earlier, _out_of_fold(bags, earlier, outcome, fold)])
     return chain
 
@@ -144,6 +139,17 @@ def drop_toxic(
     return scored.where(F.col(f"`{prefix}{category}`") <= threshold).drop(*(prefix + name for name in chain))
 
 
+def _examples(texts: DataFrame, categories: int, limit: int) -> tuple[_Bags, list[np.ndarray]]:
+    """The distinct labelled texts in a repeatable random order, and their outcomes per category; -1 if unknown."""
+    word_characters = _word_characters()
+    bagged = with_computed(texts, ["text"], "bag array<long>", lambda block: [_word_hashes(block, word_characters)])
+    outcomes = [F.max(F.col("marks")[place]).alias(f"outcome_{place}") for place in range(categories)]
+    bags, *columns = bagged.groupBy("bag").agg(*outcomes).orderBy(F.xxhash64("bag")).limit(limit).toArrow().columns
+    # Copies, and memory that Arrow does not hold on to, let the collected table go before the fit begins.
+    copied = [column.fill_null(-1).to_numpy().copy() for column in columns]
+    return _Bags.of(bags.combine_chunks(pa.system_memory_pool())), copied
+
+
 def _word_characters() -> np.ndarray:
     """For every code point, whether it is a letter or a digit, packed in bits."""
     return np.packbits(np.char.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")))
