@@ -93,7 +93,7 @@ def test_unigram_scores_match_a_loop_when_most_words_are_joined(spark):
     total = counts.total() + 0.5 * (len(counts) + 1)
     texts = [prose(-1_000, 100_000), "never seen", *AWKWARD_TEXTS]
     docs, unigrams = made_up.with_clashing_columns(documents(spark, texts)), fit_unigrams(documents(spark, TRAINING))
-    rows = score_unigrams(docs.union(docs), unigrams, broadcast_words=10).toArrow().to_pylist()
+    rows = score_unigrams(docs.union(docs), unigrams, broadcast_words=15).toArrow().to_pylist()
     assert len(rows) == 2 * len(texts)
     for row in rows:
         seen = [counts[token] for token in tokens(texts[row["doc_id"]])]
