@@ -3,7 +3,7 @@
 A compressor of this kind reads one stream, bit after bit. Here its work is regrouped so that tasks can share it:
 
 1. Every training text is cut into events, a byte with its context, and equal events are counted across the corpus.
-2. The hashed bit counters are sums over those events, so they are exactly what one long stream would leave behind.
+2. The hashed bit counters are sums over those events: to single precision, what one long stream would leave behind.
 3. The gated weights and the adaptive map are learned online, predicting and then adapting, on shuffled
    streams of the events, as many as it takes to keep each short. The streams' parameters are averaged.
 4. Scoring leaves the model as it is, so a text's score depends neither on its neighbours nor on the partitioning.
@@ -28,8 +28,9 @@ from meancross.llm.mixer import MAX_ORDER, Counters, Mixer, counter_cells
 from meancross.llm.texts import as_lists, blocks, offsets_of, words
 from meancross.scratch import materialize
 
-ORDERS = (1, 2, 3, 4)
-TABLE_BITS = 20
+ORDERS = (1, 2, 3, 4, 5)
+MIN_TABLE_BITS, MAX_TABLE_BITS = 10, 22
+SLOTS_PER_EVENT = 16
 EVENTS_PER_STREAM = 1 << 19
 END_MARK = "\n"
 EVENTS_PER_TALLY = 1 << 21
@@ -55,20 +56,25 @@ class ContextModel:
 def fit_context_model(
     docs: DataFrame,
     orders: tuple[int, ...] = ORDERS,
-    table_bits: int = TABLE_BITS,
+    max_table_bits: int = MAX_TABLE_BITS,
     events_per_stream: int = EVENTS_PER_STREAM,
     text: str = "text",
 ) -> ContextModel:
     """Learn from every byte of every text; null counts as empty, and repeated rows count each time.
 
-    There is one predictor for each context length in `orders`. The model takes 8 * 2**`table_bits` bytes per order,
-    whatever the size of the corpus. An empty table gives a model that spends 8 bits on every byte.
+    There is one predictor for each context length in `orders`. Their tables grow with the corpus's distinct events
+    until the model takes 16 * 2**`max_table_bits` bytes, which bounds its broadcast; beyond that every bit is still
+    counted, but more contexts share a slot. An empty table gives a model that spends 8 bits on every byte.
     """
-    if not orders or not all(0 <= order <= MAX_ORDER for order in orders):
-        raise ValueError(f"orders must be from 0 to {MAX_ORDER}, got {orders}")
+    if not orders or list(orders) != sorted(set(orders).intersection(range(MAX_ORDER + 1))):
+        raise ValueError(f"orders must ascend within 0 to {MAX_ORDER}, got {orders}")
+    if max_table_bits < MIN_TABLE_BITS:
+        raise ValueError(f"max_table_bits must be at least {MIN_TABLE_BITS}, got {max_table_bits}")
     tallies = docs.select(text_of(text)).mapInArrow(lambda batches: _tally(batches, max(orders)), "event long, n long")
     events = materialize(tallies.groupBy("event").agg(F.sum("n").alias("n")))
-    streams = max(1, math.ceil(events.count() / events_per_stream))
+    distinct_events = events.count()
+    table_bits = min(max((SLOTS_PER_EVENT * distinct_events).bit_length(), MIN_TABLE_BITS), max_table_bits)
+    streams = max(1, math.ceil(distinct_events / events_per_stream))
     shuffled = events.repartitionById(streams, F.pmod(F.hash("event"), F.lit(streams)))
     counts = docs.sparkSession.sparkContext.broadcast(_count_bits(shuffled, orders, table_bits))
     in_random_order = shuffled.sortWithinPartitions(F.xxhash64("event"))
@@ -158,9 +164,10 @@ def _in_steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np
 
 def _count_bits(events: DataFrame, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(len(orders) * 2 << table_bits)
+        counts = np.zeros(4 << table_bits, np.float32)
         for some, times in _in_steps(batches, EVENTS_PER_LOOKUP):
-            np.add.at(counts, counter_cells(some, orders, table_bits).ravel(), np.tile(times.repeat(8), len(orders)))
+            per_cell = np.tile(times.astype(np.float32).repeat(8), len(orders))
+            np.add.at(counts, counter_cells(some, orders, table_bits).ravel(), per_cell)
         return counts
 
     return _sum_over_tasks(events, count)

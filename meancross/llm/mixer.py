@@ -16,7 +16,7 @@ from meancross.llm.hashing import GOLDEN, scramble
 from meancross.llm.logistic import logistic
 
 MAX_ORDER = 6
-PRIOR_COUNT = 0.4
+PRIOR_COUNT = 0.1
 WELL_KNOWN_COUNT = 16
 # The adaptive map has a knot at every whole number of log odds up to this size.
 MAP_REACH = 12
@@ -26,11 +26,19 @@ BIT_PLACES = np.arange(8)
 
 
 class Counters(NamedTuple):
-    """For each of the context `orders`, a hashed table of how often a zero and a one followed."""
+    """For each of the ascending context `orders`, a hashed table of how often a zero and a one followed.
+
+    Shorter contexts are fewer, so each table is half as large as the next. One of n slots begins at slot n.
+    """
 
     orders: tuple[int, ...]
     counts: np.ndarray
 
+    @property
+    def table_bits(self) -> int:
+        """The bits of a slot number in the largest table."""
+        return len(self.counts).bit_length() - 3
+
 
 class _Bits(NamedTuple):
     """What is known about each bit of some events before mixing, and its `value`."""
@@ -46,9 +54,10 @@ def counter_cells(events: np.ndarray, orders: tuple[int, ...], table_bits: int)
     value, byte_so_far = _split_bits(events)
     cells = np.empty((len(orders), value.size), np.int64)
     for table, order in enumerate(orders):
+        bits = table_bits - (len(orders) - 1 - table)
         context = scramble((events.view(np.uint64) >> 8 & (1 << 8 * order) - 1) + GOLDEN)
-        slots = (np.repeat(context, 8) + byte_so_far.view(np.uint64) * GOLDEN) >> 64 - table_bits
-        cells[table] = ((table << table_bits) + slots.view(np.int64)) * 2 + value
+        slots = (np.repeat(context, 8) + byte_so_far.view(np.uint64) * GOLDEN) >> 64 - bits
+        cells[table] = ((1 << bits) + slots.view(np.int64)) * 2 + value
     return cells
 
 
@@ -57,7 +66,7 @@ class Mixer:
 
     def __init__(self, counters: Counters, parameters: np.ndarray | None = None):
         self._orders, self._counts = counters
-        self._table_bits = (len(self._counts) // len(self._orders)).bit_length() - 2
+        self._table_bits = counters.table_bits
         inputs = len(self._orders)
         weights = inputs * len(BIT_PLACES) * (inputs + 1) ** 2
         untrained = np.append(np.full(weights, 1 / inputs), np.zeros(256 * MAP_KNOTS))

@@ -80,9 +80,25 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert np.array_equal(again.parameters, model.parameters)
 
 
+def test_the_tables_grow_with_the_corpus_up_to_their_bound(spark, model):
+    small = fit_context_model(documents(spark, TRAINING[:1]), ORDERS, TABLE_BITS)
+    assert small.counts.value.nbytes < model.counts.value.nbytes == 16 * 2**TABLE_BITS
+
+
+def test_no_two_orders_share_a_counter():
+    cells = counter_cells(text_events(pa.array(TRAINING[:20]), max(ORDERS))[0], ORDERS, TABLE_BITS)
+    assert all(cells.max(axis=1)[:-1] // 2 < cells.min(axis=1)[1:] // 2)
+
+
+@pytest.mark.parametrize("settings", [{"orders": ()}, {"orders": (2, 1)}, {"orders": (1, 7)}, {"max_table_bits": 3}])
+def test_senseless_settings_are_refused(spark, settings):
+    with pytest.raises(ValueError, match=next(iter(settings))):
+        fit_context_model(documents(spark, []), **settings)
+
+
 def test_models_of_an_empty_table_know_nothing(spark):
     nothing, one = documents(spark, []), documents(spark, ["a b"])
-    mixing, unigrams = fit_context_model(nothing, table_bits=10), fit_unigrams(nothing)
+    mixing, unigrams = fit_context_model(nothing), fit_unigrams(nothing)
     assert score_texts(one, mixing).first().bits_per_byte == pytest.approx(8)
     assert tuple(score_unigrams(one, unigrams).first()) == pytest.approx((0, 3, 0, 0))
     assert score_texts(nothing, mixing).isEmpty() and score_unigrams(nothing, unigrams).isEmpty()
