@@ -31,9 +31,8 @@ def mark_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     to any other. Repeated rows each count in `group_size` and get the same answer. Other columns are ignored, and
     an empty table gives no rows.
     """
-    digests = materialize(docs.select(F.col(doc_id).alias("id"), text_digest(text).alias("text_sha256")))
     digest = F.col("text_sha256")
-    suspects, unique = BloomFilter.of(digests, digest, min_times=2).split(digests, digest)
+    suspects, unique = _sift(docs.select(F.col(doc_id).alias("id"), text_digest(text).alias("text_sha256")), digest)
     groups = suspects.groupBy(digest).agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     # Stored groups make a plain join, in which Spark can split the rows of a much-copied text among tasks.
     compared = suspects.join(materialize(groups), "text_sha256")
@@ -48,8 +47,24 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     A null id loses to any other, and of rows that tie in id and text one stays. An empty table gives no rows.
     """
     digest = text_digest(text)
-    repeated = BloomFilter.of(materialize(docs.select(digest.alias("digest"))), F.col("digest"), min_times=2)
-    suspects, unique = repeated.split(docs, digest)
+    suspects, unique = repeated_texts(docs, text).split(docs, digest)
     rank = F.struct(F.isnull(doc_id), F.col(doc_id))
     firsts = suspects.select(digest.alias("digest"), rank.alias("rank"), F.struct("*").alias("row"))
     return unique.union(firsts.groupBy("digest").agg(F.min_by("row", "rank").alias("row")).select("row.*"))
+
+
+def repeated_texts(docs: DataFrame, text: str = "text") -> BloomFilter:
+    """A filter of the digests that several rows have, sized by their number and not by the corpus.
+
+    Whole rows are probed against it, so it matters that it still fits a broadcast where the filter of all digests,
+    which only digests are probed against, no longer does.
+    """
+    digest = F.col("digest")
+    suspects, _ = _sift(docs.select(text_digest(text).alias("digest")), digest)
+    return BloomFilter.of(materialize(suspects.groupBy(digest).count().where(F.col("count") > 1)), digest)
+
+
+def _sift(digests: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:
+    """Both passes over narrow rows: those whose digest may be repeated, and those whose digest is certainly not."""
+    stored = materialize(digests)
+    return BloomFilter.of(stored, digest, min_times=2).split(stored, digest)
