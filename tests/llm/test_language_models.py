@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -126,3 +127,9 @@ def test_query_matches_its_sql_and_compresses_held_out_documents(spark, sample_d
         expected = pa.table(connection.sql(queries.UNIGRAM_SCORES_SQL))
     assert_same(scores.select(expected.column_names), expected)
     assert np.median(scores.filter(scores["held_out"])["bits_per_byte"]) < 2.6
+
+
+def test_with_enough_text_mixing_beats_the_unigrams_on_held_out_documents(spark, sample_dir):
+    scores = queries.language_model_scores(spark, str(Path(sample_dir).with_name("sf0.1"))).where("held_out")
+    mixed, unigram = scores.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+    assert unigram < mixed < 0
