@@ -5,6 +5,7 @@ what follows that up to a `?`, `#` or the end. Both are empty for a URL that is
 """
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meancross.llm.frames import balanced_sample, text_of, with_computed
+from meancross.llm.frames import balanced_sample, broadcast_if_small, text_of, unused_name, with_computed
 from meancross.llm.hashing import GOLDEN, scramble
 from meancross.llm.logistic import SparseRows, fit_logistic, logistic
 from meancross.llm.texts import Characters
@@ -26,6 +27,7 @@ FEATURE_BITS = 18
 MAX_EXAMPLES = 4_000
 PENALTY = 0.02
 URL_BYTES_PER_BLOCK = 1 << 18
+RANKED_RULE = pa.struct({"rank": pa.int64(), "path": pa.string(), "name": pa.string(), "verdict": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,6 @@ class Rule:
         """The rule as host and path in one."""
         return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule covers a URL."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -94,11 +92,30 @@ def judge_urls(
 
     split = rows.withColumns(host_and_path(url))
     scored = with_computed(split, [url, "host", "path"], "p_block double", score, URL_BYTES_PER_BLOCK)
-    ordered = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in sorted(rules, key=lambda r: -len(r.name))]
-    by_model = F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW)
-    name = F.coalesce(*(F.when(fits, rule.name) for fits, rule in ordered), F.lit(None).cast("string"))
-    verdict = F.coalesce(*(F.when(fits, rule.verdict) for fits, rule in ordered), by_model)
-    return scored.withColumns({"rule": name, "verdict": verdict})
+    best, by_model = unused_name(rows, "best_rule"), F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW)
+    decided = {"rule": F.col(best)["name"], "verdict": F.coalesce(F.col(best)["verdict"], by_model)}
+    return _with_best_rule(scored, rules, best).withColumns(decided).drop(best)
+
+
+def _with_best_rule(rows: DataFrame, rules: Sequence[Rule], best: str) -> DataFrame:
+    """Add the longest rule that fits each `host` and `path` as `best`; null if none does.
+
+    A host's last labels are looked up once for each number of labels that the rules' hosts have, so neither the plan
+    nor the work per row grows with the number of listed hosts.
+    """
+    by_host = defaultdict(list)
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.name))):
+        by_host[rule.host].append((rank, rule.path, rule.name, rule.verdict))
+    key, listed = unused_name(rows, "rule_host"), unused_name(rows, "host_rules")
+    table = {key: pa.array(list(by_host), pa.string()), listed: pa.array(list(by_host.values()), pa.list_(RANKED_RULE))}
+    lookup = broadcast_if_small(rows.sparkSession.createDataFrame(pa.table(table)))
+
+    first_fitting = F.get(F.filter(listed, lambda rule: F.col("path").startswith(rule["path"])), 0)
+    rows = rows.withColumn(best, F.lit(None).cast(lookup.schema[listed].dataType.elementType))
+    for labels in sorted({host.count(".") + 1 for host in by_host}):
+        joined = rows.join(lookup, F.substring_index("host", ".", -labels) == F.col(key), "left")
+        rows = joined.withColumn(best, F.least(best, first_fitting)).drop(key, listed)
+    return rows
 
 
 def _features(hosts: pa.Array, paths: pa.Array) -> SparseRows:

@@ -125,6 +125,21 @@ def test_the_longest_rule_that_fits_overrules_the_model(spark, url_model):
     made_up.assert_clashing_columns_intact(rows)
 
 
+def test_a_long_block_list_is_looked_up_without_a_shuffle(spark, url_model, capsys):
+    rules = [Rule(BLOCK, f"site{number}.test") for number in range(20_000)]
+    rules += [Rule(ALLOW, "site7.test"), Rule(ALLOW, "a.site8.test"), Rule(BLOCK, "site8.test", "/ab")]
+    cases = {
+        "http://www.site19999.test/a": ("site19999.test/", BLOCK),
+        "http://site7.test/": ("site7.test/", BLOCK),
+        "http://b.a.site8.test/ab": ("a.site8.test/", ALLOW),
+        "http://ba.site8.test/ab": ("site8.test/ab", BLOCK),
+    }
+    judged = judge_urls(frame(spark, [(url,) for url in cases], "url string"), url_model, rules)
+    judged.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert {row.url: (row.rule, row.verdict) for row in judged.collect()} == cases
+
+
 def test_without_labels_every_url_is_allowed_and_an_empty_table_gives_no_rows(spark):
     nothing = frame(spark, [], "url string, blocked int")
     untaught = fit_url_model(nothing)
