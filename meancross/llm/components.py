@@ -7,28 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meancross.llm.hashing import scramble
 from meancross.scratch import materialize
+from meancross.series import require_positive
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_BLOCK = 10_000
 
 
-def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: int = 0) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """For every `node` that a link (`a`, `b`) joins to another, `component`: the smallest node it can reach.
 
-    Each pass contracts random stars, which removes a steady share of the nodes even from one long chain and
-    gathers no neighbourhood anywhere. The passes end when what remains is at most `links_per_task` links.
+    Each pass contracts random stars, which removes a steady share of the nodes even from one long chain, until no
+    link is left. A task holds at most `links_per_block` links at a time, however many one node has. Repeated links
+    count once, and those with a null end or with equal ends are ignored.
     """
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-    if links.count() <= links_per_task:
-        return materialize(links.repartition(1).mapInArrow(_label_remainder, "node long, component long"))
-
-    stars = materialize(_stars(links, seed))
-    for end in "ab":
-        links = links.join(stars.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("star", end)
-    merged = smallest_reachable(links, links_per_task, seed + 1).withColumnRenamed("node", "star")
-    component = F.coalesce("component", "star").alias("component")
-    return materialize(stars.join(merged, "star", "left").select("node", component))
+    require_positive(links_per_block=links_per_block)
+    centres = _centres(materialize(links.where(F.col("a") != F.col("b")).select("a", "b")), links_per_block, seed=0)
+    names = materialize(centres.groupBy("centre").agg(F.min("node").alias("component")))
+    return materialize(centres.join(names, "centre").select("node", "component"))
 
 
 def least_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,20 +39,32 @@ def least_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _stars(links: DataFrame, seed: int) -> DataFrame:
-    """Send each node to whichever of itself and its neighbours draws least, and name each star by its least node."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("centre")) for end in "ab"]
-    centres = materialize(
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("winner"))
-        .groupBy("node")
-        .agg(F.min("winner")["centre"].alias("centre"))
-    )
-    names = materialize(centres.groupBy("centre").agg(F.min("node").alias("star")))
-    return centres.join(names, "centre").select("node", "star")
+def _centres(links: DataFrame, links_per_block: int, seed: int) -> DataFrame:
+    """For every `node` of some stored links, a `centre` that it shares with just the nodes of its component."""
+    stars = materialize(_stars(links, links_per_block, seed))
+    for end in "ab":
+        links = links.join(stars.toDF(end, "star"), end).drop(end).withColumnRenamed("star", end)
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    between_stars = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    if between_stars.isEmpty():
+        return stars
+    merged = _centres(between_stars, links_per_block, seed + 1).toDF("star", "centre")
+    joined = stars.toDF("node", "star").join(merged, "star", "left")
+    return materialize(joined.select("node", F.coalesce("centre", "star").alias("centre")))
+
+
+def _stars(links: DataFrame, links_per_block: int, seed: int) -> DataFrame:
+    """Send each `node` to the `centre` that draws least among those it reaches within any one block of links."""
 
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, links_per_block):
+                block = batch.slice(start, links_per_block)
+                ends = np.concatenate([block["a"], block["b"]])
+                drawn = scramble(ends.view(np.uint64) + scramble(seed)).view(np.int64)
+                draws, firsts, ranks = np.unique(drawn, return_index=True, return_inverse=True)
+                nodes, least = ends[firsts], least_labels(len(draws), *np.split(ranks, 2))
+                yield pa.record_batch({"node": nodes, "centre": nodes[least], "draw": draws[least]})
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["a"], batch["b"]]).ravel() for batch in batches]
-    if pairs:
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[least_labels(len(nodes), ends[::2], ends[1::2])]})
+    offers = links.mapInArrow(winners, "node long, centre long, draw long")
+    return offers.groupBy("node").agg(F.min_by("centre", "draw").alias("centre"))

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,8 +60,21 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
+def least_drawn(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
+    """The at most `max_rows` rows whose `draw`, a 64-bit hash, is least, in that order. Ties go by the columns.
+
+    A top-k alone would send `max_rows` from every partition to one task. So the draws are first counted by their
+    power of two, and only the fewest powers that hold enough rows, at most about twice as many, go on to it.
+    """
+    power = F.floor(F.log2(draw + 2.0**63 + 1))
+    counts = sorted(rows.groupBy(power).count().collect())
+    rows_so_far = accumulate(count for _, count in counts)
+    enough = [level for (level, _), total in zip(counts, rows_so_far) if total >= max_rows]
+    return rows.where(power <= min(enough, default=64)).orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def balanced_sample(rows: DataFrame, flagged: Column, max_rows: int) -> DataFrame:
     """At most `max_rows` rows, half of them for the flagged and half for the rest, chosen by a hash of each row."""
-    order = F.xxhash64(*rows.columns), *rows.columns
-    positive, negative = (rows.where(side).orderBy(*order).limit(max_rows // 2) for side in (flagged, ~flagged))
+    draw = F.xxhash64(*rows.columns)
+    positive, negative = (least_drawn(rows.where(side), draw, max_rows // 2) for side in (flagged, ~flagged))
     return positive.unionByName(negative)

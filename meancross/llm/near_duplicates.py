@@ -156,5 +156,6 @@ def _links(members: DataFrame, tiles: Column, texts: DataFrame, forest: Forest,
         roots = ids[least_labels(len(ids), *sets.similar_pairs(threshold))]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
 
-    placed = members.join(texts, "id").select("anchor", F.explode(tiles).alias("tile"), "id", "text")
+    # A row may be repeated any number of times, and all its repeats would land in the same tiles.
+    placed = members.join(texts.distinct(), "id").select("anchor", F.explode(tiles).alias("tile"), "id", "text")
     return placed.groupBy("anchor", "tile").applyInArrow(compare, "a long, b long")

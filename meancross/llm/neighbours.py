@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meancross.llm.codebooks import Codebooks
+from meancross.llm.frames import least_drawn
 from meancross.llm.texts import offsets_of
 from meancross.scratch import materialize
 from meancross.series import require_positive
@@ -77,7 +78,7 @@ def build_index(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = usable.where(F.size("vector") == dimension)
-    sample = rows.orderBy(F.xxhash64("id"), "vector").limit(training_rows).toArrow()
+    sample = least_drawn(rows, F.xxhash64("id"), training_rows).toArrow()
     centroids = min(max(1, math.isqrt(total // ENTRIES_PER_CELL)), MAX_CENTROIDS)
     codebooks = Codebooks.fit(_unit_rows(sample["vector"]) if total else np.ones((1, 1)), centroids)
 

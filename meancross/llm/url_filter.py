@@ -19,6 +19,7 @@ from meancross.llm.frames import balanced_sample, broadcast_if_small, text_of, u
 from meancross.llm.hashing import GOLDEN, scramble
 from meancross.llm.logistic import SparseRows, fit_logistic, logistic
 from meancross.llm.texts import Characters
+from meancross.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -71,7 +72,7 @@ def fit_url_model(
     are ignored. A table with no blocked URL, such as an empty one, gives a model that allows everything.
     """
     rows = labelled.select(*host_and_path(url).values(), F.col(blocked).cast("boolean")).toDF("host", "path", "blocked")
-    sample = balanced_sample(rows.distinct(), F.col("blocked"), max_examples).toArrow()
+    sample = balanced_sample(materialize(rows.distinct()), F.col("blocked"), max_examples).toArrow()
     hosts, paths, outcomes = (column.combine_chunks() for column in sample.columns)
     return UrlModel(*fit_logistic(_features(hosts, paths), outcomes.to_numpy(zero_copy_only=False), PENALTY))
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meancross.llm import queries
 from meancross.llm.chosen_paths import Forest
@@ -64,6 +65,13 @@ def test_a_crowd_of_near_copies_larger_than_any_leaf_loses_no_link(spark):
     assert_rows(mark_near_duplicates(documents(spark, texts), Forest(threshold=0.85, leaf_size=32)), expected)
 
 
+def test_a_row_with_very_many_repeats_is_compared_once(spark):
+    text, repeats = prose(0, 60), 100_000
+    repeated = spark.range(repeats).select(F.lit(5).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    marks = mark_near_duplicates(repeated.union(frame(spark, [(2, f"{text} more"), (1, prose(1, 60))], DOCS)))
+    assert_rows(marks.groupBy("doc_id", "component_id").count(), [(1, 1, 1), (2, 2, 1), (5, 2, repeats)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 200)
     rows = [(7, edited(text, 0, 1)), (3, text), (3, text), (9, prose(1, 200)), (None, text), (1, None), (2, None)]
@@ -96,9 +104,11 @@ def test_more_recall_takes_more_trees_and_senseless_settings_are_refused():
         Forest(recall=1)
 
 
-def test_components_of_a_graph_that_is_too_large_for_one_task(spark):
+@pytest.mark.parametrize("links_per_block", [1, 100])
+def test_components_of_a_graph_that_is_too_large_for_one_task(spark, links_per_block):
     nodes = random.Random(0).sample(range(1_000, 2_000), 200)
     links = [*zip(nodes, nodes[1:]), *((99, spoke) for spoke in range(10, 100)), (-5, 2**62)]
+    links += [(2**62, -5), (7, 7), (8, None)]
     expected = [(node, min(nodes)) for node in nodes] + [(node, 10) for node in range(10, 100)]
-    found = smallest_reachable(frame(spark, links, "a long, b long"), links_per_task=100)
+    found = smallest_reachable(frame(spark, links, "a long, b long"), links_per_block)
     assert_rows(found, [*expected, (-5, -5), (2**62, -5)])
