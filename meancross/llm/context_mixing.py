@@ -3,10 +3,13 @@
 A compressor of this kind reads one stream, bit after bit. Here its work is regrouped so that tasks can share it:
 
 1. Every training text is cut into events, a byte with its context, and equal events are counted across the corpus.
-2. The hashed bit counters are sums over those events: to single precision, what one long stream would leave behind.
+2. That table is the model's memory, and may have any size. The bit counters are exact sums over it. A context that
+   very many distinct events share is *crowded*, and its sums are broadcast. An event's *home* is its shortest context
+   that is not crowded, so a task that holds whole homes can add up all the other counters that their events need.
 3. The gated weights and the adaptive map are learned online, predicting and then adapting, on shuffled
-   streams of the events, as many as it takes to keep each short. The streams' parameters are averaged.
+   streams of whole homes, as many as it takes to keep each short. The streams' parameters are averaged.
 4. Scoring leaves the model as it is, so a text's score depends neither on its neighbours nor on the partitioning.
+   Each distinct event is priced at its home. The costs of the commonest are broadcast, and the others are joined.
 
 The modelled form of a text is its words, with A-Z in lower case and one space between them, and then an end mark.
 """
@@ -19,82 +22,99 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meancross.llm.frames import text_of, with_computed
-from meancross.llm.hashing import GOLDEN
-from meancross.llm.mixer import MAX_ORDER, Counters, Mixer, counter_cells
+from meancross.llm.frames import most_frequent, text_of, unused_name, with_computed
+from meancross.llm.hashing import ABSENT, HashTable
+from meancross.llm.mixer import MAX_ORDER, ORDER_SHIFT, Counters, Mixer, grams_of
 from meancross.llm.texts import as_lists, blocks, offsets_of, words
 from meancross.scratch import materialize
+from meancross.session import shuffle_partitions
 
 ORDERS = (1, 2, 3, 4, 5)
-MIN_TABLE_BITS, MAX_TABLE_BITS = 10, 22
-SLOTS_PER_EVENT = 16
 EVENTS_PER_STREAM = 1 << 19
+# A context is crowded if a stream has no room for this many of its size.
+HOMES_PER_STREAM = 32
+BROADCAST_EVENTS = 1 << 20
 END_MARK = "\n"
 EVENTS_PER_TALLY = 1 << 21
 EVENTS_PER_LOOKUP = 1 << 13
 EVENTS_PER_UPDATE = 256
 CELLS_PER_PAGE = 1 << 15
-MEMO_BITS = 21
+# Costs are whole numbers of these units, so that their sum is the same in any order.
+UNITS_PER_BIT = 1 << 24
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """A trained model: its context `orders`, the broadcast `counts` and the mixer's `parameters`."""
+    """Context `orders`, the stored `events` (event, n), the `crowded` contexts' counters and the mixer's parameters."""
 
     orders: tuple[int, ...]
-    counts: Broadcast
-    parameters: np.ndarray | None = None
-
-    def mixer(self) -> Mixer:
-        """The model as something to compute with."""
-        return Mixer(Counters(self.orders, self.counts.value), self.parameters)
+    events: DataFrame
+    crowded: Broadcast
+    streams: int
+    parameters: np.ndarray | None
 
 
 def fit_context_model(
-    docs: DataFrame,
-    orders: tuple[int, ...] = ORDERS,
-    max_table_bits: int = MAX_TABLE_BITS,
-    events_per_stream: int = EVENTS_PER_STREAM,
-    text: str = "text",
+    docs: DataFrame, orders: tuple[int, ...] = ORDERS, *, events_per_stream: int = EVENTS_PER_STREAM, text: str = "text"
 ) -> ContextModel:
     """Learn from every byte of every text; null counts as empty, and repeated rows count each time.
 
-    There is one predictor for each context length in `orders`. Their tables grow with the corpus's distinct events
-    until the model takes 16 * 2**`max_table_bits` bytes, which bounds its broadcast; beyond that every bit is still
-    counted, but more contexts share a slot. An empty table gives a model that spends 8 bits on every byte.
+    There is one predictor for each context length in `orders`. Every context has counts of its own, however large
+    the corpus. An empty table gives a model that spends 8 bits on every byte.
     """
     if not orders or list(orders) != sorted(set(orders).intersection(range(MAX_ORDER + 1))):
         raise ValueError(f"orders must ascend within 0 to {MAX_ORDER}, got {orders}")
-    if max_table_bits < MIN_TABLE_BITS:
-        raise ValueError(f"max_table_bits must be at least {MIN_TABLE_BITS}, got {max_table_bits}")
+    if events_per_stream < HOMES_PER_STREAM:
+        raise ValueError(f"events_per_stream must be at least {HOMES_PER_STREAM}, got {events_per_stream}")
     tallies = docs.select(text_of(text)).mapInArrow(lambda batches: _tally(batches, max(orders)), "event long, n long")
     events = materialize(tallies.groupBy("event").agg(F.sum("n").alias("n")))
-    distinct_events = events.count()
-    table_bits = min(max((SLOTS_PER_EVENT * distinct_events).bit_length(), MIN_TABLE_BITS), max_table_bits)
-    streams = max(1, math.ceil(distinct_events / events_per_stream))
-    shuffled = events.repartitionById(streams, F.pmod(F.hash("event"), F.lit(streams)))
-    counts = docs.sparkSession.sparkContext.broadcast(_count_bits(shuffled, orders, table_bits))
-    in_random_order = shuffled.sortWithinPartitions(F.xxhash64("event"))
-    return ContextModel(orders, counts, _learn_online(in_random_order, ContextModel(orders, counts)))
+    streams = max(1, math.ceil(events.count() / events_per_stream))
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded(events, orders, events_per_stream // HOMES_PER_STREAM))
+    shuffled = _with_homes(events, crowded).repartitionById(streams, F.pmod(F.hash("home"), F.lit(streams)))
+    in_random_order = shuffled.drop("home").sortWithinPartitions(F.xxhash64("event"))
+    return ContextModel(orders, events, crowded, streams, _learn_online(in_random_order, crowded))
 
 
-def score_texts(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    model: ContextModel,
+    text: str = "text",
+    broadcast_events: int = BROADCAST_EVENTS,
+    keep_text: bool = True,
+) -> DataFrame:
     """Add `total_bits`, the cost of the whole text with its end mark, and `bits_per_byte`.
 
-    A text that is null, empty or only white space is just the end mark. Equal texts get equal scores, and an empty
-    table gives no rows.
+    A text that is null, empty or only white space is just the end mark. Equal texts get equal scores, whatever the
+    number of `broadcast_events`, and an empty table gives no rows. The rows are stored on the way, so a caller that
+    is done with the texts saves space by turning off `keep_text`.
     """
-    memo = _CostMemo(model)
-
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        events, lengths = text_events(texts, max(model.orders))
-        total = np.add.reduceat(memo.costs(events), offsets_of(lengths)[:-1], dtype=np.float64)
-        return [total, total / lengths]
-
-    return with_computed(docs, [text], "total_bits double, bits_per_byte double", score)
+    commonest = _priced(most_frequent(model.events, broadcast_events), model).toArrow()
+    index = HashTable.of(commonest["event"].to_numpy().view(np.uint64), np.arange(len(commonest)))
+    common = docs.sparkSession.sparkContext.broadcast((index, np.append(commonest["cost"].to_numpy(), 0)))
+    order = max(model.orders)
+
+    def look_up(texts: pa.Array) -> list[pa.Array]:
+        (events, lengths), (common_events, costs) = text_events(texts, order), common.value
+        places, bounds = common_events.get(events.view(np.uint64)), offsets_of(lengths)
+        missed = np.flatnonzero(places == ABSENT)
+        rare = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), events[missed])
+        # An absent event reads the zero that ends the costs.
+        fields = [lengths, np.add.reduceat(costs[places], bounds[:-1]), rare]
+        return [pa.StructArray.from_arrays(fields, ["length", "cost", "rare"])]
+
+    row, head, tail = (unused_name(docs, name) for name in ("row_no", "common_events", "rare_events"))
+    looked_up = with_computed(docs, [text], f"{head} struct<length: long, cost: long, rare: array<long>>", look_up)
+    kept = looked_up if keep_text else looked_up.drop(text)
+    numbered = materialize(kept.withColumn(row, F.monotonically_increasing_id()))
+    rare = numbered.select(row, F.explode(F.col(head)["rare"]).alias("event"))
+    prices = _priced(rare.select("event").distinct(), model)
+    rare_costs = rare.join(prices.hint("merge"), "event").groupBy(row).agg(F.sum("cost").alias(tail))
+    total = (F.col(head)["cost"] + F.zeroifnull(tail)) / UNITS_PER_BIT
+    scores = {"total_bits": total, "bits_per_byte": total / F.col(head)["length"]}
+    return numbered.join(rare_costs, row, "left").withColumns(scores).drop(row, head, tail)
 
 
 def text_events(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,30 +128,66 @@ def text_events(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(last_eight_bytes & (1 << 8 * (order + 1)) - 1, of_padding), lengths
 
 
-class _CostMemo:
-    """The costs of the events that a task met last. Most events recur, and mixing is the expensive part."""
+def _crowded(events: DataFrame, orders: tuple[int, ...], home_size: int) -> Counters:
+    """The counters of the contexts, short of the longest order, that more than `home_size` distinct events share."""
+
+    def gram(order: int) -> Column:
+        return F.col("event").bitwiseAND((1 << 8 * (order + 1)) - 1).bitwiseOR(order << ORDER_SHIFT)
+
+    grams = events.select(F.explode(F.array(*map(gram, orders[:-1])).cast("array<long>")).alias("gram"), "n")
+    grams = grams.withColumn("context", F.shiftright("gram", 8))
+    contexts = grams.groupBy("context").count().where(F.col("count") > home_size)
+    sums = grams.join(F.broadcast(contexts), "context", "semi").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    return Counters.of(orders, sums["gram"].to_numpy(), sums["n"].to_numpy())
+
+
+def _is_crowded(grams: np.ndarray, crowded: Counters) -> np.ndarray:
+    found = pc.is_in(grams.ravel() >> 8, pc.unique(crowded.grams >> 8))
+    return found.to_numpy(zero_copy_only=False).reshape(grams.shape)
+
 
-    def __init__(self, model: ContextModel):
-        self._model, self._mixer = model, None
+def _with_homes(events: DataFrame, crowded: Broadcast) -> DataFrame:
+    def add_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = grams_of(batch["event"].to_numpy(), crowded.value.orders)
+            shortest = _is_crowded(grams, crowded.value).argmin(axis=0)
+            yield batch.append_column("home", pa.array(np.choose(shortest, grams) >> 8))
 
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        if self._mixer is None:
-            self._mixer = self._model.mixer()
-            self._events, self._costs = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, np.float32)
-        slots = self._slots(events)
-        costs, missed = self._costs[slots], np.flatnonzero(self._events[slots] != events)
-        if len(missed):
-            new, places = np.unique(events[missed], return_inverse=True)
-            parts = np.array_split(new, math.ceil(len(new) / EVENTS_PER_LOOKUP))
-            new_costs = np.concatenate([self._mixer.costs(part) for part in parts])
-            costs[missed] = new_costs[places]
-            new_slots, winners = np.unique(self._slots(new), return_index=True)
-            self._events[new_slots], self._costs[new_slots] = new[winners], new_costs[winners]
-        return costs
+    return events.mapInArrow(add_homes, "event long, n long, home long")
 
-    @staticmethod
-    def _slots(events: np.ndarray) -> np.ndarray:
-        return (events.view(np.uint64) * GOLDEN >> 64 - MEMO_BITS).view(np.int64)
+
+def _gathered(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
+    return [pa.chunked_array([batch[name] for batch in batches], pa.int64()).to_numpy() for name in ("event", "n")]
+
+
+def _counters_at_home(events: np.ndarray, times: np.ndarray, crowded: Counters) -> Counters:
+    """Counters that are exact for any event of the homes whose training `events` are given."""
+    grams = grams_of(events, crowded.orders)
+    own = ~_is_crowded(grams, crowded)
+    grams = np.append(crowded.grams, grams[own])
+    times = np.append(np.diff(crowded.totals), np.broadcast_to(times, own.shape)[own])
+    return Counters.of(crowded.orders, grams, times)
+
+
+def _priced(asked: DataFrame, model: ContextModel) -> DataFrame:
+    """Each `event` asked for, and its `cost`. A task holds its homes' training events, and the asked ones stream by."""
+    crowded, parameters = model.crowded, model.parameters
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        training, mixer = [], None
+        for batch in batches:
+            first_asked = len(batch) - batch["n"].null_count
+            if first_asked:
+                training.append(batch.slice(0, first_asked))
+            for start in range(first_asked, len(batch), EVENTS_PER_LOOKUP):
+                mixer = mixer or Mixer(_counters_at_home(*_gathered(training), crowded.value), parameters)
+                events = batch["event"].slice(start, EVENTS_PER_LOOKUP)
+                costs = np.rint(mixer.costs(events.to_numpy()) * UNITS_PER_BIT).astype(np.int64)
+                yield pa.record_batch({"event": events, "cost": costs})
+
+    both = _with_homes(model.events.unionByName(asked.select("event"), allowMissingColumns=True), crowded)
+    at_home = both.repartition(max(model.streams, shuffle_partitions(asked.sparkSession)), "home").drop("home")
+    return at_home.sortWithinPartitions(F.isnull("n")).mapInArrow(price, "event long, cost long")
 
 
 def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -155,33 +211,15 @@ def _merged(tallies: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"event": events[order[starts]], "n": np.add.reduceat(times[order], starts)})
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        events, times = batch["event"].to_numpy(), batch["n"].to_numpy().astype(np.float64)
-        for start in range(0, batch.num_rows, size):
-            yield events[start : start + size], times[start : start + size]
-
-
-def _count_bits(events: DataFrame, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(4 << table_bits, np.float32)
-        for some, times in _in_steps(batches, EVENTS_PER_LOOKUP):
-            per_cell = np.tile(times.astype(np.float32).repeat(8), len(orders))
-            np.add.at(counts, counter_cells(some, orders, table_bits).ravel(), per_cell)
-        return counts
-
-    return _sum_over_tasks(events, count)
-
-
-def _learn_online(streams: DataFrame, untrained: ContextModel) -> np.ndarray | None:
+def _learn_online(streams: DataFrame, crowded: Broadcast) -> np.ndarray | None:
     """The mean of the parameters that one pass over each partition leaves; None if there are no events."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        mixer, seen = untrained.mixer(), 0
-        for events, times in _in_steps(batches, EVENTS_PER_UPDATE):
-            mixer.learn(events, times)
-            seen += len(events)
-        return np.append(mixer.parameters, 1) * seen
+        events, times = _gathered(list(batches))
+        mixer = Mixer(_counters_at_home(events, times, crowded.value))
+        for start in range(0, len(events), EVENTS_PER_UPDATE):
+            mixer.learn(events[start : start + EVENTS_PER_UPDATE], times[start : start + EVENTS_PER_UPDATE])
+        return np.append(mixer.parameters, 1) * len(events)
 
     weighted = _sum_over_tasks(streams, learn).astype(np.float64)
     return weighted[:-1] / weighted[-1] if weighted[-1] else None

@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
@@ -60,6 +61,14 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows of the greatest `n`, by a cut-off. A top-k would send that many from every partition."""
+    histogram = counted.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect()
+    rows_so_far = accumulate(row["count"] for row in histogram)
+    fitting = [row["n"] for row, total in zip(histogram, rows_so_far) if total <= limit]
+    return counted.where(F.col("n") >= min(fitting, default=math.inf))
+
+
 def least_drawn(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
     """The at most `max_rows` rows whose `draw`, a 64-bit hash, is least, in that order. Ties go by the columns.
 

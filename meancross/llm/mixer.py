@@ -3,7 +3,7 @@
 An *event* is a byte with the bytes before it, packed into an integer whose lowest byte is the one to predict. Each
 of its eight bits is predicted in three steps:
 
-1. For every order, the context's hashed counts of zeros and ones give log odds.
+1. For every order, the context's exact counts of zeros and ones give log odds.
 2. A weighted sum mixes them. A gate picks the weights by the bit's place and by how well the contexts are known.
 3. An adaptive map, indexed by the byte so far and by the mixed log odds, adds a last correction.
 """
@@ -12,10 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from meancross.llm.hashing import GOLDEN, scramble
 from meancross.llm.logistic import logistic
+from meancross.llm.texts import offsets_of
 
 MAX_ORDER = 6
+ORDER_SHIFT = 8 * (MAX_ORDER + 1)
 PRIOR_COUNT = 0.1
 WELL_KNOWN_COUNT = 16
 # The adaptive map has a knot at every whole number of log odds up to this size.
@@ -26,18 +27,33 @@ BIT_PLACES = np.arange(8)
 
 
 class Counters(NamedTuple):
-    """For each of the ascending context `orders`, a hashed table of how often a zero and a one followed.
+    """For each of the ascending context `orders`, how often a zero and a one followed each context and byte so far.
 
-    Shorter contexts are fewer, so each table is half as large as the next. One of n slots begins at slot n.
+    The `grams` are sorted, so those that agree up to a bit adjoin, and their count is a difference of running `totals`.
     """
 
     orders: tuple[int, ...]
-    counts: np.ndarray
-
-    @property
-    def table_bits(self) -> int:
-        """The bits of a slot number in the largest table."""
-        return len(self.counts).bit_length() - 3
+    grams: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, orders: tuple[int, ...], grams: np.ndarray, times: np.ndarray) -> "Counters":
+        """The counters of `grams` that occurred so many `times`. A gram may be listed more than once."""
+        ascending = np.argsort(grams)
+        starts = np.flatnonzero(np.diff(grams[ascending], prepend=-1))
+        return cls(orders, grams[ascending[starts]], offsets_of(times[ascending])[np.append(starts, len(grams))])
+
+    def bit_counts(self, events: np.ndarray) -> np.ndarray:
+        """How often the same bit followed, and how often the other, for each order and each bit of each event."""
+        grams, halves = grams_of(events, self.orders).reshape(-1, 1), 0x80 >> BIT_PLACES
+        edges = np.hstack([grams & -0x100, (grams | 0xFF) + 1, grams & -halves | halves])
+        low, high, *middles = self.totals[np.searchsorted(self.grams, edges)].T
+        counts = np.empty((2, len(grams), len(BIT_PLACES)))
+        for place, middle in enumerate(middles):
+            is_one, both = grams[:, 0] & halves[place] > 0, high - low
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            counts[0, :, place], counts[1, :, place] = high - low, both - (high - low)
+        return counts.reshape(2, len(self.orders), -1)
 
 
 class _Bits(NamedTuple):
@@ -49,24 +65,16 @@ class _Bits(NamedTuple):
     gate: np.ndarray
 
 
-def counter_cells(events: np.ndarray, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
-    """For each order and each bit of each event, where the counters tally it. The other value's cell adjoins it."""
-    value, byte_so_far = _split_bits(events)
-    cells = np.empty((len(orders), value.size), np.int64)
-    for table, order in enumerate(orders):
-        bits = table_bits - (len(orders) - 1 - table)
-        context = scramble((events.view(np.uint64) >> 8 & (1 << 8 * order) - 1) + GOLDEN)
-        slots = (np.repeat(context, 8) + byte_so_far.view(np.uint64) * GOLDEN) >> 64 - bits
-        cells[table] = ((1 << bits) + slots.view(np.int64)) * 2 + value
-    return cells
+def grams_of(events: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
+    """For each order, each event's *gram*: the order, so many bytes of context and the byte, packed into an integer."""
+    return np.stack([events & (1 << 8 * (order + 1)) - 1 | order << ORDER_SHIFT for order in orders])
 
 
 class Mixer:
     """Gated weights and an adaptive map over fixed counters. Both are views of the one array `parameters`."""
 
     def __init__(self, counters: Counters, parameters: np.ndarray | None = None):
-        self._orders, self._counts = counters
-        self._table_bits = counters.table_bits
+        self._orders, self._counters = counters.orders, counters
         inputs = len(self._orders)
         weights = inputs * len(BIT_PLACES) * (inputs + 1) ** 2
         untrained = np.append(np.full(weights, 1 / inputs), np.zeros(256 * MAP_KNOTS))
@@ -98,8 +106,8 @@ class Mixer:
 
     def _look_up(self, events: np.ndarray, own_count: int) -> _Bits:
         value, byte_so_far = _split_bits(events)
-        cells = counter_cells(events, self._orders, self._table_bits)
-        same, other = self._counts[cells] - own_count, self._counts[cells ^ 1]
+        same, other = self._counters.bit_counts(events)
+        same -= own_count
         log_odds = np.log((same + PRIOR_COUNT) / (other + PRIOR_COUNT)) * (2 * value - 1)
         known, well_known = ((same + other >= least).sum(axis=0) for least in (1, WELL_KNOWN_COUNT))
         gate = (known * (len(self._orders) + 1) + well_known) * 8 + np.tile(BIT_PLACES, len(events))

@@ -138,7 +138,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).withColumn("text_hash", F.xxhash64("text"))
     training, same_document = docs.where(~held_out), ["doc_id", "text_hash"]
     unigrams = fit_unigrams(training)
-    mixed = score_texts(docs, fit_context_model(training)).drop("text").dropDuplicates(same_document)
+    mixed = score_texts(docs, fit_context_model(training), keep_text=False).dropDuplicates(same_document)
     return join_on_keys(score_unigrams(docs, unigrams), mixed, same_document).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -7,7 +7,6 @@ broadcast and scored in place. Only the other words are joined, and so no freque
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meancross.llm.frames import text_of, unused_name, with_computed
+from meancross.llm.frames import most_frequent, text_of, unused_name, with_computed
 from meancross.llm.texts import as_lists, blocks, words
 from meancross.scratch import materialize
 
@@ -56,7 +55,8 @@ def score_unigrams(
     A token seen c times has probability (c + 0.5) / (tokens + 0.5 * (distinct + 1)). A null or empty text is one
     end token. Every row is scored on its own, repeated ones too, and an empty table gives no rows.
     """
-    commonest = _commonest(model.vocabulary, broadcast_words)
+    short = model.vocabulary.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
+    commonest = most_frequent(short, broadcast_words).toArrow()
     common = docs.sparkSession.sparkContext.broadcast((commonest["word"].combine_chunks(), commonest["n"].to_numpy()))
 
     def look_up(texts: pa.Array) -> list[pa.Array]:
@@ -89,12 +89,3 @@ def score_unigrams(
         "base_score": logs + math.log10(model.ends + SMOOTHING) - n_tokens * log_total,
     }
     return numbered.join(rare_scores, row, "left").withColumns(scores).drop(row, head, tail)
-
-
-def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short words. A top-k would send that many from every partition to one task, unlike a cut-off."""
-    short = vocabulary.where(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
-    histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect()
-    words_so_far = accumulate(row["count"] for row in histogram)
-    fitting = [row["n"] for row, total in zip(histogram, words_so_far) if total <= limit]
-    return short.where(F.col("n") >= min(fitting, default=math.inf)).toArrow()

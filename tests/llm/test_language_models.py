@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import permutations
 from pathlib import Path
 
 import duckdb
@@ -12,19 +13,35 @@ import pytest
 
 from meancross.llm import context_mixing, queries
 from meancross.llm.context_mixing import fit_context_model, score_texts, text_events
-from meancross.llm.mixer import Counters, Mixer, counter_cells
+from meancross.llm.mixer import Counters, Mixer, grams_of
 from meancross.llm.unigrams import fit_unigrams, score_unigrams
 from tests.compare import assert_same
 from tests.llm import made_up
 from tests.llm.made_up import AWKWARD_TEXTS, documents, prose
 
 TRAINING = [*(prose(seed, 300) for seed in range(200)), *AWKWARD_TEXTS * 2]
-ORDERS, TABLE_BITS, EVENTS_PER_STREAM = (1, 2, 3, 5), 18, 40_000
+ORDERS, EVENTS_PER_STREAM = (1, 2, 3, 5), 40_000
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, TRAINING), ORDERS, TABLE_BITS, EVENTS_PER_STREAM)
+    return fit_context_model(documents(spark, TRAINING), ORDERS, events_per_stream=EVENTS_PER_STREAM)
+
+
+@pytest.fixture(scope="module")
+def counters(model):
+    """All of the model's counters in one place."""
+    events, times = (column.to_numpy() for column in model.events.toArrow().columns)
+    return Counters.of(ORDERS, grams_of(events, ORDERS).ravel(), np.tile(times, len(ORDERS)))
+
+
+@pytest.fixture(scope="module")
+def mixer(model, counters):
+    return Mixer(counters, model.parameters)
+
+
+def bits_in_context(events, order):
+    return [(event % 256 ** (order + 1) >> shift, shift) for event in events.tolist() for shift in range(7, -1, -1)]
 
 
 def tokens(text):
@@ -38,10 +55,20 @@ def test_events_are_each_byte_with_those_before_it():
     assert lengths.tolist() == [5, 1, 2]
 
 
-def test_counters_hold_every_bit_of_every_text(model):
-    events, _ = text_events(pa.array(TRAINING), max(ORDERS))
-    counts = np.bincount(counter_cells(events, ORDERS, TABLE_BITS).ravel(), minlength=len(model.counts.value))
-    assert np.array_equal(model.counts.value, counts)
+def test_counters_hold_every_bit_of_every_text_and_no_other_contexts(counters):
+    seen, _ = text_events(pa.array(TRAINING), max(ORDERS))
+    asked = np.union1d(seen, text_events(pa.array([prose(-1_000, 500)[::-1]]), max(ORDERS))[0])
+    for order, same, other in zip(ORDERS, *counters.bit_counts(asked)):
+        counts, bits = Counter(bits_in_context(seen, order)), bits_in_context(asked, order)
+        assert np.array_equal(same, [counts.get(bit, 0) for bit in bits])
+        assert np.array_equal(other, [counts.get((prefix ^ 1, shift), 0) for prefix, shift in bits])
+
+
+def test_contexts_never_seen_get_no_counts_from_others(spark):
+    model = fit_context_model(documents(spark, TRAINING[:50]), orders=(2,))
+    # Made up for the test: the same bytes in every order, and past the first byte only in unknown contexts.
+    texts = ["#" + "".join(digits) for digits in permutations("12345")]
+    assert np.ptp([row.total_bits for row in score_texts(documents(spark, texts), model).collect()]) < 1e-4
 
 
 def test_a_task_that_runs_out_of_room_still_tallies_everything(monkeypatch):
@@ -53,45 +80,52 @@ def test_a_task_that_runs_out_of_room_still_tallies_everything(monkeypatch):
 
 
 @pytest.mark.parametrize("context", [b"ba ce", b"\n\n\n\n\n", b"\xff#?\x00!"])
-def test_the_chances_of_all_bytes_add_up_to_one(model, context):
+def test_the_chances_of_all_bytes_add_up_to_one(mixer, context):
     events = (int.from_bytes(context, "big") << 8) + np.arange(256)
-    assert (2 ** -model.mixer().costs(events)).sum() == pytest.approx(1)
+    assert (2 ** -mixer.costs(events)).sum() == pytest.approx(1)
 
 
-def test_learned_mixing_beats_plain_averaging_on_unseen_text(model):
+def test_learned_mixing_beats_plain_averaging_on_unseen_text(mixer, counters):
     events, _ = text_events(pa.array([prose(-1_000, 5_000)]), max(ORDERS))
-    averaging = Mixer(Counters(ORDERS, model.counts.value))
-    assert model.mixer().costs(events).mean() < averaging.costs(events).mean() < 3
+    averaging = Mixer(counters)
+    assert mixer.costs(events).mean() < averaging.costs(events).mean() < 3
 
 
-def test_scores_are_the_sums_of_their_bytes_and_tell_prose_from_noise(spark, model):
+def test_scores_are_the_sums_of_their_bytes_and_tell_prose_from_noise(spark, model, mixer):
     unseen = prose(-1_000, 300_000)
     texts = [unseen, unseen[:2_000][::-1], *AWKWARD_TEXTS * 2]
     docs = made_up.with_clashing_columns(documents(spark, texts)).coalesce(1)
     rows = score_texts(docs, model).toArrow().sort_by("doc_id").to_pylist()
-    costs = [model.mixer().costs(text_events(pa.array([text], pa.string()), max(ORDERS))[0]) for text in texts[1:]]
+    costs = [mixer.costs(text_events(pa.array([text], pa.string()), max(ORDERS))[0]) for text in texts[1:]]
     assert [row["total_bits"] for row in rows[1:]] == pytest.approx([cost.sum() for cost in costs])
     assert [row["bits_per_byte"] for row in rows[1:]] == pytest.approx([cost.mean() for cost in costs])
     assert rows[0]["bits_per_byte"] < 2.3 < 6 < rows[1]["bits_per_byte"]
     made_up.assert_clashing_columns_intact(rows)
 
 
+def test_scores_are_the_same_however_many_events_are_joined(spark, model):
+    docs = documents(spark, [prose(-1_000, 2_000), *TRAINING[-40:]])
+    none, some, every = (sorted(score_texts(docs, model, broadcast_events=n).collect()) for n in (0, 500, 10**6))
+    assert none == some == every
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
-    again = fit_context_model(documents(spark, TRAINING[::-1]).repartition(3), ORDERS, TABLE_BITS, EVENTS_PER_STREAM)
+    docs = documents(spark, TRAINING[::-1]).repartition(3)
+    again = fit_context_model(docs, ORDERS, events_per_stream=EVENTS_PER_STREAM)
     assert np.array_equal(again.parameters, model.parameters)
 
 
-def test_the_tables_grow_with_the_corpus_up_to_their_bound(spark, model):
-    small = fit_context_model(documents(spark, TRAINING[:1]), ORDERS, TABLE_BITS)
-    assert small.counts.value.nbytes < model.counts.value.nbytes == 16 * 2**TABLE_BITS
+def test_the_table_holds_every_distinct_event_and_only_a_small_part_is_broadcast(model, counters):
+    assert model.events.count() == len(np.unique(text_events(pa.array(TRAINING), max(ORDERS))[0]))
+    assert 0 < len(model.crowded.value.grams) < len(counters.grams) / 20
 
 
 def test_no_two_orders_share_a_counter():
-    cells = counter_cells(text_events(pa.array(TRAINING[:20]), max(ORDERS))[0], ORDERS, TABLE_BITS)
-    assert all(cells.max(axis=1)[:-1] // 2 < cells.min(axis=1)[1:] // 2)
+    contexts = grams_of(text_events(pa.array(TRAINING[:20]), max(ORDERS))[0], ORDERS) >> 8
+    assert all(contexts.max(axis=1)[:-1] < contexts.min(axis=1)[1:])
 
 
-@pytest.mark.parametrize("settings", [{"orders": ()}, {"orders": (2, 1)}, {"orders": (1, 7)}, {"max_table_bits": 3}])
+@pytest.mark.parametrize("settings", [{"orders": ()}, {"orders": (2, 1)}, {"orders": (1, 7)}, {"events_per_stream": 3}])
 def test_senseless_settings_are_refused(spark, settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
         fit_context_model(documents(spark, []), **settings)
