@@ -10,6 +10,7 @@ from meancross.llm.wrappers import GROUP, TEXT, Pattern
 
 # Tags of running text, as opposed to containers that lay out a page.
 PROSE_TAGS = frozenset(f"{TEXT} blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LANDMARK_TAGS = frozenset(["article", "h1", "main"])
 LANDMARK_BONUS = 3.0
 # Lists of records with several fields each are more often comments or teasers than the article.
@@ -30,6 +31,12 @@ def article_slots(wrapper: Pattern) -> set[Pattern]:
     return slots and slots | {slot for headline in headlines for slot in headline.walk() if slot.label == TEXT}
 
 
+def heading_slots(wrapper: Pattern) -> set[Pattern]:
+    """The slots within headings of any level."""
+    headings = (part for part in wrapper.walk() if _tag(part) in HEADING_TAGS)
+    return {slot for heading in headings for slot in heading.walk() if slot.label == TEXT}
+
+
 def _tag(pattern: Pattern) -> str:
     return pattern.label.partition(" ")[0]
 

@@ -6,16 +6,18 @@ its input as a sorted stream, so a host with very many pages needs no more memor
 do not depend on how the pages are partitioned.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meancross.llm.article_slots import article_slots
+from meancross.llm.article_slots import article_slots, heading_slots
 from meancross.llm.frames import broadcast_if_small, text_of, unused_name, with_computed
 from meancross.llm.texts import blocks
 from meancross.llm.url_filter import host_and_path
@@ -31,6 +33,21 @@ MIN_PAGES_FOR_NOTICE = 4
 PARTIAL_SCHEMA = "host string, shape string, wrapper string"
 
 
+class _Guide(NamedTuple):
+    """A `wrapper`, the slots of its heaviest `article`, and those of them that are its `story` and not headings."""
+
+    wrapper: Pattern
+    article: set[Pattern]
+    story: set[Pattern]
+
+    @classmethod
+    def from_json(cls, text: str) -> "_Guide":
+        written, places = text.split("\n")
+        parts = list(Pattern.from_json(written).walk())
+        article = {parts[place] for place in json.loads(places)}
+        return cls(parts[0], article, article - heading_slots(parts[0]))
+
+
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Each `host` and its `wrapper`, which `Pattern.from_json` reads. URLs without a host share the empty one."""
     named = pages.select(host_and_path(url)["host"].alias("host"), text_of(html).alias("html"))
@@ -46,6 +63,7 @@ def extract_main_text(
 
     `wrappers` are by default inferred from these pages. A page, or a part of one, that no wrapper covers is judged
     on its own evidence, as is a page whose URL is null or has no host. Null or empty HTML gives the empty text.
+    A page without a story in its host's usual article region gets a region of its own layout, by the host's evidence.
     Pages are read whole, repeated rows get the same text, and an empty table gives no rows.
     """
     if wrappers is None:
@@ -93,40 +111,48 @@ def _sum_of(rows: Iterator[dict]) -> Pattern:
 
 
 def _guides(wrappers: pa.Array) -> pa.Array:
-    parsed = map(Pattern.from_json, wrappers.to_pylist())
-    return pa.array([_guide(wrapper, article_slots(wrapper)).to_json() for wrapper in parsed], pa.string())
-
-
-def _guide(pattern: Pattern, article: set[Pattern]) -> Pattern:
-    """As much of a wrapper as extraction needs: evidence only in the article's slots, and elsewhere just the leads."""
-    parts = [_guide(part, article) for part in pattern.parts]
-    evidence = pattern.evidence if pattern in article else None
-    if evidence and not (evidence.pages >= MIN_PAGES_FOR_NOTICE and evidence.template_texts()):
-        evidence = evidence._replace(fixed=[])
-    return Pattern(pattern.label, parts if any(map(_holds_article, parts)) else parts[:1], evidence=evidence)
+    return pa.array([_guide(Pattern.from_json(wrapper)) for wrapper in wrappers.to_pylist()], pa.string())
 
 
-def _holds_article(guide: Pattern) -> bool:
-    return any(part.evidence for part in guide.walk())
+def _guide(wrapper: Pattern) -> str:
+    """What `_Guide.from_json` reads. Of the texts' hashes, extraction needs only the template's."""
+    article = article_slots(wrapper)
+    for slot in wrapper.walk():
+        if slot.evidence and not slot.evidence.template_texts():
+            slot.evidence = slot.evidence._replace(fixed=[], stories=[0, 0])
+    places = [place for place, part in enumerate(wrapper.walk()) if part in article]
+    return f"{wrapper.to_json()}\n{json.dumps(places)}"
 
 
 def _extract(pages: pa.Array, guides: pa.Array) -> list[pa.Array]:
-    parsed = {text: Pattern.from_json(text) for text in guides.unique().drop_null().to_pylist()}
+    parsed = {text: _Guide.from_json(text) for text in guides.unique().drop_null().to_pylist()}
     pairs = zip(pages.fill_null("").to_pylist(), guides.to_pylist())
     return [pa.array([_main_text(Page.parse(html), parsed.get(guide)) for html, guide in pairs], pa.string())]
 
 
-def _main_text(page: Page, guide: Pattern | None) -> str:
-    chosen, uncovered, pairs = [], [], [(guide, page.pattern)]
-    while pairs:
-        known, own = pairs.pop()
-        if known is None:
-            uncovered += own.walk()
-        elif own and own.label == TEXT and known.evidence:
-            notices = known.evidence.template_texts()
-            chosen += (n for n in own.blocks if not notices or text_hash(page.blocks[n].text) not in notices)
-        elif own and _holds_article(known):
-            pairs += align(known.parts, own.parts)
-    if uncovered:
-        chosen += (n for slot in article_slots(page.as_wrapper()).intersection(uncovered) for n in slot.blocks)
-    return " ".join(page.blocks[number].text for number in sorted(chosen))
+def _main_text(page: Page, guide: _Guide | None) -> str:
+    known = {own: part for part, own in guide.wrapper.counterparts(page.pattern)} if guide else {}
+
+    def without_notices(slot: Pattern) -> list[int]:
+        evidence = known[slot].evidence if slot in known else None
+        notices = evidence.template_texts() if evidence and evidence.pages >= MIN_PAGES_FOR_NOTICE else None
+        return [n for n in slot.blocks if not notices or text_hash(page.blocks[n].text) not in notices]
+
+    if any(part in guide.story and without_notices(own) for own, part in known.items()):
+        slots = {own for own, part in known.items() if part in guide.article}
+        if uncovered := {own for own in page.pattern.walk() if own.label == TEXT and own not in known}:
+            slots |= article_slots(page.as_wrapper()) & uncovered
+    else:
+        slots = article_slots(_with_evidence(page, known))
+    return " ".join(page.blocks[n].text for n in sorted(n for slot in slots for n in without_notices(slot)))
+
+
+def _with_evidence(page: Page, known: dict[Pattern, Pattern]) -> Pattern:
+    """The page's pattern with the wrapper's evidence per page, so that a rare layout weighs as much as a common one."""
+    pattern = page.as_wrapper()
+    for own, part in known.items():
+        own.repeated |= part.repeated
+        if seen := part.evidence:
+            characters, linked = (-(-total // seen.pages) for total in (seen.characters, seen.linked))
+            own.evidence = seen._replace(pages=1, characters=characters, linked=linked)
+    return pattern

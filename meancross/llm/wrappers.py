@@ -93,6 +93,15 @@ class Pattern:
             else:
                 (mine or theirs).optional = True
 
+    def counterparts(self, other: "Pattern") -> Iterator[tuple["Pattern", "Pattern"]]:
+        """Each part of this pattern, at any depth, that aligns with one of `other`, and that one."""
+        waiting = [(self, other)]
+        while waiting:
+            mine, theirs = waiting.pop()
+            yield mine, theirs
+            if mine.parts and theirs.parts:
+                waiting += filter(all, align(mine.parts, theirs.parts))
+
     def to_json(self) -> str:
         """The wrapper as text."""
         return json.dumps(self, default=lambda p: [p.label, p.parts, p.optional, p.repeated, p.evidence])

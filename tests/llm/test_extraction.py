@@ -107,6 +107,18 @@ def test_pages_that_no_wrapper_covers_are_judged_on_their_own(spark, monkeypatch
     assert [row.text for row in result] == [row.expected for row in result]
 
 
+def test_every_layout_of_a_host_keeps_its_article(spark):
+    mixes = [("landmarks", "classes"), ("classes", "landmarks"), ("landmarks", "nameless"), ("classes", "table")]
+    pages = [
+        (f"http://{common}-{rare}.test/", *page[1:])
+        for common, rare in mixes
+        for page in (*site(common, 60), *site(rare, 6))
+    ]
+    result = extract_main_text(frame(spark, pages, PAGES)).collect()
+    assert len(result) == len(pages)
+    assert [row.text for row in result] == [row.expected for row in result]
+
+
 def test_wrappers_count_every_page_however_the_pages_are_partitioned(spark):
     pages = frame(spark, site("nameless", 60), PAGES)
     wrappers = infer_wrappers(pages.repartition(7)).toArrow()
