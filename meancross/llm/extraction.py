@@ -1,12 +1,15 @@
-"""Extracting the main text of web pages with one inferred wrapper per host.
+"""Extracting the main text of web pages with wrappers inferred for each host.
 
 Every page takes part in the inference, but no page is shuffled for it. Tasks add up the pages of one host and shape,
-the distinct shapes are aligned in a fixed number of parts per host, and the parts are aligned last. Each step takes
-its input as a sorted stream, so a host with very many pages needs no more memory than any other, and the wrappers
-do not depend on how the pages are partitioned.
+the distinct shapes are aligned in a fixed number of parts per outline, and a host's parts are aligned last. Each step
+takes its input as a sorted stream and starts a further wrapper when one is full, so a host with very many pages needs
+no more memory than any other, and the wrappers do not depend on how the pages are partitioned.
+
+Like shapes have neighbouring names, and a wrapper covers the names from its first shape up to the next wrapper's.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -24,9 +27,9 @@ from meancross.llm.url_filter import host_and_path
 from meancross.llm.wrappers import TEXT, Page, Pattern, align, text_hash
 from meancross.scratch import materialize
 
-PARTS_PER_HOST = 64
+PARTS_PER_OUTLINE = 64
 HTML_BYTES_PER_BLOCK = 1 << 22
-# A wrapper of this many elements takes in no new ones; pages that have others are judged on their own there.
+# A wrapper with this many more elements than the next shape is full, and that shape starts a further one.
 MAX_WRAPPER_SIZE = 5_000
 # Within the article, a text is taken for the template's only if it is on every one of at least this many pages.
 MIN_PAGES_FOR_NOTICE = 4
@@ -49,11 +52,15 @@ class _Guide(NamedTuple):
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Each `host` and its `wrapper`, which `Pattern.from_json` reads. URLs without a host share the empty one."""
+    """Each `host` with its wrappers: the first `shape` of each, and the `wrapper`, which `Pattern.from_json` reads.
+
+    Only a host with very varied markup has more than one. URLs without a host share the empty one.
+    """
     named = pages.select(host_and_path(url)["host"].alias("host"), text_of(html).alias("html"))
     shapes = named.mapInArrow(_add_up_shapes, PARTIAL_SCHEMA)
-    parts = _aligned(shapes.withColumn("part", F.pmod(F.hash("shape"), F.lit(PARTS_PER_HOST))), ["host", "part"])
-    return _aligned(parts, ["host"]).drop("shape")
+    first_byte = F.conv(F.substring_index("shape", "-", -1).substr(1, 2), 16, 10).cast("int")
+    keys = {"outline": F.substring_index("shape", "-", 2), "part": F.floor(first_byte * PARTS_PER_OUTLINE / 256)}
+    return _aligned(_aligned(shapes.withColumns(keys), ["host", *keys]), ["host"])
 
 
 def extract_main_text(
@@ -68,11 +75,36 @@ def extract_main_text(
     """
     if wrappers is None:
         wrappers = infer_wrappers(pages, url, html)
-    host, guide = unused_name(pages, "wrapper_host"), unused_name(pages, "guide")
-    named = wrappers.where(F.col("host") != "").select(F.col("host").alias(host), "wrapper")
-    guides = with_computed(named, ["wrapper"], f"{guide} string", lambda block: [_guides(block)]).drop("wrapper")
-    guided = pages.join(broadcast_if_small(materialize(guides)), host_and_path(url)["host"] == F.col(host), "left")
-    return with_computed(guided.drop(host), [html, guide], "text string", _extract).drop(guide)
+    host, shape, guide = (unused_name(pages, name) for name in ("wrapper_host", "wrapper_shape", "guide"))
+    named = wrappers.where(F.col("host") != "").select("host", "shape", "wrapper")
+    guides = with_computed(named, ["wrapper"], "guide string", lambda block: [_guides(block)]).drop("wrapper")
+    guides = materialize(guides)
+    starts = guides.groupBy("host").agg(F.sort_array(F.collect_list("shape")).alias("starts"))
+    several, hosted = starts.where(F.size("starts") > 1), pages.withColumn(host, host_and_path(url)["host"])
+    if several.isEmpty():
+        guided = hosted.join(broadcast_if_small(guides.drop("shape").toDF(host, guide)), host, "left")
+    else:
+        listed = hosted.join(broadcast_if_small(materialize(starts).toDF(host, shape)), host, "left")
+        routed = with_computed(listed, [html, shape], f"{shape} string", _first_shapes)
+        guided = routed.join(broadcast_if_small(guides.toDF(host, shape, guide)), [host, shape], "left")
+    return with_computed(guided.drop(host, shape), [html, guide], "text string", _extract).drop(guide)
+
+
+def _shape_name(pattern: Pattern) -> str:
+    """Hashes of a page's outline, which is how it begins and what its outermost parts are, and of its whole shape."""
+    views = pattern.lead(), [part.label for part in pattern.parts], pattern
+    return "-".join(xxhash.xxh3_64_hexdigest(str(view).encode()) for view in views)
+
+
+def _first_shapes(pages: pa.Array, starts: pa.Array) -> list[pa.Array]:
+    """For each page, which of the `starts` of its host's wrappers is that of the wrapper that covers it."""
+
+    def first_shape(html: str, names: pa.Array) -> str:
+        name = _shape_name(Page.parse(html).pattern) if len(names) > 1 else ""
+        return str(names[bisect_right(names, name, lo=1, key=str) - 1])
+
+    pairs = zip(pages.fill_null("").to_pylist(), starts)
+    return [pa.array([first_shape(html, own.values) if own.is_valid else None for html, own in pairs], pa.string())]
 
 
 def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +112,7 @@ def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         seen: dict[tuple[str, str], Pattern] = {}
         for host, html in zip(block["host"].to_pylist(), block["html"].to_pylist()):
             wrapper = Page.parse(html).as_wrapper()
-            known = seen.setdefault((host, xxhash.xxh3_64_hexdigest(str(wrapper).encode())), wrapper)
+            known = seen.setdefault((host, _shape_name(wrapper)), wrapper)
             if known is not wrapper:
                 known.absorb(wrapper)
         rows = [(host, shape, wrapper.to_json()) for (host, shape), wrapper in seen.items()]
@@ -88,20 +120,29 @@ def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _aligned(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One wrapper for each value of `keys`, under the name of the first shape that went into it."""
+    """The wrappers for each value of `keys`, each under the name of the first shape that went into it."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for block in blocks(batches, "wrapper") for row in block.to_pylist())
         for _, group in groupby(rows, itemgetter(*keys)):
             shapes = ((name, _sum_of(equal)) for name, equal in groupby(group, itemgetter("host", "shape")))
             (host, shape), wrapper = next(shapes)
-            for _, other in shapes:
-                wrapper.absorb(other, may_grow=sum(1 for _ in wrapper.walk()) < MAX_WRAPPER_SIZE)
+            for (_, name), other in shapes:
+                if _size(wrapper) < MAX_WRAPPER_SIZE + _size(other):
+                    wrapper.absorb(other)
+                    continue
+                wrapper.share_template_texts(other)
+                yield pa.record_batch({"host": [host], "shape": [shape], "wrapper": [wrapper.to_json()]})
+                shape, wrapper = name, other
             yield pa.record_batch({"host": [host], "shape": [shape], "wrapper": [wrapper.to_json()]})
 
     return partial.repartition(*keys).sortWithinPartitions(*keys, "shape").mapInArrow(fold, PARTIAL_SCHEMA)
 
 
+def _size(wrapper: Pattern) -> int:
+    return sum(1 for _ in wrapper.walk())
+
+
 def _sum_of(rows: Iterator[dict]) -> Pattern:
     wrappers = (Pattern.from_json(row["wrapper"]) for row in rows)
     total = next(wrappers)

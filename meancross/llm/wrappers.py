@@ -77,7 +77,7 @@ class Pattern:
             yield pattern
             waiting += reversed(pattern.parts)
 
-    def absorb(self, other: "Pattern", may_grow: bool = True) -> None:
+    def absorb(self, other: "Pattern") -> None:
         """Generalise this pattern so that it also covers `other`, which is used up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
@@ -85,14 +85,22 @@ class Pattern:
             self.blocks += other.blocks
             self.evidence = self.evidence and self.evidence.joined(other.evidence)
             return
-        pairs = [(mine, theirs) for mine, theirs in align(self.parts, other.parts) if mine or may_grow]
+        pairs = align(self.parts, other.parts)
         self.parts = [mine or theirs for mine, theirs in pairs]
         for mine, theirs in pairs:
             if mine and theirs:
-                mine.absorb(theirs, may_grow)
+                mine.absorb(theirs)
             else:
                 (mine or theirs).optional = True
 
+    def share_template_texts(self, other: "Pattern") -> None:
+        """Let two wrappers that stay apart both recognise the texts that are the same in all their stories."""
+        for mine, theirs in self.counterparts(other):
+            if mine.evidence and (both := mine.evidence.joined(theirs.evidence)).template_texts():
+                for slot in (mine, theirs):
+                    if not slot.evidence.template_texts():
+                        slot.evidence = slot.evidence._replace(fixed=both.fixed, stories=both.stories)
+
     def counterparts(self, other: "Pattern") -> Iterator[tuple["Pattern", "Pattern"]]:
         """Each part of this pattern, at any depth, that aligns with one of `other`, and that one."""
         waiting = [(self, other)]

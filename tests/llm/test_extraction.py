@@ -119,6 +119,28 @@ def test_every_layout_of_a_host_keeps_its_article(spark):
     assert [row.text for row in result] == [row.expected for row in result]
 
 
+def test_layouts_that_the_given_wrappers_never_saw_are_judged_on_their_own(spark):
+    seen, unseen = ([("http://one.test/", *page[1:]) for page in site(name, 4)] for name in ("landmarks", "classes"))
+    result = extract_main_text(frame(spark, unseen, PAGES), infer_wrappers(frame(spark, seen, PAGES))).collect()
+    assert [row.text for row in result] == [row.expected for row in result]
+
+
+def test_a_host_too_varied_for_one_wrapper_still_tells_stories_from_notices(spark):
+    rows = [(None, "<p>no host", "no host"), *site("table", 6)]
+    for layout in range(60):
+        name, legal = f"x{chr(97 + layout // 26)}{chr(97 + layout % 26)}", prose(999, 300)
+        trim = "".join(f"<x{place}></x{place}>" for place in range(150))
+        for number in range(3):
+            story = prose(10 * layout + number, 30)
+            page = f'<div class="{name}">{trim}<section><p>{legal}</p></section><div><p>{story}</p></div></div>'
+            rows.append(("http://varied.test/", page, story))
+    pages = frame(spark, rows, PAGES)
+    result = extract_main_text(pages).collect()
+    assert len(result) == len(rows)
+    assert [row.text for row in result] == [row.expected for row in result]
+    assert infer_wrappers(pages).where("host = 'varied.test'").count() > 1
+
+
 def test_wrappers_count_every_page_however_the_pages_are_partitioned(spark):
     pages = frame(spark, site("nameless", 60), PAGES)
     wrappers = infer_wrappers(pages.repartition(7)).toArrow()
