@@ -11,6 +11,7 @@ letters and digits, in lower case. A word's first letters count as a further wor
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,8 @@ from meancross.llm.texts import Characters, as_lists, distinct_per_owner
 MAX_EXAMPLES = 8_000
 FOLDS = 3
 STEM_LENGTH = 5
-MAX_WORDS = 4_096
 # The G statistic that a word unrelated to the category exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
+FULL_EVIDENCE = 15.1
 PENALTY = 10.0
 THRESHOLD = 0.5
 
@@ -55,7 +55,7 @@ class _Bags:
     def features(self, words: np.ndarray, earlier: np.ndarray) -> SparseRows:
         """A column for the presence of each of `words`, then one for each column of `earlier` probabilities."""
         columns = HashTable.of(words, np.arange(len(words))).get(self.vocabulary)[self.entries]
-        known, (rows, links) = columns != ABSENT, np.indices(earlier.shape).reshape(2, -1)
+        known, (rows, links) = columns != ABSENT, np.indices(earlier.shape, np.int32).reshape(2, -1)
         return SparseRows(
             np.append(self.owners[known], rows),
             np.append(columns[known], len(words) + links),
@@ -72,9 +72,17 @@ class Link:
     weights: np.ndarray
     intercept: float
 
+    @cached_property
+    def _places(self) -> HashTable:
+        return HashTable.of(self.words, np.arange(len(self.words)))
+
     def predict(self, bags: _Bags, earlier: np.ndarray) -> np.ndarray:
         """The probability of the category for each text."""
-        return logistic(bags.features(self.words, earlier).times(self.weights) + self.intercept)
+        of_words, of_links = np.split(self.weights, [len(self.words)])
+        # An absent word reads the zero at the end.
+        of_entries = np.append(of_words, 0)[self._places.get(bags.vocabulary)]
+        by_words = np.bincount(bags.owners, of_entries[bags.entries], bags.count)
+        return logistic(by_words + (earlier * of_links).sum(axis=1) + self.intercept)
 
 
 Chain = dict[str, Link]
@@ -191,13 +199,15 @@ def _fit_link(bags: _Bags, earlier: np.ndarray, outcomes: np.ndarray, used: np.n
 
 
 def _telling_words(bags: _Bags, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that are most clearly commoner within the category, and the log of how many times commoner."""
+    """Every word that is commoner within the category, however rare, and the log of how many times commoner.
+
+    That log shrinks in proportion where the evidence is less than full, so the fit leans on well-attested words first.
+    """
     size, positive = len(bags.vocabulary), outcomes[bags.owners]
     inside, outside = (np.bincount(bags.entries[side], minlength=size) for side in (positive, ~positive))
     share = (outcomes.sum() + 1) / (len(outcomes) + 2)
     rate = (inside + share) / (inside + outside + 1)
     gain, loss = np.log(rate / share), np.log((1 - rate) / (1 - share))
-    evidence = np.where(rate > share, 2 * (inside * gain + outside * loss), 0)
-    telling = np.flatnonzero(evidence >= MIN_EVIDENCE)
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WORDS]]
-    return bags.vocabulary[best], (gain - loss)[best]
+    trust = np.clip(2 * (inside * gain + outside * loss) / FULL_EVIDENCE, 0, 1)
+    commoner = rate > share
+    return bags.vocabulary[commoner], ((gain - loss) * trust)[commoner]

@@ -68,6 +68,16 @@ def test_chain_predicts_every_category_of_unseen_texts(spark, chain):
     assert (predicted == np.array(marks)).mean(axis=0).min() >= 0.99
 
 
+def test_insults_of_a_language_with_few_labels_are_learned(spark):
+    # Made up for the test: the insults of a language in which only three texts are labelled toxic.
+    rare = "vrakk olmsk drubb yxxel"
+    texts = [f"{prose(seed, 10)} {rare if seed < 3 else 'gnarp' * (seed < 50)}" for seed in range(400)]
+    labels = frame(spark, [(doc_id, int(doc_id < 50)) for doc_id in range(400)], "doc_id long, toxic int")
+    chain = fit_chain(documents(spark, texts), labels, ["toxic"])
+    unseen = documents(spark, [f"{prose(seed, 10)} {rare * (seed % 2)}" for seed in range(1_000, 1_020)])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, chain, "toxic").collect()) == list(range(0, 20, 2))
+
+
 def test_the_last_link_leans_on_the_earlier_ones(chain):
     assert (chain["toxic"].weights[-2:] > 0.5).all()
 
