@@ -236,3 +236,16 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([name, "--help"])
     assert f"meancross {name}" in capsys.readouterr().out
+
+
+def carried_symbols(job, spark, tmp_path) -> set[str]:
+    """The symbols whose state a job writes for a file of symbol A alone that follows one of A and B."""
+    for arrival, symbols in enumerate(("AB", "A"), 1):
+        rows = [(0, symbol, arrival * DAY, 1) for symbol in symbols]
+        os.utime(write_bar_file(tmp_path / f"in/{arrival}.csv", rows), (arrival, arrival))
+    job(spark, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
+    return set(pq.read_table(tmp_path / "out/carried/batch_no=1")["symbol"].to_pylist())
+
+
+def test_followed_lifetimes_write_the_state_of_a_batchs_own_symbols_only(default_spark, tmp_path):
+    assert carried_symbols(landing.follow_lifetime_signal, default_spark, tmp_path) == {"A"}
