@@ -249,3 +249,7 @@ def carried_symbols(job, spark, tmp_path) -> set[str]:
 
 def test_followed_lifetimes_write_the_state_of_a_batchs_own_symbols_only(default_spark, tmp_path):
     assert carried_symbols(landing.follow_lifetime_signal, default_spark, tmp_path) == {"A"}
+
+
+def test_followed_row_signals_write_the_state_of_a_batchs_own_symbols_only(default_spark, tmp_path):
+    assert carried_symbols(landing.follow_file_signal, default_spark, tmp_path) == {"A"}
