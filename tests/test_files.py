@@ -1,6 +1,7 @@
 """Reading, writing and generating bar files."""
 
 import csv
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -177,3 +178,17 @@ def test_watchlist_feed_is_at_least_as_large_as_the_tick_feed(spark, data_dir):
     ticks = -(-read_table(spark, data_dir, "tick_bars").count() // len(symbols))
     bars = file_queries.synthetic_bars_watchlist(spark, data_dir)
     assert_rows(bars.select("symbol", "tick"), [(symbol, tick) for symbol in symbols for tick in range(ticks)])
+
+
+@pytest.mark.parametrize("read_once", [False, True])
+def test_small_files_are_numbered_without_a_pass_to_count_their_lines(spark, tmp_path, monkeypatch, read_once):
+    texts = {"d e.csv": "h\r\n1\r\r2\n\n", "c%41.csv": "\n3", "b.csv": "", "a.csv": f"{BYTE_ORDER_MARK}h\n4\r\n"}
+    (tmp_path / "in").mkdir()
+    for arrival, (name, text) in enumerate(texts.items(), 1):
+        (tmp_path / "in" / name).write_bytes(text.encode())
+        os.utime(tmp_path / "in" / name, (arrival, arrival))
+    monkeypatch.delattr(feeds, "split_lines")
+    feed = feeds.follow_csv(spark, str(tmp_path / "in"), read_once=read_once)
+    lines = append_job(feed, str(tmp_path / "job"), "lines").run_to_end().orderBy("seq").collect()
+    assert [(line.line_no, line.line_text) for line in lines] == [*enumerate(["1", "", "2", ""], 2), (2, "3"), (2, "4")]
+    assert len({line.seq for line in lines} - {None}) == len(lines)
