@@ -94,7 +94,7 @@ WHERE epoch_s < start_s + 50 * 86400 GROUP BY ALL"""
 
 def hopping_tail_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean close of the bars in each daily window's short tail; the mean is null if it is empty."""
-    sums = calendar.window_sums(calendar.day_totals(_usable_bars(spark, data_dir)), DEFAULT_LENGTHS)
+    sums = calendar.sums_of_bars(_usable_bars(spark, data_dir), DEFAULT_LENGTHS)
     tail_mean = F.try_divide("short_total", "short_n").alias("ma_short")
     return sums.select("symbol", "result_date", F.col("short_n").alias("n_bars"), tail_mean)
 
