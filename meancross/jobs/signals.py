@@ -19,6 +19,7 @@ from meancross.jobs.files import sort_out_lines, with_readable_dates
 from meancross.operators.bars import defined_signals, usable_days, usable_ticks
 from meancross.operators.calendar import calendar_signal, calendar_signal_by_date
 from meancross.operators.disorder import drop_out_of_order
+from meancross.operators.keys import tasks_for
 from meancross.operators.lifetimes import lifetime_signal
 from meancross.operators.moving import SIGNAL_COLUMNS, row_signal
 from meancross.operators.sweep import INTERVAL
@@ -114,7 +115,8 @@ def run_lifetime_signal(
     require_positive(tick_seconds=tick_seconds)
     bars, arrival = open_bars(spark, source, "epoch_s")
     in_order = drop_out_of_order(usable_days(bars), Series(PER_SYMBOL, arrival), "epoch_s")
-    signals = lifetime_signal(in_order.withColumn("tick", floor_div("epoch_s", tick_seconds)), PER_SYMBOL, lengths)
+    ticks = in_order.withColumn("tick", floor_div("epoch_s", tick_seconds))
+    signals = lifetime_signal(ticks, PER_SYMBOL, lengths, tasks=tasks_for(bars))
     as_time = F.timestamp_seconds if tick_seconds % DAY_SECONDS else utc_date
     return write_table(signals.withColumns({end: as_time(F.col(end) * tick_seconds) for end in INTERVAL}), output)
 

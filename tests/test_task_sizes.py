@@ -37,3 +37,8 @@ def test_snapshot_mean_gets_more_tasks_for_more_bars(assert_tasks_grow):
 
 def test_calendar_signal_gets_more_tasks_for_more_bars(assert_tasks_grow):
     assert_tasks_grow(calendar.calendar_signal)
+
+
+@pytest.mark.parametrize("keys, hop", [(PER_SYMBOL, 1), ((), 10)])
+def test_lifetime_signal_gets_more_tasks_for_more_bars(assert_tasks_grow, keys, hop):
+    assert_tasks_grow(lambda bars: lifetimes.lifetime_signal(bars, keys, hop=hop))
