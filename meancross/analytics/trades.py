@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from meancross.functions.prices import TIE_TOLERANCE
+from meancross.operators.keys import tasks_for
 from meancross.operators.lifetimes import lifetime_signal, merge_touching
 from meancross.operators.moving import candidate_buy, candidate_means, with_means, with_signal
 from meancross.operators.segments import ROW_NO, over_rows
@@ -85,8 +86,9 @@ def _turning_points(bars: DataFrame, series: Series, lengths: Lengths) -> DataFr
 
 def buy_periods(bars: DataFrame, keys: Sequence[str] = PER_SYMBOL, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """The longest unbroken stretches of ticks in which the lifetime signal says buy, with its peak short mean."""
-    buys = lifetime_signal(bars, keys, lengths).where("buy").withColumnRenamed("ma_short", "peak_ma_short")
-    return merge_touching(buys, keys, "peak_ma_short")
+    tasks = tasks_for(bars)
+    buys = lifetime_signal(bars, keys, lengths, tasks=tasks).where("buy").withColumnRenamed("ma_short", "peak_ma_short")
+    return merge_touching(buys, keys, "peak_ma_short", tasks)
 
 
 def sweep_lengths(

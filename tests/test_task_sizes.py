@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from meancross.analytics.trades import buy_periods
 from meancross.operators import calendar, lifetimes
 from meancross.series import PER_SYMBOL
 from tests.compare import assert_same
@@ -42,3 +43,7 @@ def test_calendar_signal_gets_more_tasks_for_more_bars(assert_tasks_grow):
 @pytest.mark.parametrize("keys, hop", [(PER_SYMBOL, 1), ((), 10)])
 def test_lifetime_signal_gets_more_tasks_for_more_bars(assert_tasks_grow, keys, hop):
     assert_tasks_grow(lambda bars: lifetimes.lifetime_signal(bars, keys, hop=hop))
+
+
+def test_buy_periods_get_more_tasks_for_more_bars(assert_tasks_grow):
+    assert_tasks_grow(buy_periods)
