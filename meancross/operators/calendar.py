@@ -200,7 +200,9 @@ def window_lists(
     """
     require_positive(days=days, bars_per_run=bars_per_run)
     item = F.struct("epoch_s", *(name for name in bars.columns if name not in (*keys, "epoch_s")))
-    by_day = bars.groupBy(*keys, F.xxhash64(F.lit(0), *keys).alias("_key"), (utc_day("epoch_s") + 1).alias("_first"))
+    tasks, day = tasks_for(bars), [*keys, "_key", "_first"]
+    dated = bars.withColumns({"_key": F.xxhash64(F.lit(0), *keys), "_first": utc_day("epoch_s") + 1})
+    by_day = (dated.repartition(tasks, *day) if tasks else dated).groupBy(*day)
     pace = F.greatest(F.floor(bars_per_run / days / F.max("count")), F.lit(1)).alias("_pace")
     busy_keys = materialize(by_day.count().groupBy("_key").agg(pace).where(F.col("_pace") < MAX_WINDOWS_PER_RUN))
 
@@ -214,7 +216,7 @@ def window_lists(
     ends = F.when(start < stop, F.array_prepend(F.sequence(start, stop - 1), first)).otherwise(F.array(first))
     window = F.flatten(F.collect_list("_day").over(of_run.orderBy("_end").rangeBetween(1 - days, 0)))
     return (
-        shuffle_by(in_runs, [*keys, "_run"])
+        shuffle_by(in_runs, [*keys, "_run"], tasks)
         .withColumn("_next", F.lead(first).over(of_run.orderBy(first)))
         .withColumn("_end", F.explode(ends))
         .withColumn("_day", F.when(F.col("_end") == first, F.col("_day")))

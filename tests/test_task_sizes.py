@@ -47,3 +47,10 @@ def test_lifetime_signal_gets_more_tasks_for_more_bars(assert_tasks_grow, keys,
 
 def test_buy_periods_get_more_tasks_for_more_bars(assert_tasks_grow):
     assert_tasks_grow(buy_periods)
+
+
+def test_window_lists_get_more_tasks_for_more_bars(assert_tasks_grow):
+    def summaries(bars):
+        return calendar.describe_lists(calendar.window_lists(bars.drop("tick"), 7)).drop("bars")
+
+    assert_tasks_grow(summaries)
