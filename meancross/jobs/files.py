@@ -29,7 +29,7 @@ class SortedLines(NamedTuple):
 def generate_bars(spark: SparkSession, output: str, rows: int = DEFAULT_ROWS, seed: int = 0) -> DataFrame:
     """Write `rows` repeatable random bars of one symbol as CSV files, and return what the files hold."""
     write_bar_csv(single_symbol_bars(spark, rows, seed), output, "tick")
-    return read_exported_csv(spark, output, bar_schema("tick"))
+    return read_exported_csv(spark, output, bar_schema("tick"), line_breaks=False)
 
 
 def generate_feed(

@@ -30,6 +30,9 @@ def follow_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files written by `write_bar_csv`, honouring their quoting. A damaged line raises."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Read files written by `write_bar_csv`, honouring their quoting. A damaged line raises.
+
+    A task must read a file whole unless its fields are known to hold no `line_breaks`.
+    """
+    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=line_breaks, mode="FAILFAST").csv(path)

@@ -192,3 +192,10 @@ def test_small_files_are_numbered_without_a_pass_to_count_their_lines(spark, tmp
     lines = append_job(feed, str(tmp_path / "job"), "lines").run_to_end().orderBy("seq").collect()
     assert [(line.line_no, line.line_text) for line in lines] == [*enumerate(["1", "", "2", ""], 2), (2, "3"), (2, "4")]
     assert len({line.seq for line in lines} - {None}) == len(lines)
+
+
+def test_generated_files_are_read_back_in_splits(small_splits, tmp_path):
+    bars = files.generate_bars(small_splits, str(tmp_path / "bars"), rows=2_000)
+    tasks = bars.selectExpr("spark_partition_id() AS task").groupBy("task")
+    assert max(row["count"] for row in tasks.count().collect()) < 100
+    assert_rows(bars, single_symbol_bars(small_splits, 2_000).collect(), tolerance=0)
