@@ -5,7 +5,9 @@ import re
 import pytest
 
 from meancross.analytics.trades import buy_periods
+from meancross.functions.reducers import trimmed_mean
 from meancross.operators import calendar, lifetimes
+from meancross.operators.user_functions import calendar_apply
 from meancross.series import PER_SYMBOL
 from tests.compare import assert_same
 
@@ -54,3 +56,7 @@ def test_window_lists_get_more_tasks_for_more_bars(assert_tasks_grow):
         return calendar.describe_lists(calendar.window_lists(bars.drop("tick"), 7)).drop("bars")
 
     assert_tasks_grow(summaries)
+
+
+def test_the_callers_window_function_gets_more_tasks_for_more_bars(assert_tasks_grow):
+    assert_tasks_grow(lambda bars: calendar_apply(bars, 7, trimmed_mean, "trimmed_mean"))
