@@ -1,10 +1,12 @@
 """Streaming jobs give the batch result however the input is cut, stopped or interrupted."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from itertools import combinations, pairwise
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -244,6 +246,26 @@ def test_calendar_jobs_without_a_watermark_count_every_late_bar(spark, run_with_
     assert_same(job.result().select(*expected.columns), expected)
 
 
+def test_every_version_of_the_complete_signal_is_whole_and_sorted_but_far_dates_are_not_rewritten(spark, tmp_path):
+    early = [(0, symbol, day * DAY, float(day % 7)) for symbol in (None, "A", "B") for day in range(20, 130)]
+    deliveries = [early, [(1, "A", 400 * DAY, 5.0)], [(2, None, 26 * DAY + 1, 9.0), (2, "AA", 27 * DAY, 2.0)]]
+    bars, table, versions = replayed(spark, tmp_path, deliveries, DELIVERY_SCHEMA), tmp_path / "job/signals", []
+    job = calendar_signals.complete_calendar_job(bars, str(tmp_path / "job"), SMALL)
+
+    def publish_and_check(batch, batch_no):
+        job.on_batch(batch, batch_no)
+        expected = calendar_signal(frame(spark, sum(deliveries[: batch_no + 1], []), DELIVERY_SCHEMA), SMALL)
+        assert_same(spark.read.parquet(str(table)).select(*expected.columns), expected)
+        paths = sorted(table.glob("batch_no=*/**/*.parquet"))
+        rows = [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+        assert rows == sorted(rows, key=lambda row: (row["result_date"], row["symbol"] or ""))
+        versions.append({(path.parent.name, path.name) for path in paths})
+
+    replace(job, on_batch=publish_and_check).run_to_end()
+    assert versions[0] < versions[1]
+    assert {part for part, _ in versions[2] - versions[1]} == {"part=1970-01-01", "part=1970-01-29"}
+
+
 def test_watermark_counts_a_late_bar_only_in_windows_still_open(spark, tmp_path):
     bars = replayed(spark, tmp_path, DELIVERIES, DELIVERY_SCHEMA)
     closed = calendar_signals.watermarked_calendar_job(bars, str(tmp_path / "job"), Lengths(1, 3)).run_to_end()
