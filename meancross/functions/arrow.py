@@ -16,6 +16,27 @@ def as_arrays(lists: pa.Array) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
+def read_only(column: pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column as a numpy array that cannot be changed through any of its views."""
+    values = np.asarray(column)
+    values.flags.writeable = False
+    return values
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], opens: str) -> Iterator[pa.Table]:
+    """Cut a task's batches anew so that no group is split. The boolean column `opens` marks each group's first row."""
+    held = []
+    for batch in batches:
+        openers = np.flatnonzero(batch[opens].to_numpy(zero_copy_only=False))
+        if len(openers) and (held or openers[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, openers[-1])])
+            held, batch = [], batch.slice(openers[-1])
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def list_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     """A UDF over list columns that calls `function` once per row, with each list as a numpy array."""
     spark_type = DataType.fromDDL(result_type)

@@ -3,17 +3,17 @@
 Spark builds the windows; the function gets them as numpy arrays, an Arrow batch at a time.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import starmap
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meancross.functions.arrow import as_arrays, list_udf
-from meancross.functions.times import floor_div, midnight_epoch
-from meancross.operators.calendar import window_lists
+from meancross.functions.arrow import list_udf, read_only, whole_groups
+from meancross.functions.times import DAY_SECONDS, floor_div
+from meancross.operators.calendar import window_runs
 from meancross.operators.positions import number_rows
 from meancross.operators.segments import ROW_NO, over_rows
 from meancross.series import PER_SYMBOL, Series, require_positive
@@ -79,21 +79,53 @@ def calendar_apply(
     bars: DataFrame, days: int, function: CalendarFunction, name: str, keys: Sequence[str] = PER_SYMBOL
 ) -> DataFrame:
     """One row per key and non-empty daily window, with `n_bars` and the function's value as `name`."""
-    return apply_to_lists(window_lists(bars.select(*keys, "epoch_s", "close_price"), days, keys), {name: function})
+    return apply_to_windows(bars, days, {name: function}, keys)
 
 
-def apply_to_lists(lists: DataFrame, functions: Mapping[str, CalendarFunction]) -> DataFrame:
-    """Replace the `bars` of each row from `window_lists` by `n_bars` and one double column per function.
+def apply_to_windows(
+    bars: DataFrame,
+    days: int,
+    functions: Mapping[str, CalendarFunction],
+    keys: Sequence[str] = PER_SYMBOL,
+    holding: Column | bool = True,
+) -> DataFrame:
+    """`n_bars` and one double column per function, for each key's daily windows with a bar that meets `holding`.
 
-    A function gets the bars' times and closes in time order, and the window's end; times are epoch seconds.
+    A function gets the times and closes of all the window's bars, read-only and in time order, and the window's end;
+    times are epoch seconds. Spark collects and sorts the bars of each run of windows, and a window is a view of them.
+    So a bar is held once per run, and not once for each window that covers it.
     """
-
-    def apply_batch(times: pa.Array, closes: pa.Array, ends: pa.Array) -> pa.Array:
-        windows = list(zip(as_arrays(times), as_arrays(closes), ends.to_pylist()))
-        values = [pa.array(starmap(function, windows), pa.float64()) for function in functions.values()]
-        return pa.StructArray.from_arrays(values, list(functions))
-
-    apply = F.arrow_udf(apply_batch, ", ".join(f"{name} double" for name in functions))
-    values = apply("bars.epoch_s", "bars.close_price", midnight_epoch("result_date"))
-    counted = lists.withColumns({"n_bars": F.size("bars").cast("long"), "_values": values}).drop("bars")
-    return counted.select("*", "_values.*").drop("_values")
+    marked = bars.select(*keys, "epoch_s", "close_price", F.lit(holding).eqNullSafe(True).alias("_wanted"))
+    run, order = [*keys, "_run"], ["epoch_s", "close_price"]
+    opens_run = F.row_number().over(Window.partitionBy(*run).orderBy(*order)) == 1
+    figures = ", ".join(["result_date date", "n_bars long", *(f"{name} double" for name in functions)])
+    schema = StructType([*marked.schema[: len(keys)], *StructType.fromDDL(figures)])
+
+    def apply_to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in whole_groups(batches, "_opens"):
+            starts, stops, end_days = _window_places(runs, days)
+            times, closes = read_only(runs["epoch_s"]), read_only(runs["close_price"])
+            windows = list(zip(map(slice, starts.tolist(), stops.tolist()), (end_days * DAY_SECONDS).tolist()))
+            values = [
+                pa.array((function(times[held], closes[held], end) for held, end in windows), pa.float64())
+                for function in functions.values()
+            ]
+            labels = [column.take(starts) for column in runs.columns[: len(keys)]]
+            dates = pa.array(end_days.astype(np.int32), pa.date32())
+            yield from pa.table([*labels, dates, stops - starts, *values], schema.names).to_batches()
+
+    in_runs = window_runs(marked, days, keys).drop("_first").withColumn("_opens", opens_run)
+    return in_runs.sortWithinPartitions(*run, *order).mapInArrow(apply_to_runs, schema)
+
+
+def _window_places(runs: pa.Table, days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows at which each wanted window of some sorted `window_runs` starts and stops, and the day of its end."""
+    opens, first_end, pace = (np.asarray(runs[name]) for name in ("_opens", "_run", "_pace"))
+    # The runs are laid end to end on one clock of days, too far apart for a window to reach into another.
+    spacing, openers = days + int(pace.max()), np.flatnonzero(opens)
+    clock = (np.cumsum(opens) - 1) * spacing + np.asarray(runs["epoch_s"]) // DAY_SECONDS - first_end
+    run_no, ahead = np.nonzero(np.arange(pace.max()) < pace[openers, None])
+    starts, stops = (np.searchsorted(clock, run_no * spacing + ahead - back) for back in (days, 0))
+    wanted_before = np.concatenate([[0], np.cumsum(np.asarray(runs["_wanted"]))])
+    kept = wanted_before[starts] < wanted_before[stops]
+    return starts[kept], stops[kept], (first_end[openers][run_no] + ahead)[kept]

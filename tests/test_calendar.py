@@ -81,6 +81,34 @@ def test_callers_function_sees_times_closes_and_the_window_end(spark):
     assert_same(applied, calendar.calendar_signal(bars).select(*applied.columns))
 
 
+def test_callers_function_gets_its_windows_without_a_copy_of_the_bars_for_each(spark):
+    def closes_in_memory(times, closes, end):
+        return float(closes.base.size)
+
+    bars = spark.range(100).selectExpr("'A' AS symbol", "id AS epoch_s", "double(id) AS close_price")
+    held = calendar_apply(bars, 50, closes_in_memory, "held")
+    assert_rows(held.select("n_bars", "held"), [(100, 100)] * 50)
+
+
+@pytest.mark.parametrize("keys", [("symbol",), ()])
+def test_callers_function_sees_whole_sorted_windows_of_a_busy_key_across_arrow_batches(spark, keys):
+    def digest(times, closes, end):
+        return sum(place * (end - time + close) for place, (time, close) in enumerate(zip(times, closes), 1))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = SCATTERED + [(0, "A", 60 * DAY + number % 9, float(number * number % 97)) for number in range(900)]
+    windows = {}
+    for _, symbol, time, close in sorted(rows, key=lambda bar: bar[2:]):
+        for end in range(time // DAY + 1, time // DAY + 51):
+            windows.setdefault(((symbol,) * len(keys), end), []).append((time, close))
+    assert_rows(
+        calendar_apply(frame(session, rows, EPOCH_CLOSES), 50, digest, "digest", keys),
+        [(*key, day(end), len(held), digest(*zip(*held), end * DAY)) for (key, end), held in windows.items()],
+        tolerance=1e-12,
+    )
+
+
 @pytest.mark.parametrize("bars_per_run", [1, 100, 10**6])
 def test_window_lists_are_the_same_for_runs_of_any_length(spark, bars_per_run):
     lists = calendar.window_lists(frame(spark, SCATTERED, EPOCH_CLOSES), 7, bars_per_run=bars_per_run)
